@@ -7,6 +7,9 @@ No measure depends on the session's time zone, and a null, a NaN or a zero divis
 
 from farelake.rules import METRES_PER_MILE, SLOT_HOURS
 
+# The constant array '00' to '59'.
+_TWO_DIGITS = "split('" + " ".join(f"{number:02}" for number in range(60)) + "', ' ')"
+
 
 def round_half_up(value: str, places: int) -> str:
     """Round a double half away from zero on its shortest decimal form, so that 1.005 gives 1.01.
@@ -14,6 +17,8 @@ def round_half_up(value: str, places: int) -> str:
     This equals Spark's `round` at a fraction of the cost, since that one prints every value and
     parses it into a BigDecimal. A double prints as a tie or more exactly when it is at least the
     double nearest to that tie, and a single division yields that double.
+
+    The text repeats `value` four times, so one use should not be nested in another.
     """
     scale = f"{10**places}D"
     below = f"rint(abs({value}) * {scale} - 0.5D)"
@@ -22,13 +27,23 @@ def round_half_up(value: str, places: int) -> str:
 
 
 def clock_time(timestamp: str) -> str:
-    """The time of day as HH:mm:ss. `date_format` would move a time that daylight saving skips."""
-    return f"left(substring_index(string({timestamp}), ' ', -1), 8)"
+    """The time of day as HH:mm:ss.
+
+    `date_format` would move a time that daylight saving skips. Looking the digits up is also several
+    times faster than formatting, which is kept for wrong clocks before 1970.
+    """
+    seconds = f"unix_timestamp({timestamp})"
+    parts = [f"{_TWO_DIGITS}[int({seconds} {unit})]" for unit in ("div 3600 % 24", "div 60 % 60", "% 60")]
+    formatted = f"left(substring_index(string({timestamp}), ' ', -1), 8)"
+    return f"if({seconds} > 0, concat_ws(':', {', '.join(parts)}), {formatted})"
 
 
 def duration_min(start: str, end: str) -> str:
-    """Whole minutes on the wall clock between two timestamps; negative if the end comes first."""
-    return round_half_up(f"(unix_timestamp({end}) - unix_timestamp({start})) / 60D", 0)
+    """Whole minutes on the wall clock between two timestamps; negative if the end comes first.
+
+    The factor tips a half minute away from zero, and is too small to tip any other whole second.
+    """
+    return f"(rint((unix_timestamp({end}) - unix_timestamp({start})) / 60D * (1 + 1E-13)) + 0D)"
 
 
 def distance_km(miles: str) -> str:
@@ -38,12 +53,12 @@ def distance_km(miles: str) -> str:
 
 def average_speed_kph(km: str, minutes: str) -> str:
     """Kilometres per hour, to one decimal."""
-    return round_half_up(f"try_divide({km}, {minutes}) * 60D", 1)
+    return f"nanvl(round(try_divide({km}, {minutes}) * 60D, 1), NULL)"
 
 
 def price_per_km(total: str, tip: str, km: str) -> str:
     """The bill without the tip, per kilometre, to the cent."""
-    return round_half_up(f"try_divide(({total}) - ({tip}), {km})", 2)
+    return f"nanvl(round(try_divide(({total}) - ({tip}), {km}), 2), NULL)"
 
 
 def slot_start(timestamp: str, hours: int = SLOT_HOURS) -> str:

@@ -1,9 +1,5 @@
 """The conditions that sort trips into complete, plausible and suspicious ones."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -17,28 +13,27 @@ def nan_as_null(column: str) -> Column:
     return F.nanvl(column, F.lit(None))
 
 
-def has_value(rows: DataFrame, column: str) -> Column:
-    """True if the column is neither null nor NaN. Unlike `dropna`, the null test reaches the scan."""
-    present = F.col(column).isNotNull()
-    if isinstance(rows.schema[column].dataType, (DoubleType, FloatType)):
-        return present & ~F.isnan(column)
-    return present
+def has_values(rows: DataFrame, *columns: str) -> Column:
+    """True if none of the columns is null or NaN. Unlike with `dropna`, the null tests reach the scan."""
+    floating = [column for column in columns if isinstance(rows.schema[column].dataType, (DoubleType, FloatType))]
+    tests = [f"{column} IS NOT NULL" for column in columns] + [f"NOT isnan({column})" for column in floating]
+    return F.expr(" AND ".join(tests))
 
 
-def is_complete(rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
+def is_complete(raw: DataFrame) -> Column:
     """True for a raw trip that has every required value."""
-    return reduce(operator.and_, (has_value(rows, column) for column in required))
+    return has_values(raw, *REQUIRED_COLUMNS)
 
 
 def is_plausible(min_minutes: float = MIN_MINUTES, min_fare: float = MIN_FARE, max_km: float = MAX_KM) -> Column:
     """True for a silver or gold trip that looks like a real ride. A missing value fails."""
-    paid_for = (F.col("fare_amount") >= min_fare) & ~F.isnan("fare_amount")
-    return paid_for & (F.col("duration_min") >= min_minutes) & (F.col("distance_km") < max_km)
+    paid_for = f"fare_amount >= {min_fare} AND NOT isnan(fare_amount)"
+    return F.expr(f"{paid_for} AND duration_min >= {min_minutes} AND distance_km < {max_km}")
 
 
 def has_distance() -> Column:
     """True for a trip whose meter recorded a positive number of miles."""
-    return (F.col("trip_distance") > 0) & ~F.isnan("trip_distance")
+    return F.expr("trip_distance > 0 AND NOT isnan(trip_distance)")
 
 
 def is_distance_outlier(max_km: float = MAX_KM) -> Column:

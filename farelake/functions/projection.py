@@ -140,7 +140,12 @@ def to_web_mercator(x: Column, y: Column, system: Column) -> tuple[Column, Colum
     return MERCATOR_RADIUS * longitude, MERCATOR_RADIUS * on_sphere
 
 
+def map_stretch(y: Column) -> Column:
+    """How many Web Mercator metres stand for one metre on the ground at this `y`."""
+    return F.cosh(y / MERCATOR_RADIUS)
+
+
 def ground_km(start: Column, end: Column) -> Column:
-    """Kilometres between two nearby Web Mercator points (structs of x and y), without the map's stretch."""
-    stretch = F.cosh((start["y"] + end["y"]) / 2 / MERCATOR_RADIUS)
-    return F.hypot(end["x"] - start["x"], end["y"] - start["y"]) / 1000 / stretch
+    """Kilometres on the ground between two nearby Web Mercator points, given as structs of x and y."""
+    on_map = F.hypot(end["x"] - start["x"], end["y"] - start["y"])
+    return on_map / 1000 / map_stretch((start["y"] + end["y"]) / 2)

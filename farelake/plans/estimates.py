@@ -35,21 +35,17 @@ def trip_percentiles(
 ) -> DataFrame:
     """Estimated percentiles of the trips' distance and price per km, one row per measure and percentile."""
     fractions = [percent / 100 for percent in percents]
-    summaries = [
+    rows = [
         F.struct(
             F.lit(measure).alias("metric"),
+            F.lit(percent).alias("pct"),
             F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, fractions, accuracy).alias("estimate"),
-            F.lit(list(percents)).alias("pct"),
+            F.percentile_approx(measure, fractions, accuracy)[place].alias("estimate"),
         )
         for measure in DESCRIBED_MEASURES
+        for place, percent in enumerate(percents)
     ]
-    return (
-        trips.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("metric", "value_count", F.inline(F.arrays_zip("pct", "estimate")))
-        .select("metric", "pct", "value_count", "estimate")
-    )
+    return trips.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def zone_price_percentiles(silver: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

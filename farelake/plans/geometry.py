@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.projection import CITY_PLANE_FEET, CoordinateSystem, to_web_mercator
+from farelake.functions.projection import CITY_PLANE_FEET, CoordinateSystem, map_stretch, to_web_mercator
 from farelake.operators.centroids import area_centroids
 from farelake.operators.joins import balanced_join
 
@@ -20,6 +20,13 @@ def zone_points(shapes: DataFrame, vertices: DataFrame, system: CoordinateSystem
     return _with_centres(shapes, reproject(vertices, system), ["shape_id"])
 
 
+def zone_areas(shapes: DataFrame, vertices: DataFrame, system: CoordinateSystem = CITY_PLANE_FEET) -> DataFrame:
+    """The `area_km2` on the ground of each zone id, over all its shapes; null if none has an area."""
+    on_ground = F.col("area") / map_stretch(F.col("y")) ** 2 / 1e6
+    measured = shapes.join(area_centroids(reproject(vertices, system), ["shape_id"]), "shape_id", "left")
+    return measured.groupBy("locationid").agg(F.sum(on_ground).alias("area_km2"))
+
+
 def shapefile_points(shapes: DataFrame, vertices: DataFrame) -> DataFrame:
     """The same for landed shapefiles, where each bundle has its own coordinate system."""
     systems = shapes.select("bundle", "system").distinct()

@@ -93,21 +93,21 @@ def to_gold(silver: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> D
     return silver.selectExpr(*_select_list(GOLD_COLUMNS), *keep)
 
 
-def publish_silver_view(lake: Lakehouse) -> None:
-    """Create or replace the view that shows the current bronze trips as silver rows."""
-    lake.spark.sql(
-        f"CREATE OR REPLACE VIEW {lake.silver_view} AS SELECT {', '.join(_select_list(SILVER_COLUMNS))} "
-        f"FROM (SELECT {', '.join(TRIP_COLUMNS)} FROM {lake.bronze_trips.name})"
-    )
-
-
-def publish_gold_view(lake: Lakehouse) -> None:
-    """Create or replace the view that shows the silver view as gold rows, with the current zone names."""
-    joins = [f"LEFT JOIN {lake.bronze_lookup.name} AS {end} ON {condition}" for end, condition in _ZONE_JOINS.items()]
-    lake.spark.sql(
-        f"CREATE OR REPLACE VIEW {lake.gold_view} AS SELECT {', '.join(_select_list(GOLD_COLUMNS))} "
-        f"FROM {lake.silver_view} {' '.join(joins)}"
-    )
+def publish_views(lake: Lakehouse) -> None:
+    """Create or replace the views whose tables exist. They always show the current bronze trips and zone names.
+
+    The silver view reads bronze, and the gold view reads the silver view and the zone list.
+    """
+
+    def publish(view: str, columns: Mapping[str, str], source: str) -> None:
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(_select_list(columns))} FROM {source}")
+
+    if not lake.bronze_trips.exists():
+        return
+    publish(lake.silver_view, SILVER_COLUMNS, f"(SELECT {', '.join(TRIP_COLUMNS)} FROM {lake.bronze_trips.name})")
+    if lake.bronze_lookup.exists():
+        joins = [f"LEFT JOIN {lake.bronze_lookup.name} AS {end} ON {matches}" for end, matches in _ZONE_JOINS.items()]
+        publish(lake.gold_view, GOLD_COLUMNS, " ".join([lake.silver_view, *joins]))
 
 
 def _select_list(columns: Mapping[str, str]) -> list[str]:

@@ -21,6 +21,8 @@ from farelake.sources.tables import LOAD, MONTH, NO_LOAD, GrowingTable, MonthlyT
 # An input is the name of a table or view, or its rows.
 Source = str | DataFrame
 
+_LAST_LOAD_NOTE = "LAST_LOAD"
+
 
 def raw_to_gold(
     spark: SparkSession,
@@ -61,8 +63,7 @@ def first_load(lake: Lakehouse, source: Source) -> None:
     """Replace bronze, silver, the hourly summary and gold with one input table, and publish both views."""
     _require(lake.bronze_lookup)
     replace_bronze(lake, source)
-    layers.publish_silver_view(lake)
-    layers.publish_gold_view(lake)
+    layers.publish_views(lake)
     update_silver(lake)
     update_gold_layer(lake)
 
@@ -103,8 +104,7 @@ def update_silver(lake: Lakehouse) -> None:
     therefore exactly those of the loads it lacks, and no second join is needed to find them.
     """
     if lake.silver_trips.needs_rebuild():
-        for table in (lake.gold_hourly_revenue, lake.gold_trips, lake.gold_months):
-            table.invalidate()
+        _invalidate_gold_layer(lake)
     _follow(lake.silver_trips, lake.bronze_trips, lambda bronze: layers.to_silver(bronze, keep=[MONTH]))
 
 
@@ -112,7 +112,8 @@ def reconcile_silver(lake: Lakehouse) -> DataFrame:
     """Merge the whole of bronze into silver by comparing timestamps, and return the rows that silver gained.
 
     Unlike `update_silver` this does not trust the load numbers, so it also restores trips that silver
-    lost, at the price of reading both tables in full.
+    lost, at the price of reading both tables in full. Gold may still hold such trips, so its next
+    update is a rebuild.
     """
     silver = lake.silver_trips
     if silver.needs_rebuild():
@@ -121,7 +122,9 @@ def reconcile_silver(lake: Lakehouse) -> DataFrame:
     wanted = layers.to_silver(lake.bronze_trips.read(), keep=[MONTH])
     before = silver.last_load()
     load_no = max(before + 1, lake.bronze_trips.last_load())
-    silver.append(in_month_files(unmatched_rows(wanted, silver.read(), ["pickup_datetime", "dropoff_datetime"])), load_no)
+    missing = unmatched_rows(wanted, silver.read(), ["pickup_datetime", "dropoff_datetime"])
+    _invalidate_gold_layer(lake)
+    silver.append(in_month_files(missing), load_no)
     return silver.loads_after(before).drop(LOAD, MONTH)
 
 
@@ -166,16 +169,16 @@ def refresh_gold_months(lake: Lakehouse) -> None:
     that fetch whole months. Its rows name the silver load that brought them.
     """
     table, silver = lake.gold_months, lake.silver_trips
-    rebuild = table.needs_rebuild()
-    unseen = [(load, month) for load, month in silver.partitions() if rebuild or not table.has_mark(f"_HAS_LOAD_{load}")]
-    months = sorted({month for _, month in unseen})
-    rows = layers.to_gold(silver.months(months), lake.bronze_lookup.read(), keep=[LOAD, MONTH])
+    rebuild = table.needs_rebuild() or not table.folder.has_note(_LAST_LOAD_NOTE)
+    covered = NO_LOAD if rebuild else int(table.folder.read_note(_LAST_LOAD_NOTE))
+    gained = [(load_no, month) for load_no, month in silver.partitions() if load_no > covered]
+    touched = silver.months(sorted({month for _, month in gained}))
+    rows = layers.to_gold(touched, lake.bronze_lookup.read(), keep=[LOAD, MONTH])
     if rebuild:
         table.overwrite(rows)
-    elif months:
+    elif gained:
         table.replace_months(rows)
-    for load in {load for load, _ in unseen}:
-        table.mark(f"_HAS_LOAD_{load}")
+    table.folder.write_note(_LAST_LOAD_NOTE, str(max((load_no for load_no, _ in gained), default=covered)))
 
 
 def upsert_trips(lake: Lakehouse, source: Source, keys: Sequence[str] = TRIP_KEY) -> MonthlyTable:
@@ -205,6 +208,11 @@ def _follow(table: GrowingTable, source: GrowingTable, derive: Callable[[DataFra
         table.append(derive(source.loads_after(covered)), newest)
 
 
+def _invalidate_gold_layer(lake: Lakehouse) -> None:
+    for table in (lake.gold_hourly_revenue, lake.gold_trips, lake.gold_months):
+        table.invalidate()
+
+
 def _read(lake: Lakehouse, source: Source) -> DataFrame:
     return lake.spark.table(source) if isinstance(source, str) else source
 

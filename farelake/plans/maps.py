@@ -89,6 +89,20 @@ def monthly_zone_classes(silver: DataFrame, shapes: DataFrame, classes: int = MA
     return with_natural_class(covered, "trip_count", classes, per=[MONTH])
 
 
+def pickup_density(silver: DataFrame, areas: DataFrame, classes: int = MAP_CLASSES) -> DataFrame:
+    """Pickups per square kilometre and their colour class for each zone of `geometry.zone_areas`.
+
+    A map of plain counts makes large zones look busy. A zone without an area has neither value.
+    """
+    counts = silver.groupBy(F.col("pickup_location_id").alias("locationid")).agg(F.count("*").alias("trip_count"))
+    zones = (
+        areas.join(counts, "locationid", "left")
+        .fillna({"trip_count": 0})
+        .withColumn("trips_per_km2", F.round(F.try_divide("trip_count", "area_km2"), 1))
+    )
+    return with_natural_class(materialize(zones), "trips_per_km2", classes, decimals=1)
+
+
 def distance_bands(silver: DataFrame, classes: int = MAP_CLASSES) -> DataFrame:
     """The natural breaks of the distances of all plausible trips."""
     breaks = natural_breaks(silver.where(is_plausible()), "distance_km", classes, decimals=1)

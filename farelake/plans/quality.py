@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from farelake.functions.calendar import month_of
 from farelake.functions.measures import round_half_up
 from farelake.functions.money import rounded_money_sum
-from farelake.functions.predicates import has_value, is_complete, is_distance_outlier, is_price_outlier, nan_as_null
+from farelake.functions.predicates import has_values, is_complete, is_distance_outlier, is_price_outlier, nan_as_null
 from farelake.operators.histograms import exact_percentiles, histogram
 from farelake.operators.joins import balanced_join
 from farelake.operators.ranking import top_k
 from farelake.rules import MAX_KM, MAX_PRICE_PER_KM
-from farelake.schemas import DROPOFF, PICKUP, REQUIRED_COLUMNS, TRIP, TRIP_COLUMNS
+from farelake.schemas import DROPOFF, PICKUP, REQUIRED_COLUMNS, TRIP, TRIP_COLUMNS, TRIP_KEY
 from farelake.session import materialize
 
 # The charges that make up a bill. Only the e-hail fee may be absent.
@@ -39,7 +39,7 @@ def preview(bronze: DataFrame, rows: int = 5) -> DataFrame:
 
 def incomplete_trips(raw: DataFrame) -> DataFrame:
     """The raw trips that stay out of bronze, each with the names of the required values it lacks."""
-    missing = F.concat_ws(",", *(F.when(~has_value(raw, column), column) for column in REQUIRED_COLUMNS))
+    missing = F.concat_ws(",", *(F.when(~has_values(raw, column), column) for column in REQUIRED_COLUMNS))
     dropped = raw.where(~is_complete(raw)).select(missing.alias("missing_columns"), *TRIP_COLUMNS)
     return dropped.withColumn("fare_amount", nan_as_null("fare_amount"))
 
@@ -56,7 +56,7 @@ def column_profile(history: DataFrame) -> DataFrame:
 
     def profile(columns: list[str]) -> DataFrame:
         cells = history.unpivot("upload_no", columns, "column_name", "value")
-        present = has_value(cells, "value")
+        present = has_values(cells, "value")
         return (
             cells.groupBy("upload_no", "column_name", "value")
             .count()
@@ -75,16 +75,61 @@ def column_profile(history: DataFrame) -> DataFrame:
 def zone_id_audit(bronze: DataFrame, lookup: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per zone id, its rows in the lookup and on the map and its trips. It is sound with one row in each."""
     mentions = (
-        bronze.selectExpr("stack(2, pulocationid, 'pickups', dolocationid, 'dropoffs') AS (locationid, kind)")
+        _trip_ends(bronze)
         .union(lookup.selectExpr("locationid", "'lookup_rows'"))
         .union(shapes.selectExpr("locationid", "'shape_rows'"))
     )
-    kinds = ("lookup_rows", "shape_rows", "pickups", "dropoffs")
+    counts = _count_mentions(mentions, "lookup_rows", "shape_rows", "pickups", "dropoffs")
+    return counts.withColumn("is_sound", (F.col("lookup_rows") == 1) & (F.col("shape_rows") == 1))
+
+
+def lookup_changes(bronze: DataFrame, current: DataFrame, release: DataFrame) -> DataFrame:
+    """The zone ids whose gold rows a new release of the zone list would change, with the trips affected.
+
+    `change` is 'added', 'withdrawn', 'renamed', or 'recounted' if only the number of the id's rows differs.
+    """
+    entries = (
+        current.selectExpr("locationid", "zone", "true AS is_current")
+        .union(release.selectExpr("locationid", "zone", "false"))
+        .groupBy("locationid", "zone")
+        .agg(F.count_if("is_current").alias("before"), F.count_if(~F.col("is_current")).alias("after"))
+    )
+    before, after = F.col("before"), F.col("after")
+    change = (
+        F.when(F.sum(before) == 0, "added")
+        .when(F.sum(after) == 0, "withdrawn")
+        .when(F.bool_or(before * after == 0), "renamed")
+        .when(F.bool_or(before != after), "recounted")
+    )
+    changed = entries.groupBy("locationid").agg(
+        change.alias("change"),
+        F.min(F.when(before > 0, F.col("zone"))).alias("old_zone"),
+        F.min(F.when(after > 0, F.col("zone"))).alias("new_zone"),
+    )
+    trips = _count_mentions(_trip_ends(bronze), "pickups", "dropoffs")
+    return changed.where(F.col("change").isNotNull()).join(trips, "locationid", "left").fillna(0)
+
+
+def refund_audit(bronze: DataFrame) -> DataFrame:
+    """Per month, the refunds that cancel a recorded trip and those that match none.
+
+    A refund is a row with a negative fare. It cancels one trip with its key and the opposite fare. Reports
+    count both as trips; `net_trips` counts neither, nor any other refund.
+    """
+    fare = F.col("fare_amount")
+    pairs = bronze.groupBy(*TRIP_KEY, F.abs(fare).alias("amount")).agg(
+        F.count_if(fare >= 0).alias("charges"), F.count_if(fare < 0).alias("refunds")
+    )
     return (
-        mentions.where(F.col("locationid").isNotNull())
-        .groupBy("locationid")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
-        .withColumn("is_sound", (F.col("lookup_rows") == 1) & (F.col("shape_rows") == 1))
+        pairs.withColumn("matched", F.least("charges", "refunds"))
+        .groupBy(month_of(PICKUP).alias("pickup_month"))
+        .agg(
+            F.expr("sum(charges + refunds)").alias("row_count"),
+            F.expr("sum(matched)").alias("matched_refunds"),
+            F.expr("sum(refunds - matched)").alias("unmatched_refunds"),
+            rounded_money_sum("if(refunds > matched, (refunds - matched) * amount, 0)").alias("unmatched_amount"),
+            F.expr("sum(charges - matched)").alias("net_trips"),
+        )
     )
 
 
@@ -150,3 +195,12 @@ def route_fare_outliers(bronze: DataFrame, min_trips: int = 20, spreads: float =
         .where(cents > F.col("q3") + spreads * (F.col("q3") - F.col("q1")))
         .selectExpr(*trips.columns, "route_trips", "q1 / 100 AS fare_q1", "q3 / 100 AS fare_q3")
     )
+
+
+def _trip_ends(bronze: DataFrame) -> DataFrame:
+    return bronze.selectExpr("stack(2, pulocationid, 'pickups', dolocationid, 'dropoffs') AS (locationid, kind)")
+
+
+def _count_mentions(mentions: DataFrame, *kinds: str) -> DataFrame:
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
+    return mentions.where(F.col("locationid").isNotNull()).groupBy("locationid").agg(*counts)

@@ -7,10 +7,11 @@ So the fate of every row follows from one aggregation, and no upload has to be r
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.calendar import month_of
 from farelake.functions.predicates import is_complete
 from farelake.operators.joins import balanced_join, flag_matches, unmatched_rows
 from farelake.plans.layers import to_bronze
-from farelake.schemas import MERGE_KEY, TRIP_COLUMNS, TRIP_KEY, WHOLE_ROW
+from farelake.schemas import MERGE_KEY, PICKUP, TRIP_COLUMNS, TRIP_KEY, WHOLE_ROW
 from farelake.session import materialize
 
 # The first load's place in the order of arrival: before any 32-bit upload number.
@@ -37,13 +38,13 @@ def merge_audit(received: DataFrame) -> DataFrame:
     totals = received.groupBy("upload_no").agg(
         F.count("*").alias("received"), F.count_if(~is_complete(received)).alias("incomplete")
     )
-    ignored = (
-        flag_matches(_ignored_rows(received), _complete_rows(received), [*WHOLE_ROW, "arrival"], "is_stored")
+    verdicts = (
+        flag_matches(*_ignored_and_stored(received), WHOLE_ROW, "is_stored")
         .groupBy("upload_no")
         .agg(F.count_if("is_stored").alias("resent"), F.count_if(~F.col("is_stored")).alias("conflicting"))
     )
     return (
-        totals.join(ignored, "upload_no", "left")
+        totals.join(verdicts, "upload_no", "left")
         .fillna(0, ["resent", "conflicting"])
         .withColumn("inserted", F.expr("received - incomplete - resent - conflicting"))
         .withColumn("bronze_rows", F.sum("inserted").over(Window.orderBy(F.asc_nulls_first("upload_no"))))
@@ -57,29 +58,42 @@ def lost_trips(received: DataFrame) -> DataFrame:
 
     The `reason` is 'correction' if bronze holds the same vendor and zones under that key, else 'other_trip'.
     """
-    stored = _complete_rows(received)
-    lost = materialize(unmatched_rows(_ignored_rows(received), stored, [*WHOLE_ROW, "arrival"], nulls_match=True))
+    ignored, stored = _ignored_and_stored(received)
+    lost = unmatched_rows(ignored, stored, WHOLE_ROW, nulls_match=True)
     reason = F.when(F.col("same_trip"), "correction").otherwise("other_trip")
-    flagged = flag_matches(lost, stored, [*TRIP_KEY, "arrival"], "same_trip")
-    return flagged.select("upload_no", reason.alias("reason"), *TRIP_COLUMNS)
+    return flag_matches(lost, stored, TRIP_KEY, "same_trip").select("upload_no", reason.alias("reason"), *TRIP_COLUMNS)
 
 
 def repeated_merge_keys(received: DataFrame) -> DataFrame:
     """The merge keys that several complete rows share, with their numbers of rows, versions and sources."""
-    versions = (
-        _complete_rows(received)
-        .groupBy(*WHOLE_ROW)
-        .agg(F.count("*").alias("copies"), F.collect_set("arrival").alias("arrivals"))
-    )
-    sources = F.array_distinct(F.flatten(F.collect_set(F.sort_array("arrivals"))))
     return (
-        versions.groupBy(*MERGE_KEY)
+        _rows_sharing_a_key(received)
+        .groupBy(*MERGE_KEY)
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.size(sources).cast("bigint").alias("source_count"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*TRIP_COLUMNS)).alias("distinct_rows"),
+            F.count_distinct("arrival").alias("source_count"),
         )
-        .where(F.col("row_count") > 1)
+    )
+
+
+def month_build_up(received: DataFrame) -> DataFrame:
+    """How each pickup month of bronze filled up, source by source: how long a month's figures keep moving.
+
+    `known_pct` is the share of the month's final rows that bronze held after that source.
+    """
+    per_source = _complete_rows(received).groupBy(*MERGE_KEY, "arrival").count()
+    inserted = per_source.groupBy(*MERGE_KEY).agg(
+        F.min("arrival").alias("arrival"), F.min_by("count", "arrival").alias("count")
+    )
+    month = Window.partitionBy("pickup_month")
+    known = F.sum("inserted").over(month.orderBy("arrival")) / F.sum("inserted").over(month)
+    return (
+        inserted.groupBy(month_of(PICKUP).alias("pickup_month"), "arrival")
+        .agg(F.sum("count").alias("inserted"))
+        .select("pickup_month", F.col("arrival").try_cast("int").alias("upload_no"), "inserted", "arrival")
+        .withColumn("known_pct", 100 * known)
+        .drop("arrival")
     )
 
 
@@ -88,14 +102,19 @@ def _complete_rows(received: DataFrame) -> DataFrame:
     return to_bronze(received).withColumn("arrival", F.coalesce("upload_no", F.lit(_FIRST_ARRIVAL)))
 
 
-def _ignored_rows(received: DataFrame) -> DataFrame:
-    """The uploaded rows whose key was known. Here `arrival` is that of the source whose rows bronze holds."""
+def _rows_sharing_a_key(received: DataFrame) -> DataFrame:
+    """The few complete rows whose merge key occurs more than once, each with that key's `first_arrival`."""
     complete = _complete_rows(received)
-    contested = (
+    shared = (
         complete.groupBy(*MERGE_KEY)
-        .agg(F.min("arrival").alias("arrival"), F.max("arrival").alias("latest"))
-        .where(F.col("arrival") < F.col("latest"))
-        .drop("latest")
+        .agg(F.min("arrival").alias("first_arrival"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
+        .drop("rows")
     )
-    uploaded = complete.where(F.col("upload_no").isNotNull()).drop("arrival")
-    return materialize(balanced_join(uploaded, contested, MERGE_KEY).where(F.col("upload_no") > F.col("arrival")))
+    return balanced_join(complete, materialize(shared), MERGE_KEY)
+
+
+def _ignored_and_stored(received: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The uploaded rows whose key was already known, and the bronze rows to compare them with."""
+    rows = materialize(_rows_sharing_a_key(received))
+    return rows.where("arrival > first_arrival"), rows.where("arrival = first_arrival")

@@ -24,7 +24,7 @@ def lookup_load(spark: SparkSession, folder: str) -> DataFrame:
 def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The silver view over stored bronze: trips with clock times, duration, km, speed, price and slot."""
     lake = _with_bronze(Inputs(spark, folder))
-    layers.publish_silver_view(lake)
+    layers.publish_views(lake)
     return spark.table(lake.silver_view)
 
 
@@ -33,8 +33,7 @@ def gold_trips(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     lake = _with_bronze(inputs)
     loads.load_lookup(lake, inputs.lookup)
-    layers.publish_silver_view(lake)
-    layers.publish_gold_view(lake)
+    layers.publish_views(lake)
     return spark.table(lake.gold_view)
 
 

@@ -60,3 +60,9 @@ def route_detours(spark: SparkSession, folder: str) -> DataFrame:
     """How much farther cabs drive between two zones than the straight line between their centres."""
     inputs = Inputs(spark, folder)
     return maps.route_detours(inputs.silver, inputs.points)
+
+
+def zone_pickup_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per square kilometre of every zone with their colour class, for a map that ignores zone size."""
+    inputs = Inputs(spark, folder)
+    return maps.pickup_density(inputs.silver, geometry.zone_areas(inputs.shapes, inputs.read("zone_vertices")))

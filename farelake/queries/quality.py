@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import loads, quality, uploads
+from farelake.plans import landing, loads, quality, uploads
 from farelake.queries.inputs import Inputs, new_lakehouse
+from farelake.sources.folders import data_lines
 
 
 def trip_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +66,20 @@ def merge_lost_trips(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_merge_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of timestamps that fail to identify one row, within or across uploads."""
     return uploads.repeated_merge_keys(Inputs(spark, folder).history)
+
+
+def month_build_up(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each pickup month each upload brought, which tells when a month can be closed."""
+    return uploads.month_build_up(Inputs(spark, folder).history)
+
+
+def refund_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the refunds with and without a matching trip, and the number of trips net of refunds."""
+    return quality.refund_audit(Inputs(spark, folder).bronze)
+
+
+def lookup_release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What publishing the new release of the zone list would change in gold, to be read before doing so."""
+    inputs = Inputs(spark, folder)
+    release = landing.land_lookup_csv(new_lakehouse(spark), data_lines(inputs.read("zone_lookup_lines")))
+    return quality.lookup_changes(inputs.bronze, inputs.lookup, release.landed.read())

@@ -60,7 +60,7 @@ def _follow_uploads(inputs: Inputs, define: JobDefinition) -> DataFrame:
 
 
 def _backfill(lake: Lakehouse, define: JobDefinition, deliveries: Iterable[DataFrame]) -> DataFrame:
-    inbox = f"{lake.location}/inbox"
+    inbox = (lake.folder / "inbox").uri
     job = define(lake, read_inbox(lake.spark, inbox))
     for uploads in deliveries:
         deliver(uploads, inbox)

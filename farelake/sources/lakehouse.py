@@ -3,10 +3,12 @@
 import re
 from collections.abc import Mapping, Sequence
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.sources.tables import GrowingTable, MonthlyTable, Table, hadoop_path, sql_string
+from farelake.sources.storage import Folder
+from farelake.sources.tables import GrowingTable, MonthlyTable, Table, attach, overwriting
 
 LAYERS = ("raw", "bronze", "silver", "gold", "reports")
 DEFAULT_NAME = "cabs"
@@ -29,10 +31,9 @@ class Lakehouse:
             raise ValueError(f"{name!r} is not a plain lower-case name")
         self.spark = spark
         self.name = name
-        filesystem, folder = hadoop_path(spark, location)
-        self.location = folder.toString()
-        self._has_history = filesystem.exists(folder)
+        self.folder = Folder.at(spark, location)
         self._create_databases()
+        self._attach_tables()
 
         self.bronze_lookup = self.table("bronze", "zone_lookup")
         self.silver_lookup = self.table("silver", "zone_lookup")
@@ -48,32 +49,37 @@ class Lakehouse:
 
     def table(self, layer: str, name: str, kind: type[Kind] = Table) -> Kind:
         """A table of a layer, which need not exist yet."""
-        table = kind(self.spark, f"{self.name}_{layer}.{name}", f"{self.location}/{layer}/{name}")
-        if self._has_history:
-            table.attach()
-        return table
+        return kind(self.spark, f"{self.name}_{layer}.{name}", self.folder / f"{layer}/{name}")
 
     def checkpoint(self, table: Table) -> str:
         """Where the stream that writes a table keeps its offsets and state. They must last as long as the table."""
-        return f"{self.location}/checkpoints{table.path.removeprefix(self.location)}"
+        return table.folder.uri.replace(self.folder.uri, f"{self.folder.uri}/checkpoints", 1)
 
     def land(self, name: str, rows: DataFrame, outcomes: Mapping[str, Sequence[str]]) -> dict[str, Table]:
         """Replace the raw tables `<name>_<outcome>`, each with the listed columns of its own rows.
 
         They are folders of one partitioned write, so the input is read and parsed only once.
         """
-        folder = f"{self.location}/raw/{name}"
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(OUTCOME).parquet(folder)
+        folder = self.folder / f"raw/{name}"
+        overwriting(rows).partitionBy(OUTCOME).save(folder.uri)
         tables = {}
         for outcome, columns in outcomes.items():
-            tables[outcome] = Table(self.spark, f"{self.name}_raw.{name}_{outcome}", f"{folder}/{OUTCOME}={outcome}")
-            tables[outcome].register(rows.select(*columns).schema)
+            tables[outcome] = Table(self.spark, f"{self.name}_raw.{name}_{outcome}", folder / f"{OUTCOME}={outcome}")
+            tables[outcome].adopt(rows.selectExpr(*columns).schema)
         return tables
 
     def _create_databases(self) -> None:
+        if self.spark.catalog.databaseExists(f"{self.name}_bronze"):
+            listed = dict(self.spark.sql(f"DESCRIBE DATABASE {self.name}_bronze").collect())["Location"]
+            if (self.folder / "bronze").uri not in (listed, unquote(listed)):
+                raise ValueError(f"The catalog already uses the name {self.name!r} for the tables in {listed}")
         for layer in LAYERS:
-            folder = sql_string(f"{self.location}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {folder}")
-        listed = dict(self.spark.sql(f"DESCRIBE DATABASE {self.name}_bronze").collect())["Location"]
-        if listed != f"{self.location}/bronze":
-            raise ValueError(f"The catalog already uses the name {self.name!r} for the tables in {listed}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {(self.folder / layer).sql}")
+
+    def _attach_tables(self) -> None:
+        for layer in LAYERS:
+            for name in (self.folder / layer).entries():
+                table = self.table(layer, name)
+                attach(self.spark, table.name, table.folder)
+                for outcome in table.folder.entries(f"{OUTCOME}=") if layer == "raw" else ():
+                    attach(self.spark, f"{table.name}_{outcome}", table.folder / f"{OUTCOME}={outcome}")

@@ -1,39 +1,45 @@
 """Parquet tables in the session catalog, with writes that are safe to repeat after a failure.
 
-Plain Parquet has no transactions, so each table expects one writer at a time. The files are the
-lasting record: `attach` lists them in a catalog that has not seen them before.
+Plain Parquet has no transactions, so a table expects one writer at a time. Every finished write
+leaves a note with the table's columns beside the files, from which a new catalog can list it again.
 """
 
+import json
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.joins import unmatched_rows
+from farelake.operators.joins import estimated_bytes, unmatched_rows
+from farelake.sources.storage import Folder
 
 LOAD = "load_no"
 MONTH = "pickup_month"
 NO_LOAD = -1
 
-# Marks are empty files beside the data, which readers skip and an overwrite clears.
-_COMMITTED = "_SUCCESS"
-_STALE = "_STALE"
-_PUBLISHED = "_PUBLISHED"
+MAX_UNGATHERED_BYTES = 512 * 2**20
 
-# Where an upsert keeps its new months until they are in place. Readers of the table skip it too.
-_PENDING = "_pending/rows"
+# Trips compress so well that a limit in bytes alone would leave some readers with far too many rows.
+MAX_ROWS_PER_FILE = 2_000_000
 
+_FINISHED = "FINISHED"
+_STALE = "STALE"
+_PENDING = "PENDING"
 
-def months_in(rows: DataFrame) -> list[date]:
-    """The distinct months of some rows: a list that the calendar bounds, whatever their number."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+
+def months_in(rows: DataFrame) -> list[str]:
+    """The distinct months of some rows as ISO dates: a list that the calendar bounds, whatever their number."""
+    return sorted(month for (month,) in rows.select(MONTH).distinct().selectExpr(f"string({MONTH})").collect())
 
 
 def in_month_files(rows: DataFrame) -> DataFrame:
-    """Gather each month's rows before a write, so that files are neither tiny nor, for a hot month, huge."""
-    return rows.hint("rebalance", MONTH)
+    """Prepare rows for a write by month, in which every task leaves a file for each month it holds.
+
+    A large input is gathered by month first, lest it leave millions of tiny files. Adaptive execution
+    then splits every big month over as many tasks as it needs.
+    """
+    return rows.hint("rebalance", MONTH) if estimated_bytes(rows) > MAX_UNGATHERED_BYTES else rows
 
 
 class Table:
@@ -41,14 +47,14 @@ class Table:
 
     partition_columns: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(self, spark: SparkSession, name: str, folder: Folder):
         self.spark = spark
         self.name = name
-        self.path = path
+        self.folder = folder
 
     def exists(self) -> bool:
-        """Whether the catalog lists the table."""
-        return self.spark.catalog.tableExists(self.name)
+        """Whether a write has finished creating the table, and the catalog lists it."""
+        return self.folder.has_note(_FINISHED) and self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -59,110 +65,100 @@ class Table:
         return self.read().drop(*self.partition_columns)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Create the table or replace its schema and rows. If this fails, the table is absent."""
-        self._writer(rows).partitionBy(*self.partition_columns).saveAsTable(self.name, path=self.path)
-        if rows.sparkSession is not self.spark:
-            self.refresh()
+        """Create the table or replace its columns and rows. If this fails, the table is absent."""
+        self._save(rows)
+        self._note_finished(self.folder, rows.schema)
 
-    def refresh(self) -> None:
-        """Forget the cached list of files, after a write that went past this session."""
-        self.spark.catalog.refreshTable(self.name)
-
-    def attach(self) -> None:
-        """List the table in the catalog if a finished write left its files behind."""
-        if not self.exists() and self.has_mark(_COMMITTED):
-            self.register(self.spark.read.parquet(self.path).schema)
+    def adopt(self, schema: StructType) -> None:
+        """Make a table of the files that another write has put into its folder."""
+        self._note_finished(self.folder, schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.register(schema)
 
     def register(self, schema: StructType) -> None:
-        """List the table's folder in the catalog under this schema, leaving its files as they are."""
-        filesystem, folder = self._locate("")
-        filesystem.mkdirs(folder)
+        """List the table in the catalog, leaving its files as they are."""
         layout = f"PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet {layout} "
-            f"LOCATION {sql_string(self.path)}"
-        )
+        columns = schema.toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {self.folder.sql}")
 
     def invalidate(self) -> None:
         """Record that the rows this table was derived from are about to be replaced."""
         if self.exists():
-            self.mark(_STALE)
+            self.folder.write_note(_STALE, "rebuild")
 
     def needs_rebuild(self) -> bool:
         """Whether the table is absent, or was invalidated since it was last overwritten."""
-        return not self.exists() or self.has_mark(_STALE)
+        return not self.exists() or self.folder.has_note(_STALE)
 
-    def mark(self, mark: str) -> None:
-        """Leave a mark. Its name must start with an underscore, so that readers skip it."""
-        filesystem, file = self._locate(mark)
-        filesystem.create(file).close()
-
-    def has_mark(self, mark: str) -> bool:
-        """Whether the mark was left since the table was last overwritten."""
-        filesystem, file = self._locate(mark)
-        return filesystem.exists(file)
+    def _save(self, rows: DataFrame) -> None:
+        overwriting(rows).partitionBy(*self.partition_columns).saveAsTable(self.name, path=self.folder.uri)
+        # A stream writes through a session of its own, whose changes this one does not notice.
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.name)
 
-    def _locate(self, relative: str):
-        return hadoop_path(self.spark, f"{self.path}/{relative}")
+    def _note_finished(self, folder: Folder, schema: StructType) -> None:
+        folder.write_note(_FINISHED, json.dumps({"schema": schema.jsonValue(), "partitions": self.partition_columns}))
 
-    def _stored_values(self, column: str, below: str = "") -> list[str]:
-        """The values that a partition column has folders for."""
-        filesystem, folder = self._locate(below)
-        entries = filesystem.listStatus(folder) if filesystem.exists(folder) else []
-        names = [entry.getPath().getName() for entry in entries]
-        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
-    def _add_partitions(self, specs: Iterable[str]) -> None:
-        clauses = " ".join(f"PARTITION ({spec})" for spec in specs)
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+class _PartitionedByMonth(Table):
+    def months(self, months: Iterable[str]) -> DataFrame:
+        """The rows of these months. The files of other months are not even listed."""
+        days = ", ".join(f"DATE '{month}'" for month in months)
+        return self.read().where(f"{MONTH} IN ({days})" if days else "false")
 
-    @staticmethod
-    def _writer(rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
-        writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _list_months(self, folder: Folder, spec_prefix: str = "") -> None:
+        specs = [f"PARTITION ({spec_prefix}{MONTH} = '{month}')" for month in folder.entries(f"{MONTH}=")]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
 
 
-class GrowingTable(Table):
+class GrowingTable(_PartitionedByMonth):
     """A table that gains rows in numbered loads, each stored by month in a folder of its own.
 
-    A load joins the table only once all its files are written, so it is there whole or not at all,
-    and the next attempt overwrites what a failed one left. A table derived from this one reuses the
-    numbers: the loads it lacks are then known from the catalog alone, without reading old rows.
+    A load joins the table only once all its files are written, so it is there whole or not at all.
+    A table derived from this one reuses the numbers: the loads that it lacks are then known without
+    reading any old rows.
     """
 
     partition_columns = (LOAD, MONTH)
 
-    def partitions(self) -> list[tuple[int, date]]:
-        """Every pair of load number and month that holds rows."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
-        specs = [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
-        return [(int(spec[LOAD]), date.fromisoformat(spec[MONTH])) for spec in specs]
+    def partitions(self) -> list[tuple[int, str]]:
+        """Every pair of load number and month that holds rows.
+
+        A load that was written in full but has not reached this catalog is listed there first.
+        """
+        if not self.exists():
+            return []
+        listed = self._listed_partitions()
+        unlisted = self._finished_loads(after=max(listed)[0] if listed else NO_LOAD)
+        for load_no in unlisted:
+            self._list_load(load_no)
+        return self._listed_partitions() if unlisted else listed
 
     def last_load(self) -> int:
         """The number of the newest load that holds rows, or NO_LOAD."""
-        return max((load for load, _ in self.partitions()), default=NO_LOAD)
+        return max((load_no for load_no, _ in self.partitions()), default=NO_LOAD)
 
     def loads_after(self, load_no: int) -> DataFrame:
         """The rows of all later loads."""
-        return self.read().where(F.col(LOAD) > load_no)
-
-    def months(self, months: Sequence[date]) -> DataFrame:
-        """The rows of these months, from every load."""
-        return self.read().where(F.col(MONTH).isin(months))
+        return self.read().where(f"{LOAD} > {load_no}")
 
     def overwrite(self, rows: DataFrame, load_no: int = 0) -> None:
         """Replace everything with a single load."""
-        super().overwrite(rows.withColumn(LOAD, F.lit(load_no)))
-        self.mark(f"{LOAD}={load_no}/{_COMMITTED}")
+        rows = rows.withColumn(LOAD, F.lit(load_no))
+        self._save(rows)
+        self._note_finished(self._load_folder(load_no), rows.schema)
+        self._note_finished(self.folder, rows.schema)
 
     def append(self, rows: DataFrame, load_no: int) -> None:
         """Add a load. Its new columns join the table, and those it lacks are null."""
         if not self.exists():
             return self.overwrite(rows, load_no)
-        self._writer(self._fit_columns(rows).drop(LOAD)).partitionBy(MONTH).save(f"{self.path}/{LOAD}={load_no}")
-        self._add_load(load_no)
+        stored = self.read().schema
+        rows = rows.to(StructType([*stored, *_other_fields(rows.schema, stored)])).drop(LOAD)
+        overwriting(rows).partitionBy(MONTH).save(self._load_folder(load_no).uri)
+        self._note_finished(self._load_folder(load_no), rows.schema)
+        self._list_load(load_no)
 
     def insert_new(
         self, rows: DataFrame, load_no: int, keys: Sequence[str], nulls_match: bool = False, distinct: bool = False
@@ -175,41 +171,40 @@ class GrowingTable(Table):
             rows = unmatched_rows(rows, self.months(months_in(rows)), keys, nulls_match)
         self.append(in_month_files(rows.distinct() if distinct else rows), load_no)
 
-    def attach(self) -> None:
-        """List the table in the catalog with the loads whose write finished."""
-        if self.exists():
-            return
-        written = sorted(map(int, self._stored_values(LOAD)))
-        loads = [load for load in written if self.has_mark(f"{LOAD}={load}/{_COMMITTED}") and self._months_of(load)]
-        if loads:
-            self.register(self.spark.read.option("basePath", self.path).parquet(f"{self.path}/{LOAD}={loads[-1]}").schema)
-        for load in loads:
-            self._add_load(load)
-
-    def _months_of(self, load_no: int) -> list[str]:
-        return self._stored_values(MONTH, below=f"{LOAD}={load_no}")
-
-    def _add_load(self, load_no: int) -> None:
-        self._add_partitions(f"{LOAD} = {load_no}, {MONTH} = '{month}'" for month in self._months_of(load_no))
-
-    def _fit_columns(self, rows: DataFrame) -> DataFrame:
-        stored = {field.name.lower(): field for field in self.read().schema}
-        offered = {field.name.lower(): field for field in rows.schema.toNullable()}
-        added = StructType([field for name, field in offered.items() if name not in stored])
+    def register(self, schema: StructType) -> None:
+        """List the table in the catalog with all its finished loads."""
+        super().register(schema)
+        self.partitions()
+
+    def _load_folder(self, load_no: int) -> Folder:
+        return self.folder / f"{LOAD}={load_no}"
+
+    def _listed_partitions(self) -> list[tuple[int, str]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        specs = [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
+        return [(int(spec[LOAD]), spec[MONTH]) for spec in specs]
+
+    def _finished_loads(self, after: int) -> list[int]:
+        written = sorted(map(int, self.folder.entries(f"{LOAD}=")))
+        return [load_no for load_no in written if load_no > after and self._load_folder(load_no).has_note(_FINISHED)]
+
+    def _list_load(self, load_no: int) -> None:
+        folder = self._load_folder(load_no)
+        added = _other_fields(_read_finished(folder)[0], self.read().schema)
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        return rows.to(StructType([*stored.values(), *added]))
+        self._list_months(folder, f"{LOAD} = {load_no}, ")
 
 
-class MonthlyTable(Table):
+class MonthlyTable(_PartitionedByMonth):
     """A table with one folder per month, in which single months are replaced."""
 
     partition_columns = (MONTH,)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that `rows` has. The files of all other months stay as they are."""
-        self._writer(rows, overwrite_mode="dynamic").partitionBy(MONTH).save(self.path)
-        self._add_months()
+        overwriting(rows, partitions="dynamic").partitionBy(MONTH).save(self.folder.uri)
+        self._list_months(self.folder)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share a key with `changes`, and add the other changes.
@@ -221,40 +216,44 @@ class MonthlyTable(Table):
         if not self.exists():
             return self.overwrite(in_month_files(changes))
         self._publish_pending()
-        touched = self.read().where(F.col(MONTH).isin(months_in(changes)))
-        merged = unmatched_rows(touched, changes, keys, nulls_match=True).unionByName(changes)
-        self._writer(in_month_files(merged)).save(f"{self.path}/{_PENDING}")
+        kept = unmatched_rows(self.months(months_in(changes)), changes, keys, nulls_match=True)
+        overwriting(in_month_files(kept.unionByName(changes))).save(self._pending_uri())
+        self.folder.write_note(_PENDING, "saved")
         self._publish_pending()
 
-    def attach(self) -> None:
-        """List the table in the catalog with all its months, finishing an upsert that was cut short."""
-        if self.exists() or not self.has_mark(_COMMITTED):
-            return
-        if self._has_pending() or self._stored_values(MONTH):
-            source = f"{self.path}/{_PENDING}" if self._has_pending() else self.path
-            self.register(self.spark.read.parquet(source).schema)
-            self._add_months()
-            self._publish_pending()
+    def register(self, schema: StructType) -> None:
+        """List the table in the catalog with all its months."""
+        super().register(schema)
+        self._list_months(self.folder)
 
-    def _has_pending(self) -> bool:
-        return self.has_mark(f"{_PENDING}/{_COMMITTED}") and not self.has_mark(f"{_PENDING}/{_PUBLISHED}")
+    def _pending_uri(self) -> str:
+        return f"{self.folder.uri}/_upsert/rows"
 
     def _publish_pending(self) -> None:
-        if self._has_pending():
-            self.replace_months(self.spark.read.schema(self.read().schema).parquet(f"{self.path}/{_PENDING}"))
-            self.mark(f"{_PENDING}/{_PUBLISHED}")
+        if self.folder.has_note(_PENDING):
+            self.replace_months(self.spark.read.schema(self.read().schema).parquet(self._pending_uri()))
+            self.folder.write_note(_PENDING, "")
+
+
+def attach(spark: SparkSession, name: str, folder: Folder) -> None:
+    """List in the catalog the table that a finished write left in a folder, if any and if it is not listed."""
+    if folder.has_note(_FINISHED) and not spark.catalog.tableExists(name):
+        schema, partition_columns = _read_finished(folder)
+        kinds = {kind.partition_columns: kind for kind in (Table, GrowingTable, MonthlyTable)}
+        kinds[partition_columns](spark, name, folder).register(schema)
+
 
-    def _add_months(self) -> None:
-        self._add_partitions(f"{MONTH} = '{month}'" for month in self._stored_values(MONTH))
+def _read_finished(folder: Folder) -> tuple[StructType, tuple[str, ...]]:
+    note = json.loads(folder.read_note(_FINISHED))
+    return StructType.fromJson(note["schema"]), tuple(note["partitions"])
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that holds a path, and the path in its fully qualified form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return filesystem, filesystem.makeQualified(location)
+def _other_fields(schema: StructType, known: StructType) -> StructType:
+    names = {name.lower() for name in known.names}
+    return StructType([field for field in schema.toNullable() if field.name.lower() not in names])
 
 
-def sql_string(text: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def overwriting(rows: DataFrame, partitions: str = "static") -> DataFrameWriter:
+    """A Parquet writer that replaces its whole target, or with 'dynamic' the partitions that `rows` has."""
+    writer = rows.write.format("parquet").mode("overwrite")
+    return writer.options(partitionOverwriteMode=partitions, maxRecordsPerFile=MAX_ROWS_PER_FILE)
