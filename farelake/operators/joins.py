@@ -1,29 +1,34 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 10 * 2**20
+MAX_PROBES = 1_000_000
 
-# A side below this size fits one task however its keys are spread, so it is not probed for hot keys.
+# A side below this size fits one task however its keys are spread, so it is not searched for hot keys.
 MIN_SKEW_BYTES = 32 * 2**20
 
 # A key with more rows than this is hot, and is split into parts of about this size.
 ROWS_PER_TASK = 250_000
-PROBE_FRACTION = 0.001
+SAMPLE_FRACTION = 0.001
 
 # Further hot keys hold under 1% of the rows each. They are joined like any other key.
 MAX_SALTED_KEYS = 100
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for stored rows comes from the size of their files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """A cautious size: that of all files the rows are read from, or the optimizer's estimate if it is larger.
+
+    The estimate alone shrinks with every column left out, and would pass millions of keys as small.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    source_bytes = sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return max(source_bytes, int(plan.stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -32,7 +37,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast join if the side is small; a larger one is shuffled as usual."""
+    """Ask for a broadcast join if the side is small. A larger one is shuffled, with adaptive skew handling."""
     return F.broadcast(rows) if is_small(rows) else rows
 
 
@@ -47,12 +52,9 @@ def balanced_join(
     its hot keys.
     """
     aliases = [f"_fact_{key}" for key in keys]
-    facts = facts.select(
-        *(F.col(key).cast(rows.schema[key].dataType).alias(alias) for key, alias in zip(keys, aliases)),
-        *(column for column in facts.columns if column not in keys),
-    )
-    equal = F.equal_null if nulls_match else operator.eq
-    matches = reduce(operator.and_, (equal(F.col(key), F.col(alias)) for key, alias in zip(keys, aliases)))
+    facts = facts.selectExpr("*", *(f"{_as_typed_in(rows, key)} AS _fact_{key}" for key in keys)).drop(*keys)
+    equals = "<=>" if nulls_match else "="
+    matches = F.expr(" AND ".join(f"{key} {equals} _fact_{key}" for key in keys))
     if is_small(facts):
         return rows.join(F.broadcast(facts), matches, how).drop(*aliases)
 
@@ -65,30 +67,44 @@ def balanced_join(
         rows = rows.withColumn("_salt", salt)
         facts = facts.withColumn("_fact_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         matches &= F.col("_salt") == F.col("_fact_salt")
-    return rows.join(facts, matches, how).drop(*aliases, "_salt", "_fact_salt")
+    return rows.join(facts.hint("merge"), matches, how).drop(*aliases, "_salt", "_fact_salt")
 
 
 def unmatched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key does not occur in `others`. Repeated rows all stay, and both sides may be skewed."""
-    known = others.select(*keys)
-    return balanced_join(rows, known if is_small(known) else known.distinct(), keys, "left_anti", nulls_match)
+    return balanced_join(rows, others.selectExpr(*keys).distinct(), keys, "left_anti", nulls_match)
+
+
+def possible_matches(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle, thin `rows` out to those whose key may occur in `probes`; no match is lost.
+
+    The probes travel to every executor as 64-bit hashes, so the caller must have counted them and
+    found no more than MAX_PROBES.
+    """
+    key_hash = F.expr(f"xxhash64({', '.join(_as_typed_in(rows, key) for key in keys)})")
+    hashes = probes.select(key_hash.alias("_probe"))
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_probe"), "left_semi")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a column that tells whether the row's key occurs in `others`. Null equals null."""
-    known = others.select(*keys).distinct().withColumn(flag, F.lit(True))
+    known = others.selectExpr(*keys).distinct().withColumn(flag, F.lit(True))
     return balanced_join(rows, known, keys, "left", nulls_match=True).fillna({flag: False})
 
 
+def _as_typed_in(rows: DataFrame, key: str) -> str:
+    """Equal values have equal hashes only if their types are equal."""
+    return f"CAST({key} AS {rows.schema[key].dataType.simpleString()})"
+
+
 def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """Estimated row counts of the hottest keys, by key hash. They steer the layout, never the result."""
     if estimated_bytes(rows) < MIN_SKEW_BYTES:
         return {}
     hottest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .agg((F.count("*") / PROBE_FRACTION).alias("size"))
+        rows.sample(SAMPLE_FRACTION, seed=0)
+        .groupBy(F.xxhash64(*keys))
+        .agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
         .where(F.col("size") > ROWS_PER_TASK)
         .orderBy(F.desc("size"))
         .limit(MAX_SALTED_KEYS)

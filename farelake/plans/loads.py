@@ -1,8 +1,8 @@
 """The loads that carry the zone list and the trips from raw through bronze and silver to gold.
 
-Only bronze is merged by key. Every table behind it takes over the loads that it lacks, so an upload
-costs in proportion to its own size and not to the history. Each step decides what to do from stored
-state alone, which is why a run that stopped anywhere is repaired by running it again.
+Only bronze is merged by key, against the keys of the months that an upload touches. Every table behind
+it takes over the loads that it lacks, and reads or rewrites none of its history. Each step decides what
+to do from stored state alone, which is why a run that stopped anywhere is repaired by running it again.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -16,7 +16,8 @@ from farelake.plans import layers, quality, revenue
 from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY
 from farelake.session import run_together
 from farelake.sources.lakehouse import DEFAULT_NAME, Lakehouse
-from farelake.sources.tables import LOAD, MONTH, NO_LOAD, GrowingTable, MonthlyTable, Table, in_month_files
+from farelake.sources.months import MONTH, gathered_by_month, in_months
+from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Table
 
 # An input is the name of a table or view, or its rows.
 Source = str | DataFrame
@@ -80,7 +81,7 @@ def replace_bronze(lake: Lakehouse, source: Source) -> None:
     """Make the complete rows of an input the whole of bronze. The tables behind it then need a rebuild."""
     rows = _bronze_rows(lake, source)
     lake.silver_trips.invalidate()
-    lake.bronze_trips.overwrite(in_month_files(rows))
+    lake.bronze_trips.overwrite(gathered_by_month(rows))
 
 
 def merge_upload(lake: Lakehouse, source: Source, keys: Sequence[str] = MERGE_KEY) -> None:
@@ -124,7 +125,7 @@ def reconcile_silver(lake: Lakehouse) -> DataFrame:
     load_no = max(before + 1, lake.bronze_trips.last_load())
     missing = unmatched_rows(wanted, silver.read(), ["pickup_datetime", "dropoff_datetime"])
     _invalidate_gold_layer(lake)
-    silver.append(in_month_files(missing), load_no)
+    silver.append(gathered_by_month(missing), load_no)
     return silver.loads_after(before).drop(LOAD, MONTH)
 
 
@@ -172,7 +173,7 @@ def refresh_gold_months(lake: Lakehouse) -> None:
     rebuild = table.needs_rebuild() or not table.folder.has_note(_LAST_LOAD_NOTE)
     covered = NO_LOAD if rebuild else int(table.folder.read_note(_LAST_LOAD_NOTE))
     gained = [(load_no, month) for load_no, month in silver.partitions() if load_no > covered]
-    touched = silver.months(sorted({month for _, month in gained}))
+    touched = in_months(silver.read(), {month for _, month in gained})
     rows = layers.to_gold(touched, lake.bronze_lookup.read(), keep=[LOAD, MONTH])
     if rebuild:
         table.overwrite(rows)

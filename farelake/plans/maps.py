@@ -17,7 +17,7 @@ from farelake.operators.natural_breaks import natural_breaks, with_natural_class
 from farelake.plans.airports import top_pickups, zone_coverage
 from farelake.rules import AIRPORT_IDS, AIRPORT_NAMES, LISTED_ZONE_IDS, MAP_CLASSES
 from farelake.session import materialize
-from farelake.sources.tables import MONTH, months_in
+from farelake.sources.months import MONTH, month_sizes
 
 
 def marker_points(
@@ -84,7 +84,7 @@ def monthly_zone_classes(silver: DataFrame, shapes: DataFrame, classes: int = MA
             F.count("*").alias("trip_count")
         )
     )
-    zones = repeat_for(shapes.select("locationid").distinct(), MONTH, months_in(counts), DateType())
+    zones = repeat_for(shapes.select("locationid").distinct(), MONTH, list(month_sizes(counts)), DateType())
     covered = zones.join(counts, [MONTH, "locationid"], "left").fillna({"trip_count": 0})
     return with_natural_class(covered, "trip_count", classes, per=[MONTH])
 

@@ -9,7 +9,8 @@ from farelake.queries.inputs import Inputs, new_lakehouse, new_location
 from farelake.schemas import TRIP_COLUMNS, TRIP_KEY
 from farelake.sources.folders import data_lines
 from farelake.sources.lakehouse import Lakehouse
-from farelake.sources.tables import LOAD, MONTH
+from farelake.sources.months import MONTH
+from farelake.sources.tables import LOAD
 
 
 def lookup_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Lakehouse:
         They are folders of one partitioned write, so the input is read and parsed only once.
         """
         folder = self.folder / f"raw/{name}"
-        overwriting(rows).partitionBy(OUTCOME).save(folder.uri)
+        overwriting(rows, OUTCOME).save(folder.uri)
         tables = {}
         for outcome, columns in outcomes.items():
             tables[outcome] = Table(self.spark, f"{self.name}_raw.{name}_{outcome}", folder / f"{OUTCOME}={outcome}")

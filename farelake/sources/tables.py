@@ -5,43 +5,29 @@ leaves a note with the table's columns beside the files, from which a new catalo
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.joins import estimated_bytes, unmatched_rows
+from farelake.operators.joins import estimated_bytes, is_small, possible_matches, unmatched_rows
+from farelake.sources.months import MONTH, gathered_by_month, in_months, month_sizes, sparse_months
 from farelake.sources.storage import Folder
 
 LOAD = "load_no"
-MONTH = "pickup_month"
 NO_LOAD = -1
 
-MAX_UNGATHERED_BYTES = 512 * 2**20
-
 # Trips compress so well that a limit in bytes alone would leave some readers with far too many rows.
 MAX_ROWS_PER_FILE = 2_000_000
+MIN_ROWS_PER_FILE = 50_000
+STORED_BYTES_PER_ROW = 20
 
 _FINISHED = "FINISHED"
 _STALE = "STALE"
 _PENDING = "PENDING"
 
 
-def months_in(rows: DataFrame) -> list[str]:
-    """The distinct months of some rows as ISO dates: a list that the calendar bounds, whatever their number."""
-    return sorted(month for (month,) in rows.select(MONTH).distinct().selectExpr(f"string({MONTH})").collect())
-
-
-def in_month_files(rows: DataFrame) -> DataFrame:
-    """Prepare rows for a write by month, in which every task leaves a file for each month it holds.
-
-    A large input is gathered by month first, lest it leave millions of tiny files. Adaptive execution
-    then splits every big month over as many tasks as it needs.
-    """
-    return rows.hint("rebalance", MONTH) if estimated_bytes(rows) > MAX_UNGATHERED_BYTES else rows
-
-
 class Table:
     """A table that is replaced as a whole."""
 
@@ -91,7 +77,7 @@ class Table:
         return not self.exists() or self.folder.has_note(_STALE)
 
     def _save(self, rows: DataFrame) -> None:
-        overwriting(rows).partitionBy(*self.partition_columns).saveAsTable(self.name, path=self.folder.uri)
+        overwriting(rows, *self.partition_columns).saveAsTable(self.name, path=self.folder.uri)
         # A stream writes through a session of its own, whose changes this one does not notice.
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
@@ -100,19 +86,7 @@ class Table:
         folder.write_note(_FINISHED, json.dumps({"schema": schema.jsonValue(), "partitions": self.partition_columns}))
 
 
-class _PartitionedByMonth(Table):
-    def months(self, months: Iterable[str]) -> DataFrame:
-        """The rows of these months. The files of other months are not even listed."""
-        days = ", ".join(f"DATE '{month}'" for month in months)
-        return self.read().where(f"{MONTH} IN ({days})" if days else "false")
-
-    def _list_months(self, folder: Folder, spec_prefix: str = "") -> None:
-        specs = [f"PARTITION ({spec_prefix}{MONTH} = '{month}')" for month in folder.entries(f"{MONTH}=")]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
-
-
-class GrowingTable(_PartitionedByMonth):
+class GrowingTable(Table):
     """A table that gains rows in numbered loads, each stored by month in a folder of its own.
 
     A load joins the table only once all its files are written, so it is there whole or not at all.
@@ -156,7 +130,7 @@ class GrowingTable(_PartitionedByMonth):
             return self.overwrite(rows, load_no)
         stored = self.read().schema
         rows = rows.to(StructType([*stored, *_other_fields(rows.schema, stored)])).drop(LOAD)
-        overwriting(rows).partitionBy(MONTH).save(self._load_folder(load_no).uri)
+        overwriting(rows, MONTH).save(self._load_folder(load_no).uri)
         self._note_finished(self._load_folder(load_no), rows.schema)
         self._list_load(load_no)
 
@@ -168,14 +142,24 @@ class GrowingTable(_PartitionedByMonth):
         The key must determine the month, since only the months of `rows` are searched.
         """
         if self.exists():
-            rows = unmatched_rows(rows, self.months(months_in(rows)), keys, nulls_match)
-        self.append(in_month_files(rows.distinct() if distinct else rows), load_no)
+            rows = unmatched_rows(rows, self._candidates(rows, keys), keys, nulls_match)
+        self.append(gathered_by_month(rows.distinct() if distinct else rows), load_no)
 
     def register(self, schema: StructType) -> None:
         """List the table in the catalog with all its finished loads."""
         super().register(schema)
         self.partitions()
 
+    def _candidates(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that may share a key with `rows`. A few late rows do not get an old month shuffled."""
+        sizes = month_sizes(rows)
+        stored = in_months(self.read(), sizes)
+        if is_small(stored):
+            return stored
+        sparse = sparse_months(sizes)
+        thinned = possible_matches(in_months(stored, sparse), in_months(rows, sparse), keys)
+        return thinned.union(in_months(stored, sizes.keys() - sparse))
+
     def _load_folder(self, load_no: int) -> Folder:
         return self.folder / f"{LOAD}={load_no}"
 
@@ -193,18 +177,18 @@ class GrowingTable(_PartitionedByMonth):
         added = _other_fields(_read_finished(folder)[0], self.read().schema)
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        self._list_months(folder, f"{LOAD} = {load_no}, ")
+        _list_months(self, folder, f"{LOAD} = {load_no}, ")
 
 
-class MonthlyTable(_PartitionedByMonth):
+class MonthlyTable(Table):
     """A table with one folder per month, in which single months are replaced."""
 
     partition_columns = (MONTH,)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that `rows` has. The files of all other months stay as they are."""
-        overwriting(rows, partitions="dynamic").partitionBy(MONTH).save(self.folder.uri)
-        self._list_months(self.folder)
+        overwriting(rows, MONTH).option("partitionOverwriteMode", "dynamic").save(self.folder.uri)
+        _list_months(self, self.folder)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share a key with `changes`, and add the other changes.
@@ -214,17 +198,17 @@ class MonthlyTable(_PartitionedByMonth):
         dies between the two, the next call finishes from that copy and no row is lost.
         """
         if not self.exists():
-            return self.overwrite(in_month_files(changes))
+            return self.overwrite(gathered_by_month(changes))
         self._publish_pending()
-        kept = unmatched_rows(self.months(months_in(changes)), changes, keys, nulls_match=True)
-        overwriting(in_month_files(kept.unionByName(changes))).save(self._pending_uri())
+        kept = unmatched_rows(in_months(self.read(), month_sizes(changes)), changes, keys, nulls_match=True)
+        overwriting(gathered_by_month(kept.unionByName(changes))).save(self._pending_uri())
         self.folder.write_note(_PENDING, "saved")
         self._publish_pending()
 
     def register(self, schema: StructType) -> None:
         """List the table in the catalog with all its months."""
         super().register(schema)
-        self._list_months(self.folder)
+        _list_months(self, self.folder)
 
     def _pending_uri(self) -> str:
         return f"{self.folder.uri}/_upsert/rows"
@@ -235,6 +219,13 @@ class MonthlyTable(_PartitionedByMonth):
             self.folder.write_note(_PENDING, "")
 
 
+def overwriting(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
+    """A Parquet writer that replaces its whole target, whatever the session's overwrite mode."""
+    writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_columns)
+    file_rows = _even_file_rows(rows) if partition_columns else MAX_ROWS_PER_FILE
+    return writer.options(partitionOverwriteMode="static", maxRecordsPerFile=file_rows)
+
+
 def attach(spark: SparkSession, name: str, folder: Folder) -> None:
     """List in the catalog the table that a finished write left in a folder, if any and if it is not listed."""
     if folder.has_note(_FINISHED) and not spark.catalog.tableExists(name):
@@ -243,6 +234,17 @@ def attach(spark: SparkSession, name: str, folder: Folder) -> None:
         kinds[partition_columns](spark, name, folder).register(schema)
 
 
+def _list_months(table: Table, folder: Folder, spec_prefix: str = "") -> None:
+    specs = [f"PARTITION ({spec_prefix}{MONTH} = '{month}')" for month in folder.entries(f"{MONTH}=")]
+    if specs:
+        table.spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS {' '.join(specs)}")
+
+
+def _even_file_rows(rows: DataFrame) -> int:
+    """A file length that cuts the rows in about a hundred, so that a hot month is read by many tasks."""
+    return min(max(estimated_bytes(rows) // STORED_BYTES_PER_ROW // 100, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+
+
 def _read_finished(folder: Folder) -> tuple[StructType, tuple[str, ...]]:
     note = json.loads(folder.read_note(_FINISHED))
     return StructType.fromJson(note["schema"]), tuple(note["partitions"])
@@ -251,9 +253,3 @@ def _read_finished(folder: Folder) -> tuple[StructType, tuple[str, ...]]:
 def _other_fields(schema: StructType, known: StructType) -> StructType:
     names = {name.lower() for name in known.names}
     return StructType([field for field in schema.toNullable() if field.name.lower() not in names])
-
-
-def overwriting(rows: DataFrame, partitions: str = "static") -> DataFrameWriter:
-    """A Parquet writer that replaces its whole target, or with 'dynamic' the partitions that `rows` has."""
-    writer = rows.write.format("parquet").mode("overwrite")
-    return writer.options(partitionOverwriteMode=partitions, maxRecordsPerFile=MAX_ROWS_PER_FILE)

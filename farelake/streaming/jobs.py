@@ -20,7 +20,8 @@ from farelake.plans.layers import to_bronze, to_gold, to_silver
 from farelake.plans.uploads import split_uploads
 from farelake.schemas import PICKUP, TRIP_COLUMNS, WHOLE_ROW
 from farelake.sources.lakehouse import Lakehouse
-from farelake.sources.tables import MONTH, GrowingTable, MonthlyTable, Table, in_month_files
+from farelake.sources.months import MONTH, gathered_by_month
+from farelake.sources.tables import GrowingTable, MonthlyTable, Table
 
 ALERT_COLUMNS = (
     "upload_no",
@@ -138,7 +139,7 @@ def _appending(lake: Lakehouse, name: str, rows: DataFrame) -> Job:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_load():
-            table.append(in_month_files(batch), batch_id)
+            table.append(gathered_by_month(batch), batch_id)
 
     return _job(lake, table, rows, "append", append)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.operators import joins
 from farelake.queries import loads, quality, streams
 from farelake.queries.expected import expected_sql
-from farelake.sources import tables
+from farelake.sources import months
 from tests.support import odd_city
 from tests.support.duck import assert_same_table, run_sql
 from tests.support.rows import bag, final_plan, session_settings, table
@@ -15,10 +15,11 @@ from tests.support.rows import bag, final_plan, session_settings, table
 @pytest.fixture
 def everything_is_large(spark, monkeypatch):
     """Lower every size limit, so that tiny inputs take the paths meant for huge ones."""
-    limits = {"MAX_BROADCAST_BYTES": -1, "MIN_SKEW_BYTES": 0, "ROWS_PER_TASK": 5, "PROBE_FRACTION": 1.0}
+    limits = {"MAX_BROADCAST_BYTES": -1, "MIN_SKEW_BYTES": 0, "ROWS_PER_TASK": 5, "SAMPLE_FRACTION": 1.0}
     for name, value in limits.items():
         monkeypatch.setattr(joins, name, value)
-    monkeypatch.setattr(tables, "MAX_UNGATHERED_BYTES", -1)
+    monkeypatch.setattr(months, "MAX_UNGATHERED_BYTES", -1)
+    monkeypatch.setattr(months, "MAX_PROBES", 70)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
@@ -60,6 +61,14 @@ def test_only_a_small_side_is_broadcast(spark):
     assert joins.broadcast_if_small(small) is not small
 
 
+def test_one_narrow_column_of_large_files_is_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 200_000)
+    wide = spark.range(5000).selectExpr("id", *(f"rand({seed}) AS noise_{seed}" for seed in range(20)))
+    wide.write.parquet(str(tmp_path / "wide"))
+    plan = final_plan(joins.unmatched_rows(spark.range(6000), spark.read.parquet(str(tmp_path / "wide")), ["id"]))
+    assert "Broadcast" not in plan and plan.count("Exchange") == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
