@@ -1,5 +1,6 @@
 """Where and when cabs are wanted: where they gather, kinds of zones, and a forecast."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,10 @@ _SLOT = "pickup_time_bin"
 # A zone's own daily rhythm outweighs the city's once it has more than this many trips in a slot.
 RHYTHM_PRIOR_TRIPS = 5
 
+# A count is a one-off burst if it is several times what the busiest twentieth of the days reach.
+BUSY_DAY_SHARE = 0.05
+BURST_FACTOR = 3
+
 
 def zone_flow_rank(silver: DataFrame, damping: float = 0.85) -> DataFrame:
     """The share of cabs in each zone if every cab took its next fare where the last one ended."""
@@ -48,7 +53,7 @@ def zone_forecast(silver: DataFrame, first_day: date, last_day: date, horizon_da
 
     Only trips from `first_day` to `last_day` are learnt from. The forecast is the city's mean for that
     weekday and slot times the zone's share of the slot, drawn towards its overall share where the
-    zone has few trips.
+    zone has few trips. One-off bursts are not expected to recur.
     """
     training_days = _days(first_day, (last_day - first_day).days + 1)
     horizon = _days(last_day + timedelta(1), horizon_days)
@@ -57,7 +62,9 @@ def zone_forecast(silver: DataFrame, first_day: date, last_day: date, horizon_da
     pickups = silver.where(F.col(_ZONE).isNotNull()).withColumn("pickup_date", F.to_date("pickup_datetime"))
     weekday = weekday_of("pickup_date").alias("weekday")
 
-    seen = materialize(_within(pickups, training_days).groupBy(_ZONE, weekday, _SLOT).count())
+    daily = _within(pickups, training_days).groupBy(_ZONE, "pickup_date", _SLOT).count()
+    usual = _without_bursts(daily, len(training_days))
+    seen = materialize(usual.groupBy(_ZONE, weekday, _SLOT).agg(F.sum("count").alias("count")))
     days_per_weekday = F.lit([sum(day.isoweekday() == number for day in training_days) for number in WEEKDAYS])
     city = seen.groupBy("weekday", _SLOT).agg(
         (F.sum("count") / F.element_at(days_per_weekday, F.col("weekday"))).alias("city_trips")
@@ -73,6 +80,14 @@ def zone_forecast(silver: DataFrame, first_day: date, last_day: date, horizon_da
     )
 
 
+def _without_bursts(daily: DataFrame, days: int) -> DataFrame:
+    """Level the daily counts of a zone and slot that dwarf even its busy days, such as those of a stuck meter."""
+    busiest_first = Window.partitionBy(_ZONE, _SLOT).orderBy(F.desc("count"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busy_day = F.coalesce(F.nth_value("count", math.ceil(BUSY_DAY_SHARE * days)).over(all_days), F.lit(0))
+    return daily.withColumn("count", F.least("count", BURST_FACTOR * (busy_day + 1)))
+
+
 def _zone_shares(seen: DataFrame) -> DataFrame:
     """Each zone's expected share of the city's trips in every slot."""
     per_slot = [F.sum(F.when(F.col(_SLOT) == slot, F.col("count")).otherwise(0)) for slot in SLOT_STARTS]

@@ -12,8 +12,10 @@ from farelake.plans.airports import DESCRIBED_MEASURES, DESCRIBED_PERCENTS
 from farelake.plans.layers import to_bronze
 from farelake.schemas import MERGE_KEY, PICKUP
 
-# An estimated percentile of n values is at most n / PERCENTILE_ACCURACY places from the true one.
-PERCENTILE_ACCURACY = 5000
+# An estimated percentile of n values is at most n / accuracy places from the true one. A sketch's
+# size grows with its accuracy, which matters where every task keeps one per zone.
+OVERALL_ACCURACY = 5000
+ZONE_ACCURACY = 1000
 
 # 2^14 registers take 8 kB per sketch and give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -31,7 +33,7 @@ CHART_COLUMNS = (
 
 
 def trip_percentiles(
-    trips: DataFrame, percents: Sequence[int] = DESCRIBED_PERCENTS, accuracy: int = PERCENTILE_ACCURACY
+    trips: DataFrame, percents: Sequence[int] = DESCRIBED_PERCENTS, accuracy: int = OVERALL_ACCURACY
 ) -> DataFrame:
     """Estimated percentiles of the trips' distance and price per km, one row per measure and percentile."""
     fractions = [percent / 100 for percent in percents]
@@ -48,7 +50,7 @@ def trip_percentiles(
     return trips.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def zone_price_percentiles(silver: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def zone_price_percentiles(silver: DataFrame, accuracy: int = ZONE_ACCURACY) -> DataFrame:
     """The estimated median and 99th percentile of the fare per mile in every pickup zone."""
     prices = F.percentile_approx(F.try_divide("fare_amount", "trip_distance"), [0.5, 0.99], accuracy)
     return (

@@ -33,9 +33,9 @@ class Inputs:
         """An input table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
-    def as_uploaded(self, table: str) -> DataFrame:
-        """An input table with whatever columns it has, for a load that checks them itself."""
-        return self.spark.read.parquet(self._path(table))
+    def name_of(self, table: str) -> str:
+        """A catalog name for an input table with whatever columns it has, for a load that checks them itself."""
+        return _as_view(self.spark.read.parquet(self._path(table)), table)
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -88,9 +88,10 @@ class Inputs:
         return uploads.history(self.read("trips_raw"), self.read("trip_uploads"))
 
     @cached_property
-    def uploads(self) -> dict[int, DataFrame]:
-        """The later uploads by number, in order of arrival."""
-        return uploads.split_uploads(self.as_uploaded("trip_uploads"))
+    def upload_names(self) -> dict[int, str]:
+        """A catalog name for each later upload by its number, in order of arrival."""
+        split = uploads.split_uploads(self.spark.read.parquet(self._path("trip_uploads")))
+        return {upload_no: _as_view(rows, "upload") for upload_no, rows in split.items()}
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -105,3 +106,9 @@ def new_location(spark: SparkSession) -> tuple[str, str]:
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
     """An empty lakehouse for one run."""
     return Lakehouse(spark, *new_location(spark))
+
+
+def _as_view(rows: DataFrame, purpose: str) -> str:
+    name = unique_name(purpose)
+    rows.createTempView(name)
+    return name

@@ -16,7 +16,7 @@ from farelake.sources.tables import LOAD
 def lookup_load(spark: SparkSession, folder: str) -> DataFrame:
     """The zone list as each of the three layers stores it, which is unchanged."""
     lake = new_lakehouse(spark)
-    loads.load_lookup(lake, Inputs(spark, folder).as_uploaded("zone_lookup"))
+    loads.load_lookup(lake, Inputs(spark, folder).name_of("zone_lookup"))
     stored = {"bronze": lake.bronze_lookup, "silver": lake.silver_lookup, "gold": lake.gold_lookup}
     bronze, silver, gold = (table.read().select(F.lit(layer).alias("layer"), "*") for layer, table in stored.items())
     return bronze.union(silver).union(gold)
@@ -47,7 +47,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stored gold after every later upload has added the trips whose timestamps were new."""
     inputs = Inputs(spark, folder)
     lake = after_first_load(inputs)
-    for upload in inputs.uploads.values():
+    for upload in inputs.upload_names.values():
         loads.incremental_load(lake, upload)
     return lake.gold_trips.rows()
 
@@ -55,7 +55,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def raw_to_gold_workflow(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and fare totals of all eight tables, after one call has built them from nothing."""
     inputs = Inputs(spark, folder)
-    sources = inputs.as_uploaded("zone_lookup"), inputs.as_uploaded("trips_raw"), inputs.uploads.values()
+    sources = inputs.name_of("zone_lookup"), inputs.name_of("trips_raw"), inputs.upload_names.values()
     return analysis.layer_inventory(loads.raw_to_gold(spark, *sources, *new_location(spark)))
 
 
@@ -70,7 +70,7 @@ def merge_bronze_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Stored bronze after every upload has been staged and merged on its timestamps."""
     inputs = Inputs(spark, folder)
     lake = _with_bronze(inputs)
-    for upload in inputs.uploads.values():
+    for upload in inputs.upload_names.values():
         loads.merge_upload(lake, upload)
     return lake.bronze_trips.read().select(*TRIP_COLUMNS)
 
@@ -80,7 +80,7 @@ def merge_on_wide_key(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     lake = new_lakehouse(spark)
     loads.replace_bronze(lake, _first_upload(inputs))
-    for upload in inputs.uploads.values():
+    for upload in inputs.upload_names.values():
         loads.merge_upload(lake, upload, TRIP_KEY)
     return lake.bronze_trips.loads_after(0).select("upload_no", *TRIP_COLUMNS)
 
@@ -89,7 +89,7 @@ def silver_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that a silver table gains from one merge, after bronze has run several uploads ahead of it."""
     inputs = Inputs(spark, folder)
     lake = _with_silver(inputs)
-    for upload in inputs.uploads.values():
+    for upload in inputs.upload_names.values():
         loads.merge_upload(lake, upload)
     return loads.reconcile_silver(lake)
 
@@ -98,7 +98,7 @@ def upsert_trip_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every trip, with the upload that brought it."""
     inputs, lake = Inputs(spark, folder), new_lakehouse(spark)
     table = loads.upsert_trips(lake, _first_upload(inputs))
-    for upload in inputs.uploads.values():
+    for upload in inputs.upload_names.values():
         loads.upsert_trips(lake, upload)
     return table.read().select("upload_no", *TRIP_COLUMNS)
 
@@ -110,7 +110,7 @@ def gold_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
     loads.load_lookup(lake, inputs.lookup)
     loads.refresh_gold_months(lake)
     upload_of_load = {0: None}
-    for upload_no, upload in inputs.uploads.items():
+    for upload_no, upload in inputs.upload_names.items():
         loads.merge_upload(lake, upload)
         loads.update_silver(lake)
         loads.refresh_gold_months(lake)
@@ -138,7 +138,7 @@ def hourly_revenue_upkeep(spark: SparkSession, folder: str) -> DataFrame:
         return lake.gold_hourly_revenue.read().select(F.lit(upload_no).cast("int").alias("upload_no"), "*").drop(LOAD)
 
     states.overwrite(state_after(None))
-    for upload_no, upload in inputs.uploads.items():
+    for upload_no, upload in inputs.upload_names.items():
         loads.merge_upload(lake, upload)
         loads.update_silver(lake)
         loads.update_hourly_summary(lake)
@@ -159,13 +159,13 @@ def after_first_load(inputs: Inputs) -> Lakehouse:
     """A new lakehouse that holds the zone list and the first upload in all layers."""
     lake = new_lakehouse(inputs.spark)
     loads.load_lookup(lake, inputs.lookup)
-    loads.first_load(lake, inputs.as_uploaded("trips_raw"))
+    loads.first_load(lake, inputs.name_of("trips_raw"))
     return lake
 
 
 def _with_bronze(inputs: Inputs) -> Lakehouse:
     lake = new_lakehouse(inputs.spark)
-    loads.replace_bronze(lake, inputs.as_uploaded("trips_raw"))
+    loads.replace_bronze(lake, inputs.name_of("trips_raw"))
     return lake
 
 
@@ -176,4 +176,4 @@ def _with_silver(inputs: Inputs) -> Lakehouse:
 
 
 def _first_upload(inputs: Inputs) -> DataFrame:
-    return inputs.as_uploaded("trips_raw").withColumn("upload_no", F.lit(None).cast("int"))
+    return inputs.read("trips_raw").withColumn("upload_no", F.lit(None).cast("int"))

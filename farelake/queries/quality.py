@@ -14,7 +14,7 @@ def trip_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def incomplete_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The stored quarantine of the raw trips that a load drops, with what each one lacks."""
-    return loads.quarantine_incomplete(new_lakehouse(spark), Inputs(spark, folder).as_uploaded("trips_raw")).read()
+    return loads.quarantine_incomplete(new_lakehouse(spark), Inputs(spark, folder).name_of("trips_raw")).read()
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:

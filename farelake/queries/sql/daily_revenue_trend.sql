@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT lpep_pickup_datetime::DATE AS pickup_date, count(*) AS trip_count, sum(fare_amount::DECIMAL(24, 8)) AS revenue
+    SELECT lpep_pickup_datetime::DATE AS pickup_date, count(*) AS trip_count,
+           sum(fare_amount::DECIMAL(24, 8)) AS revenue
     FROM ($bronze_trips)
     GROUP BY ALL
 )

@@ -24,7 +24,8 @@ FROM ($fields_of_lines)
 WHERE len(fields) = 20
   AND list_bool_and(list_transform(fields, lambda field, place: CASE
           WHEN field IS NULL OR place = 4 THEN true
-          WHEN place IN (2, 3) THEN field IS NOT DISTINCT FROM strftime(try_cast(field AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+          WHEN place IN (2, 3)
+              THEN field IS NOT DISTINCT FROM strftime(try_cast(field AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
           WHEN place IN (1, 5, 6, 7, 8, 18, 19)
               THEN regexp_full_match(field, '-?[0-9]+') AND try_cast(field AS BIGINT) IS NOT NULL
           ELSE regexp_full_match(field, '-?[0-9]+([.][0-9]+)?')

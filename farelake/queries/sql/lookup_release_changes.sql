@@ -1,11 +1,14 @@
 WITH trips AS ($bronze_trips),
-earlier AS (SELECT locationid, min(zone) AS old_zone, list_sort(list([zone])) AS old_names FROM zone_lookup GROUP BY ALL),
-later AS (SELECT locationid, min(zone) AS new_zone, list_sort(list([zone])) AS new_names FROM ($land_lookup_csv) GROUP BY ALL),
-changed AS (
+earlier AS (
+    SELECT locationid, min(zone) AS old_zone, list_sort(list([zone])) AS old_names FROM zone_lookup GROUP BY ALL
+), later AS (
+    SELECT locationid, min(zone) AS new_zone, list_sort(list([zone])) AS new_names FROM ($land_lookup_csv) GROUP BY ALL
+), changed AS (
     SELECT locationid,
            CASE WHEN old_names IS NULL THEN 'added'
                 WHEN new_names IS NULL THEN 'withdrawn'
-                WHEN list_sort(list_distinct(old_names)) IS DISTINCT FROM list_sort(list_distinct(new_names)) THEN 'renamed'
+                WHEN list_sort(list_distinct(old_names)) IS DISTINCT FROM list_sort(list_distinct(new_names))
+                    THEN 'renamed'
                 ELSE 'recounted' END AS change,
            old_zone, new_zone
     FROM earlier FULL JOIN later USING (locationid)

@@ -7,7 +7,7 @@ SELECT *,
        dolocationid AS dropoff_location_id,
        strftime(lpep_pickup_datetime, '%H:%M:%S') AS pickup_time,
        strftime(lpep_dropoff_datetime, '%H:%M:%S') AS dropoff_time,
-       round((date_diff('second', lpep_pickup_datetime, lpep_dropoff_datetime) / 60)::VARCHAR::DECIMAL(38, 20), 0)::DOUBLE
+       round((date_diff('second', pickup_datetime, dropoff_datetime) / 60)::VARCHAR::DECIMAL(38, 20), 0)::DOUBLE
            AS duration_min,
        round(try_cast((trip_distance * 1609.34::DOUBLE / 1000)::VARCHAR AS DECIMAL(38, 20)), 1)::DOUBLE
            AS distance_km,

@@ -6,8 +6,10 @@ WITH ranks AS (
     WHERE pulocationid IS NOT NULL
     GROUP BY pickup_month, pulocationid
 )
-SELECT now.pickup_month, now.revenue_rank, now.pickup_location_id, now.total_revenue, earlier.revenue_rank AS previous_rank
+SELECT now.pickup_month, now.revenue_rank, now.pickup_location_id, now.total_revenue,
+       earlier.revenue_rank AS previous_rank
 FROM ranks AS now
 LEFT JOIN ranks AS earlier
-    ON earlier.pickup_location_id = now.pickup_location_id AND earlier.pickup_month = now.pickup_month - INTERVAL 1 MONTH
+    ON earlier.pickup_location_id = now.pickup_location_id
+   AND earlier.pickup_month = now.pickup_month - INTERVAL 1 MONTH
 WHERE now.revenue_rank <= 10

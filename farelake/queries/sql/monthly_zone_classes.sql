@@ -3,7 +3,10 @@ WITH trips AS (
     FROM ($bronze_trips)
 ), counts AS (
     SELECT pickup_month, locationid, count(fare_amount) AS trip_count
-    FROM (SELECT DISTINCT unnest((SELECT list(DISTINCT pickup_month) FROM trips)) AS pickup_month, locationid FROM zone_shapes)
+    FROM (
+        SELECT DISTINCT unnest((SELECT list(DISTINCT pickup_month) FROM trips)) AS pickup_month, locationid
+        FROM zone_shapes
+    )
     LEFT JOIN trips USING (pickup_month, locationid)
     GROUP BY ALL
 ), amounts AS (SELECT pickup_month AS series, trip_count AS amount FROM counts)

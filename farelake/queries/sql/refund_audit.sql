@@ -1,7 +1,8 @@
 -- The nth refund of a trip cancels its nth charge.
 WITH numbered AS (
     SELECT date_trunc('month', lpep_pickup_datetime)::DATE AS pickup_month, fare_amount, fare_amount < 0 AS is_refund,
-           (vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, dolocationid, abs(fare_amount)) AS trip,
+           (vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, dolocationid, abs(fare_amount))
+               AS trip,
            row_number() OVER (PARTITION BY trip, is_refund) AS nth
     FROM ($bronze_trips)
 ), paired AS (

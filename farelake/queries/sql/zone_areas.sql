@@ -4,7 +4,9 @@ WITH shifted AS (
     FROM ($reproject_zone_vertices)
     WINDOW shape AS (PARTITION BY shape_id)
 ), edges AS (
-    SELECT *, coalesce(lead(u) OVER ring, first(u) OVER ring) AS u2, coalesce(lead(v) OVER ring, first(v) OVER ring) AS v2
+    SELECT *,
+           coalesce(lead(u) OVER ring, first(u) OVER ring) AS u2,
+           coalesce(lead(v) OVER ring, first(v) OVER ring) AS v2
     FROM shifted
     WINDOW ring AS (PARTITION BY shape_id, polygon_no, ring_no ORDER BY seq)
 ), rings AS (

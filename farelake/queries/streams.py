@@ -18,7 +18,7 @@ JobDefinition = Callable[[Lakehouse, DataFrame], jobs.Job]
 def stream_raw_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Stored gold after a stream has put each upload through the incremental load, stopping after every one."""
     inputs = Inputs(spark, folder)
-    return _backfill(after_first_load(inputs), jobs.raw_to_gold, inputs.uploads.values())
+    return _backfill(after_first_load(inputs), jobs.raw_to_gold, map(spark.table, inputs.upload_names.values()))
 
 
 def stream_airport_trips(spark: SparkSession, folder: str) -> DataFrame:

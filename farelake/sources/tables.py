@@ -193,13 +193,14 @@ class MonthlyTable(Table):
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share a key with `changes`, and add the other changes.
 
-        Null equals null, and the key must determine the month. Spark removes an old month before it
-        moves the new one in, so the new months are first saved in full beside the table: if the job
-        dies between the two, the next call finishes from that copy and no row is lost.
+        Null equals null, the key must determine the month, and the first call fixes the columns. Spark
+        removes an old month before it moves the new one in, so the new months are first saved in full
+        beside the table: if the job dies between the two, the next call finishes from that copy.
         """
         if not self.exists():
             return self.overwrite(gathered_by_month(changes))
         self._publish_pending()
+        changes = changes.to(self.read().schema)
         kept = unmatched_rows(in_months(self.read(), month_sizes(changes)), changes, keys, nulls_match=True)
         overwriting(gathered_by_month(kept.unionByName(changes))).save(self._pending_uri())
         self.folder.write_note(_PENDING, "saved")

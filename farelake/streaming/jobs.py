@@ -102,9 +102,16 @@ def hourly_revenue(lake: Lakehouse, arrivals: DataFrame) -> Job:
 def top_airport_pickups(lake: Lakehouse, arrivals: DataFrame) -> Job:
     """Keep each airport's busiest pickup ids. All ids are counted, so a late entrant shows its whole count."""
     table = lake.table("gold", "live_top_airport_pickups")
-    rides = _silver(arrivals).where(airports.is_airport_ride())
-    counts = airports.pickup_counts(rides.selectExpr("pickup_location_id AS pickup_id", "dropoff_location_id AS dropoff_id"))
-    return _job(lake, table, counts, "complete", lambda state, _batch_id: table.overwrite(airports.top_pickup_ids(state)))
+    rides = (
+        _silver(arrivals)
+        .where(airports.is_airport_ride())
+        .selectExpr("pickup_location_id AS pickup_id", "dropoff_location_id AS dropoff_id")
+    )
+
+    def rank(counts: DataFrame, _batch_id: int) -> None:
+        table.overwrite(airports.top_pickup_ids(counts))
+
+    return _job(lake, table, airports.pickup_counts(rides), "complete", rank)
 
 
 def zone_slot_windows(lake: Lakehouse, arrivals: DataFrame) -> Job:

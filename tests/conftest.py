@@ -7,8 +7,7 @@ import pytest
 
 from farelake.session import build_session, unique_name
 from farelake.sources.lakehouse import Lakehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import odd_city
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +30,12 @@ def data_folder() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    """A folder of tiny input tables that are full of nulls, copies and edge cases."""
+    return odd_city.write_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     """An empty lakehouse."""

@@ -24,7 +24,7 @@ def expected_frame(name: str, folder: Path) -> pd.DataFrame:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order. Doubles must agree to nine digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]

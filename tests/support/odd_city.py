@@ -81,7 +81,13 @@ def _tables() -> dict[str, list[dict]]:
     chance.shuffle(uploads)
 
     trip_lines = [",".join("" if row[name] is None else str(row[name]) for name in TRIP_COLUMNS) for row in first]
-    zone_lines = ["1,Far,Newark Airport,", '74,,"Harbour ""Park"" ",x', "74,,,", '"138",Île,LaGuardia Airport,', "999,,New,"]
+    zone_lines = [
+        "1,Far,Newark Airport,",
+        '74,,"Harbour ""Park"" ",x',
+        "74,,,",
+        '"138",Île,LaGuardia Airport,',
+        "999,,New,",
+    ]
     bad_lines = ["", "x7,a,b,c", ",a,b,c", "8,a"]
     return {
         "trips_raw": first,

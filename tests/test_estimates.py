@@ -9,19 +9,18 @@ from farelake.plans import estimates as estimate_plans
 from farelake.queries import estimates
 from farelake.queries.expected import expected_sql
 from farelake.queries.inputs import Inputs
-from tests.support import odd_city
 from tests.support.duck import expected_frame, run_sql
 from tests.support.rows import bag, records
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
-def folder(request, data_folder, tmp_path_factory):
-    return data_folder / "sf0.1" if request.param == "sample" else odd_city.write_tables(tmp_path_factory.mktemp("odd"))
+def folder(request, data_folder, odd_folder):
+    return data_folder / "sf0.1" if request.param == "sample" else odd_folder
 
 
-def assert_near_percentile(estimate, values, fraction):
+def assert_near_percentile(estimate, values, fraction, accuracy):
     first_place, last_place = (values < estimate).sum() + 1, (values <= estimate).sum()
-    slack = len(values) / estimate_plans.PERCENTILE_ACCURACY + 1
+    slack = len(values) / accuracy + 1
     assert first_place <= last_place
     assert first_place - slack <= fraction * len(values) <= last_place + slack
 
@@ -33,7 +32,7 @@ def test_airport_percentiles(spark, folder):
     for row in rows:
         values = trips[row.metric].dropna()
         assert row.value_count == len(values)
-        assert_near_percentile(row.estimate, values, row.pct / 100)
+        assert_near_percentile(row.estimate, values, row.pct / 100, estimate_plans.OVERALL_ACCURACY)
 
 
 def test_zone_percentiles(spark, folder):
@@ -42,8 +41,8 @@ def test_zone_percentiles(spark, folder):
     rows = estimates.approx_zone_percentiles(spark, str(folder)).collect()
     assert {row.pickup_location_id: row.trip_count for row in rows} == {zone: len(prices[zone]) for zone in prices}
     for row in rows:
-        assert_near_percentile(row.p50_price_per_mile, prices[row.pickup_location_id], 0.5)
-        assert_near_percentile(row.p99_price_per_mile, prices[row.pickup_location_id], 0.99)
+        for estimate, fraction in ((row.p50_price_per_mile, 0.5), (row.p99_price_per_mile, 0.99)):
+            assert_near_percentile(estimate, prices[row.pickup_location_id], fraction, estimate_plans.ZONE_ACCURACY)
 
 
 def test_distinct_merge_keys(spark, folder):
@@ -55,9 +54,10 @@ def test_distinct_merge_keys(spark, folder):
         assert row.distinct_keys == pytest.approx(len(periods[row.period].drop_duplicates()), rel=0.04, abs=1)
 
 
-def test_sketches_of_a_new_upload_join_the_stored_ones(spark, tmp_path):
-    history = Inputs(spark, str(odd_city.write_tables(tmp_path))).history
-    earlier, later = (estimate_plans.merge_key_sketches(history.where(f"upload_no IS {part} NULL")) for part in ("", "NOT"))
+def test_sketches_of_a_new_upload_join_the_stored_ones(spark, odd_folder):
+    history = Inputs(spark, str(odd_folder)).history
+    earlier = estimate_plans.merge_key_sketches(history.where("upload_no IS NULL"))
+    later = estimate_plans.merge_key_sketches(history.where("upload_no IS NOT NULL"))
     at_once = estimate_plans.distinct_merge_keys(estimate_plans.merge_key_sketches(history))
     assert bag(estimate_plans.distinct_merge_keys(earlier.union(later))) == bag(at_once)
 

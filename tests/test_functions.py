@@ -41,7 +41,8 @@ def silver_row(spark, raw):
     ],
 )
 def test_measures_build_on_rounded_values(spark, seconds, miles, total, tip, measures, plausible):
-    row = silver_row(spark, trip(seconds=seconds, trip_distance=miles, total_amount=total, tip_amount=tip, fare_amount=5.0))
+    raw = trip(seconds=seconds, trip_distance=miles, total_amount=total, tip_amount=tip, fare_amount=5.0)
+    row = silver_row(spark, raw)
     assert (row["duration_min"], row["distance_km"], row["average_speed_kph"], row["price_per_km"]) == measures
     assert bool(row["plausible"]) == plausible
     assert not row["too_far"]
@@ -73,7 +74,9 @@ def test_times_follow_the_wall_clock(spark, pickup, clock, slot):
 
 
 @pytest.mark.parametrize("places", [0, 1, 2])
-@pytest.mark.parametrize("value", ["id / 1000D", "id / 100D * 1609.34D / 1000", "id / 100D / ((abs(id) % 97 + 1) / 10D)"])
+@pytest.mark.parametrize(
+    "value", ["id / 1000D", "id / 100D * 1609.34D / 1000", "id / 100D / ((abs(id) % 97 + 1) / 10D)"]
+)
 def test_rounding_equals_the_built_in(spark, value, places):
     values = spark.range(-500_000, 500_000).selectExpr(f"{value} AS x")
     assert values.where(f"NOT {round_half_up('x', places)} <=> round(x, {places})").count() == 0

@@ -110,11 +110,12 @@ def test_each_bundle_is_placed_by_its_own_system(spark, lake):
     landed = landing.land_shapefiles(lake, frame(spark, file_rows(files), FILE), needs_system=True)
     points = geometry.shapefile_points(landed.shapes.read(), landed.vertices.read())
     centres = {(row.bundle, row.record_no): (row.x, row.y) for row in points.collect()}
+    between_corners = [sum(ends) / 2 for ends in zip(mercator(-74, 40), mercator(-73.5, 40.5))]
 
     assert set(bag(landed.rejected.read(), "bundle")) == {"unplaced", "foreign"}
     assert centres == {
         ("feet", 1): pytest.approx(moved(spark, (1001500.0, 201500.0), CITY_PLANE_FEET), abs=0.1),
         ("feet", 2): (None, None),
         ("metres", 1): pytest.approx(centres["feet", 1], abs=1e-6),
-        ("degrees", 1): pytest.approx([sum(ends) / 2 for ends in zip(mercator(-74, 40), mercator(-73.5, 40.5))], abs=1e-6),
+        ("degrees", 1): pytest.approx(between_corners, abs=1e-6),
     }

@@ -7,7 +7,6 @@ from farelake.operators import joins
 from farelake.queries import loads, quality, streams
 from farelake.queries.expected import expected_sql
 from farelake.sources import months
-from tests.support import odd_city
 from tests.support.duck import assert_same_table, run_sql
 from tests.support.rows import bag, final_plan, session_settings, table
 
@@ -80,6 +79,5 @@ def test_one_narrow_column_of_large_files_is_not_broadcast(spark, tmp_path, monk
         streams.stream_distinct_trips,
     ],
 )
-def test_queries_are_right_on_the_paths_for_huge_inputs(spark, everything_is_large, tmp_path, query):
-    folder = odd_city.write_tables(tmp_path)
-    assert_same_table(query(spark, str(folder)).toArrow(), run_sql(expected_sql(query.__name__), folder))
+def test_queries_are_right_on_the_paths_for_huge_inputs(spark, everything_is_large, odd_folder, query):
+    assert_same_table(query(spark, str(odd_folder)).toArrow(), run_sql(expected_sql(query.__name__), odd_folder))

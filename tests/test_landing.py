@@ -94,7 +94,10 @@ def test_every_line_of_a_csv_folder_is_skipped_landed_or_quarantined(spark, lake
         landed, rejected = landing.land_trip_csv(lake, read_data_lines(spark, folder_of(tmp_path, files)))
     expected = {("may 1+2.csv", number, "Y"): 1 for number in range(300)} | {("other.csv", 0, "Y"): 2}
     assert bag(landed.read(), "file_name", "vendorid", "store_and_fwd_flag") == expected
-    assert bag(rejected.read(), "file_name", "line_text") == {("may 1+2.csv", header): 1, ("may 1+2.csv", '"broken\x1fline'): 1}
+    assert bag(rejected.read(), "file_name", "line_text") == {
+        ("may 1+2.csv", header): 1,
+        ("may 1+2.csv", '"broken\x1fline'): 1,
+    }
 
 
 def test_landing_again_replaces_both_tables(spark, lake):
@@ -115,7 +118,7 @@ def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path,
         "doubles": with_column(trips, "passenger_count", trips["passenger_count"].cast(pa.float64())),
         "all_null": with_column(trips, "ehail_fee", pa.nulls(3, pa.timestamp("ms"))),
         "nanos": with_column(trips, "lpep_pickup_datetime", trips["lpep_pickup_datetime"].cast(pa.timestamp("ns"))),
-        "extra": trips.append_column("Fee", pa.array([1.5, None, 2.0])).append_column("tags", pa.array([[1], [], None])),
+        "extra": trips.append_column("Fee", [[1.5, None, 2.0]]).append_column("tags", pa.array([[1], [], None])),
     }
     refused = {
         "lacking": trips.drop_columns("tip_amount"),
@@ -127,7 +130,8 @@ def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path,
     }
     files = {name: parquet_bytes(content, row_group_size=1) for name, content in (accepted | refused).items()}
     whole = files["plain"]
-    files |= {"empty": parquet_bytes(trips[:0]), "cut_off": whole[:-20], "torn": whole[:4] + b"\xff" * 200 + whole[204:]}
+    files |= {"empty": parquet_bytes(trips[:0]), "cut_off": whole[:-20]}
+    files["torn"] = whole[:4] + b"\xff" * 200 + whole[204:]
 
     landed, rejected = landing.land_trip_files(lake, read_files(spark, folder_of(tmp_path, files)))
 
@@ -148,7 +152,8 @@ def test_sample_trip_files_land_as_a_local_read_gives_them(spark, data_folder):
             trips = trips.rename_columns([name.lower() for name in trips.column_names]).select(TRIP_COLUMNS)
         except (pa.ArrowInvalid, KeyError):
             continue
-        expected.append(trips.cast(arrow_table([]).schema).add_column(0, "file_name", pa.repeat(file["file_name"], len(trips))))
+        names = pa.repeat(file["file_name"], len(trips))
+        expected.append(trips.cast(arrow_table([]).schema).add_column(0, "file_name", names))
     assert_same_table(landing_queries.land_trip_files(spark, str(folder)).toArrow(), pa.concat_tables(expected))
 
 
@@ -177,7 +182,9 @@ def test_shapefiles_come_back_vertex_for_vertex(spark, lake, tmp_path):
         ("city.v2", 4, 7, "Quay", "Marsh"): 1,
         ("latin", 1, 1, "Île", None): 1,
     }
-    vertices = [("city.v2", *key, seq, *point) for key, ring in numbered_rings.items() for seq, point in enumerate(ring)]
+    vertices = [
+        ("city.v2", *key, seq, *point) for key, ring in numbered_rings.items() for seq, point in enumerate(ring)
+    ]
     assert bag(landed.vertices.read()) == dict.fromkeys(vertices, 1)
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.plans import analysis, layers, loads
+from farelake.plans import analysis, loads
 from farelake.schemas import TRIP_KEY
 from farelake.session import unique_name
 from farelake.sources.lakehouse import Lakehouse
@@ -106,7 +106,7 @@ def test_an_upload_neither_rewrites_history_nor_reads_other_months(spark, loaded
 
 @pytest.mark.parametrize("when, new_process", [("before", True), ("after", False)])
 @pytest.mark.parametrize("table", ["stage_trips", "bronze_trips", "silver_trips", "gold_hourly_revenue", "gold_trips"])
-def test_a_stop_at_any_write_is_repaired_even_with_another_upload_between(spark, loaded, monkeypatch, table, when, new_process):
+def test_a_stop_at_any_write_is_repaired_after_another_upload(spark, loaded, monkeypatch, table, when, new_process):
     upload = frame(spark, [trip(MAY, 60, fare_amount=4.0), trip(JUNE, fare_amount=8.0), trip(JUNE, fare_amount=8.0)])
     with stopping_at(monkeypatch, getattr(loaded, table), when):
         loads.incremental_load(loaded, upload)

@@ -13,7 +13,6 @@ from farelake.plans.layers import to_silver
 from farelake.queries import models
 from farelake.session import unique_name
 from farelake.sources.lakehouse import Lakehouse
-from tests.support import odd_city
 from tests.support.duck import expected_frame
 from tests.support.rows import bag, frame, table, trip
 
@@ -21,8 +20,8 @@ USABLE = "5 <= duration_min <= 180 and fare_amount >= 5 and distance_km < 150"
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
-def folder(request, data_folder, tmp_path_factory):
-    return data_folder / "sf0.01" if request.param == "sample" else odd_city.write_tables(tmp_path_factory.mktemp("odd"))
+def folder(request, data_folder, odd_folder):
+    return data_folder / "sf0.01" if request.param == "sample" else odd_folder
 
 
 def solve_pagerank(sources, targets, damping):
@@ -85,7 +84,8 @@ def test_a_fit_needs_inputs_that_do_not_lie_on_a_line(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_predicted_durations_halve_the_error_of_the_median(spark, data_folder, scale):
     rides = models.airport_duration_model(spark, str(data_folder / scale)).toPandas()
-    held_out = expected_frame("measured_uploads", data_folder / scale).query(f"{USABLE} and dolocationid in (1, 132, 138)")
+    uploads = expected_frame("measured_uploads", data_folder / scale)
+    held_out = uploads.query(f"{USABLE} and dolocationid in (1, 132, 138)")
     assert sorted(rides.duration_min) == sorted(held_out.duration_min)
     error = (rides.predicted_min - rides.duration_min).abs().mean(skipna=False)
     assert error < 0.5 * (rides.duration_min.median() - rides.duration_min).abs().mean()
@@ -95,7 +95,11 @@ def test_predicted_durations_halve_the_error_of_the_median(spark, data_folder, s
 def test_a_stored_model_predicts_for_rides_unlike_any_it_saw(spark, lake, training, minutes):
     ride_models.train_duration_model(ride_models.DurationModel.stored_in(lake), to_silver(frame(spark, training)))
     model = ride_models.DurationModel.stored_in(Lakehouse(spark, lake.folder.uri, unique_name("reopened")))
-    rides = [trip("2037-08-16 03:00:00"), trip(pulocationid=None, trip_distance=0.0), trip(pulocationid=9, trip_distance=-4.0)]
+    rides = [
+        trip("2037-08-16 03:00:00"),
+        trip(pulocationid=None, trip_distance=0.0),
+        trip(pulocationid=9, trip_distance=-4.0),
+    ]
     predicted = ride_models.predict_duration(model, to_silver(frame(spark, rides)))
     assert [row.predicted_min for row in predicted.collect()] == pytest.approx([minutes] * 3)
 
@@ -127,11 +131,13 @@ def test_the_forecast_beats_each_zones_mean(spark, data_folder, scale, error_rat
     later = trips.query("'2023-12-18' <= lpep_pickup_datetime < '2024-01-01'").pulocationid
     rows = models.zone_demand_forecast(spark, str(data_folder / scale)).toPandas()
 
-    assert len(rows.groupby(["pickup_location_id", "pickup_date", "pickup_time_bin"])) == len(rows) == len(seen) * 14 * 8
+    assert not rows.duplicated(["pickup_location_id", "pickup_date", "pickup_time_bin"]).any()
+    assert len(rows) == len(seen) * 14 * 8
     assert rows.actual_trips.sum() == later.isin(seen.index).sum()
     assert (rows.forecast_trips >= 0).all()
     zone_mean = rows.pickup_location_id.map(seen / (351 * 8))
-    assert ((rows.forecast_trips - rows.actual_trips) ** 2).sum() < error_ratio * ((zone_mean - rows.actual_trips) ** 2).sum()
+    error = ((rows.forecast_trips - rows.actual_trips) ** 2).sum()
+    assert error < error_ratio * ((zone_mean - rows.actual_trips) ** 2).sum()
 
 
 def test_the_forecast_ignores_trips_outside_training(spark):
@@ -143,3 +149,10 @@ def test_the_forecast_ignores_trips_outside_training(spark):
     rows = forecast(mondays + outside)
     assert bag(rows.drop("actual_trips")) == bag(forecast(mondays).drop("actual_trips"))
     assert bag(rows.where("actual_trips + forecast_trips > 0")) == {(74, date(2023, 5, 15), 0, 1, 1.0): 1}
+
+
+def test_the_forecast_does_not_repeat_a_burst_of_copies(spark):
+    daily = [trip(f"2023-05-{day:02} 08:00:00") for day in range(1, 29)]
+    silver = to_silver(frame(spark, daily + [daily[9]] * 1000))
+    forecast = bag(demand.zone_forecast(silver, date(2023, 5, 1), date(2023, 5, 28)), "forecast_trips")
+    assert 1 < max(forecast) < 3

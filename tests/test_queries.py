@@ -21,10 +21,10 @@ STATED_IN_SQL = [name for name in QUERIES if (files("farelake.queries") / "sql"
 
 
 @pytest.fixture(scope="module")
-def folders(data_folder, tmp_path_factory):
+def folders(data_folder, odd_folder, tmp_path_factory):
     return {
         "sample": data_folder / "sf0.001",
-        "odd": odd_city.write_tables(tmp_path_factory.mktemp("odd")),
+        "odd": odd_folder,
         "no_trips": odd_city.write_tables(tmp_path_factory.mktemp("no_trips"), empty=odd_city.TRIP_TABLES),
     }
 

@@ -59,7 +59,7 @@ def test_description_agrees_with_pandas(spark):
         "absent": [None] * 5,
     }
     rows = table(spark, ", ".join(f"{name} double" for name in columns), list(zip(*columns.values())))
-    described = {metric: statistics for metric, *statistics in describe(rows, list(columns), (25, 50, 75, 99)).collect()}
+    described = {metric: figures for metric, *figures in describe(rows, list(columns), (25, 50, 75, 99)).collect()}
     for name, values in columns.items():
         expected = pd.Series(values, dtype=float).describe(percentiles=[0.25, 0.5, 0.75, 0.99])
         assert described[name] == [None if pd.isna(value) else pytest.approx(value, rel=1e-9) for value in expected]

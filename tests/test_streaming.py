@@ -12,13 +12,16 @@ from farelake.session import unique_name
 from farelake.sources.lakehouse import Lakehouse
 from farelake.streaming import jobs
 from farelake.streaming.inbox import deliver, read_inbox
-from tests.support import odd_city
 from tests.support.duck import assert_same_table, run_sql
 
-
-@pytest.fixture(scope="module")
-def folder(tmp_path_factory):
-    return odd_city.write_tables(tmp_path_factory.mktemp("odd"))
+ORDER_FREE_JOBS = [
+    "airport_trips",
+    "distinct_trips",
+    "hourly_revenue",
+    "outlier_alerts",
+    "top_airport_pickups",
+    "zone_slot_windows",
+]
 
 
 def run_and_fail_after_writing(monkeypatch, start):
@@ -43,14 +46,12 @@ def resume_in_a_new_process(define, lake, inbox):
     return job.table.rows().toArrow()
 
 
-@pytest.mark.parametrize(
-    "name", ["airport_trips", "distinct_trips", "hourly_revenue", "outlier_alerts", "top_airport_pickups", "zone_slot_windows"]
-)
-def test_reversed_arrival_and_a_repeated_batch_change_nothing(spark, lake, folder, tmp_path, monkeypatch, name):
-    inputs, inbox, define = Inputs(spark, str(folder)), str(tmp_path / "inbox"), getattr(jobs, name)
+@pytest.mark.parametrize("name", ORDER_FREE_JOBS)
+def test_reversed_arrival_and_a_repeated_batch_change_nothing(spark, lake, odd_folder, tmp_path, monkeypatch, name):
+    inputs, inbox, define = Inputs(spark, str(odd_folder)), str(tmp_path / "inbox"), getattr(jobs, name)
     if name == "airport_trips":
         define = partial(define, lookup=inputs.lookup, shapes=inputs.shapes)
-    first, second, third = reversed(inputs.uploads.values())
+    first, second, third = map(spark.table, reversed(inputs.upload_names.values()))
 
     deliver(first, inbox)
     define(lake, read_inbox(spark, inbox)).catch_up()
@@ -58,15 +59,15 @@ def test_reversed_arrival_and_a_repeated_batch_change_nothing(spark, lake, folde
     run_and_fail_after_writing(monkeypatch, lambda: define(lake, read_inbox(spark, inbox)))
     deliver(third, f"{inbox}/nested")
 
-    assert_same_table(resume_in_a_new_process(define, lake, inbox), run_sql(expected_sql(f"stream_{name}"), folder))
+    assert_same_table(resume_in_a_new_process(define, lake, inbox), run_sql(expected_sql(f"stream_{name}"), odd_folder))
 
 
-def test_uploads_that_share_a_batch_are_merged_in_order(spark, folder, tmp_path, monkeypatch):
-    inputs, inbox = Inputs(spark, str(folder)), str(tmp_path / "inbox")
+def test_uploads_that_share_a_batch_are_merged_in_order(spark, odd_folder, tmp_path, monkeypatch):
+    inputs, inbox = Inputs(spark, str(odd_folder)), str(tmp_path / "inbox")
     lake = after_first_load(inputs)
     deliver(inputs.read("trip_uploads").repartition(3), inbox)
     run_and_fail_after_writing(monkeypatch, lambda: jobs.raw_to_gold(lake, read_inbox(spark, inbox)))
 
     gold = resume_in_a_new_process(jobs.raw_to_gold, lake, inbox)
-    assert_same_table(gold, run_sql(expected_sql("incremental_load"), folder))
+    assert_same_table(gold, run_sql(expected_sql("incremental_load"), odd_folder))
     assert not spark.streams.active
