@@ -62,7 +62,7 @@ def inventory(tables: Mapping[str, Table]) -> DataFrame:
 
     def fares(name: str, rows: DataFrame) -> DataFrame:
         amount = next((column for column in ("fare_amount", "total_revenue") if column in rows.columns), "NULL")
-        return rows.select(F.lit(name).alias("table_name"), F.expr(f"double({amount})").alias("fare"))
+        return rows.select(F.lit(name).alias("table_name"), F.expr(f"nanvl(double({amount}), NULL)").alias("fare"))
 
     totals = (
         reduce(DataFrame.union, (fares(name, table.read()) for name, table in tables.items() if table.exists()))

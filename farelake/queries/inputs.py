@@ -5,8 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import schemas
+from farelake.operators.joins import estimated_bytes
 from farelake.plans import airports, geometry, layers, uploads
 from farelake.session import shared_folder, unique_name
+from farelake.sources.folders import data_lines
 from farelake.sources.lakehouse import Lakehouse
 
 SCHEMAS = {
@@ -21,6 +23,9 @@ SCHEMAS = {
     "zone_shape_files": schemas.FILE,
 }
 
+_MIN_PACKED_BYTES_PER_TASK = 512 * 2**10
+_MAX_PACKED_BYTES_PER_TASK = 64 * 2**20
+
 
 class Inputs:
     """The input tables of one folder. Nothing is read until a result is asked for."""
@@ -42,6 +47,21 @@ class Inputs:
         """The zone list."""
         return self.read("zone_lookup")
 
+    @cached_property
+    def release_lines(self) -> DataFrame:
+        """The data lines of the later release of the zone list."""
+        return data_lines(self.read("zone_lookup_lines"))
+
+    @cached_property
+    def export_lines(self) -> DataFrame:
+        """The data lines of the CSV trip exports."""
+        return _spread(data_lines(self.read("trip_csv_lines")), "file_name", "line_no")
+
+    @cached_property
+    def trip_files(self) -> DataFrame:
+        """The downloaded Parquet trip files."""
+        return _spread(self.read("trip_files"), "file_name")
+
     @cached_property
     def shapes(self) -> DataFrame:
         """The shapes of the zone map, without their outlines."""
@@ -108,6 +128,13 @@ def new_lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse(spark, *new_location(spark))
 
 
+def _spread(packed: DataFrame, *key: str) -> DataFrame:
+    """Downloads packed into a table are slow to decode for their size, so a small table is dealt out to all cores."""
+    size, cores = estimated_bytes(packed), packed.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _MIN_PACKED_BYTES_PER_TASK, cores)
+    return packed.repartition(tasks, *key) if tasks > 1 and size < tasks * _MAX_PACKED_BYTES_PER_TASK else packed
+
+
 def _as_view(rows: DataFrame, purpose: str) -> str:
     name = unique_name(purpose)
     rows.createTempView(name)

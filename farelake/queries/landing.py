@@ -5,25 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators.joins import balanced_join
 from farelake.plans import geometry, landing
 from farelake.queries.inputs import Inputs, new_lakehouse
-from farelake.sources.folders import data_lines
 
 
 def land_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """The trips of all sound Parquet files, with uniform names and types although the files drift."""
-    files = Inputs(spark, folder).read("trip_files")
+    files = Inputs(spark, folder).trip_files
     return landing.land_trip_files(new_lakehouse(spark), files).landed.read().drop("extra_columns")
 
 
 def land_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed lines of the CSV trip exports as typed rows. The others are quarantined."""
-    lines = data_lines(Inputs(spark, folder).read("trip_csv_lines"))
-    return landing.land_trip_csv(new_lakehouse(spark), lines).landed.read()
+    return landing.land_trip_csv(new_lakehouse(spark), Inputs(spark, folder).export_lines).landed.read()
 
 
 def land_lookup_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed lines of a release of the zone list, with names exactly as written."""
-    lines = data_lines(Inputs(spark, folder).read("zone_lookup_lines"))
-    return landing.land_lookup_csv(new_lakehouse(spark), lines).landed.read()
+    return landing.land_lookup_csv(new_lakehouse(spark), Inputs(spark, folder).release_lines).landed.read()
 
 
 def load_zone_shapefiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from farelake.functions.money import rounded_money_sum
 from farelake.plans import analysis, landing, layers, loads
 from farelake.queries.inputs import Inputs, new_lakehouse, new_location
 from farelake.schemas import TRIP_COLUMNS, TRIP_KEY
-from farelake.sources.folders import data_lines
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import MONTH
 from farelake.sources.tables import LOAD
@@ -26,7 +25,7 @@ def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The silver view over stored bronze: trips with clock times, duration, km, speed, price and slot."""
     lake = _with_bronze(Inputs(spark, folder))
     layers.publish_views(lake)
-    return spark.table(lake.silver_view)
+    return spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": lake.silver_view})
 
 
 def gold_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +34,7 @@ def gold_trips(spark: SparkSession, folder: str) -> DataFrame:
     lake = _with_bronze(inputs)
     loads.load_lookup(lake, inputs.lookup)
     layers.publish_views(lake)
-    return spark.table(lake.gold_view)
+    return spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": lake.gold_view})
 
 
 def first_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,11 +149,20 @@ def gold_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stored gold after a new release of the zone list has been landed and published."""
     inputs = Inputs(spark, folder)
     lake = after_first_load(inputs)
-    release = landing.land_lookup_csv(lake, data_lines(inputs.read("zone_lookup_lines")))
+    release = landing.land_lookup_csv(lake, inputs.release_lines)
     loads.refresh_lookup(lake, release.landed.name)
     return lake.gold_trips.rows()
 
 
+def files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored gold built from downloads alone: the zone list's CSV file, the CSV exports, then the Parquet files."""
+    inputs, lake = Inputs(spark, folder), new_lakehouse(spark)
+    loads.load_lookup(lake, landing.land_lookup_csv(lake, inputs.release_lines).landed.name)
+    loads.first_load(lake, landing.land_trip_csv(lake, inputs.export_lines).landed.name)
+    loads.incremental_load(lake, landing.land_trip_files(lake, inputs.trip_files).landed.name)
+    return lake.gold_trips.rows()
+
+
 def after_first_load(inputs: Inputs) -> Lakehouse:
     """A new lakehouse that holds the zone list and the first upload in all layers."""
     lake = new_lakehouse(inputs.spark)

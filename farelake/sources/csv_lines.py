@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# What a value of each type must look like. Spark's own parser also takes '+1', '1e3' and 'NaN'.
+# What a value of each type must look like. A cast alone would also take '+1', '1e3' and 'NaN'.
 VALUE_PATTERNS = {
     "bigint": r"-?\d++",
     "double": r"-?\d++(?:\.\d++)?+",
@@ -14,14 +14,6 @@ VALUE_PATTERNS = {
 }
 _TEXT_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 
-_UNREADABLE = "_unreadable"
-_OPTIONS = {
-    "escape": '"',
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _UNREADABLE,
-}
-
 
 def parse_lines(lines: DataFrame, schema: StructType, required: Mapping[str, str] | None = None) -> DataFrame:
     """Add the typed columns of `schema` to rows with a `line_text`, and the `reason` if a line is bad.
@@ -32,16 +24,20 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Mapping[str, str
     """
     fields = [_field_pattern(field, required or {}) for field in schema]
     line = F.col("line_text")
-    with_flag = StructType([*schema, StructField(_UNREADABLE, StringType())])
-    record = F.when(line.rlike(rf"^{','.join(fields)}\z"), F.from_csv(line, with_flag.toDDL(), _OPTIONS))
+    as_texts = F.from_csv(line, ", ".join(f"{name} string" for name in schema.names), {"escape": '"'})
+    typed = [f"try_cast(texts.{field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    lost_a_value = " OR ".join(f"{name} IS NULL AND texts.{name} IS NOT NULL" for name in schema.names)
     reason = (
-        F.when(F.col("record")[_UNREADABLE].isNotNull(), "impossible date or number")
-        .when(F.col("record").isNotNull(), None)
+        F.when(F.col("texts").isNotNull(), F.when(F.expr(lost_a_value), "impossible date or number"))
         .when(line.rlike(rf"^{','.join([_TEXT_FIELD] * len(schema))}\z"), "unreadable value")
         .otherwise(f"not {len(schema)} fields")
     )
-    typed = [F.col("record")[name].alias(name) for name in schema.names]
-    return lines.withColumn("record", record).select(*lines.columns, *typed, reason.alias("reason"))
+    return (
+        lines.withColumn("texts", F.when(line.rlike(rf"^{','.join(fields)}\z"), as_texts))
+        .selectExpr("*", *typed)
+        .withColumn("reason", reason)
+        .drop("texts")
+    )
 
 
 def _field_pattern(field: StructField, required: Mapping[str, str]) -> str:

@@ -16,6 +16,9 @@ DEFAULT_NAME = "cabs"
 # The column that tells `Lakehouse.land` which table a row belongs to.
 OUTCOME = "outcome"
 
+_OWNER_NOTE = "FARELAKE"
+_PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
+
 Kind = TypeVar("Kind", bound=Table)
 
 
@@ -23,17 +26,22 @@ class Lakehouse:
     """Names and places every table: `<name>_silver.trips` is kept in `<location>/silver/trips`.
 
     Opening a location that earlier runs have filled lists its tables in this session's catalog, so
-    the jobs need no lasting metastore.
+    the jobs need no lasting metastore. Any other location must be empty, so that replacing a table
+    can never touch files that are not the library's own.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str = DEFAULT_NAME):
-        if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
-            raise ValueError(f"{name!r} is not a plain lower-case name")
         self.spark = spark
-        self.name = name
+        self.name = _plain(name)
         self.folder = Folder.at(spark, location)
+        is_new = not self.folder.entries()
+        if not is_new and not self.folder.has_note(_OWNER_NOTE):
+            raise ValueError(f"{self.folder.uri} holds other files; a new lakehouse needs an empty folder")
         self._create_databases()
-        self._attach_tables()
+        if is_new:
+            self.folder.write_note(_OWNER_NOTE, "The tables in this folder are written and replaced by farelake.")
+        else:
+            self._attach_tables()
 
         self.bronze_lookup = self.table("bronze", "zone_lookup")
         self.silver_lookup = self.table("silver", "zone_lookup")
@@ -49,7 +57,7 @@ class Lakehouse:
 
     def table(self, layer: str, name: str, kind: type[Kind] = Table) -> Kind:
         """A table of a layer, which need not exist yet."""
-        return kind(self.spark, f"{self.name}_{layer}.{name}", self.folder / f"{layer}/{name}")
+        return kind(self.spark, f"{self.name}_{layer}.{name}", self.folder / f"{_plain(layer)}/{_plain(name)}")
 
     def checkpoint(self, table: Table) -> str:
         """Where the stream that writes a table keeps its offsets and state. They must last as long as the table."""
@@ -60,7 +68,7 @@ class Lakehouse:
 
         They are folders of one partitioned write, so the input is read and parsed only once.
         """
-        folder = self.folder / f"raw/{name}"
+        folder = self.folder / f"raw/{_plain(name)}"
         overwriting(rows, OUTCOME).save(folder.uri)
         tables = {}
         for outcome, columns in outcomes.items():
@@ -78,8 +86,15 @@ class Lakehouse:
 
     def _attach_tables(self) -> None:
         for layer in LAYERS:
-            for name in (self.folder / layer).entries():
+            for name in filter(_PLAIN_NAME.fullmatch, (self.folder / layer).entries()):
                 table = self.table(layer, name)
                 attach(self.spark, table.name, table.folder)
                 for outcome in table.folder.entries(f"{OUTCOME}=") if layer == "raw" else ():
                     attach(self.spark, f"{table.name}_{outcome}", table.folder / f"{OUTCOME}={outcome}")
+
+
+def _plain(name: str) -> str:
+    """Names become SQL identifiers and folders, so they are kept to what is safe as both."""
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a plain lower-case name")
+    return name

@@ -60,8 +60,10 @@ def decode_shapefiles(files: DataFrame, needs_system: bool = False) -> DataFrame
 
 def _bundles(files: DataFrame) -> DataFrame:
     """One row per bundle, with one binary column per extension."""
-    extension = F.lower(F.regexp_extract("file_name", r"\.([^./]*)$", 1))
-    siblings = [F.max(F.when(extension == wanted, F.col("file_bytes"))).alias(wanted) for wanted in _EXTENSIONS]
+    siblings = [
+        F.max(F.when(F.col("file_name").rlike(rf"(?i)\.{extension}$"), F.col("file_bytes"))).alias(extension)
+        for extension in _EXTENSIONS
+    ]
     return files.groupBy(F.regexp_replace("file_name", r"\.[^./]*$", "").alias("bundle")).agg(*siblings)
 
 

@@ -11,10 +11,13 @@ from farelake.queries.expected import expected_sql
 from farelake.queries.inputs import SCHEMAS
 
 
-def run_sql(statement: str, folder: Path) -> pa.Table:
+def run_sql(statement: str, folder: Path, **replaced: pa.Table) -> pa.Table:
+    """Run a statement on the input tables of a folder. Keywords give other rows for some of them."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        for name, rows in replaced.items():
+            connection.from_arrow(rows).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -8,11 +8,13 @@ import pytest
 
 from farelake.plans import landing
 from farelake.queries import landing as landing_queries
+from farelake.queries.expected import expected_sql
+from farelake.queries.loads import files_to_gold
 from farelake.schemas import FILE, TRIP, TRIP_COLUMNS
 from farelake.sources import parquet_files
 from farelake.sources.csv_lines import parse_lines
 from farelake.sources.folders import read_data_lines, read_files
-from tests.support.duck import assert_same_table
+from tests.support.duck import assert_same_table, run_sql
 from tests.support.files import bundle, dbf_bytes, file_rows, parquet_bytes, shp_bytes, square
 from tests.support.rows import NAN, arrow_table, bag, frame, records, session_settings, table, trip
 
@@ -144,8 +146,8 @@ def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path,
     assert "tip_amount" in reasons["lacking"] and "passenger_count" in reasons["fraction"]
 
 
-def test_sample_trip_files_land_as_a_local_read_gives_them(spark, data_folder):
-    folder, expected = data_folder / "sf0.01", []
+def read_trip_files_locally(folder):
+    sound = []
     for file in pq.read_table(folder / "trip_files.parquet").to_pylist():
         try:
             trips = pq.read_table(io.BytesIO(file["file_bytes"]))
@@ -153,8 +155,26 @@ def test_sample_trip_files_land_as_a_local_read_gives_them(spark, data_folder):
         except (pa.ArrowInvalid, KeyError):
             continue
         names = pa.repeat(file["file_name"], len(trips))
-        expected.append(trips.cast(arrow_table([]).schema).add_column(0, "file_name", names))
-    assert_same_table(landing_queries.land_trip_files(spark, str(folder)).toArrow(), pa.concat_tables(expected))
+        sound.append(trips.cast(arrow_table([]).schema).add_column(0, "file_name", names))
+    return pa.concat_tables(sound)
+
+
+def test_sample_trip_files_land_as_a_local_read_gives_them(spark, data_folder):
+    folder = data_folder / "sf0.1"
+    assert_same_table(landing_queries.land_trip_files(spark, str(folder)).toArrow(), read_trip_files_locally(folder))
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_downloads_reach_gold(spark, data_folder, odd_folder, data):
+    folder = data_folder / "sf0.01" if data == "sample" else odd_folder
+    upload = read_trip_files_locally(folder).drop_columns("file_name")
+    landed = {
+        "zone_lookup": run_sql(expected_sql("land_lookup_csv"), folder),
+        "trips_raw": run_sql(expected_sql("land_trip_csv"), folder).drop_columns("file_name"),
+        "trip_uploads": upload.add_column(0, "upload_no", pa.repeat(1, len(upload))),
+    }
+    expected = run_sql(expected_sql("incremental_load"), folder, **landed)
+    assert_same_table(files_to_gold(spark, str(folder)).toArrow(), expected)
 
 
 def test_shapefiles_come_back_vertex_for_vertex(spark, lake, tmp_path):

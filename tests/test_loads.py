@@ -227,6 +227,14 @@ def test_a_catalog_name_belongs_to_one_location(spark, lake, tmp_path):
         Lakehouse(spark, str(tmp_path / "elsewhere"), "no; good")
 
 
+def test_other_peoples_files_are_never_in_reach(spark, lake, tmp_path):
+    (tmp_path / "data" / "raw" / "trip_files").mkdir(parents=True)
+    with pytest.raises(ValueError, match="holds other files"):
+        Lakehouse(spark, str(tmp_path / "data"), unique_name("test"))
+    with pytest.raises(ValueError, match="plain"):
+        lake.table("gold", "../../data")
+
+
 def test_a_location_may_hold_blanks_and_quotes(spark, tmp_path):
     location, name = str(tmp_path / "the city's lake"), unique_name("test")
     loads.raw_to_gold(spark, zone_list(spark), frame(spark, []), [frame(spark, [trip()])], location, name)
