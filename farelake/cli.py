@@ -1,7 +1,9 @@
 """The command line: one command per job, for a person or a scheduler to call."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,8 @@ Command = Callable[[Lakehouse, argparse.Namespace], DataFrame | None]
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print the table that it reports, if any."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("farelake").setLevel(logging.INFO)
     lake = Lakehouse(spark or build_session(), options.location, options.name)
     report = options.command(lake, options)
     if report is not None:
@@ -95,6 +99,13 @@ def _stream(lake: Lakehouse, options: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def _query(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of input tables, and store its result as a report."""
+    report = lake.table("reports", options.query.__name__)
+    report.overwrite(options.query(lake.spark, options.folder))
+    return report.read()
+
+
 def _show(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Print the first rows of a stored table or view."""
     layers.publish_views(lake)
@@ -114,6 +125,13 @@ def _input(lake: Lakehouse, source: str) -> DataFrame:
     return lake.spark.table(f"{lake.name}_{source}" if is_in_lake else source)
 
 
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return resolve_name("farelake.queries.{}:{}".format(*name.split(".")))
+    except (ImportError, AttributeError, IndexError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelake", description="Load and analyse cab trips on Spark.")
     parser.add_argument("--location", required=True, help="the folder that holds the tables")
@@ -151,6 +169,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
     stream.add_argument("--shapes", default="raw.zone_map_shapes", help="for airport-trips (default: %(default)s)")
 
+    query = command("query", _query)
+    query.add_argument("query", type=_ready_made, help="module and name, such as revenue.borough_flows")
+    query.add_argument("folder")
+
     command("show", _show).add_argument("table", help=INPUT)
     command("sql", _sql).add_argument("statement")
     return parser

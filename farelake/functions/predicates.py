@@ -1,10 +1,12 @@
 """The conditions that sort trips into complete, plausible and suspicious ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from farelake.rules import MAX_KM, MAX_PRICE_PER_KM, MIN_FARE, MIN_MINUTES
+from farelake.rules import MAX_PRICE_PER_KM, PLAUSIBLE, TripLimits
 from farelake.schemas import REQUIRED_COLUMNS
 
 
@@ -25,10 +27,15 @@ def is_complete(raw: DataFrame) -> Column:
     return has_values(raw, *REQUIRED_COLUMNS)
 
 
-def is_plausible(min_minutes: float = MIN_MINUTES, min_fare: float = MIN_FARE, max_km: float = MAX_KM) -> Column:
+def is_plausible(limits: TripLimits = PLAUSIBLE) -> Column:
     """True for a silver or gold trip that looks like a real ride. A missing value fails."""
-    paid_for = f"fare_amount >= {min_fare} AND NOT isnan(fare_amount)"
-    return F.expr(f"{paid_for} AND duration_min >= {min_minutes} AND distance_km < {max_km}")
+    paid_for = f"fare_amount >= {limits.min_fare} AND NOT isnan(fare_amount)"
+    return F.expr(f"{paid_for} AND duration_min >= {limits.min_minutes} AND distance_km < {limits.max_km}")
+
+
+def ends_in(zone_ids: Sequence[int]) -> Column:
+    """True for a silver or gold trip to one of these zones."""
+    return F.col("dropoff_location_id").isin(*zone_ids)
 
 
 def has_distance() -> Column:
@@ -36,13 +43,13 @@ def has_distance() -> Column:
     return F.expr("trip_distance > 0 AND NOT isnan(trip_distance)")
 
 
-def is_distance_outlier(max_km: float = MAX_KM) -> Column:
+def is_distance_outlier(max_km: float = PLAUSIBLE.max_km) -> Column:
     """True for a trip beyond the distance limit. One exactly on it is neither plausible nor an outlier."""
     return F.col("distance_km") > max_km
 
 
 def is_price_outlier(
-    max_price: float = MAX_PRICE_PER_KM, over_km: float = 1, over_minutes: float = MIN_MINUTES
+    max_price: float = MAX_PRICE_PER_KM, over_km: float = 1, over_minutes: float = PLAUSIBLE.min_minutes
 ) -> Column:
     """True for a very dear trip that the base fare of a short or quick ride cannot explain."""
     sizeable = (F.col("distance_km") > over_km) & (F.col("duration_min") > over_minutes)

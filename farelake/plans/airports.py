@@ -2,57 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from farelake.functions.calendar import cut_bins
 from farelake.functions.labels import compose_label
 from farelake.functions.money import in_cents
-from farelake.functions.predicates import is_complete, is_plausible
+from farelake.functions.predicates import ends_in, is_complete, is_plausible
 from farelake.operators.grids import repeat_for, with_every_group
 from farelake.operators.histograms import describe, exact_percentiles, histograms
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranking import top_k
 from farelake.plans.layers import GOLD_COLUMNS, to_silver
-from farelake.rules import AIRPORT_IDS, MAX_KM, MIN_FARE, MIN_MINUTES, TOP_PICKUPS
+from farelake.rules import AIRPORT_IDS, PLAUSIBLE, TOP_PICKUPS, TripLimits
 
 DESCRIBED_MEASURES = ("distance_km", "price_per_km")
 DESCRIBED_PERCENTS = (25, 50, 75, 99)
 
 
-def is_airport_ride(airports: Sequence[int] = AIRPORT_IDS) -> Column:
-    """True for a plausible silver or gold trip that ends at one of the airports."""
-    return F.col("dropoff_location_id").isin(*airports) & is_plausible()
+def airport_rides(trips: DataFrame, airports: Sequence[int] = AIRPORT_IDS, limits: TripLimits = PLAUSIBLE) -> DataFrame:
+    """The plausible silver or gold trips to the airports, with their ends named `pickup_id` and `dropoff_id`."""
+    rides = trips.where(ends_in(airports) & is_plausible(limits))
+    return rides.withColumnsRenamed({"pickup_location_id": "pickup_id", "dropoff_location_id": "dropoff_id"})
 
 
-def airport_trips(gold: DataFrame, shapes: DataFrame, airports: Sequence[int] = AIRPORT_IDS) -> DataFrame:
+def airport_trips(
+    gold: DataFrame, shapes: DataFrame, airports: Sequence[int] = AIRPORT_IDS, limits: TripLimits = PLAUSIBLE
+) -> DataFrame:
     """The analysis table: airport rides with their slot label and the map's zone and borough of both ends.
 
     An id without a shape keeps its trips, and one with several shapes multiplies them. Also runs on a stream.
     """
     areas = broadcast_if_small(shapes.select("locationid", "zone", "borough"))
-    trips = (
-        gold.where(is_airport_ride(airports))
-        .selectExpr(*GOLD_COLUMNS)
-        .drop("pickup_location", "dropoff_location")
-        .withColumnsRenamed({"pickup_location_id": "pickup_id", "dropoff_location_id": "dropoff_id"})
-    )
+    trips = airport_rides(gold.selectExpr(*GOLD_COLUMNS), airports, limits).drop("pickup_location", "dropoff_location")
     for end in ("pickup", "dropoff"):
         area = areas.toDF("locationid", f"{end}_zone", f"{end}_borough")
         trips = trips.join(area, F.col(f"{end}_id") == F.col("locationid"), "left").drop("locationid")
     return trips.withColumn("pickup_time_bin2", cut_bins(F.col("hour_of_day")))
 
 
-def filter_funnel(raw: DataFrame, airports: Sequence[int] = AIRPORT_IDS) -> DataFrame:
+def filter_funnel(raw: DataFrame, airports: Sequence[int] = AIRPORT_IDS, limits: TripLimits = PLAUSIBLE) -> DataFrame:
     """Per airport, how many raw trips are left after each cleaning rule in turn."""
     bound = raw.where(F.col("dolocationid").isin(*airports)).withColumn("complete", is_complete(raw))
     rules = {
         "raw_rows": F.lit(True),
         "complete_rows": F.col("complete"),
-        "after_duration": F.col("duration_min") >= MIN_MINUTES,
-        "after_fare": F.col("fare_amount") >= MIN_FARE,
-        "after_distance": F.col("distance_km") < MAX_KM,
+        "after_duration": F.col("duration_min") >= limits.min_minutes,
+        "after_fare": F.col("fare_amount") >= limits.min_fare,
+        "after_distance": F.col("distance_km") < limits.max_km,
     }
     counts, passed = [], F.lit(True)
     for name, rule in rules.items():
@@ -106,28 +104,26 @@ def zone_coverage(counts: DataFrame, shapes: DataFrame, airports: Sequence[int]
     )
 
 
-def share_by_zone(silver: DataFrame, airports: Sequence[int] = AIRPORT_IDS) -> DataFrame:
-    """Per pickup id, its plausible trips to each airport and their share of its trips and revenue."""
+def share_by_zone(trips: DataFrame, airports: Sequence[int] = AIRPORT_IDS) -> DataFrame:
+    """Per pickup id, its trips to each airport and their share of all its trips and revenue."""
     destination, fare = F.col("dropoff_location_id"), in_cents("fare_amount")
-    to_airport = destination.isin(*airports)
+    to_airport = ends_in(airports)
     return (
-        silver.where(is_plausible() & F.col("pickup_location_id").isNotNull())
+        trips.where(F.col("pickup_location_id").isNotNull())
         .groupBy(F.col("pickup_location_id").alias("pickup_id"))
         .agg(
             F.count("*").alias("trip_count"),
             *(F.count_if(destination == airport).alias(f"to_{airport}") for airport in airports),
             (100 * F.count_if(to_airport) / F.count("*")).alias("airport_trip_pct"),
-            (100 * F.sum(F.when(to_airport, fare).otherwise(0)) / F.sum(fare)).alias("airport_revenue_pct"),
+            F.try_divide(100 * F.sum(F.when(to_airport, fare).otherwise(0)), F.sum(fare)).alias("airport_revenue_pct"),
         )
     )
 
 
-def travel_times(silver: DataFrame, airports: Sequence[int] = AIRPORT_IDS) -> DataFrame:
-    """Median and 90th percentile of the minutes, and the median fare, per airport, pickup id and slot."""
+def travel_times(rides: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the minutes, and median fare, of `airport_rides` per route and slot."""
     group = ["airport_id", "pickup_id", "pickup_time_bin"]
-    rides = silver.where(is_airport_ride(airports) & F.col("pickup_location_id").isNotNull()).withColumnsRenamed(
-        {"dropoff_location_id": "airport_id", "pickup_location_id": "pickup_id"}
-    )
+    rides = rides.where(F.col("pickup_id").isNotNull()).withColumnRenamed("dropoff_id", "airport_id")
     minutes = exact_percentiles([0.5, 0.9], "duration_min")
     return (
         histograms(rides, ["duration_min", "fare_amount"], group)

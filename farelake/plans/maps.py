@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from farelake.functions.calendar import month_of
-from farelake.functions.predicates import is_plausible
 from farelake.functions.projection import ground_km
 from farelake.operators.grids import repeat_for
 from farelake.operators.natural_breaks import natural_breaks, with_natural_class
@@ -103,22 +102,20 @@ def pickup_density(silver: DataFrame, areas: DataFrame, classes: int = MAP_CLASS
     return with_natural_class(materialize(zones), "trips_per_km2", classes, decimals=1)
 
 
-def distance_bands(silver: DataFrame, classes: int = MAP_CLASSES) -> DataFrame:
-    """The natural breaks of the distances of all plausible trips."""
-    breaks = natural_breaks(silver.where(is_plausible()), "distance_km", classes, decimals=1)
+def distance_bands(trips: DataFrame, classes: int = MAP_CLASSES) -> DataFrame:
+    """The natural breaks of the trips' distances."""
+    breaks = natural_breaks(trips, "distance_km", classes, decimals=1)
     return breaks.toDF("class_no", "lower_km", "upper_km", "trip_count")
 
 
-def route_detours(silver: DataFrame, points: DataFrame) -> DataFrame:
+def route_detours(trips: DataFrame, points: DataFrame) -> DataFrame:
     """Per pair of zones, the mean distance driven against the straight line between their centres.
 
     A zone with several shapes is placed at the first one that has a centre.
     """
-    centres = (
-        points.where(F.col("x").isNotNull()).groupBy("locationid").agg(F.min_by(F.struct("x", "y"), "shape_id"))
-    )
+    centres = points.where(F.col("x").isNotNull()).groupBy("locationid").agg(F.min_by(F.struct("x", "y"), "shape_id"))
     routes = (
-        silver.where(is_plausible() & (F.col("pickup_location_id") != F.col("dropoff_location_id")))
+        trips.where(F.col("pickup_location_id") != F.col("dropoff_location_id"))
         .groupBy(F.col("pickup_location_id").alias("pickup_id"), F.col("dropoff_location_id").alias("dropoff_id"))
         .agg(F.count("*").alias("trip_count"), F.avg("distance_km").alias("avg_distance_km"))
     )

@@ -13,7 +13,7 @@ from farelake.functions.predicates import has_values, is_complete, is_distance_o
 from farelake.operators.histograms import exact_percentiles, histogram
 from farelake.operators.joins import balanced_join
 from farelake.operators.ranking import top_k
-from farelake.rules import MAX_KM, MAX_PRICE_PER_KM
+from farelake.rules import MAX_PRICE_PER_KM, PLAUSIBLE
 from farelake.schemas import DROPOFF, PICKUP, REQUIRED_COLUMNS, TRIP, TRIP_COLUMNS, TRIP_KEY
 from farelake.session import materialize
 
@@ -164,7 +164,7 @@ def charge_mismatch_by_vendor(bronze: DataFrame) -> DataFrame:
     )
 
 
-def distance_outliers(silver: DataFrame, max_km: float = MAX_KM) -> DataFrame:
+def distance_outliers(silver: DataFrame, max_km: float = PLAUSIBLE.max_km) -> DataFrame:
     """The trips with an implausible distance."""
     return silver.where(is_distance_outlier(max_km))
 

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import weekday_of
-from farelake.functions.predicates import is_plausible
+from farelake.functions.predicates import ends_in, is_plausible
 from farelake.operators import regression
 from farelake.operators.grids import with_every_group
 from farelake.operators.joins import balanced_join
-from farelake.rules import AIRPORT_IDS, MIN_MINUTES
+from farelake.rules import AIRPORT_IDS, PLAUSIBLE
 from farelake.session import run_together
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.tables import Table
@@ -52,7 +52,7 @@ def usable_rides(silver: DataFrame) -> DataFrame:
 
 def usable_airport_rides(silver: DataFrame, airports: Sequence[int] = AIRPORT_IDS) -> DataFrame:
     """The usable rides that end at an airport."""
-    return usable_rides(silver.where(F.col("dropoff_location_id").isin(*airports)))
+    return usable_rides(silver.where(ends_in(airports)))
 
 
 def fare_model(training: DataFrame, test: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def predict_duration(model: DurationModel, rides: DataFrame) -> DataFrame:
     scored = balanced_join(_with_features(rides), model.routes.read(), _ROUTE, "left")
     scored = balanced_join(scored, model.hours.read(), _HOUR, "left")
     minutes = F.expr("exp(intercept + slope * coalesce(log_km, route_log_km, usual_log_km))")
-    within_limits = F.greatest(F.lit(MIN_MINUTES), F.least(minutes, F.lit(MAX_MINUTES)))
+    within_limits = F.greatest(F.lit(PLAUSIBLE.min_minutes), F.least(minutes, F.lit(MAX_MINUTES)))
     return scored.select(*rides.columns, within_limits.alias("predicted_min"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import cut_bins, hour_from_text, weekday_of
-from farelake.functions.predicates import is_plausible, nan_as_null
+from farelake.functions.predicates import nan_as_null
 from farelake.operators.grids import with_every_group
 from farelake.operators.ranking import ranked
 from farelake.rules import SLOT_STARTS, WEEKDAYS
@@ -46,12 +46,9 @@ def daypart_averages(trips: DataFrame, edges: Sequence[int] = DAYPART_EDGES) ->
 
 
 def weekday_slot_profile(silver: DataFrame) -> DataFrame:
-    """The number and the means of all plausible trips in every slot of every day of the week."""
-    profile = (
-        silver.where(is_plausible())
-        .groupBy(weekday_of("pickup_datetime").alias("weekday"), "pickup_time_bin")
-        .agg(F.count("*").alias("trip_count"), *_averages())
-    )
+    """The number and the means of the trips in every slot of every day of the week."""
+    per_slot = silver.groupBy(weekday_of("pickup_datetime").alias("weekday"), "pickup_time_bin")
+    profile = per_slot.agg(F.count("*").alias("trip_count"), *_averages())
     return with_every_group(profile, weekday=WEEKDAYS, pickup_time_bin=SLOT_STARTS).fillna({"trip_count": 0})
 
 

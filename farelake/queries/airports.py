@@ -59,10 +59,10 @@ def airport_zone_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airport_share_by_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each pickup zone depends on the airports, in trips and in revenue."""
-    return airports.share_by_zone(Inputs(spark, folder).silver)
+    """How much each pickup zone depends on the airports, in plausible trips and in their revenue."""
+    return airports.share_by_zone(Inputs(spark, folder).plausible)
 
 
 def airport_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     """The usual and the slow duration, and the usual fare, from each zone to each airport in each slot."""
-    return airports.travel_times(Inputs(spark, folder).silver)
+    return airports.travel_times(airports.airport_rides(Inputs(spark, folder).silver))

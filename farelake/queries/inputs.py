@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import schemas
+from farelake.functions.predicates import is_plausible
 from farelake.operators.joins import estimated_bytes
 from farelake.plans import airports, geometry, layers, uploads
 from farelake.session import shared_folder, unique_name
@@ -82,9 +83,14 @@ class Inputs:
         """Those trips with their derived measures."""
         return layers.to_silver(self.bronze)
 
+    @cached_property
+    def plausible(self) -> DataFrame:
+        """The silver trips that look like real rides."""
+        return self.silver.where(is_plausible())
+
     @cached_property
     def gold(self) -> DataFrame:
-        """Those trips with their date, hour and zone names."""
+        """The silver trips with their date, hour and zone names."""
         return layers.to_gold(self.silver, self.lookup)
 
     @cached_property

@@ -53,13 +53,13 @@ def monthly_zone_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def distance_natural_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The four distance bands into which the plausible trips fall most naturally."""
-    return maps.distance_bands(Inputs(spark, folder).silver)
+    return maps.distance_bands(Inputs(spark, folder).plausible)
 
 
 def route_detours(spark: SparkSession, folder: str) -> DataFrame:
     """How much farther cabs drive between two zones than the straight line between their centres."""
     inputs = Inputs(spark, folder)
-    return maps.route_detours(inputs.silver, inputs.points)
+    return maps.route_detours(inputs.plausible, inputs.points)
 
 
 def zone_pickup_density(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,4 +68,4 @@ def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The typical plausible trip in each three-hour slot of each day of the week."""
-    return time_of_day.weekday_slot_profile(Inputs(spark, folder).silver)
+    return time_of_day.weekday_slot_profile(Inputs(spark, folder).plausible)

@@ -1,4 +1,6 @@
-"""Business constants. Jobs take them as defaults, so a caller can pass others."""
+"""Business constants. Reports take the airports, limits and lengths as defaults, so a caller can pass others."""
+
+from typing import NamedTuple
 
 # Zone ids and zone names of the three airports.
 AIRPORT_IDS = (1, 132, 138)
@@ -9,10 +11,16 @@ LISTED_ZONE_IDS = (74, 75, 166, 82, 95, 43, 41, 65, 244, 97)
 
 METRES_PER_MILE = 1609.34
 
-# A plausible trip takes at least this long, costs at least this much and stays under this distance.
-MIN_MINUTES = 5
-MIN_FARE = 5
-MAX_KM = 150
+
+class TripLimits(NamedTuple):
+    """A plausible trip takes at least this long, costs at least this much and stays under this distance."""
+
+    min_minutes: float = 5
+    min_fare: float = 5
+    max_km: float = 150
+
+
+PLAUSIBLE = TripLimits()
 
 # A trip that is neither very short nor very quick should cost no more than this per kilometre.
 MAX_PRICE_PER_KM = 50

@@ -33,7 +33,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, location: str, name: str = DEFAULT_NAME):
         self.spark = spark
         self.name = _plain(name)
-        self.folder = Folder.at(spark, location)
+        self.folder = Folder(spark, location)
         is_new = not self.folder.entries()
         if not is_new and not self.folder.has_note(_OWNER_NOTE):
             raise ValueError(f"{self.folder.uri} holds other files; a new lakehouse needs an empty folder")
@@ -61,7 +61,7 @@ class Lakehouse:
 
     def checkpoint(self, table: Table) -> str:
         """Where the stream that writes a table keeps its offsets and state. They must last as long as the table."""
-        return table.folder.uri.replace(self.folder.uri, f"{self.folder.uri}/checkpoints", 1)
+        return (self.folder / "checkpoints" / table.name.removeprefix(f"{self.name}_")).uri
 
     def land(self, name: str, rows: DataFrame, outcomes: Mapping[str, Sequence[str]]) -> dict[str, Table]:
         """Replace the raw tables `<name>_<outcome>`, each with the listed columns of its own rows.

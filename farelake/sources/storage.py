@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -8,20 +9,16 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder, with notes: tiny text files whose leading underscore hides them from readers of its data."""
 
-    def __init__(self, filesystem, path):
-        self._filesystem = filesystem
-        self._path = path
-        self.uri: str = path.toString()
-
-    @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Folder":
+    def __init__(self, spark: SparkSession, location: str):
         """The folder at a path or URI. It need not exist."""
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return cls(filesystem, filesystem.makeQualified(path))
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._filesystem = self._as_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._filesystem.makeQualified(self._as_path(location)).toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._filesystem, self._path.suffix(f"/{name}"))
+        child = copy(self)
+        child.uri = f"{self.uri.rstrip('/')}/{name}"
+        return child
 
     @property
     def sql(self) -> str:
@@ -30,11 +27,12 @@ class Folder:
 
     def create(self) -> None:
         """Make the folder unless it exists."""
-        self._filesystem.mkdirs(self._path)
+        self._filesystem.mkdirs(self._as_path(self.uri))
 
     def entries(self, prefix: str = "") -> list[str]:
         """The names in the folder that start with `prefix`, without it; none if the folder is missing."""
-        listed = self._filesystem.listStatus(self._path) if self._filesystem.exists(self._path) else []
+        path = self._as_path(self.uri)
+        listed = self._filesystem.listStatus(path) if self._filesystem.exists(path) else []
         names = (entry.getPath().getName() for entry in listed)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
@@ -49,11 +47,9 @@ class Folder:
         return self._filesystem.exists(path) and self._filesystem.getFileStatus(path).getLen() > 0
 
     def read_note(self, name: str) -> str:
-        """The text of a note; empty if there is none."""
-        if not self.has_note(name):
-            return ""
+        """The text of a note that is there."""
         with closing(self._filesystem.open(self._note_path(name))) as file:
             return bytes(file.readAllBytes()).decode()
 
     def _note_path(self, name: str):
-        return self._path.suffix(f"/_{name}")
+        return self._as_path((self / f"_{name}").uri)

@@ -5,6 +5,7 @@ leaves a note with the table's columns beside the files, from which a new catalo
 """
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,8 @@ from farelake.operators.joins import estimated_bytes, is_small, possible_matches
 from farelake.sources.months import MONTH, gathered_by_month, in_months, month_sizes, sparse_months
 from farelake.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 LOAD = "load_no"
 NO_LOAD = -1
 
@@ -23,6 +26,7 @@ MAX_ROWS_PER_FILE = 2_000_000
 MIN_ROWS_PER_FILE = 50_000
 STORED_BYTES_PER_ROW = 20
 
+# Names of the notes: a write ran to its end, the table's source was replaced, an upsert awaits publishing.
 _FINISHED = "FINISHED"
 _STALE = "STALE"
 _PENDING = "PENDING"
@@ -77,6 +81,7 @@ class Table:
         return not self.exists() or self.folder.has_note(_STALE)
 
     def _save(self, rows: DataFrame) -> None:
+        log.info("Replacing %s", self.name)
         overwriting(rows, *self.partition_columns).saveAsTable(self.name, path=self.folder.uri)
         # A stream writes through a session of its own, whose changes this one does not notice.
         if rows.sparkSession is not self.spark:
@@ -128,6 +133,7 @@ class GrowingTable(Table):
         """Add a load. Its new columns join the table, and those it lacks are null."""
         if not self.exists():
             return self.overwrite(rows, load_no)
+        log.info("Adding load %d to %s", load_no, self.name)
         stored = self.read().schema
         rows = rows.to(StructType([*stored, *_other_fields(rows.schema, stored)])).drop(LOAD)
         overwriting(rows, MONTH).save(self._load_folder(load_no).uri)
@@ -187,6 +193,7 @@ class MonthlyTable(Table):
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that `rows` has. The files of all other months stay as they are."""
+        log.info("Replacing months of %s", self.name)
         overwriting(rows, MONTH).option("partitionOverwriteMode", "dynamic").save(self.folder.uri)
         _list_months(self, self.folder)
 

@@ -12,7 +12,7 @@ def read_inbox(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None
     Without a byte limit, a batch is everything that has arrived since the last one. Producers should
     move a finished upload into the inbox as one folder, so that no batch sees half of it.
     """
-    Folder.at(spark, inbox).create()
+    Folder(spark, inbox).create()
     # By default Spark would skip a file that is dated a week before the newest one.
     reader = spark.readStream.schema(UPLOAD).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes_per_batch:

@@ -102,11 +102,7 @@ def hourly_revenue(lake: Lakehouse, arrivals: DataFrame) -> Job:
 def top_airport_pickups(lake: Lakehouse, arrivals: DataFrame) -> Job:
     """Keep each airport's busiest pickup ids. All ids are counted, so a late entrant shows its whole count."""
     table = lake.table("gold", "live_top_airport_pickups")
-    rides = (
-        _silver(arrivals)
-        .where(airports.is_airport_ride())
-        .selectExpr("pickup_location_id AS pickup_id", "dropoff_location_id AS dropoff_id")
-    )
+    rides = airports.airport_rides(_silver(arrivals))
 
     def rank(counts: DataFrame, _batch_id: int) -> None:
         table.overwrite(airports.top_pickup_ids(counts))

@@ -1,6 +1,7 @@
 """The command line, from downloaded files to reports."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from farelake.cli import main
 from farelake.schemas import TRIP_COLUMNS
@@ -45,3 +46,14 @@ def test_downloads_become_reports_one_command_at_a_time(spark, tmp_path, capsys)
     assert run("show", "raw.trip_csv_rejected") == [["june.csv", "not a trip", "not 20 fields"]]
     assert (len(run("show", "gold.trips_view")), len(run("show", "gold.live_airport_trips"))) == (3, 1)
     assert ["gold_trips", "1", "40.0"] in run("raw-to-gold", "raw.zone_csv_landed", tmp_path / "inbox")
+
+
+def test_a_ready_made_query_is_stored_where_sql_can_read_it(spark, odd_folder, tmp_path, capsys):
+    name = unique_name("cli")
+    lake = ["--location", str(tmp_path), "--name", name]
+    main([*lake, "query", "airports.airport_filter_funnel", str(odd_folder)], spark)
+    main([*lake, "sql", f"SELECT sum(airport_id) AS ids FROM {name}_reports.airport_filter_funnel"], spark)
+    assert "|271|" in capsys.readouterr().out
+    for unknown in ("airports", "airports.unknown", "unknown.query"):
+        with pytest.raises(SystemExit):
+            main([*lake, "query", unknown, str(odd_folder)], spark)
