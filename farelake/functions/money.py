@@ -1,8 +1,8 @@
 """Sums of money that do not depend on how the rows are partitioned.
 
 Dollar amounts such as 0.10 have no exact double, so a plain sum of billions of them drifts by
-whole dollars. Whole numbers of cents are exact doubles, and so are their sums up to 90 trillion
-dollars, without the cost of decimal arithmetic.
+whole dollars. Whole numbers of cents are exact doubles, and so are their sums into the tens of
+trillions of dollars, without the cost of decimal arithmetic.
 """
 
 from pyspark.sql import Column
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 
 def in_cents(amount: str) -> Column:
-    """A dollar amount in cents: an exact whole number, unless it holds a fraction of a cent."""
-    whole = f"rint({amount} * 100)"
-    return F.expr(f"if({whole} / 100 = {amount}, {whole}, {amount} * 100)")
+    """A dollar amount in cents. Whole cents come out exact, and so do the half cents on which rounding turns."""
+    half_cents = f"rint({amount} * 200)"
+    return F.expr(f"if({half_cents} / 200 = {amount}, {half_cents} / 2, {amount} * 100)")
 
 
 def money_sum(amount: str) -> Column:

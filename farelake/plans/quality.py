@@ -55,12 +55,12 @@ def column_profile(history: DataFrame) -> DataFrame:
         by_type[field.dataType].append(field.name)
 
     def profile(columns: list[str]) -> DataFrame:
-        cells = history.unpivot("upload_no", columns, "column_name", "value")
+        cells = history.select("upload_no", F.posexplode(F.array(*columns)).alias("place", "value"))
         present = has_values(cells, "value")
         return (
-            cells.groupBy("upload_no", "column_name", "value")
+            cells.groupBy("upload_no", "place", "value")
             .count()
-            .groupBy("upload_no", "column_name")
+            .groupBy("upload_no", F.lit(columns)[F.col("place")].alias("column_name"))
             .agg(
                 F.sum("count").alias("row_count"),
                 F.sum(F.when(present, 0).otherwise(F.col("count"))).alias("missing_count"),

@@ -209,7 +209,9 @@ class MonthlyTable(Table):
         self._publish_pending()
         changes = changes.to(self.read().schema)
         kept = unmatched_rows(in_months(self.read(), month_sizes(changes)), changes, keys, nulls_match=True)
-        overwriting(gathered_by_month(kept.unionByName(changes))).save(self._pending_uri())
+        merged = kept.unionByName(changes)
+        # Small changes are broadcast, which leaves the stored rows gathered as they are.
+        overwriting(merged if is_small(changes) else gathered_by_month(merged)).save(self._pending_uri())
         self.folder.write_note(_PENDING, "saved")
         self._publish_pending()
 
@@ -231,7 +233,10 @@ def overwriting(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
     """A Parquet writer that replaces its whole target, whatever the session's overwrite mode."""
     writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_columns)
     file_rows = _even_file_rows(rows) if partition_columns else MAX_ROWS_PER_FILE
-    return writer.options(partitionOverwriteMode="static", maxRecordsPerFile=file_rows)
+    # Timestamps hardly repeat, so building a dictionary of them is wasted work.
+    for timestamp in (name for name, kind in rows.dtypes if kind == "timestamp_ntz"):
+        writer = writer.option(f"parquet.enable.dictionary#{timestamp}", False)
+    return writer.options(compression="zstd", partitionOverwriteMode="static", maxRecordsPerFile=file_rows)
 
 
 def attach(spark: SparkSession, name: str, folder: Folder) -> None:

@@ -128,6 +128,12 @@ def test_sums_of_cents_are_exact(spark, partitions):
     assert amounts.agg(money_sum("amount")).first()[0] == 585_000.0
 
 
+def test_a_subtotal_on_half_a_cent_is_rounded_away_from_zero(spark):
+    subtotals = table(spark, "amount double", [(128.295,), (-1.005,)])
+    totals = subtotals.groupBy("amount").agg(rounded_money_sum("amount"))
+    assert dict(totals.collect()) == {128.295: 128.3, -1.005: -1.01}
+
+
 def test_fractions_of_a_cent_are_kept_until_the_end(spark):
     amounts = table(spark, "amount double", [(0.004,)] * 4 + [(None,)])
     exact, rounded = amounts.agg(money_sum("amount"), rounded_money_sum("amount")).first()
