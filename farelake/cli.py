@@ -80,10 +80,10 @@ def _analyse(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Write every report and map table from the stored layers."""
     shapes, vertices = _input(lake, options.shapes), _input(lake, options.vertices)
     if "bundle" in shapes.columns:
-        points = geometry.with_shape_id(geometry.shapefile_points(shapes, vertices))
+        shapes, outlines = map(geometry.with_shape_id, (shapes, geometry.reproject_bundles(shapes, vertices)))
     else:
-        points = geometry.zone_points(shapes, vertices)
-    reports = analysis.run_analysis(lake, points)
+        outlines = geometry.reproject(vertices)
+    reports = analysis.run_analysis(lake, shapes, outlines)
     return analysis.inventory({table.name: table for table in reports.values()}).drop("fare_total")
 
 

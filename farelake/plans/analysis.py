@@ -1,6 +1,6 @@
 """The whole analysis as one job: every report and map table, from the stored layers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,27 +8,33 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import rounded_money_sum
 from farelake.operators.grids import with_every_group
-from farelake.plans import airports, maps, quality, revenue, time_of_day
-from farelake.session import materialize, run_together
+from farelake.plans import airports, geometry, maps, quality, revenue, time_of_day
+from farelake.session import run_together
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.tables import Table
 
 
-def run_analysis(lake: Lakehouse, points: DataFrame) -> dict[str, Table]:
-    """Replace the tables of the reports layer and return them by name. `points` comes from `geometry`.
+def run_analysis(lake: Lakehouse, shapes: DataFrame, outlines: DataFrame) -> dict[str, Table]:
+    """Replace the tables of the reports layer and return them by name.
 
-    Reports that build on another one read its stored table, so the airport trips are selected once.
+    The outlines and centres of the zones are stored in gold as well: joined on `shape_id` to a map
+    layer, they are all that a drawing tool needs. Reports that build on another table read its stored
+    rows, so the airport trips are selected only once.
     """
     reports = {}
+    zone_outlines, zone_points = lake.table("gold", "zone_outlines"), lake.table("gold", "zone_points")
 
-    def store(**results: DataFrame) -> None:
+    def writes(**results: DataFrame) -> list[Callable[[], None]]:
         reports.update({name: lake.table("reports", name) for name in results})
-        run_together(lake.spark, *(partial(reports[name].overwrite, rows) for name, rows in results.items()))
+        return [partial(reports[name].overwrite, rows) for name, rows in results.items()]
+
+    def store_zone_map() -> None:
+        zone_outlines.overwrite(outlines)
+        zone_points.overwrite(geometry.zone_points(shapes, zone_outlines.read()))
 
-    points = materialize(points)
     silver, gold, lookup = lake.silver_trips.rows(), lake.gold_trips.rows(), lake.gold_lookup.read()
-    store(
-        airport_trips=airports.airport_trips(gold, points),
+    from_layers = writes(
+        airport_trips=airports.airport_trips(gold, shapes),
         hourly_revenue=revenue.hours_by_revenue(lake.gold_hourly_revenue.read()),
         busiest_hours=revenue.busiest_hours(gold),
         price_per_mile_by_hour=revenue.price_per_mile_by_hour(gold),
@@ -37,9 +43,11 @@ def run_analysis(lake: Lakehouse, points: DataFrame) -> dict[str, Table]:
         top_pickup_ids_by_revenue=revenue.top_pickup_ids_by_revenue(gold),
         distance_outliers=quality.distance_outliers(silver),
     )
-    trips = reports["airport_trips"].read()
+    run_together(lake.spark, store_zone_map, *from_layers)
+
+    trips, points = reports["airport_trips"].read(), zone_points.read()
     counts = airports.pickup_counts(trips)
-    store(
+    from_reports = writes(
         airport_pickup_layer=maps.airport_layer(counts, points),
         airport_trip_statistics=airports.trip_statistics(trips),
         airport_slot_shares=time_of_day.slot_shares(trips),
@@ -47,6 +55,7 @@ def run_analysis(lake: Lakehouse, points: DataFrame) -> dict[str, Table]:
         top_pickups_per_airport=airports.top_pickups(counts, points),
         zone_overview_layer=maps.overview_layer(points, reports["top_zones_by_revenue"].read()),
     )
+    run_together(lake.spark, *from_reports)
     return reports
 
 

@@ -1,48 +1,47 @@
-"""Zone outlines on the web map, and the point that stands for each zone."""
+"""Zone outlines on the web map, and the point that stands for each zone.
+
+`vertices` are in the coordinates they were published in; `outlines` are the same rows in Web Mercator metres.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.projection import CITY_PLANE_FEET, CoordinateSystem, map_stretch, to_web_mercator
 from farelake.operators.centroids import area_centroids
 from farelake.operators.joins import balanced_join
+from farelake.sources.shapefiles import RECORD_KEY
 
 
 def reproject(vertices: DataFrame, system: CoordinateSystem = CITY_PLANE_FEET) -> DataFrame:
-    """Move the `x` and `y` of every vertex to Web Mercator metres."""
-    return _moved(vertices, system.column())
-
+    """Outlines from vertices that share one coordinate system."""
+    return _on_web_map(vertices.withColumn("system", system.column()))
 
-def zone_points(shapes: DataFrame, vertices: DataFrame, system: CoordinateSystem = CITY_PLANE_FEET) -> DataFrame:
-    """Every shape with the centre `x`, `y` of its area on the web map; null if it has no area."""
-    return _with_centres(shapes, reproject(vertices, system), ["shape_id"])
 
+def reproject_bundles(shapes: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Outlines from landed shapefiles, where each bundle states its own system. Without one, `x` and `y` are null."""
+    return _on_web_map(balanced_join(vertices, shapes.select("bundle", "system").distinct(), ["bundle"]))
 
-def zone_areas(shapes: DataFrame, vertices: DataFrame, system: CoordinateSystem = CITY_PLANE_FEET) -> DataFrame:
-    """The `area_km2` on the ground of each zone id, over all its shapes; null if none has an area."""
-    on_ground = F.col("area") / map_stretch(F.col("y")) ** 2 / 1e6
-    measured = shapes.join(area_centroids(reproject(vertices, system), ["shape_id"]), "shape_id", "left")
-    return measured.groupBy("locationid").agg(F.sum(on_ground).alias("area_km2"))
 
+def with_shape_id(rows: DataFrame) -> DataFrame:
+    """Replace the bundle and record number of landed shapes or vertices by one stable `shape_id`."""
+    return rows.select(F.xxhash64(*RECORD_KEY).alias("shape_id"), "*").drop(*RECORD_KEY)
 
-def shapefile_points(shapes: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The same for landed shapefiles, where each bundle has its own coordinate system."""
-    systems = shapes.select("bundle", "system").distinct()
-    on_map = _moved(balanced_join(vertices, systems, ["bundle"]), F.col("system"))
-    return _with_centres(shapes.drop("system"), on_map, ["bundle", "record_no"])
 
+def zone_points(shapes: DataFrame, outlines: DataFrame, key: Sequence[str] = ("shape_id",)) -> DataFrame:
+    """Every shape with the centre `x`, `y` of its area; null if it has no area."""
+    centred = shapes.join(area_centroids(outlines, key), list(key), "left")
+    return centred.select(*key, "locationid", "zone", "borough", "x", "y")
 
-def with_shape_id(points: DataFrame) -> DataFrame:
-    """Give shapefile points the stable `shape_id` by which the map layers tell shapes apart."""
-    return points.select(F.xxhash64("bundle", "record_no").alias("shape_id"), "*").drop("bundle", "record_no")
 
-
-def _moved(vertices: DataFrame, system: Column) -> DataFrame:
-    x, y = to_web_mercator(F.col("x"), F.col("y"), F.col("_system"))
-    return vertices.withColumn("_system", system).withColumns({"x": x, "y": y}).drop("_system")
+def zone_areas(shapes: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The `area_km2` on the ground of each zone id, over all its shapes; null if none has an area."""
+    on_ground = F.col("area") / map_stretch(F.col("y")) ** 2 / 1e6
+    measured = shapes.join(area_centroids(outlines, ["shape_id"]), "shape_id", "left")
+    return measured.groupBy("locationid").agg(F.sum(on_ground).alias("area_km2"))
 
 
-def _with_centres(shapes: DataFrame, vertices: DataFrame, key: Sequence[str]) -> DataFrame:
-    return shapes.join(area_centroids(vertices, key).drop("area"), list(key), "left")
+def _on_web_map(vertices: DataFrame) -> DataFrame:
+    x, y = to_web_mercator(F.col("x"), F.col("y"), F.col("system"))
+    return vertices.withColumns({"x": x, "y": y}).drop("system")

@@ -15,7 +15,7 @@ from farelake.schemas import TRIP, TRIP_COLUMNS, ZONE_LOOKUP
 from farelake.sources.csv_lines import parse_lines
 from farelake.sources.lakehouse import OUTCOME, Lakehouse
 from farelake.sources.parquet_files import decode_parquet_files
-from farelake.sources.shapefiles import decode_shapefiles
+from farelake.sources.shapefiles import RECORD_KEY, decode_shapefiles
 from farelake.sources.tables import Table
 
 
@@ -55,7 +55,6 @@ def land_shapefiles(
     lake: Lakehouse, files: DataFrame, name: str = "zone_map", needs_system: bool = False
 ) -> LandedShapes:
     """Land shapefile bundles. A shape is known by its bundle and record number; vertices are as stored."""
-    shape_key = ["bundle", "record_no"]
     attributes = ["locationid", "zone", "borough", "system"]
     # A null ring is put in front of each record's rings, and that row stands for the record itself.
     is_record = F.col("ring").isNull()
@@ -63,7 +62,7 @@ def land_shapefiles(
         decode_shapefiles(files, needs_system)
         .withColumn("ring", F.explode_outer(F.array_prepend("rings", F.lit(None))))
         .select(
-            *shape_key,
+            *RECORD_KEY,
             *(F.when(is_record, F.col(attribute)).alias(attribute) for attribute in attributes),
             "reason",
             F.when(is_record, _outcome("shapes")).otherwise("vertices").alias(OUTCOME),
@@ -75,8 +74,8 @@ def land_shapefiles(
         .drop("vertex")
     )
     outcomes = {
-        "shapes": [*shape_key, *attributes],
-        "vertices": [*shape_key, "polygon_no", "ring_no", "seq", "x", "y"],
+        "shapes": [*RECORD_KEY, *attributes],
+        "vertices": [*RECORD_KEY, "polygon_no", "ring_no", "seq", "x", "y"],
         "rejected": ["bundle", "reason"],
     }
     return LandedShapes(**lake.land(name, rows, outcomes))

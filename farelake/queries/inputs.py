@@ -68,10 +68,15 @@ class Inputs:
         """The shapes of the zone map, without their outlines."""
         return self.read("zone_shapes")
 
+    @cached_property
+    def outlines(self) -> DataFrame:
+        """The vertices of the shapes on the web map."""
+        return geometry.reproject(self.read("zone_vertices"))
+
     @cached_property
     def points(self) -> DataFrame:
         """The shapes with their centres on the web map."""
-        return geometry.zone_points(self.shapes, self.read("zone_vertices"))
+        return geometry.zone_points(self.shapes, self.outlines)
 
     @cached_property
     def bronze(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators.joins import balanced_join
 from farelake.plans import geometry, landing
 from farelake.queries.inputs import Inputs, new_lakehouse
+from farelake.sources.shapefiles import RECORD_KEY
 
 
 def land_trip_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,12 +28,12 @@ def load_zone_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex of the sound shapefile bundles, as stored, with the attributes of its shape."""
     landed = landing.land_shapefiles(new_lakehouse(spark), Inputs(spark, folder).read("zone_shape_files"))
     shapes = landed.shapes.read().drop("system")
-    vertices = balanced_join(landed.vertices.read(), shapes, ["bundle", "record_no"])
+    vertices = balanced_join(landed.vertices.read(), shapes, RECORD_KEY)
     return vertices.select(*shapes.columns, "polygon_no", "ring_no", "seq", "x", "y")
 
 
 def shapefile_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The centre on the web map of every shape in the bundles, whichever coordinate system each states."""
     files = Inputs(spark, folder).read("zone_shape_files")
-    landed = landing.land_shapefiles(new_lakehouse(spark), files, needs_system=True)
-    return geometry.shapefile_points(landed.shapes.read(), landed.vertices.read())
+    shapes, vertices, _ = landing.land_shapefiles(new_lakehouse(spark), files, needs_system=True)
+    return geometry.zone_points(shapes.read(), geometry.reproject_bundles(shapes.read(), vertices.read()), RECORD_KEY)

@@ -61,7 +61,7 @@ def raw_to_gold_workflow(spark: SparkSession, folder: str) -> DataFrame:
 def trip_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in each report that the analysis writes from the stored layers."""
     inputs = Inputs(spark, folder)
-    reports = analysis.run_analysis(after_first_load(inputs), inputs.points)
+    reports = analysis.run_analysis(after_first_load(inputs), inputs.shapes, inputs.outlines)
     return analysis.inventory(reports).selectExpr("table_name AS report", "row_count")
 
 

@@ -8,7 +8,7 @@ from farelake.queries.inputs import Inputs
 
 def reproject_zone_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """The zone outlines in Web Mercator metres, ready to be drawn over a web map."""
-    return geometry.reproject(Inputs(spark, folder).read("zone_vertices"))
+    return Inputs(spark, folder).outlines
 
 
 def zone_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,4 +65,4 @@ def route_detours(spark: SparkSession, folder: str) -> DataFrame:
 def zone_pickup_density(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups per square kilometre of every zone with their colour class, for a map that ignores zone size."""
     inputs = Inputs(spark, folder)
-    return maps.pickup_density(inputs.silver, geometry.zone_areas(inputs.shapes, inputs.read("zone_vertices")))
+    return maps.pickup_density(inputs.silver, geometry.zone_areas(inputs.shapes, inputs.outlines))

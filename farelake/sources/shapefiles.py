@@ -31,6 +31,7 @@ RECORD = struct_of(
     rings=ArrayType(_RING),
     reason=StringType(),
 )
+RECORD_KEY = ("bundle", "record_no")
 
 _EXTENSIONS = ("shp", "dbf", "prj", "cpg")
 _SHP_FILE_CODE = 9994

@@ -43,6 +43,8 @@ def test_downloads_become_reports_one_command_at_a_time(spark, tmp_path, capsys)
 
     assert run("show", "reports.top_zones_by_revenue") == [["1", "74", "Harbour", "120.0"]]
     assert run("show", "reports.top_pickups_per_airport") == [["132", "1", "74", "Harbour", "3"]]
+    drawn = {shape_id for shape_id, *_ in run("show", "gold.zone_outlines")}
+    assert len(drawn) == 2 and drawn == {shape_id for shape_id, *_ in run("show", "reports.zone_overview_layer")}
     assert run("show", "raw.trip_csv_rejected") == [["june.csv", "not a trip", "not 20 fields"]]
     assert (len(run("show", "gold.trips_view")), len(run("show", "gold.live_airport_trips"))) == (3, 1)
     assert ["gold_trips", "1", "40.0"] in run("raw-to-gold", "raw.zone_csv_landed", tmp_path / "inbox")

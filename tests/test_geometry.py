@@ -14,6 +14,7 @@ from farelake.functions.projection import (
 from farelake.operators import centroids
 from farelake.plans import geometry, landing
 from farelake.schemas import FILE, ZONE_VERTEX
+from farelake.sources.shapefiles import RECORD_KEY
 from tests.support.files import DEGREES_WKT, bundle, conic_wkt, file_rows, square
 from tests.support.rows import bag, frame, table
 
@@ -108,7 +109,8 @@ def test_each_bundle_is_placed_by_its_own_system(spark, lake):
         **bundle("foreign", [[feet]], conic_wkt().replace("Lambert", "Other")),
     }
     landed = landing.land_shapefiles(lake, frame(spark, file_rows(files), FILE), needs_system=True)
-    points = geometry.shapefile_points(landed.shapes.read(), landed.vertices.read())
+    outlines = geometry.reproject_bundles(landed.shapes.read(), landed.vertices.read())
+    points = geometry.zone_points(landed.shapes.read(), outlines, RECORD_KEY)
     centres = {(row.bundle, row.record_no): (row.x, row.y) for row in points.collect()}
     between_corners = [sum(ends) / 2 for ends in zip(mercator(-74, 40), mercator(-73.5, 40.5))]
 

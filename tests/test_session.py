@@ -1,10 +1,15 @@
-"""Where intermediate results go, and running steps side by side."""
+"""Where intermediate results go, running steps side by side, and sending code to executors."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
+from farelake.operators import natural_breaks
 from farelake.session import materialize, run_together, shared_folder
+from farelake.sources import parquet_files, shapefiles
 
 
 def cluster_session(settings):
@@ -29,3 +34,9 @@ def test_a_failing_step_is_raised_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    helpers = cloudpickle.dumps([natural_breaks.optimal_classes, parquet_files._whole_file, shapefiles._records])
+    program = "import pickle, sys; sys.modules['farelake'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", program], input=helpers, cwd=tmp_path, check=True, timeout=120)

@@ -1,5 +1,6 @@
 """Streams end with the same table whatever the batches, their order, and the failures on the way."""
 
+import os
 from functools import partial
 
 import pytest
@@ -71,3 +72,13 @@ def test_uploads_that_share_a_batch_are_merged_in_order(spark, odd_folder, tmp_p
     gold = resume_in_a_new_process(jobs.raw_to_gold, lake, inbox)
     assert_same_table(gold, run_sql(expected_sql("incremental_load"), odd_folder))
     assert not spark.streams.active
+
+
+def test_a_backlog_can_be_worked_off_in_small_batches(spark, lake, odd_folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    deliver(Inputs(spark, str(odd_folder)).read("trip_uploads").repartition(3), str(inbox))
+    os.utime(min(inbox.glob("*.parquet")), (0, 0))
+    job = jobs.distinct_trips(lake, read_inbox(spark, str(inbox), max_bytes_per_batch=1))
+    job.catch_up()
+    assert job.table.last_load() == 2
+    assert_same_table(job.table.rows().toArrow(), run_sql(expected_sql("stream_distinct_trips"), odd_folder))
