@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 10 * 2**20
+# Parquet can grow thirtyfold as a hash table, so either limit keeps a broadcast to about 100 MB.
+MAX_BROADCAST_BYTES = 4 * 2**20
 MAX_PROBES = 1_000_000
 
 # A side below this size fits one task however its keys are spread, so it is not searched for hot keys.

@@ -16,7 +16,7 @@ from farelake.plans import layers, quality, revenue
 from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY
 from farelake.session import run_together
 from farelake.sources.lakehouse import DEFAULT_NAME, Lakehouse
-from farelake.sources.months import MONTH, gathered_by_month, in_months
+from farelake.sources.months import MONTH, gathered_by_month, in_months, months_that_differ
 from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Table
 
 # An input is the name of a table or view, or its rows.
@@ -43,12 +43,13 @@ def raw_to_gold(
 
 
 def load_lookup(lake: Lakehouse, source: Source) -> None:
-    """Publish a zone list unchanged in all three layers. Gold takes the new names with the next load."""
+    """Publish a zone list unchanged in all three layers. If ids or names differ, the next load rebuilds gold."""
     lookup = _read(lake, source)
     if not {"locationid", "zone"} <= {column.lower() for column in lookup.columns}:
         raise ValueError("A zone list needs the columns locationid and zone")
-    lake.gold_trips.invalidate()
-    lake.gold_months.invalidate()
+    if not (lake.bronze_lookup.exists() and _same_zone_names(lookup, lake.bronze_lookup.read())):
+        lake.gold_trips.invalidate()
+        lake.gold_months.invalidate()
     lake.bronze_lookup.overwrite(lookup)
     stored = lake.bronze_lookup.read()
     run_together(lake.spark, lambda: lake.silver_lookup.overwrite(stored), lambda: lake.gold_lookup.overwrite(stored))
@@ -113,17 +114,18 @@ def reconcile_silver(lake: Lakehouse) -> DataFrame:
     """Merge the whole of bronze into silver by comparing timestamps, and return the rows that silver gained.
 
     Unlike `update_silver` this does not trust the load numbers, so it also restores trips that silver
-    lost, at the price of reading both tables in full. Gold may still hold such trips, so its next
-    update is a rebuild.
+    lost. It reads the timestamps of both tables in full, but joins only the months in which they
+    disagree. Gold may still hold the restored trips, so its next update is a rebuild.
     """
     silver = lake.silver_trips
     if silver.needs_rebuild():
         update_silver(lake)
         return silver.rows()
-    wanted = layers.to_silver(lake.bronze_trips.read(), keep=[MONTH])
     before = silver.last_load()
     load_no = max(before + 1, lake.bronze_trips.last_load())
-    missing = unmatched_rows(wanted, silver.read(), ["pickup_datetime", "dropoff_datetime"])
+    wanted, keys = layers.to_silver(lake.bronze_trips.read(), keep=[MONTH]), ["pickup_datetime", "dropoff_datetime"]
+    behind = months_that_differ(wanted, silver.read(), keys)
+    missing = unmatched_rows(in_months(wanted, behind), in_months(silver.read(), behind), keys)
     _invalidate_gold_layer(lake)
     silver.append(gathered_by_month(missing), load_no)
     return silver.loads_after(before).drop(LOAD, MONTH)
@@ -209,6 +211,11 @@ def _follow(table: GrowingTable, source: GrowingTable, derive: Callable[[DataFra
         table.append(derive(source.loads_after(covered)), newest)
 
 
+def _same_zone_names(one: DataFrame, other: DataFrame) -> bool:
+    entries = one.selectExpr("locationid", "zone", "1 AS side").union(other.selectExpr("locationid", "zone", "-1"))
+    return entries.groupBy("locationid", "zone").agg(F.sum("side").alias("surplus")).where("surplus <> 0").isEmpty()
+
+
 def _invalidate_gold_layer(lake: Lakehouse) -> None:
     for table in (lake.gold_hourly_revenue, lake.gold_trips, lake.gold_months):
         table.invalidate()

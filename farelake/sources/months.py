@@ -1,9 +1,10 @@
 """Trips are stored by pickup month. These helpers find the months of some rows and lay rows out by them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.operators.joins import MAX_PROBES, estimated_bytes
 
@@ -23,6 +24,15 @@ def sparse_months(sizes: dict[str, int]) -> list[str]:
     return [month for month, rows in zip(ascending, accumulate(map(sizes.get, ascending))) if rows <= MAX_PROBES]
 
 
+def months_that_differ(rows: DataFrame, copy: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The months of `rows` whose count or checksum of keys is another in `copy`. Only totals are shuffled."""
+
+    def totals(side: DataFrame) -> DataFrame:
+        return side.groupBy(MONTH).agg(F.count("*"), F.bit_xor(F.xxhash64(*keys)))
+
+    return list(month_sizes(totals(rows).subtract(totals(copy))))
+
+
 def in_months(rows: DataFrame, months: Iterable[str]) -> DataFrame:
     """The rows of these months. For a stored table, the files of other months are not even listed."""
     days = ", ".join(f"DATE '{month}'" for month in sorted(months))

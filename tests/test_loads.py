@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from farelake.plans import analysis, loads
 from farelake.schemas import TRIP_KEY
 from farelake.session import unique_name
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.months import months_that_differ
 from farelake.sources.storage import Folder
 from farelake.sources.tables import MonthlyTable
 from tests.support.rows import NAN, bag, frame, records, session_settings, trip, zone_list
@@ -179,6 +181,24 @@ def test_views_show_later_changes_and_gold_follows_with_the_next_load(spark, loa
     assert bag(loaded.gold_trips.rows()) == bag(spark.table(loaded.gold_view))
 
 
+def test_gold_is_rebuilt_only_if_the_zone_names_change(spark, loaded):
+    before = data_files(loaded.gold_trips)
+    loads.refresh_lookup(loaded, zone_list(spark).withColumn("borough", F.lit("Marsh")))
+    assert data_files(loaded.gold_trips) == before
+    assert bag(loaded.gold_lookup.read(), "borough") == {"Marsh": 2}
+    loads.refresh_lookup(loaded, zone_list(spark).union(zone_list(spark)))
+    assert bag(loaded.gold_trips.read(), "fare_amount") == {1.0: 4, 2.0: 4}
+
+
+def test_months_with_equal_counts_can_still_differ(spark):
+    def keyed(*pairs):
+        return spark.createDataFrame([(date(2023, month, 1), key) for month, key in pairs], "pickup_month date, k int")
+
+    rows = keyed((1, 1), (1, 2), (2, 1), (3, 1), (3, 2), (3, 2), (4, 1))
+    copy = keyed((1, 2), (1, 1), (2, 9), (3, 1), (5, 1))
+    assert months_that_differ(rows, copy, ["k"]) == ["2023-02-01", "2023-03-01", "2023-04-01"]
+
+
 def test_reconciling_restores_what_silver_lost(spark, loaded):
     spark.sql(f"ALTER TABLE {loaded.silver_trips.name} DROP PARTITION (load_no = 0, pickup_month = '2023-04-01')")
     assert bag(loads.reconcile_silver(loaded), "fare_amount") == {1.0: 1}
