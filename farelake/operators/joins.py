@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Parquet can grow thirtyfold as a hash table, so either limit keeps a broadcast to about 100 MB.
+# Parquet can grow thirtyfold as a hash table, so either limit keeps a requested broadcast to about 100 MB.
 MAX_BROADCAST_BYTES = 4 * 2**20
 MAX_PROBES = 1_000_000
 
@@ -38,7 +38,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast join if the side is small. A larger one is shuffled, with adaptive skew handling."""
+    """Ask for a broadcast join if the side is small. Beyond that, Spark's own limit and skew handling apply."""
     return F.broadcast(rows) if is_small(rows) else rows
 
 

@@ -81,6 +81,12 @@ def to_silver(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return bronze.selectExpr(*TRIP_COLUMNS, *keep).selectExpr(*_select_list(SILVER_COLUMNS), *keep)
 
 
+def silver_names(raw_columns: Sequence[str]) -> list[str]:
+    """What silver calls raw columns that it copies."""
+    names = {definition: name for name, definition in SILVER_COLUMNS.items()}
+    return [names[column] for column in raw_columns]
+
+
 def to_gold(silver: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add pickup date, hour and both zone names.
 

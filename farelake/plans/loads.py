@@ -6,15 +6,17 @@ to do from stored state alone, which is why a run that stopped anywhere is repai
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import month_of
+from farelake.functions.checksums import checksum
 from farelake.operators.joins import unmatched_rows
 from farelake.plans import layers, quality, revenue
 from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY
-from farelake.session import run_together
+from farelake.session import materialize, run_together
 from farelake.sources.lakehouse import DEFAULT_NAME, Lakehouse
 from farelake.sources.months import MONTH, gathered_by_month, in_months, months_that_differ
 from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Table
@@ -23,6 +25,7 @@ from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, T
 Source = str | DataFrame
 
 _LAST_LOAD_NOTE = "LAST_LOAD"
+_ZONE_NAMES_NOTE = "ZONE_NAMES"
 
 
 def raw_to_gold(
@@ -47,12 +50,14 @@ def load_lookup(lake: Lakehouse, source: Source) -> None:
     lookup = _read(lake, source)
     if not {"locationid", "zone"} <= {column.lower() for column in lookup.columns}:
         raise ValueError("A zone list needs the columns locationid and zone")
-    if not (lake.bronze_lookup.exists() and _same_zone_names(lookup, lake.bronze_lookup.read())):
+    lookup = materialize(lookup)
+    names = _zone_names_checksum(lookup)
+    if names != lake.bronze_lookup.folder.read_note(_ZONE_NAMES_NOTE):
         lake.gold_trips.invalidate()
         lake.gold_months.invalidate()
-    lake.bronze_lookup.overwrite(lookup)
-    stored = lake.bronze_lookup.read()
-    run_together(lake.spark, lambda: lake.silver_lookup.overwrite(stored), lambda: lake.gold_lookup.overwrite(stored))
+    copies = (lake.bronze_lookup, lake.silver_lookup, lake.gold_lookup)
+    run_together(lake.spark, *(partial(table.overwrite, lookup) for table in copies))
+    lake.bronze_lookup.folder.write_note(_ZONE_NAMES_NOTE, names)
 
 
 def refresh_lookup(lake: Lakehouse, source: Source) -> None:
@@ -111,11 +116,11 @@ def update_silver(lake: Lakehouse) -> None:
 
 
 def reconcile_silver(lake: Lakehouse) -> DataFrame:
-    """Merge the whole of bronze into silver by comparing timestamps, and return the rows that silver gained.
+    """Merge the whole of bronze into silver by key, and return the rows that silver gained.
 
     Unlike `update_silver` this does not trust the load numbers, so it also restores trips that silver
-    lost. It reads the timestamps of both tables in full, but joins only the months in which they
-    disagree. Gold may still hold the restored trips, so its next update is a rebuild.
+    lost. Gold may still hold those, so its next update is a rebuild. Only the months whose checksums
+    disagree are joined, on the timestamps plus vendor and zones, which suits either merge key of bronze.
     """
     silver = lake.silver_trips
     if silver.needs_rebuild():
@@ -123,11 +128,12 @@ def reconcile_silver(lake: Lakehouse) -> DataFrame:
         return silver.rows()
     before = silver.last_load()
     load_no = max(before + 1, lake.bronze_trips.last_load())
-    wanted, keys = layers.to_silver(lake.bronze_trips.read(), keep=[MONTH]), ["pickup_datetime", "dropoff_datetime"]
-    behind = months_that_differ(wanted, silver.read(), keys)
-    missing = unmatched_rows(in_months(wanted, behind), in_months(silver.read(), behind), keys)
-    _invalidate_gold_layer(lake)
-    silver.append(gathered_by_month(missing), load_no)
+    wanted = layers.to_silver(lake.bronze_trips.read(), keep=[MONTH])
+    keys = layers.silver_names(TRIP_KEY)
+    if behind := months_that_differ(wanted, silver.read(), keys):
+        missing = unmatched_rows(in_months(wanted, behind), in_months(silver.read(), behind), keys, nulls_match=True)
+        _invalidate_gold_layer(lake)
+        silver.append(gathered_by_month(missing), load_no)
     return silver.loads_after(before).drop(LOAD, MONTH)
 
 
@@ -211,9 +217,9 @@ def _follow(table: GrowingTable, source: GrowingTable, derive: Callable[[DataFra
         table.append(derive(source.loads_after(covered)), newest)
 
 
-def _same_zone_names(one: DataFrame, other: DataFrame) -> bool:
-    entries = one.selectExpr("locationid", "zone", "1 AS side").union(other.selectExpr("locationid", "zone", "-1"))
-    return entries.groupBy("locationid", "zone").agg(F.sum("side").alias("surplus")).where("surplus <> 0").isEmpty()
+def _zone_names_checksum(lookup: DataFrame) -> str:
+    names = lookup.select("locationid", "zone")
+    return f"{names.schema.simpleString()} {names.agg(checksum(names.columns)).first()[0]}"
 
 
 def _invalidate_gold_layer(lake: Lakehouse) -> None:

@@ -4,8 +4,8 @@ from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from farelake.functions.checksums import checksum
 from farelake.operators.joins import MAX_PROBES, estimated_bytes
 
 MONTH = "pickup_month"
@@ -25,10 +25,10 @@ def sparse_months(sizes: dict[str, int]) -> list[str]:
 
 
 def months_that_differ(rows: DataFrame, copy: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The months of `rows` whose count or checksum of keys is another in `copy`. Only totals are shuffled."""
+    """The months of `rows` whose checksum of keys is another in `copy`. Only totals are shuffled."""
 
     def totals(side: DataFrame) -> DataFrame:
-        return side.groupBy(MONTH).agg(F.count("*"), F.bit_xor(F.xxhash64(*keys)))
+        return side.groupBy(MONTH).agg(checksum(keys))
 
     return list(month_sizes(totals(rows).subtract(totals(copy))))
 

@@ -47,7 +47,9 @@ class Folder:
         return self._filesystem.exists(path) and self._filesystem.getFileStatus(path).getLen() > 0
 
     def read_note(self, name: str) -> str:
-        """The text of a note that is there."""
+        """The text of a note; empty if there is none."""
+        if not self.has_note(name):
+            return ""
         with closing(self._filesystem.open(self._note_path(name))) as file:
             return bytes(file.readAllBytes()).decode()
 

@@ -190,13 +190,29 @@ def test_gold_is_rebuilt_only_if_the_zone_names_change(spark, loaded):
     assert bag(loaded.gold_trips.read(), "fare_amount") == {1.0: 4, 2.0: 4}
 
 
+def test_a_mistyped_or_damaged_zone_list_can_be_replaced(spark, loaded):
+    loads.refresh_lookup(loaded, spark.sql("SELECT '74' AS locationid, 1 AS zone"))
+    for path in data_files(loaded.bronze_lookup):
+        path.write_bytes(b"unreadable on purpose")
+    loads.refresh_lookup(loaded, zone_list(spark, (74, "1")))
+    assert bag(loaded.gold_trips.read(), "pickup_location") == {"1": 2}
+
+
+def test_reconciling_leaves_a_sound_lake_alone_and_keeps_simultaneous_trips(spark, loaded):
+    assert loads.reconcile_silver(loaded).isEmpty()
+    assert not loaded.gold_trips.needs_rebuild()
+    upload = frame(spark, [trip(MAY, vendorid=None, fare_amount=4.0), trip(JUNE, fare_amount=8.0)])
+    loads.merge_upload(loaded, upload, TRIP_KEY)
+    assert bag(loads.reconcile_silver(loaded), "fare_amount") == {4.0: 1, 8.0: 1}
+
+
 def test_months_with_equal_counts_can_still_differ(spark):
     def keyed(*pairs):
         return spark.createDataFrame([(date(2023, month, 1), key) for month, key in pairs], "pickup_month date, k int")
 
-    rows = keyed((1, 1), (1, 2), (2, 1), (3, 1), (3, 2), (3, 2), (4, 1))
-    copy = keyed((1, 2), (1, 1), (2, 9), (3, 1), (5, 1))
-    assert months_that_differ(rows, copy, ["k"]) == ["2023-02-01", "2023-03-01", "2023-04-01"]
+    rows = keyed((1, 1), (1, 2), (2, 1), (3, 1), (3, 2), (3, 2), (4, 1), (6, 7), (6, 7))
+    copy = keyed((1, 2), (1, 1), (2, 9), (3, 1), (5, 1), (6, 8), (6, 8))
+    assert months_that_differ(rows, copy, ["k"]) == ["2023-02-01", "2023-03-01", "2023-04-01", "2023-06-01"]
 
 
 def test_reconciling_restores_what_silver_lost(spark, loaded):
