@@ -12,6 +12,7 @@ from farelake.schemas import MERGE_KEY, TRIP_KEY
 from farelake.session import build_session
 from farelake.sources.folders import read_data_lines, read_files
 from farelake.sources.lakehouse import DEFAULT_NAME, LAYERS, Lakehouse
+from farelake.sources.tables import Source, read_source
 from farelake.streaming import jobs
 from farelake.streaming.inbox import read_inbox
 
@@ -57,28 +58,28 @@ def _land(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
 def _load_lookup(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Publish a zone list in all layers, and rename the zones in gold if trips are loaded."""
     load = loads.refresh_lookup if lake.silver_trips.exists() else loads.load_lookup
-    load(lake, _input(lake, options.lookup))
+    load(lake, _source(lake, options.lookup))
 
 
 def _first_load(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Replace bronze, silver, the hourly summary and gold with one upload."""
-    loads.first_load(lake, _input(lake, options.trips))
+    loads.first_load(lake, _source(lake, options.trips))
 
 
 def _incremental_load(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Carry the new trips of an upload to gold. After a failure, run it again."""
-    loads.incremental_load(lake, _input(lake, options.trips), TRIP_KEY if options.wide_key else MERGE_KEY)
+    loads.incremental_load(lake, _source(lake, options.trips), TRIP_KEY if options.wide_key else MERGE_KEY)
 
 
 def _raw_to_gold(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Build every table from nothing: the zone list, the first upload, then the later ones in order."""
-    lookup, first, *later = (_input(lake, source) for source in (options.lookup, *options.trips))
+    lookup, first, *later = (_source(lake, source) for source in (options.lookup, *options.trips))
     return analysis.layer_inventory(loads.raw_to_gold(lake.spark, lookup, first, later, options.location, lake.name))
 
 
 def _analyse(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Write every report and map table from the stored layers."""
-    shapes, vertices = _input(lake, options.shapes), _input(lake, options.vertices)
+    shapes, vertices = _rows(lake, options.shapes), _rows(lake, options.vertices)
     if "bundle" in shapes.columns:
         shapes, outlines = map(geometry.with_shape_id, (shapes, geometry.reproject_bundles(shapes, vertices)))
     else:
@@ -91,7 +92,7 @@ def _stream(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Follow an inbox of trip files until none is new, or for good with --every."""
     zone_tables = []
     if STREAMS[options.job] is jobs.airport_trips:
-        zone_tables = [lake.bronze_lookup.read(), _input(lake, options.shapes)]
+        zone_tables = [lake.bronze_lookup.name, _source(lake, options.shapes)]
     job = STREAMS[options.job](lake, read_inbox(lake.spark, options.inbox), *zone_tables)
     if options.every:
         job.writer.trigger(processingTime=options.every).start().awaitTermination()
@@ -109,7 +110,7 @@ def _query(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
 def _show(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Print the first rows of a stored table or view."""
     layers.publish_views(lake)
-    return _input(lake, options.table)
+    return _rows(lake, options.table)
 
 
 def _sql(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
@@ -118,11 +119,15 @@ def _sql(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     return lake.spark.sql(options.statement)
 
 
-def _input(lake: Lakehouse, source: str) -> DataFrame:
-    if "/" in source:
-        return lake.spark.read.parquet(source)
-    is_in_lake = source.startswith(tuple(f"{layer}." for layer in LAYERS))
-    return lake.spark.table(f"{lake.name}_{source}" if is_in_lake else source)
+def _source(lake: Lakehouse, argument: str) -> Source:
+    if "/" in argument:
+        return lake.spark.read.parquet(argument)
+    is_in_lake = argument.startswith(tuple(f"{layer}." for layer in LAYERS))
+    return f"{lake.name}_{argument}" if is_in_lake else argument
+
+
+def _rows(lake: Lakehouse, argument: str) -> DataFrame:
+    return read_source(lake.spark, _source(lake, argument))
 
 
 def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -84,7 +84,8 @@ def _without_bursts(daily: DataFrame, days: int) -> DataFrame:
     """Level the daily counts of a zone and slot that dwarf even its busy days, such as those of a stuck meter."""
     busiest_first = Window.partitionBy(_ZONE, _SLOT).orderBy(F.desc("count"))
     all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy_day = F.coalesce(F.nth_value("count", math.ceil(BUSY_DAY_SHARE * days)).over(all_days), F.lit(0))
+    busy_rank = min(max(math.ceil(BUSY_DAY_SHARE * days), 2), days)
+    busy_day = F.coalesce(F.nth_value("count", busy_rank).over(all_days), F.lit(0))
     return daily.withColumn("count", F.least("count", BURST_FACTOR * (busy_day + 1)))
 
 

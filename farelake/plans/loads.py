@@ -15,14 +15,11 @@ from farelake.functions.calendar import month_of
 from farelake.functions.checksums import checksum
 from farelake.operators.joins import unmatched_rows
 from farelake.plans import layers, quality, revenue
-from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY
+from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY, UPLOAD
 from farelake.session import materialize, run_together
 from farelake.sources.lakehouse import DEFAULT_NAME, Lakehouse
 from farelake.sources.months import MONTH, gathered_by_month, in_months, months_that_differ
-from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Table
-
-# An input is the name of a table or view, or its rows.
-Source = str | DataFrame
+from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Source, Table, read_source
 
 _LAST_LOAD_NOTE = "LAST_LOAD"
 _ZONE_NAMES_NOTE = "ZONE_NAMES"
@@ -47,7 +44,7 @@ def raw_to_gold(
 
 def load_lookup(lake: Lakehouse, source: Source) -> None:
     """Publish a zone list unchanged in all three layers. If ids or names differ, the next load rebuilds gold."""
-    lookup = _read(lake, source)
+    lookup = read_source(lake.spark, source)
     if not {"locationid", "zone"} <= {column.lower() for column in lookup.columns}:
         raise ValueError("A zone list needs the columns locationid and zone")
     lookup = materialize(lookup)
@@ -147,7 +144,7 @@ def update_gold_layer(lake: Lakehouse) -> None:
 
 def update_gold_trips(lake: Lakehouse) -> None:
     """Add silver's new trips to gold, or rebuild gold if the zone list or bronze was replaced."""
-    lookup = lake.bronze_lookup.read()
+    lookup = read_source(lake.spark, lake.bronze_lookup.name)
     _follow(lake.gold_trips, lake.silver_trips, lambda silver: layers.to_gold(silver, lookup, keep=[MONTH]))
 
 
@@ -182,7 +179,7 @@ def refresh_gold_months(lake: Lakehouse) -> None:
     covered = NO_LOAD if rebuild else int(table.folder.read_note(_LAST_LOAD_NOTE))
     gained = [(load_no, month) for load_no, month in silver.partitions() if load_no > covered]
     touched = in_months(silver.read(), {month for _, month in gained})
-    rows = layers.to_gold(touched, lake.bronze_lookup.read(), keep=[LOAD, MONTH])
+    rows = layers.to_gold(touched, read_source(lake.spark, lake.bronze_lookup.name), keep=[LOAD, MONTH])
     if rebuild:
         table.overwrite(rows)
     elif gained:
@@ -194,17 +191,18 @@ def upsert_trips(lake: Lakehouse, source: Source, keys: Sequence[str] = TRIP_KEY
     """Keep the latest version of every trip, in a table of its own beside bronze, and return that table.
 
     The complete rows of the input replace all stored rows with their key. An incomplete row replaces nothing.
+    The table holds the trip columns, and `upload_no` where the input has one.
     """
     _require_pickup_in(keys)
     table = lake.table("bronze", "corrected_trips", MonthlyTable)
-    table.upsert(_bronze_rows(lake, source), keys)
+    table.upsert(_bronze_rows(lake, source).to(UPLOAD).withColumn(MONTH, month_of(PICKUP)), keys)
     return table
 
 
 def quarantine_incomplete(lake: Lakehouse, source: Source) -> Table:
     """Replace the quarantine table with the rows of an input that the loads drop, and return that table."""
     table = lake.table("bronze", "incomplete_trips")
-    table.overwrite(quality.incomplete_trips(layers.conform_trips(_read(lake, source))))
+    table.overwrite(quality.incomplete_trips(layers.conform_trips(read_source(lake.spark, source))))
     return table
 
 
@@ -227,12 +225,8 @@ def _invalidate_gold_layer(lake: Lakehouse) -> None:
         table.invalidate()
 
 
-def _read(lake: Lakehouse, source: Source) -> DataFrame:
-    return lake.spark.table(source) if isinstance(source, str) else source
-
-
 def _bronze_rows(lake: Lakehouse, source: Source) -> DataFrame:
-    return layers.to_bronze(layers.conform_trips(_read(lake, source))).withColumn(MONTH, month_of(PICKUP))
+    return layers.to_bronze(layers.conform_trips(read_source(lake.spark, source))).withColumn(MONTH, month_of(PICKUP))
 
 
 def _require(*tables: Table) -> None:

@@ -18,11 +18,10 @@ from farelake.session import materialize
 _FIRST_ARRIVAL = -(2**32)
 
 
-def split_uploads(uploads: DataFrame) -> dict[int | None, DataFrame]:
-    """The rows of each `upload_no`, in order of arrival. Rows without a number count as one, first upload."""
-    numbers = [row.upload_no for row in uploads.select("upload_no").distinct().collect()]
-    numbers.sort(key=lambda number: _FIRST_ARRIVAL if number is None else number)
-    return {number: uploads.where(F.col("upload_no").eqNullSafe(number)) for number in numbers}
+def split_uploads(uploads: DataFrame, by: str = "upload_no") -> dict[int | str, DataFrame]:
+    """The rows of each upload, in ascending order of the column that tells them apart. Null is no upload."""
+    names = sorted(name for (name,) in uploads.select(by).distinct().dropna().collect())
+    return {name: uploads.where(F.col(by) == name) for name in names}
 
 
 def history(first: DataFrame, uploads: DataFrame) -> DataFrame:

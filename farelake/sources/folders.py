@@ -1,13 +1,23 @@
-"""Landing folders as DataFrames of whole files or of lines, which is what the decoders take."""
+"""Landing folders, subfolders included, as DataFrames of whole files or of lines: what the decoders take."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.sources.storage import Folder
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: `file_name` and `file_bytes`. Spark's limit for a file is 2 GB."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(_file_name(), F.col("content").alias("file_bytes"))
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    root = Folder(spark, folder)
+    filled = files.select(path_within(root).alias("file_name"), F.col("content").alias("file_bytes"))
+    # Spark lists a file without bytes but gives no row for it, and a failed download should be noticed.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(path_within(root, "uri")).subtract(filled.select("file_name"))
+    return filled.union(empty.withColumn("file_bytes", F.lit(b"")))
 
 
 def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +33,10 @@ def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
         header=True,
         sep="\x1f",
         quote="",
+        recursiveFileLookup=True,
     )
-    return lines.select(_file_name(), F.coalesce("line_with_separator", "line").alias("line_text"))
+    file_name = path_within(Folder(spark, folder)).alias("file_name")
+    return lines.select(file_name, F.coalesce("line_with_separator", "line").alias("line_text"))
 
 
 def data_lines(numbered_lines: DataFrame) -> DataFrame:
@@ -32,6 +44,8 @@ def data_lines(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
 
-def _file_name() -> Column:
-    """Spark gives the name percent-encoded, with a plus sign standing for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+def path_within(folder: Folder, uri: str = "_metadata.file_path") -> Column:
+    """A file's path below a folder. Spark gives the URI percent-encoded, with a plus sign standing for itself."""
+    depth = len(re.findall("[^/]+", folder.uri))
+    relative = F.regexp_replace(uri, f"^(?:[^/]+/+){{0,{depth}}}", "")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))

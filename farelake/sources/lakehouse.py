@@ -69,6 +69,7 @@ class Lakehouse:
         They are folders of one partitioned write, so the input is read and parsed only once.
         """
         folder = self.folder / f"raw/{_plain(name)}"
+        folder.ensure_not_read_by(rows)
         overwriting(rows, OUTCOME).save(folder.uri)
         tables = {}
         for outcome, columns in outcomes.items():

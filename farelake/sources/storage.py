@@ -2,8 +2,9 @@
 
 from contextlib import closing
 from copy import copy
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -36,6 +37,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in listed)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def ensure_not_read_by(self, rows: DataFrame) -> None:
+        """Raise ValueError if replacing this folder with the rows would destroy them before they are read."""
+        if any(unquote(file).replace(":///", ":/", 1).startswith(f"{self.uri}/") for file in rows.inputFiles()):
+            raise ValueError(f"{self.uri} cannot be replaced with rows that are read from it")
+
     def write_note(self, name: str, text: str) -> None:
         """Leave a note, or replace its text."""
         with closing(self._filesystem.create(self._note_path(name), True)) as file:

@@ -6,6 +6,7 @@ leaves a note with the table's columns beside the files, from which a new catalo
 
 import json
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +22,9 @@ log = logging.getLogger(__name__)
 LOAD = "load_no"
 NO_LOAD = -1
 
+# An input is the name of a table or view, or its rows.
+Source = str | DataFrame
+
 # Trips compress so well that a limit in bytes alone would leave some readers with far too many rows.
 MAX_ROWS_PER_FILE = 2_000_000
 MIN_ROWS_PER_FILE = 50_000
@@ -81,6 +85,7 @@ class Table:
         return not self.exists() or self.folder.has_note(_STALE)
 
     def _save(self, rows: DataFrame) -> None:
+        self.folder.ensure_not_read_by(rows)
         log.info("Replacing %s", self.name)
         overwriting(rows, *self.partition_columns).saveAsTable(self.name, path=self.folder.uri)
         # A stream writes through a session of its own, whose changes this one does not notice.
@@ -130,11 +135,15 @@ class GrowingTable(Table):
         self._note_finished(self.folder, rows.schema)
 
     def append(self, rows: DataFrame, load_no: int) -> None:
-        """Add a load. Its new columns join the table, and those it lacks are null."""
+        """Add a load. Its new columns join the table, and those it lacks are null.
+
+        A column that comes with another type than before is kept beside the old one, as `<name>_<type>`.
+        """
         if not self.exists():
             return self.overwrite(rows, load_no)
         log.info("Adding load %d to %s", load_no, self.name)
         stored = self.read().schema
+        rows = rows.withColumnsRenamed(_names_for_retyped(rows.schema, stored))
         rows = rows.to(StructType([*stored, *_other_fields(rows.schema, stored)])).drop(LOAD)
         overwriting(rows, MONTH).save(self._load_folder(load_no).uri)
         self._note_finished(self._load_folder(load_no), rows.schema)
@@ -200,14 +209,13 @@ class MonthlyTable(Table):
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share a key with `changes`, and add the other changes.
 
-        Null equals null, the key must determine the month, and the first call fixes the columns. Spark
+        Null equals null, the key must determine the month, and the columns must be the table's. Spark
         removes an old month before it moves the new one in, so the new months are first saved in full
         beside the table: if the job dies between the two, the next call finishes from that copy.
         """
         if not self.exists():
             return self.overwrite(gathered_by_month(changes))
         self._publish_pending()
-        changes = changes.to(self.read().schema)
         kept = unmatched_rows(in_months(self.read(), month_sizes(changes)), changes, keys, nulls_match=True)
         merged = kept.unionByName(changes)
         # Small changes are broadcast, which leaves the stored rows gathered as they are.
@@ -229,6 +237,14 @@ class MonthlyTable(Table):
             self.folder.write_note(_PENDING, "")
 
 
+def read_source(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of an input. A name is looked up afresh, since another process may have replaced its files."""
+    if isinstance(source, DataFrame):
+        return source
+    spark.catalog.refreshTable(source)
+    return spark.table(source)
+
+
 def overwriting(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
     """A Parquet writer that replaces its whole target, whatever the session's overwrite mode."""
     writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_columns)
@@ -266,3 +282,12 @@ def _read_finished(folder: Folder) -> tuple[StructType, tuple[str, ...]]:
 def _other_fields(schema: StructType, known: StructType) -> StructType:
     names = {name.lower() for name in known.names}
     return StructType([field for field in schema.toNullable() if field.name.lower() not in names])
+
+
+def _names_for_retyped(schema: StructType, known: StructType) -> dict[str, str]:
+    types = {field.name.lower(): field.dataType for field in known.toNullable()}
+    return {
+        field.name: f"{field.name}_{re.sub('[^a-z0-9]+', '_', field.dataType.simpleString()).strip('_')}"
+        for field in schema.toNullable()
+        if types.get(field.name.lower(), field.dataType) != field.dataType
+    }

@@ -1,23 +1,27 @@
 """The inbox: a folder into which uploads arrive as Parquet files, and running a job over it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.schemas import UPLOAD
+from farelake.sources.folders import path_within
 from farelake.sources.storage import Folder
 
 
 def read_inbox(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The arriving trips as a stream, under the declared schema. `upload_no` is null in files without it.
+    """The arriving trips as a stream, under the declared schema. A file with other types stops the stream.
 
+    `delivery` names the file or folder in the inbox that a row came in; `upload_no` is null in files without it.
     Without a byte limit, a batch is everything that has arrived since the last one. Producers should
     move a finished upload into the inbox as one folder, so that no batch sees half of it.
     """
-    Folder(spark, inbox).create()
+    folder = Folder(spark, inbox)
+    folder.create()
     # By default Spark would skip a file that is dated a week before the newest one.
     reader = spark.readStream.schema(UPLOAD).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox).withColumn("delivery", F.substring_index(path_within(folder), "/", 1))
 
 
 def deliver(uploads: DataFrame, inbox: str) -> None:

@@ -14,14 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farelake.functions.calendar import month_of, slot_window_start
 from farelake.functions.money import rounded_money_sum
-from farelake.functions.predicates import is_distance_outlier, is_price_outlier
+from farelake.functions.predicates import ends_in, is_distance_outlier, is_price_outlier
 from farelake.plans import airports, loads, revenue
 from farelake.plans.layers import to_bronze, to_gold, to_silver
 from farelake.plans.uploads import split_uploads
+from farelake.rules import AIRPORT_IDS
 from farelake.schemas import PICKUP, TRIP_COLUMNS, WHOLE_ROW
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import MONTH, gathered_by_month
-from farelake.sources.tables import GrowingTable, MonthlyTable, Table
+from farelake.sources.tables import GrowingTable, MonthlyTable, Source, Table, read_source
 
 ALERT_COLUMNS = (
     "upload_no",
@@ -52,11 +53,16 @@ class Job(NamedTuple):
 
 
 def raw_to_gold(lake: Lakehouse, arrivals: DataFrame) -> Job:
-    """Put every arriving upload through the incremental load. Uploads that share a batch go in order."""
+    """Put every arriving upload through the incremental load, one by one however many share a batch.
+
+    Uploads go in the order of their `upload_no`. Where there is none, each delivery is an upload, and
+    these follow in the order of their names.
+    """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        for upload in split_uploads(batch).values():
-            loads.incremental_load(lake, upload)
+        numbered, unnumbered = split_uploads(batch), split_uploads(batch.where("upload_no IS NULL"), by="delivery")
+        for upload in (*numbered.values(), *unnumbered.values()):
+            loads.incremental_load(lake, upload.drop("delivery"))
 
     return _job(lake, lake.gold_trips, arrivals, "append", load)
 
@@ -75,10 +81,14 @@ def distinct_trips(lake: Lakehouse, arrivals: DataFrame) -> Job:
     return _job(lake, table, trips, "append", insert)
 
 
-def airport_trips(lake: Lakehouse, arrivals: DataFrame, lookup: DataFrame, shapes: DataFrame) -> Job:
-    """Append the arriving airport rides to the analysis table, with their measures, zones and boroughs."""
-    trips = airports.airport_trips(to_gold(_silver(arrivals), lookup), shapes)
-    return _appending(lake, "live_airport_trips", trips.withColumn(MONTH, month_of("pickup_date")))
+def airport_trips(lake: Lakehouse, arrivals: DataFrame, lookup: Source, shapes: Source) -> Job:
+    """Append the arriving airport rides to the analysis table. Zone tables given by name are reread per batch."""
+
+    def with_zones(rides: DataFrame) -> DataFrame:
+        gold = to_gold(rides, read_source(lake.spark, lookup))
+        return airports.airport_trips(gold, read_source(lake.spark, shapes)).withColumn(MONTH, month_of("pickup_date"))
+
+    return _appending(lake, "live_airport_trips", _silver(arrivals).where(ends_in(AIRPORT_IDS)), with_zones)
 
 
 def outlier_alerts(lake: Lakehouse, arrivals: DataFrame) -> Job:
@@ -136,13 +146,15 @@ def _silver(arrivals: DataFrame) -> DataFrame:
     return to_silver(to_bronze(arrivals), keep=["upload_no"])
 
 
-def _appending(lake: Lakehouse, name: str, rows: DataFrame) -> Job:
+def _appending(
+    lake: Lakehouse, name: str, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> Job:
     """Each batch becomes the load with its number, so one that is delivered again is recognised."""
     table = lake.table("gold", name, GrowingTable)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_load():
-            table.append(gathered_by_month(batch), batch_id)
+            table.append(gathered_by_month(finish(batch)), batch_id)
 
     return _job(lake, table, rows, "append", append)
 

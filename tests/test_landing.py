@@ -25,8 +25,8 @@ def csv_line(**changes):
 
 def folder_of(tmp_path, files):
     folder = tmp_path / "downloads"
-    folder.mkdir()
     for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     return str(folder)
 
@@ -115,6 +115,7 @@ def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path,
     trips = arrow_table([trip(), trip(), trip(None, fare_amount=NAN, passenger_count=None)])
     accepted = {
         "plain": trips,
+        "june 100%/plain": trips,
         "reordered": trips.select(TRIP_COLUMNS[::-1]).rename_columns([name.upper() for name in TRIP_COLUMNS[::-1]]),
         "narrow": with_column(trips, "vendorid", trips["vendorid"].cast(pa.int32())),
         "doubles": with_column(trips, "passenger_count", trips["passenger_count"].cast(pa.float64())),
@@ -132,7 +133,7 @@ def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path,
     }
     files = {name: parquet_bytes(content, row_group_size=1) for name, content in (accepted | refused).items()}
     whole = files["plain"]
-    files |= {"empty": parquet_bytes(trips[:0]), "cut_off": whole[:-20]}
+    files |= {"empty": parquet_bytes(trips[:0]), "cut_off": whole[:-20], "no bytes": b""}
     files["torn"] = whole[:4] + b"\xff" * 200 + whole[204:]
 
     landed, rejected = landing.land_trip_files(lake, read_files(spark, folder_of(tmp_path, files)))
@@ -142,7 +143,7 @@ def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path,
     extras = [row.extra_columns for row in landed.read().where("extra_columns IS NOT NULL").collect()]
     assert extras == [{"fee": "1.5", "tags": "[1]"}, {"fee": None, "tags": "[]"}, {"fee": "2", "tags": None}]
     reasons = dict(rejected.read().collect())
-    assert set(reasons) == {*refused, "cut_off", "torn"}
+    assert set(reasons) == {*refused, "cut_off", "torn", "no bytes"}
     assert "tip_amount" in reasons["lacking"] and "passenger_count" in reasons["fraction"]
 
 

@@ -146,6 +146,25 @@ def test_bad_input_fails_before_any_write(spark, loaded):
     assert sorted(local(loaded.folder).rglob("*")) == before
 
 
+def test_a_table_is_never_replaced_with_its_own_files(spark, loaded):
+    with pytest.raises(ValueError, match="read from it"):
+        loads.first_load(loaded, spark.read.parquet(loaded.bronze_trips.folder.uri))
+    assert_fares_in_all_layers(loaded, [1, 2])
+
+
+def test_an_extra_column_that_changes_type_loses_nothing(spark, loaded):
+    for seconds, fee in enumerate([1, 1.75, "waived", 2.5]):
+        loads.merge_upload(loaded, frame(spark, [trip(JUNE, seconds)]).withColumn("fee", F.lit(fee)))
+    fees = bag(loaded.bronze_trips.loads_after(0), "fee", "fee_double", "fee_string")
+    assert set(fees) == {(1, None, None), (None, 1.75, None), (None, None, "waived"), (None, 2.5, None)}
+
+
+def test_a_zone_list_that_another_process_published_is_picked_up(spark, loaded):
+    loads.load_lookup(reopen(loaded), zone_list(spark, (74, "New Harbour")))
+    loads.incremental_load(loaded, frame(spark, [trip(JUNE)]))
+    assert bag(loaded.gold_trips.read(), "pickup_location") == {"New Harbour": 3}
+
+
 def test_loads_in_the_wrong_order_are_refused(spark, lake):
     with pytest.raises(ValueError, match="zone_lookup is missing"):
         loads.first_load(lake, frame(spark, [trip()]))

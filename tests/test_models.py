@@ -151,8 +151,9 @@ def test_the_forecast_ignores_trips_outside_training(spark):
     assert bag(rows.where("actual_trips + forecast_trips > 0")) == {(74, date(2023, 5, 15), 0, 1, 1.0): 1}
 
 
-def test_the_forecast_does_not_repeat_a_burst_of_copies(spark):
+@pytest.mark.parametrize("days, at_most", [(14, 4), (28, 3)])
+def test_the_forecast_does_not_repeat_a_burst_of_copies(spark, days, at_most):
     daily = [trip(f"2023-05-{day:02} 08:00:00") for day in range(1, 29)]
     silver = to_silver(frame(spark, daily + [daily[9]] * 1000))
-    forecast = bag(demand.zone_forecast(silver, date(2023, 5, 1), date(2023, 5, 28)), "forecast_trips")
-    assert 1 < max(forecast) < 3
+    forecast = bag(demand.zone_forecast(silver, date(2023, 5, 1), date(2023, 5, days)), "forecast_trips")
+    assert 1 < max(forecast) < at_most

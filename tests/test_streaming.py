@@ -3,9 +3,11 @@
 import os
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farelake.plans import loads
 from farelake.queries.expected import expected_sql
 from farelake.queries.inputs import Inputs
 from farelake.queries.loads import after_first_load
@@ -14,6 +16,7 @@ from farelake.sources.lakehouse import Lakehouse
 from farelake.streaming import jobs
 from farelake.streaming.inbox import deliver, read_inbox
 from tests.support.duck import assert_same_table, run_sql
+from tests.support.rows import arrow_table, bag, frame, trip, zone_list
 
 ORDER_FREE_JOBS = [
     "airport_trips",
@@ -82,3 +85,13 @@ def test_a_backlog_can_be_worked_off_in_small_batches(spark, lake, odd_folder, t
     job.catch_up()
     assert job.table.last_load() == 2
     assert_same_table(job.table.rows().toArrow(), run_sql(expected_sql("stream_distinct_trips"), odd_folder))
+
+
+def test_each_file_or_folder_without_upload_numbers_is_an_upload(spark, lake, tmp_path):
+    loads.raw_to_gold(spark, zone_list(spark), frame(spark, []), [], lake.folder.uri, lake.name)
+    inbox = tmp_path / "in box"
+    (inbox / "1 may").mkdir(parents=True)
+    for name, fare in {"1 may/a.parquet": 1.0, "1 may/b.parquet": 2.0, "2 resent.parquet": 4.0}.items():
+        pq.write_table(arrow_table([trip(fare_amount=fare)]), inbox / name)
+    jobs.raw_to_gold(lake, read_inbox(spark, str(inbox))).catch_up()
+    assert bag(lake.gold_trips.read(), "fare_amount") == {1.0: 1, 2.0: 1}
