@@ -110,7 +110,7 @@ def system_from_wkt(wkt: str) -> CoordinateSystem:
     try:
         semi_major_axis, inverse_flattening = entries("spheroid")[0][1]
         return lambert_conic(
-            semi_major_axis=semi_major_axis,
+            semi_major_axis=semi_major_axis * stated.get("scale_factor", 1.0),
             inverse_flattening=inverse_flattening,
             parallels=(stated["standard_parallel_1"], stated["standard_parallel_2"]),
             origin_latitude=stated["latitude_of_origin"],

@@ -5,7 +5,7 @@ it takes over the loads that it lacks, and reads or rewrites none of its history
 to do from stored state alone, which is why a run that stopped anywhere is repaired by running it again.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ def raw_to_gold(
     spark: SparkSession,
     lookup: Source,
     first_upload: Source,
-    later_uploads: Iterable[Source],
+    later_uploads: Collection[Source],
     location: str,
     name: str = DEFAULT_NAME,
 ) -> Lakehouse:
@@ -39,6 +39,8 @@ def raw_to_gold(
     first_load(lake, first_upload)
     for upload in later_uploads:
         incremental_load(lake, upload)
+    if not later_uploads:
+        lake.stage_trips.overwrite(_bronze_rows(lake, first_upload).where("false"))
     return lake
 
 

@@ -1,4 +1,8 @@
-"""A folder of input tables, each stored as `<name>.parquet`, and the rows that most queries start from."""
+"""A folder of inputs, and the rows that most queries start from.
+
+Each table is stored as `<name>.parquet`. Downloads are either a subfolder `<name>` of the files as they
+came, or packed into such a table, with one row per file or line.
+"""
 
 from functools import cached_property
 
@@ -9,8 +13,9 @@ from farelake.functions.predicates import is_plausible
 from farelake.operators.joins import estimated_bytes
 from farelake.plans import airports, geometry, layers, uploads
 from farelake.session import shared_folder, unique_name
-from farelake.sources.folders import data_lines
+from farelake.sources.folders import data_lines, read_data_lines, read_files
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.storage import Folder
 
 SCHEMAS = {
     "trips_raw": schemas.TRIP,
@@ -43,26 +48,23 @@ class Inputs:
         """A catalog name for an input table with whatever columns it has, for a load that checks them itself."""
         return _as_view(self.spark.read.parquet(self._path(table)), table)
 
+    def files(self, name: str) -> DataFrame:
+        """The whole files of a download, from its folder or its packed table."""
+        folder = Folder(self.spark, f"{self.folder}/{name}")
+        return read_files(self.spark, folder.uri) if folder.exists() else _spread(self.read(name), "file_name")
+
+    def lines(self, name: str) -> DataFrame:
+        """The data lines of a CSV download, from its folder or its packed table."""
+        folder = Folder(self.spark, f"{self.folder}/{name}")
+        if folder.exists():
+            return read_data_lines(self.spark, folder.uri)
+        return _spread(data_lines(self.read(name)), "line_no", "line_text")
+
     @cached_property
     def lookup(self) -> DataFrame:
         """The zone list."""
         return self.read("zone_lookup")
 
-    @cached_property
-    def release_lines(self) -> DataFrame:
-        """The data lines of the later release of the zone list."""
-        return data_lines(self.read("zone_lookup_lines"))
-
-    @cached_property
-    def export_lines(self) -> DataFrame:
-        """The data lines of the CSV trip exports."""
-        return _spread(data_lines(self.read("trip_csv_lines")), "file_name", "line_no")
-
-    @cached_property
-    def trip_files(self) -> DataFrame:
-        """The downloaded Parquet trip files."""
-        return _spread(self.read("trip_files"), "file_name")
-
     @cached_property
     def shapes(self) -> DataFrame:
         """The shapes of the zone map, without their outlines."""

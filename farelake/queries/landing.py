@@ -10,23 +10,23 @@ from farelake.sources.shapefiles import RECORD_KEY
 
 def land_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """The trips of all sound Parquet files, with uniform names and types although the files drift."""
-    files = Inputs(spark, folder).trip_files
+    files = Inputs(spark, folder).files("trip_files")
     return landing.land_trip_files(new_lakehouse(spark), files).landed.read().drop("extra_columns")
 
 
 def land_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed lines of the CSV trip exports as typed rows. The others are quarantined."""
-    return landing.land_trip_csv(new_lakehouse(spark), Inputs(spark, folder).export_lines).landed.read()
+    return landing.land_trip_csv(new_lakehouse(spark), Inputs(spark, folder).lines("trip_csv_lines")).landed.read()
 
 
 def land_lookup_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed lines of a release of the zone list, with names exactly as written."""
-    return landing.land_lookup_csv(new_lakehouse(spark), Inputs(spark, folder).release_lines).landed.read()
+    return landing.land_lookup_csv(new_lakehouse(spark), Inputs(spark, folder).lines("zone_lookup_lines")).landed.read()
 
 
 def load_zone_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex of the sound shapefile bundles, as stored, with the attributes of its shape."""
-    landed = landing.land_shapefiles(new_lakehouse(spark), Inputs(spark, folder).read("zone_shape_files"))
+    landed = landing.land_shapefiles(new_lakehouse(spark), Inputs(spark, folder).files("zone_shape_files"))
     shapes = landed.shapes.read().drop("system")
     vertices = balanced_join(landed.vertices.read(), shapes, RECORD_KEY)
     return vertices.select(*shapes.columns, "polygon_no", "ring_no", "seq", "x", "y")
@@ -34,6 +34,6 @@ def load_zone_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def shapefile_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The centre on the web map of every shape in the bundles, whichever coordinate system each states."""
-    files = Inputs(spark, folder).read("zone_shape_files")
+    files = Inputs(spark, folder).files("zone_shape_files")
     shapes, vertices, _ = landing.land_shapefiles(new_lakehouse(spark), files, needs_system=True)
     return geometry.zone_points(shapes.read(), geometry.reproject_bundles(shapes.read(), vertices.read()), RECORD_KEY)

@@ -149,7 +149,7 @@ def gold_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stored gold after a new release of the zone list has been landed and published."""
     inputs = Inputs(spark, folder)
     lake = after_first_load(inputs)
-    release = landing.land_lookup_csv(lake, inputs.release_lines)
+    release = landing.land_lookup_csv(lake, inputs.lines("zone_lookup_lines"))
     loads.refresh_lookup(lake, release.landed.name)
     return lake.gold_trips.rows()
 
@@ -157,9 +157,9 @@ def gold_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Stored gold built from downloads alone: the zone list's CSV file, the CSV exports, then the Parquet files."""
     inputs, lake = Inputs(spark, folder), new_lakehouse(spark)
-    loads.load_lookup(lake, landing.land_lookup_csv(lake, inputs.release_lines).landed.name)
-    loads.first_load(lake, landing.land_trip_csv(lake, inputs.export_lines).landed.name)
-    loads.incremental_load(lake, landing.land_trip_files(lake, inputs.trip_files).landed.name)
+    loads.load_lookup(lake, landing.land_lookup_csv(lake, inputs.lines("zone_lookup_lines")).landed.name)
+    loads.first_load(lake, landing.land_trip_csv(lake, inputs.lines("trip_csv_lines")).landed.name)
+    loads.incremental_load(lake, landing.land_trip_files(lake, inputs.files("trip_files")).landed.name)
     return lake.gold_trips.rows()
 
 

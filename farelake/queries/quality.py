@@ -80,5 +80,5 @@ def refund_audit(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_release_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What publishing the new release of the zone list would change in gold, to be read before doing so."""
     inputs = Inputs(spark, folder)
-    release = landing.land_lookup_csv(new_lakehouse(spark), inputs.release_lines)
+    release = landing.land_lookup_csv(new_lakehouse(spark), inputs.lines("zone_lookup_lines"))
     return quality.lookup_changes(inputs.bronze, inputs.lookup, release.landed.read())

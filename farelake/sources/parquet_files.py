@@ -5,6 +5,7 @@ on. Here each file is converted on its own, in the task that holds it, and is ta
 """
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +78,21 @@ def _without_loss(values: pa.Array, field: pa.Field) -> pa.Array:
     if changes_kind or getattr(values.type, "tz", None):
         raise ValueError(f"column {field.name}: {values.type} cannot stand for {field.type}")
     try:
+        if pa.types.is_floating(field.type) and (is_text or pa.types.is_decimal(values.type)):
+            return _digits_as_doubles(values.cast(pa.string()))
         return values.cast(field.type, safe=True)
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+    except (ValueError, ArithmeticError, pa.ArrowNotImplementedError) as error:
         raise ValueError(f"column {field.name}: {error}") from error
 
 
+def _digits_as_doubles(texts: pa.Array) -> pa.Array:
+    """The nearest doubles, provided that they print as the same numbers."""
+    for text in texts.unique().drop_null().to_pylist():
+        if Decimal(repr(float(text))) != Decimal(text) and not Decimal(text).is_nan():
+            raise ValueError(f"a double cannot hold {text}")
+    return texts.cast(pa.float64())
+
+
 def _as_text_map(batch: pa.RecordBatch, map_type: pa.DataType) -> pa.Array:
     rows, width = batch.num_rows, batch.num_columns
     if not width:

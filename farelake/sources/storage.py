@@ -26,14 +26,17 @@ class Folder:
         """The URI as a Spark SQL string literal."""
         return "'" + self.uri.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._filesystem.exists(self._as_path(self.uri))
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._filesystem.mkdirs(self._as_path(self.uri))
 
     def entries(self, prefix: str = "") -> list[str]:
         """The names in the folder that start with `prefix`, without it; none if the folder is missing."""
-        path = self._as_path(self.uri)
-        listed = self._filesystem.listStatus(path) if self._filesystem.exists(path) else []
+        listed = self._filesystem.listStatus(self._as_path(self.uri)) if self.exists() else []
         names = (entry.getPath().getName() for entry in listed)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 

@@ -63,6 +63,12 @@ def test_systems_are_read_from_wkt():
     assert system_from_wkt(DEGREES_WKT) == LONGITUDE_LATITUDE
 
 
+def test_a_scale_factor_stretches_the_plane_around_its_origin(spark):
+    doubled = system_from_wkt(conic_wkt().replace("PARAMETER", 'PARAMETER["Scale_Factor",2.0],PARAMETER', 1))
+    expected = moved(spark, (984250.0 + 5000, 100000.0), CITY_PLANE_FEET)
+    assert moved(spark, (984250.0 + 10000, 200000.0), doubled) == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize(
     "wkt",
     [

@@ -1,6 +1,7 @@
 """Landing: good input comes back exactly, and bad input is set aside. The damaged inputs are made up."""
 
 import io
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -112,13 +113,14 @@ def test_landing_again_replaces_both_tables(spark, lake):
 @pytest.mark.parametrize("buffered_rows", [1000, 1])
 def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path, monkeypatch, buffered_rows):
     monkeypatch.setattr(parquet_files, "MAX_BUFFERED_ROWS", buffered_rows)
-    trips = arrow_table([trip(), trip(), trip(None, fare_amount=NAN, passenger_count=None)])
+    trips = arrow_table([trip(extra=0.35)] * 2 + [trip(None, fare_amount=NAN, passenger_count=None, extra=0.35)])
     accepted = {
         "plain": trips,
         "june 100%/plain": trips,
         "reordered": trips.select(TRIP_COLUMNS[::-1]).rename_columns([name.upper() for name in TRIP_COLUMNS[::-1]]),
         "narrow": with_column(trips, "vendorid", trips["vendorid"].cast(pa.int32())),
         "doubles": with_column(trips, "passenger_count", trips["passenger_count"].cast(pa.float64())),
+        "decimals": with_column(trips, "extra", pa.array([Decimal("0.35")] * 3)),
         "all_null": with_column(trips, "ehail_fee", pa.nulls(3, pa.timestamp("ms"))),
         "nanos": with_column(trips, "lpep_pickup_datetime", trips["lpep_pickup_datetime"].cast(pa.timestamp("ns"))),
         "extra": trips.append_column("Fee", [[1.5, None, 2.0]]).append_column("tags", pa.array([[1], [], None])),
@@ -129,6 +131,7 @@ def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path,
         "fraction": with_column(trips, "passenger_count", pa.array([1.0, 2.0, 2.5])),
         "not_a_number": with_column(trips, "passenger_count", pa.array([1.0, 2.0, NAN])),
         "too_precise": with_column(trips, "extra", pa.array([1, 2, 2**53 + 1])),
+        "too_many_digits": with_column(trips, "extra", pa.array(["1", "2", "9007199254740993"])),
         "unitless": with_column(trips, "lpep_pickup_datetime", pa.array([1, 2, 3])),
     }
     files = {name: parquet_bytes(content, row_group_size=1) for name, content in (accepted | refused).items()}
@@ -178,6 +181,24 @@ def test_downloads_reach_gold(spark, data_folder, odd_folder, data):
     assert_same_table(files_to_gold(spark, str(folder)).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "query, download",
+    [
+        (landing_queries.land_trip_files, "trip_files"),
+        (landing_queries.load_zone_shapefiles, "zone_shape_files"),
+        (landing_queries.land_trip_csv, "trip_csv_lines"),
+        (landing_queries.land_lookup_csv, "zone_lookup_lines"),
+    ],
+)
+def test_a_folder_of_downloads_lands_like_its_packed_table(spark, data_folder, tmp_path, query, download):
+    packed = data_folder / "sf0.01"
+    (tmp_path / download).mkdir()
+    for row in sorted(pq.read_table(packed / f"{download}.parquet").to_pylist(), key=lambda row: row.get("line_no", 0)):
+        with open(tmp_path / download / row.get("file_name", "zones.csv"), "ab") as file:
+            file.write(row["file_bytes"] if "file_bytes" in row else f"{row['line_text']}\n".encode())
+    assert_same_table(query(spark, str(tmp_path)).toArrow(), query(spark, str(packed)).toArrow())
+
+
 def test_shapefiles_come_back_vertex_for_vertex(spark, lake, tmp_path):
     flat = [(1.0, 1.0), (2.0, 2.0), (2.0, 2.0), (1.0, 1.0)]
     numbered_rings = {

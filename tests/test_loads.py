@@ -275,6 +275,11 @@ def test_control_totals_list_a_stage_that_was_never_filled(loaded):
     assert (totals["stage_trips"], totals["gold_lookup"], totals["gold_trips"]) == ((0, None), (2, None), (2, 3.0))
 
 
+def test_the_workflow_writes_the_stage_even_without_uploads(spark, lake):
+    loads.raw_to_gold(spark, zone_list(spark), frame(spark, [trip()]), [], lake.folder.uri, lake.name)
+    assert lake.stage_trips.read().isEmpty()
+
+
 def test_a_catalog_name_belongs_to_one_location(spark, lake, tmp_path):
     with pytest.raises(ValueError, match="already uses"):
         Lakehouse(spark, str(tmp_path / "elsewhere"), lake.name)
