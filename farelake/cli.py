@@ -93,7 +93,7 @@ def _stream(lake: Lakehouse, options: argparse.Namespace) -> None:
     zone_tables = []
     if STREAMS[options.job] is jobs.airport_trips:
         zone_tables = [lake.bronze_lookup.name, _source(lake, options.shapes)]
-    job = STREAMS[options.job](lake, read_inbox(lake.spark, options.inbox), *zone_tables)
+    job = STREAMS[options.job](lake, read_inbox(lake.spark, options.inbox, options.batch_bytes), *zone_tables)
     if options.every:
         job.writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -172,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
+    stream.add_argument("--batch-bytes", type=int, help="limit a batch; this can divide an upload of several files")
     stream.add_argument("--shapes", default="raw.zone_map_shapes", help="for airport-trips (default: %(default)s)")
 
     query = command("query", _query)

@@ -3,18 +3,16 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Parquet can grow thirtyfold as a hash table, so either limit keeps a requested broadcast to about 100 MB.
 MAX_BROADCAST_BYTES = 4 * 2**20
 MAX_PROBES = 1_000_000
 
-# A side below this size fits one task however its keys are spread, so it is not searched for hot keys.
-MIN_SKEW_BYTES = 32 * 2**20
-
 # A key with more rows than this is hot, and is split into parts of about this size.
 ROWS_PER_TASK = 250_000
+MAX_PARTS = 100_000
 SAMPLE_FRACTION = 0.001
 
 # Further hot keys hold under 1% of the rows each. They are joined like any other key.
@@ -49,8 +47,8 @@ def balanced_join(
 
     Small facts are broadcast. Otherwise both sides are shuffled, and the rows of each hot key are
     dealt out over many tasks, each of which gets a copy of that key's facts. `how` may be any join
-    that does not keep unmatched facts. Pass stored rows, as a large side is read once more to find
-    its hot keys.
+    that does not keep unmatched facts. Pass stored rows, as they are then read once more to find
+    the hot keys.
     """
     aliases = [f"_fact_{key}" for key in keys]
     facts = facts.selectExpr("*", *(f"{_as_typed_in(rows, key)} AS _fact_{key}" for key in keys)).drop(*keys)
@@ -59,14 +57,10 @@ def balanced_join(
     if is_small(facts):
         return rows.join(F.broadcast(facts), matches, how).drop(*aliases)
 
-    hot = _hot_key_sizes(rows, keys)
-    if hot:
-        parts = math.ceil(max(hot.values()) / ROWS_PER_TASK)
+    if hot := _parts_of_hot_keys(rows, keys):
         # The salt is the input partition, which tells exact copies apart and is the same on a retry.
-        salt = F.when(F.xxhash64(*keys).isin(*hot), F.spark_partition_id() % parts).otherwise(0)
-        last_salt = F.when(F.xxhash64(*aliases).isin(*hot), parts - 1).otherwise(0)
-        rows = rows.withColumn("_salt", salt)
-        facts = facts.withColumn("_fact_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        rows = rows.withColumn("_salt", F.spark_partition_id() % _parts_of(keys, hot))
+        facts = facts.withColumn("_fact_salt", F.explode(F.sequence(F.lit(0), _parts_of(aliases, hot) - 1)))
         matches &= F.col("_salt") == F.col("_fact_salt")
     return rows.join(facts.hint("merge"), matches, how).drop(*aliases, "_salt", "_fact_salt")
 
@@ -76,15 +70,16 @@ def unmatched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], null
     return balanced_join(rows, others.selectExpr(*keys).distinct(), keys, "left_anti", nulls_match)
 
 
-def possible_matches(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Without a shuffle, thin `rows` out to those whose key may occur in `probes`; no match is lost.
+def sift(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, divide `rows` into those whose key may occur in `probes` and those whose key does not.
 
-    The probes travel to every executor as 64-bit hashes, so the caller must have counted them and
-    found no more than MAX_PROBES.
+    The probes travel to every executor as 64-bit hashes, so the caller must have counted their keys
+    and found no more than MAX_PROBES.
     """
     key_hash = F.expr(f"xxhash64({', '.join(_as_typed_in(rows, key) for key in keys)})")
-    hashes = probes.select(key_hash.alias("_probe"))
-    return rows.join(F.broadcast(hashes), key_hash == F.col("_probe"), "left_semi")
+    hashes = F.broadcast(probes.select(key_hash.alias("_probe")).distinct())
+    matches = key_hash == F.col("_probe")
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -98,10 +93,8 @@ def _as_typed_in(rows: DataFrame, key: str) -> str:
     return f"CAST({key} AS {rows.schema[key].dataType.simpleString()})"
 
 
-def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """Estimated row counts of the hottest keys, by key hash. They steer the layout, never the result."""
-    if estimated_bytes(rows) < MIN_SKEW_BYTES:
-        return {}
+def _parts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By key hash, into how many parts a sample says to split each hot key. This steers the layout, not the result."""
     hottest = (
         rows.sample(SAMPLE_FRACTION, seed=0)
         .groupBy(F.xxhash64(*keys))
@@ -110,4 +103,10 @@ def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
         .orderBy(F.desc("size"))
         .limit(MAX_SALTED_KEYS)
     )
-    return dict(hottest.collect())
+    return {key_hash: min(math.ceil(size / ROWS_PER_TASK), MAX_PARTS) for key_hash, size in hottest.collect()}
+
+
+def _parts_of(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    key_hash = F.xxhash64(*keys)
+    parts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), parts[key_hash]).otherwise(1)

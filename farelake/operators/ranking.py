@@ -12,7 +12,7 @@ def ranked(rows: DataFrame, rank: str, order: Sequence[Column | str], per: Seque
 
 
 def top_k(rows: DataFrame, k: int, rank: str, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
-    """The first `k` rows of each group, numbered. Every task passes on only its own best `k`."""
+    """The first `k` rows of each group, numbered. For `k` under 1,000 a task passes on only its own best `k`."""
     if per:
         return ranked(rows, rank, order, per).where(F.col(rank) <= k)
     return ranked(rows.orderBy(*order).limit(k), rank, order)

@@ -5,16 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import balanced_join
 from farelake.operators.ranking import top_k
+from farelake.session import materialize
 
 
 def weighted_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw up to `size` rows from each stratum without replacement, all equally likely.
 
     `weight` is the number of rows that a drawn row stands for. Every row gets a random ticket and
-    the lowest tickets win, so each task sends on at most `size` rows per stratum.
+    the lowest tickets win. Only about 2 * size + 200 tickets per stratum are low enough to be sorted
+    at all; the chance that fewer than `size` are is below e^-100.
     """
-    keyed = rows.withColumn("_stratum", F.struct(*strata))
-    weights = keyed.groupBy("_stratum").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    drawn = top_k(keyed.withColumn("_ticket", F.rand(seed)), size, "_place", ["_ticket"], per=strata)
-    return drawn.join(weights, "_stratum").select(*rows.columns, "weight")
+    counts = materialize(rows.groupBy(*strata).agg(F.count("*").alias("_rows")))
+    contenders = (
+        balanced_join(rows, counts, strata, nulls_match=True)
+        .withColumn("_ticket", F.rand(seed))
+        .where(F.col("_ticket") * F.col("_rows") < 2 * size + 200)
+    )
+    weight = F.greatest(F.col("_rows") / size, F.lit(1.0))
+    return top_k(contenders, size, "_place", ["_ticket"], per=strata).select(*rows.columns, weight.alias("weight"))

@@ -13,6 +13,7 @@ from farelake.operators.grids import repeat_for
 from farelake.operators.pagerank import pagerank
 from farelake.rules import SLOT_STARTS, WEEKDAYS
 from farelake.session import materialize
+from farelake.sources.months import MONTH, in_months
 
 _ZONE = "pickup_location_id"
 _SLOT = "pickup_time_bin"
@@ -59,17 +60,17 @@ def zone_forecast(silver: DataFrame, first_day: date, last_day: date, horizon_da
     horizon = _days(last_day + timedelta(1), horizon_days)
     if not training_days or not horizon:
         raise ValueError("Training and forecast each need at least one day")
-    pickups = silver.where(F.col(_ZONE).isNotNull()).withColumn("pickup_date", F.to_date("pickup_datetime"))
+    daily = materialize(_daily_pickups(silver, training_days + horizon))
+    is_training = F.col("pickup_date") <= last_day
     weekday = weekday_of("pickup_date").alias("weekday")
 
-    daily = _within(pickups, training_days).groupBy(_ZONE, "pickup_date", _SLOT).count()
-    usual = _without_bursts(daily, len(training_days))
-    seen = materialize(usual.groupBy(_ZONE, weekday, _SLOT).agg(F.sum("count").alias("count")))
+    usual = _without_bursts(daily.where(is_training), len(training_days))
+    seen = usual.groupBy(_ZONE, weekday, _SLOT).agg(F.sum("count").alias("count"))
     days_per_weekday = F.lit([sum(day.isoweekday() == number for day in training_days) for number in WEEKDAYS])
     city = seen.groupBy("weekday", _SLOT).agg(
         (F.sum("count") / F.element_at(days_per_weekday, F.col("weekday"))).alias("city_trips")
     )
-    actual = _within(pickups, horizon).groupBy(_ZONE, "pickup_date", _SLOT).agg(F.count("*").alias("actual_trips"))
+    actual = daily.where(~is_training).withColumnRenamed("count", "actual_trips")
     return (
         repeat_for(_zone_shares(seen), "pickup_date", horizon, DateType())
         .select("*", weekday)
@@ -108,7 +109,10 @@ def _days(first: date, count: int) -> list[date]:
     return [first + timedelta(offset) for offset in range(count)]
 
 
-def _within(trips: DataFrame, days: list[date]) -> DataFrame:
-    """Compares the timestamp itself, so that the range reaches the scan."""
-    end = days[-1] + timedelta(1)
-    return trips.where(f"pickup_datetime >= TIMESTAMP_NTZ '{days[0]}' AND pickup_datetime < TIMESTAMP_NTZ '{end}'")
+def _daily_pickups(silver: DataFrame, days: list[date]) -> DataFrame:
+    """The count per zone, slot and each of the consecutive days. Of stored silver, only their months are read."""
+    if MONTH in silver.columns:
+        silver = in_months(silver, {day.replace(day=1).isoformat() for day in days})
+    day = F.to_date("pickup_datetime")
+    pickups = silver.where(F.col(_ZONE).isNotNull() & day.between(days[0], days[-1]))
+    return pickups.groupBy(_ZONE, day.alias("pickup_date"), _SLOT).count()

@@ -85,6 +85,7 @@ def incremental_load(lake: Lakehouse, source: Source, keys: Sequence[str] = MERG
 def replace_bronze(lake: Lakehouse, source: Source) -> None:
     """Make the complete rows of an input the whole of bronze. The tables behind it then need a rebuild."""
     rows = _bronze_rows(lake, source)
+    lake.bronze_trips.folder.ensure_not_read_by(rows)
     lake.silver_trips.invalidate()
     lake.bronze_trips.overwrite(gathered_by_month(rows))
 

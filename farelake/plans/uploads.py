@@ -18,10 +18,10 @@ from farelake.session import materialize
 _FIRST_ARRIVAL = -(2**32)
 
 
-def split_uploads(uploads: DataFrame, by: str = "upload_no") -> dict[int | str, DataFrame]:
-    """The rows of each upload, in ascending order of the column that tells them apart. Null is no upload."""
-    names = sorted(name for (name,) in uploads.select(by).distinct().dropna().collect())
-    return {name: uploads.where(F.col(by) == name) for name in names}
+def split_uploads(uploads: DataFrame) -> dict[int, DataFrame]:
+    """The rows of each `upload_no`, in order of arrival."""
+    numbers = sorted(number for (number,) in uploads.select("upload_no").distinct().collect())
+    return {number: uploads.where(F.col("upload_no") == number) for number in numbers}
 
 
 def history(first: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -20,11 +20,28 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
+# Adaptive execution merges small shuffle partitions but does not split evenly large ones, so a cluster
+# starts with many.
+CLUSTER_SHUFFLE_PARTITIONS = 16384
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Repeated rows compress so well that a limit in bytes alone would leave some readers with far too many.
+MAX_ROWS_PER_FILE = 2_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("farelake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    size_shuffles(spark)
+    return spark
+
+
+def size_shuffles(spark: SparkSession) -> None:
+    """Give a cluster session more shuffle partitions than Spark's 200, unless it has chosen a number."""
+    has_chosen = any(spark.conf.get(name, None) for name in ("spark.sql.shuffle.partitions", _INITIAL_PARTITIONS))
+    if not has_chosen and not _is_local(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, CLUSTER_SHUFFLE_PARTITIONS)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return context.getCheckpointDir()
@@ -47,14 +64,14 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     The copy has no lineage, outlives any executor, and has a measured size for joins to check.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/{unique_name('step')}"
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -69,3 +86,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

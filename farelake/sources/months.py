@@ -4,9 +4,10 @@ from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.checksums import checksum
-from farelake.operators.joins import MAX_PROBES, estimated_bytes
+from farelake.operators.joins import MAX_PROBES, estimated_bytes, is_small, sift
 
 MONTH = "pickup_month"
 
@@ -18,10 +19,21 @@ def month_sizes(rows: DataFrame) -> dict[str, int]:
     return dict(sorted(rows.groupBy(MONTH).count().selectExpr(f"string({MONTH})", "count").collect()))
 
 
-def sparse_months(sizes: dict[str, int]) -> list[str]:
-    """The months with the fewest rows: as many as can be sent to every executor as probes."""
+def sift_months(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide the stored rows of the months of `arriving` into those that may share a key with it and the rest.
+
+    The months in which few keys arrive are sifted, so late rows do not get an old month shuffled.
+    """
+    sizes = month_sizes(arriving)
+    touched = in_months(stored, sizes)
+    if is_small(touched):
+        return touched, touched.where("false")
+    if sum(sizes.values()) > MAX_PROBES:
+        sizes = month_sizes(arriving.select(MONTH, F.xxhash64(*keys)).distinct())
     ascending = sorted(sizes, key=sizes.get)
-    return [month for month, rows in zip(ascending, accumulate(map(sizes.get, ascending))) if rows <= MAX_PROBES]
+    sparse = [month for month, total in zip(ascending, accumulate(map(sizes.get, ascending))) if total <= MAX_PROBES]
+    candidates, rest = sift(in_months(stored, sparse), in_months(arriving, sparse), keys)
+    return candidates.union(in_months(stored, sizes.keys() - sparse)), rest
 
 
 def months_that_differ(rows: DataFrame, copy: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.joins import estimated_bytes, is_small, possible_matches, unmatched_rows
-from farelake.sources.months import MONTH, gathered_by_month, in_months, month_sizes, sparse_months
+from farelake.operators.joins import estimated_bytes, unmatched_rows
+from farelake.session import MAX_ROWS_PER_FILE
+from farelake.sources.months import MONTH, gathered_by_month, sift_months
 from farelake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,6 @@ NO_LOAD = -1
 # An input is the name of a table or view, or its rows.
 Source = str | DataFrame
 
-# Trips compress so well that a limit in bytes alone would leave some readers with far too many rows.
-MAX_ROWS_PER_FILE = 2_000_000
 MIN_ROWS_PER_FILE = 50_000
 STORED_BYTES_PER_ROW = 20
 
@@ -85,7 +84,6 @@ class Table:
         return not self.exists() or self.folder.has_note(_STALE)
 
     def _save(self, rows: DataFrame) -> None:
-        self.folder.ensure_not_read_by(rows)
         log.info("Replacing %s", self.name)
         overwriting(rows, *self.partition_columns).saveAsTable(self.name, path=self.folder.uri)
         # A stream writes through a session of its own, whose changes this one does not notice.
@@ -157,7 +155,8 @@ class GrowingTable(Table):
         The key must determine the month, since only the months of `rows` are searched.
         """
         if self.exists():
-            rows = unmatched_rows(rows, self._candidates(rows, keys), keys, nulls_match)
+            candidates, _ = sift_months(self.read(), rows, keys)
+            rows = unmatched_rows(rows, candidates, keys, nulls_match)
         self.append(gathered_by_month(rows.distinct() if distinct else rows), load_no)
 
     def register(self, schema: StructType) -> None:
@@ -165,16 +164,6 @@ class GrowingTable(Table):
         super().register(schema)
         self.partitions()
 
-    def _candidates(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that may share a key with `rows`. A few late rows do not get an old month shuffled."""
-        sizes = month_sizes(rows)
-        stored = in_months(self.read(), sizes)
-        if is_small(stored):
-            return stored
-        sparse = sparse_months(sizes)
-        thinned = possible_matches(in_months(stored, sparse), in_months(rows, sparse), keys)
-        return thinned.union(in_months(stored, sizes.keys() - sparse))
-
     def _load_folder(self, load_no: int) -> Folder:
         return self.folder / f"{LOAD}={load_no}"
 
@@ -216,10 +205,9 @@ class MonthlyTable(Table):
         if not self.exists():
             return self.overwrite(gathered_by_month(changes))
         self._publish_pending()
-        kept = unmatched_rows(in_months(self.read(), month_sizes(changes)), changes, keys, nulls_match=True)
-        merged = kept.unionByName(changes)
-        # Small changes are broadcast, which leaves the stored rows gathered as they are.
-        overwriting(merged if is_small(changes) else gathered_by_month(merged)).save(self._pending_uri())
+        candidates, rest = sift_months(self.read(), changes, keys)
+        merged = unmatched_rows(candidates, changes, keys, nulls_match=True).unionByName(changes)
+        overwriting(gathered_by_month(merged).union(rest)).save(self._pending_uri())
         self.folder.write_note(_PENDING, "saved")
         self._publish_pending()
 

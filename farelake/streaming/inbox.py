@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schemas import UPLOAD
+from farelake.session import materialize
 from farelake.sources.folders import path_within
 from farelake.sources.storage import Folder
 
@@ -24,6 +25,19 @@ def read_inbox(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None
     return reader.parquet(inbox).withColumn("delivery", F.substring_index(path_within(folder), "/", 1))
 
 
+def uploads_in(batch: DataFrame) -> list[DataFrame]:
+    """The uploads of a batch, by `upload_no`. Where that is null, each delivery is one; these follow by name."""
+    batch = batch.withColumn("delivery", F.when(F.col("upload_no").isNull(), F.col("delivery")))
+    found = batch.select("upload_no", "delivery").distinct().collect()
+    if len(found) > 1:
+        # No filter reaches the files behind a batch, so each upload would read all the others again.
+        batch = materialize(batch, partition_by=["upload_no", "delivery"])
+    return [
+        batch.where(F.col("upload_no").eqNullSafe(number) & F.col("delivery").eqNullSafe(name)).drop("delivery")
+        for number, name in sorted(found, key=lambda upload: (upload.delivery or "", upload.upload_no))
+    ]
+
+
 def deliver(uploads: DataFrame, inbox: str) -> None:
     """Put stored uploads into the inbox while no job is running, for instance to backfill a new job."""
     uploads.write.mode("append").parquet(inbox)

@@ -17,12 +17,12 @@ from farelake.functions.money import rounded_money_sum
 from farelake.functions.predicates import ends_in, is_distance_outlier, is_price_outlier
 from farelake.plans import airports, loads, revenue
 from farelake.plans.layers import to_bronze, to_gold, to_silver
-from farelake.plans.uploads import split_uploads
 from farelake.rules import AIRPORT_IDS
 from farelake.schemas import PICKUP, TRIP_COLUMNS, WHOLE_ROW
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import MONTH, gathered_by_month
 from farelake.sources.tables import GrowingTable, MonthlyTable, Source, Table, read_source
+from farelake.streaming.inbox import uploads_in
 
 ALERT_COLUMNS = (
     "upload_no",
@@ -53,16 +53,11 @@ class Job(NamedTuple):
 
 
 def raw_to_gold(lake: Lakehouse, arrivals: DataFrame) -> Job:
-    """Put every arriving upload through the incremental load, one by one however many share a batch.
-
-    Uploads go in the order of their `upload_no`. Where there is none, each delivery is an upload, and
-    these follow in the order of their names.
-    """
+    """Put every arriving upload through the incremental load, one by one however many share a batch."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        numbered, unnumbered = split_uploads(batch), split_uploads(batch.where("upload_no IS NULL"), by="delivery")
-        for upload in (*numbered.values(), *unnumbered.values()):
-            loads.incremental_load(lake, upload.drop("delivery"))
+        for upload in uploads_in(batch):
+            loads.incremental_load(lake, upload)
 
     return _job(lake, lake.gold_trips, arrivals, "append", load)
 

@@ -14,7 +14,7 @@ from tests.support.rows import bag, final_plan, session_settings, table
 @pytest.fixture
 def everything_is_large(spark, monkeypatch):
     """Lower every size limit, so that tiny inputs take the paths meant for huge ones."""
-    limits = {"MAX_BROADCAST_BYTES": -1, "MIN_SKEW_BYTES": 0, "ROWS_PER_TASK": 5, "SAMPLE_FRACTION": 1.0}
+    limits = {"MAX_BROADCAST_BYTES": -1, "ROWS_PER_TASK": 5, "SAMPLE_FRACTION": 1.0}
     for name, value in limits.items():
         monkeypatch.setattr(joins, name, value)
     monkeypatch.setattr(months, "MAX_UNGATHERED_BYTES", -1)

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from farelake.functions.calendar import month_of
 from farelake.operators import pagerank
 from farelake.operators.clustering import settled_clusters
 from farelake.plans import demand, ride_models
@@ -142,7 +143,8 @@ def test_the_forecast_beats_each_zones_mean(spark, data_folder, scale, error_rat
 
 def test_the_forecast_ignores_trips_outside_training(spark):
     def forecast(trips):
-        return demand.zone_forecast(to_silver(frame(spark, trips)), date(2023, 5, 1), date(2023, 5, 14), horizon_days=7)
+        silver = to_silver(frame(spark, trips)).withColumn("pickup_month", month_of("pickup_datetime"))
+        return demand.zone_forecast(silver, date(2023, 5, 1), date(2023, 5, 14), horizon_days=7)
 
     mondays = [trip("2023-05-01 00:00:00"), trip("2023-05-08 02:00:00"), trip("2023-05-08 02:00:00", pulocationid=None)]
     outside = [trip("2023-04-30 23:59:59"), trip("2023-05-15 00:00:00"), trip("2023-05-16 00:00:00", pulocationid=9)]

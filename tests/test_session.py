@@ -8,13 +8,22 @@ import pytest
 from pyspark import cloudpickle
 
 from farelake.operators import natural_breaks
-from farelake.session import materialize, run_together, shared_folder
+from farelake.session import CLUSTER_SHUFFLE_PARTITIONS, materialize, run_together, shared_folder, size_shuffles
 from farelake.sources import parquet_files, shapefiles
 
 
 def cluster_session(settings):
-    """A stand-in with just what `shared_folder` looks at."""
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    """A stand-in for a session on a cluster, with just its settings."""
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=SimpleNamespace(get=settings.get, set=settings.__setitem__), sparkContext=context)
+
+
+def test_a_cluster_gets_many_shuffle_partitions_unless_it_has_chosen(spark):
+    unset, chosen = {}, {"spark.sql.shuffle.partitions": "64"}
+    for settings in (unset, chosen):
+        size_shuffles(cluster_session(settings))
+    assert (list(unset.values()), list(chosen.values())) == ([CLUSTER_SHUFFLE_PARTITIONS], ["64"])
+    assert all(spark.conf.isModifiable(name) and spark.conf.get(name, None) is None for name in unset)
 
 
 def test_a_cluster_must_name_its_shared_folder():
