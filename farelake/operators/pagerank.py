@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import balanced_join
@@ -29,12 +29,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     edges = materialize(edges.select("source", "target", "weight"))
     levels = materialize(_first_levels(edges, damping, tolerance))
     while True:
-        progress = Observation()
-        advanced = _advance(edges, levels, damping).observe(
-            progress, F.sum("change").alias("change"), F.sum("level").alias("total")
-        )
-        levels = materialize(advanced.drop("change"))
-        change, total = progress.get["change"] or 0.0, progress.get["total"] or 1.0
+        levels = materialize(_advance(edges, levels.drop("change"), damping))
+        change, total = levels.agg(F.sum("change"), F.sum("level")).fillna(0).first()
         if change <= tolerance * total:
             return levels.select("node", (F.col("level") / total).alias("score"))
 

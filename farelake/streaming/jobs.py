@@ -36,6 +36,8 @@ ALERT_COLUMNS = (
     "price_per_km",
 )
 
+_MONTH_WRITERS = 8
+
 
 class Job(NamedTuple):
     """A stream that is ready to start with any trigger, and the table that it writes."""
@@ -128,7 +130,8 @@ def zone_slot_windows(lake: Lakehouse, arrivals: DataFrame) -> Job:
     )
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        changed.persist()
+        # A month has at most 248 windows per zone, too few to leave a file for each state partition.
+        changed = changed.repartition(_MONTH_WRITERS, MONTH).persist()
         try:
             table.upsert(changed, key)
         finally:
