@@ -3,12 +3,15 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.sources.storage import Folder
+
 # These make the jobs faster. No result depends on them, so any other session works too.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,6 +47,19 @@ def size_shuffles(spark: SparkSession) -> None:
         spark.conf.set(_INITIAL_PARTITIONS, CLUSTER_SHUFFLE_PARTITIONS)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within a `with` block, give a setting this value unless the session has chosen one."""
+    has_chosen = spark.conf.get(name, None) is not None
+    if not has_chosen:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if not has_chosen:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: `spark.checkpoint.dir`.
 
@@ -67,12 +83,27 @@ def unique_name(purpose: str) -> str:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
-    The copy has no lineage, outlives any executor, and has a measured size for joins to check.
+    The copy has no lineage, outlives any executor, and has a measured size for joins to check. It stays, so that
+    a lazy result can be built on it; steps that a job is done with before it returns belong in a `Scratch`.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{unique_name('step')}"
-    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{shared_folder(rows.sparkSession)}/{unique_name('step')}", partition_by)
+
+
+class Scratch:
+    """A new folder under the shared one for the intermediate results of a `with` block, which removes it again."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, f"{shared_folder(spark)}/{unique_name('scratch')}")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like `materialize`, but the copy can only be read until the block ends."""
+        return _stored(rows, (self._folder / unique_name("step")).uri, partition_by)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
@@ -88,5 +119,12 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _stored(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    # Nothing reads the shuffles behind a stored copy again, so their files need not wait for a garbage collection.
+    with default_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -3,11 +3,27 @@
 import re
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.session import ship_with_tasks
 from farelake.sources.storage import Folder
 
+ship_with_tasks(__name__)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file that has any bytes: `file_name`, and a `uri` for `open_file`. Tasks get equal shares of bytes."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(path_within(Folder(spark, folder)).alias("file_name"), F.col("_metadata.file_path").alias("uri"))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file of any size for reading in a task. Its store must be one that PyArrow can reach from there."""
+    filesystem, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return filesystem.open_input_file(path)
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: `file_name` and `file_bytes`. Spark's limit for a file is 2 GB."""

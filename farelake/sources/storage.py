@@ -34,6 +34,10 @@ class Folder:
         """Make the folder unless it exists."""
         self._filesystem.mkdirs(self._as_path(self.uri))
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for a folder that the caller made in this run."""
+        self._filesystem.delete(self._as_path(self.uri), True)
+
     def entries(self, prefix: str = "") -> list[str]:
         """The names in the folder that start with `prefix`, without it; none if the folder is missing."""
         listed = self._filesystem.listStatus(self._as_path(self.uri)) if self.exists() else []
