@@ -6,8 +6,8 @@ what lies behind it, so its state has a constant size and its time is linear, ho
 """
 
 import codecs
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -19,9 +19,10 @@ from farelake.llm.batches import Batches, map_batches, text_pieces
 from farelake.llm.corpus import texts_of
 from farelake.llm.vocabulary import Vocabulary, share_definition
 
-REMEMBERED_WORDS = 2**17
+REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED_WORD = 64
-_IDS_PER_STEP = 4096
+_IDS_PER_STEP = 2**16
+_NO_IDS = np.zeros(0, np.intc)
 
 
 def sufficient_lookahead(merges: Sequence[tuple[int, int, int]]) -> int:
@@ -91,22 +92,26 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._transducer = MergeTransducer(vocabulary.merges)
-        self._remembered = lru_cache(REMEMBERED_WORDS)(lambda word: tuple(self._encode_word(word)))
-
-    def encode(self, text: str) -> Iterator[int]:
-        """The ids of the text. The string of a special token becomes that token, and none is added."""
-        return chain.from_iterable(map(self._encode_part, self._vocabulary.split(text)))
-
-    def _encode_part(self, part: list[str] | int) -> Iterable[int]:
-        if isinstance(part, int):
-            return (part,)
-        short, long = self._remembered, self._encode_word
-        return chain.from_iterable([short(word) if len(word) <= _LONGEST_REMEMBERED_WORD else long(word) for word in part])
+        self._remembered: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> Iterator[np.ndarray]:
+        """The ids of one piece of the text after another. The string of a special token becomes that token."""
+        remembered = self._remembered.get
+        for part in self._vocabulary.split(text):
+            if isinstance(part, int):
+                yield np.array([part], np.intc)
+            else:
+                yield np.frombuffer(b"".join([remembered(word) or self._encode_word(word) for word in part]), np.intc)
 
-    def _encode_word(self, word: str) -> Iterator[int]:
+    def _encode_word(self, word: str) -> bytes:
         data, vocabulary = word.encode(), self._vocabulary
         symbols = chain(map(vocabulary.byte_ids.__getitem__, data[:-1]), [vocabulary.last_byte_ids[data[-1]]])
-        return self._transducer.run(symbols)
+        packed_ids = array("i", self._transducer.run(symbols)).tobytes()
+        if len(self._remembered) >= REMEMBERED_WORDS:
+            self._remembered.clear()
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            self._remembered[word] = packed_ids
+        return packed_ids
 
 
 class Decoder:
@@ -119,8 +124,8 @@ class Decoder:
     """
 
     def __init__(self, vocabulary: Vocabulary, readable: bool = False):
-        self._output: dict[int, bytes] = {}
-        self._spaced: set[int] = set()
+        size = max(vocabulary.ids.values()) + 1
+        outputs, self._is_spaced = [b""] * size, [False] * size
         for token, token_id in vocabulary.ids.items():
             if readable and vocabulary.word_end:
                 data = vocabulary.token_bytes(token.removesuffix(vocabulary.word_end))
@@ -129,18 +134,20 @@ class Decoder:
                 data, is_spaced = vocabulary.token_bytes(token), False
             else:
                 data, is_spaced = token.encode(), True
-            self._output[token_id] = data + b" " * is_spaced
-            if is_spaced:
-                self._spaced.add(token_id)
+            outputs[token_id], self._is_spaced[token_id] = data + b" " * is_spaced, is_spaced
+        self._outputs = pa.array(outputs, pa.binary())
+        self._is_known = np.array([False, *map(bool, outputs), False])
 
-    def decode(self, ids: Iterable[int | None], step: int = _IDS_PER_STEP) -> Iterator[str]:
+    def decode(self, ids: np.ndarray, step: int = _IDS_PER_STEP) -> Iterator[str]:
         """Yield the text that each `step` ids complete."""
-        characters = codecs.getincrementaldecoder("utf-8")("replace")
-        known, owed_space = filter(self._output.__contains__, ids), b""
-        while some := list(islice(known, step)):
-            data = owed_space + b"".join(map(self._output.__getitem__, some))
-            owed_space = b" " * (some[-1] in self._spaced)
-            yield characters.decode(data.removesuffix(owed_space))
+        characters, owed_space = codecs.getincrementaldecoder("utf-8")("replace"), b""
+        for start in range(0, len(ids), step):
+            some = ids[start : start + step]
+            if len(some := some[self._is_known.take(some + 1, mode="clip")]):
+                outputs = self._outputs.take(some)
+                data = owed_space + outputs.buffers()[2][: outputs.total_values_length].to_pybytes()
+                owed_space = b" " * self._is_spaced[some[-1]]
+                yield characters.decode(data.removesuffix(owed_space))
         yield characters.decode(b"", final=True)
 
 
@@ -183,12 +190,12 @@ def round_trip(docs: DataFrame, tokenizer: str, readable: bool = False) -> DataF
 def _encoded(batches: Batches, vocabulary: Vocabulary) -> Batches:
     encoder = Encoder(vocabulary)
     for piece in text_pieces(batches):
-        ids = [np.fromiter(encoder.encode(text), np.int32) for text in piece["text"].to_pylist()]
+        ids = [np.concatenate([_NO_IDS, *encoder.encode(text)]) for text in piece["text"].to_pylist()]
         yield pa.record_batch({"doc_id": piece["doc_id"], "token_ids": pa.array(ids, pa.list_(pa.int32()))})
 
 
 def _decoded(batches: Batches, vocabulary: Vocabulary, readable: bool) -> Batches:
     decoder = Decoder(vocabulary, readable)
     for batch in batches:
-        id_lists = (ids.values.fill_null(-1).to_numpy().tolist() if ids.is_valid else [] for ids in batch["token_ids"])
+        id_lists = (ids.values.fill_null(-1).to_numpy() if ids.is_valid else _NO_IDS for ids in batch["token_ids"])
         yield batch.append_column("decoded_text", pa.array(["".join(decoder.decode(ids)) for ids in id_lists], pa.string()))

@@ -1,15 +1,16 @@
 """Token counts by rank-synchronous array merging.
 
-The distinct words of a batch of texts lie end to end in one array of symbols. In each step every word applies its own
+The new words of a batch of texts lie end to end in one array of symbols. In each step every word applies its own
 lowest-ranked merge, at all places at once. A word leaves the array when no merge applies, and the symbols that it
 still has are its tokens. No token is ever listed.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,8 +20,8 @@ from farelake.llm.bpe import sufficient_lookahead
 from farelake.llm.corpus import texts_of
 from farelake.llm.vocabulary import Vocabulary, share_definition
 
-# The larger a batch, the more of its words are repeats that are merged only once.
-_TEXT_BYTES_PER_BATCH = 8 * 2**20
+# The counts of words are kept from batch to batch until those words take up so many bytes.
+REMEMBERED_BYTES = 3 * 2**20
 
 
 class ArrayMerger:
@@ -30,9 +31,7 @@ class ArrayMerger:
         # Merging all places of a pair at once is right for the same lists that have a lookahead.
         sufficient_lookahead(merges)
         left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
-        pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
-        self._rank_of_pair = np.argsort(pairs)
-        self._pairs = pairs[self._rank_of_pair]
+        self._pairs = pd.Index(left << 32 | right)
         self._no_merge = len(merges)
 
     def surviving_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -64,9 +63,8 @@ class ArrayMerger:
 
     def _ranks_at(self, places: np.ndarray, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
         """The rank of the merge of each of these symbols with the next one of its sequence."""
-        pairs = symbols[places] << 32 | symbols.take(places + 1, mode="clip")
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where((self._pairs[found] == pairs) & ~is_last[places], self._rank_of_pair[found], self._no_merge)
+        ranks = self._pairs.get_indexer(symbols[places] << 32 | symbols.take(places + 1, mode="clip"))
+        return np.where((ranks < 0) | is_last[places], self._no_merge, ranks)
 
 
 class TokenCounter:
@@ -75,10 +73,13 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._merger = ArrayMerger(vocabulary.merges)
+        self._forget()
 
     def count(self, texts: Sequence[str]) -> np.ndarray:
         """The number of tokens of each text. The string of a special token is one token."""
-        numbers: dict[str, int] = defaultdict(count().__next__)
+        if self._known_bytes > REMEMBERED_BYTES:
+            self._forget()
+        numbers = self._numbers
         counts, word_lists = np.zeros(len(texts), np.int64), []
         for place, text in enumerate(texts):
             for part in self._vocabulary.split(text):
@@ -86,11 +87,17 @@ class TokenCounter:
                     counts[place] += 1
                 else:
                     word_lists.append((place, np.fromiter(map(numbers.__getitem__, part), np.int32, len(part))))
-        tokens_per_word = self._tokens_per_word([word.encode() for word in numbers])
+        new_words = [word.encode() for word in islice(reversed(numbers), len(numbers) - len(self._tokens))][::-1]
+        self._tokens = np.concatenate([self._tokens, self._tokens_per_word(new_words)])
+        self._known_bytes += sum(map(len, new_words))
         for place, words in word_lists:
-            counts[place] += tokens_per_word[words].sum()
+            counts[place] += self._tokens[words].sum()
         return counts
 
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = defaultdict(count().__next__)
+        self._tokens, self._known_bytes = np.zeros(0, np.int64), 0
+
     def _tokens_per_word(self, words: list[bytes]) -> np.ndarray:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         data, last = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - 1
@@ -109,7 +116,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Batches) -> Batches:
         counter = TokenCounter(Vocabulary(definition.value))
-        for piece in text_pieces(batches, size=_TEXT_BYTES_PER_BATCH):
+        for piece in text_pieces(batches):
             n_bytes, n_tokens = pc.binary_length(piece["text"]).cast(pa.int64()), counter.count(piece["text"].to_pylist())
             yield pa.record_batch({"doc_id": piece["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 

@@ -20,7 +20,14 @@ _PIECE_END = re.compile(r"(?<=[!-~]) ")
 
 # Latin, Cyrillic, common punctuation, kana and basic Han characters have had the same classes, cases and compositions
 # for many Unicode versions. For any other character the tables of the `tokenizers` library decide, which is slower.
-_NEEDS_LIBRARY_TABLES = re.compile("[^\x00-ɏЀ-ҁ - 　-〩ぁ-ゔァ-ヾ一-龥]")
+_SETTLED = (
+    r"\u0000-\u012f\u0131-\u017f\u0400-\u0481\u2000-\u205f"
+    r"\u3000-\u3029\u3041-\u3094\u30a1-\u30fe\u4e00-\u9fa5"
+)
+_NEEDS_LIBRARY_TABLES = re.compile(f"[^{_SETTLED}]")
+
+# This step changes no word where the words leave out all white space anyway.
+_FOLD_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -72,8 +79,10 @@ class Vocabulary:
 
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._normalisers = [_normaliser(step) for step in _steps(settings["normalizer"], "normalizers")]
-        self._word = regex.compile(_word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers")))
+        pattern = _word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers"))
+        steps = _steps(settings["normalizer"], "normalizers")
+        self._normalisers = [_normaliser(step) for step in steps if step != _FOLD_SPACE or pattern == BYTE_LEVEL_PATTERN]
+        self._word = _for_settled_characters(pattern)
         self._front_settings = settings | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = None
 
@@ -119,12 +128,8 @@ def _steps(setting: dict | None, list_name: str) -> list[dict]:
 
 
 def _normaliser(step: dict) -> Callable[[str], str]:
-    if step["type"] in ("NFC", "NFD", "NFKC", "NFKD"):
-        return lambda text: unicodedata.normalize(step["type"], text)
-    if step["type"] == "Replace":
-        pattern = regex.compile(step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"]))
-        replacement = step["content"].replace("\\", r"\\")
-        return lambda text: pattern.sub(replacement, text)
+    if step["type"] == "NFC":
+        return lambda text: unicodedata.normalize("NFC", text)
     _require(step["type"] == "Lowercase", f"the normalizer {step['type']}")
     return str.lower
 
@@ -138,9 +143,21 @@ def _word_pattern(steps: list[dict]) -> str:
         return BYTE_LEVEL_PATTERN
     split = steps[0]
     _require(split["behavior"] == "Removed" and split["invert"] and "Regex" in split["pattern"], "this kind of split")
+    _require(" " not in "".join(regex.findall(split["pattern"]["Regex"], " a  a . 1 ")), "words that hold a space")
     return split["pattern"]["Regex"]
 
 
+def _for_settled_characters(pattern: str) -> re.Pattern:
+    """The pattern with its Unicode classes spelt out, so that the standard engine can run it, which is much faster."""
+    settled = _NEEDS_LIBRARY_TABLES.sub("", "".join(map(chr, range(0x10000))))
+
+    def spelt_out(character_class: re.Match) -> str:
+        runs = regex.findall(f"{character_class[0]}+", settled)
+        return "[" + "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs) + "]"
+
+    return re.compile(re.sub(r"\[[^\]]*\]|\\p\{\w+\}|\\[sS]", spelt_out, pattern))
+
+
 def _require(holds: bool, feature: str) -> None:
     if not holds:
         raise ValueError(f"The tokenizer file uses {feature}, which is not supported")
