@@ -86,10 +86,10 @@ def hamming_links(
         raise ValueError(f"There must be 2 to {BITS} segments, and a distance of 0 to {BITS} bits")
     entries = _probes(fingerprints, segments, radius=0)
     table = entries.groupBy("bucket").agg(F.count("*").alias("entries"))
-    fetched = _probes(fingerprints, segments, max_distance // segments).join(table, "bucket")
-    matches = scratch.store(fetched.where("entries > 1 OR NOT is_entry"))
+    matches = scratch.store(_probes(fingerprints, segments, max_distance // segments).join(table, "bucket"))
 
-    sized = balanced_join(matches, matches.groupBy("bucket").agg(F.count("*").alias("probes")), ["bucket"])
+    # Every entry probes its own bucket, so one with a single probe has nothing to compare.
+    sized = matches.join(matches.groupBy("bucket").agg(F.count("*").alias("probes")).where("probes > 1"), "bucket")
     tiles = F.explode(tiles_of(F.lit(True), F.col("is_entry"), block_rows)).alias("tile")
 
     def within_distance(rows: pa.RecordBatch) -> Comparison:
