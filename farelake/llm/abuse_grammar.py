@@ -11,10 +11,12 @@ or "she said you are an idiot", while "kill the process" is no match at all.
 
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
-from itertools import compress, count
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from farelake.llm.transducers import Arc, Transducer
 
 # The English words of each role, in lower case.
@@ -44,6 +46,7 @@ THREAT_TO_OTHER, THREAT_TO_READER, WITH_INTENT = 1.0, 3.0, 3.0
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
 
+_TERMS_PER_SEARCH = 500
 _CLAUSE_ENDS = frozenset(".!?;\n") | {"but", "however"}
 _QUOTES = frozenset('"“”„«»')
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[.!?;\n\"“”„«»]")
@@ -70,7 +73,7 @@ class Clause(NamedTuple):
 
 def tokens_of(text: str) -> list[str]:
     """The words of a text in lower case, and the marks that end clauses or enclose quotations."""
-    return _TOKEN.findall(text.lower().replace("’", "'"))
+    return _TOKEN.findall(_folded(text))
 
 
 def terms_of(word: str) -> list[str]:
@@ -151,14 +154,20 @@ class AbuseGrammar:
             self._grammar = self._grammar.compose(stage(self._grammar.outputs))
         self._roles = {word: role for role, words in WORDS_BY_ROLE.items() for word in words.split()}
         self._insults = insults
-        self._readings = lru_cache(2**18)(self._look_up)
-        self._can_match = lru_cache(2**18)(lambda word: any(role in ("insult", "threat") for role, _ in self._look_up(word)))
+        self._terms = [*insults, *(word for word, role in self._roles.items() if role in ("insult", "jibe", "threat"))]
+        self._beginnings = {term[: STEM_LENGTHS[0]] for term in self._terms}
+
+    def may_match(self, texts: Iterable[str]) -> np.ndarray:
+        """For each text, False if it has no insult or violent verb at all. This is much faster than splitting it."""
+        terms, folded = self._terms, pa.array(map(_folded, texts), pa.large_string())
+        groups = (terms[start : start + _TERMS_PER_SEARCH] for start in range(0, len(terms), _TERMS_PER_SEARCH))
+        return np.any([pc.match_substring_regex(folded, "|".join(map(_search_pattern, group))) for group in groups], axis=0)
 
     def clauses(self, tokens: Sequence[str]) -> Iterator[Clause]:
         """The matching clauses of a text's tokens. A quotation may span clauses, but not lines."""
         end, is_quoted = 0, False
-        for place in compress(count(), map(self._can_match, tokens)):
-            if place < end:
+        for place in [place for place, word in enumerate(tokens) if word[: STEM_LENGTHS[0]] in self._beginnings]:
+            if place < end or not any(role in ("insult", "threat") for role, _ in self._readings(tokens[place])):
                 continue
             start = next((at + 1 for at in range(place - 1, end - 1, -1) if tokens[at] in _CLAUSE_ENDS), end)
             is_quoted = _still_quoted(is_quoted, tokens[end:start])
@@ -168,13 +177,25 @@ class AbuseGrammar:
                 yield Clause(" ".join(words), *path.state[1], path.weight)
             is_quoted = _still_quoted(is_quoted, words)
 
-    def _look_up(self, word: str) -> tuple[tuple[str, float], ...]:
+    def _readings(self, word: str) -> tuple[tuple[str, float], ...]:
         role = "quote" if word in _QUOTES else self._roles.get(word, "word")
+        if word[: STEM_LENGTHS[0]] not in self._beginnings:
+            return ((role, 1.0),)
         weight = max({"insult": 1.0, "jibe": JIBE_WEIGHT}.get(role, 0.0), *(self._insults.get(t, 0.0) for t in terms_of(word)))
         plain = ("word" if role in ("insult", "jibe") else role, 1.0)
         return (plain, ("insult", weight)) if weight else (plain,)
 
 
+def _folded(text: str) -> str:
+    return text.lower().replace("’", "'")
+
+
+def _search_pattern(term: str) -> str:
+    """Arrow's engine knows word boundaries only beside ASCII letters, so other ends of a term go without one."""
+    start, end = (r"\b" if character.isascii() and character.isalpha() else "" for character in (term[0], term[-1]))
+    return rf"{start}\Q{term.removesuffix(STEM_MARK)}\E{end}"
+
+
 def _softening(tag: Tag) -> float:
     return (REPORTED if tag.reported else 1.0) * (NEGATED if tag.negated else 1.0)
 

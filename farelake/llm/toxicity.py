@@ -4,17 +4,17 @@ The grammar works on English as it is. Labelled examples teach it further insult
 evidence at which a document turns toxic.
 """
 
-import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from farelake.llm.abuse_grammar import AbuseGrammar, terms_of, tokens_of
+from farelake.llm.abuse_grammar import STEM_LENGTHS, STEM_MARK, AbuseGrammar, terms_of, tokens_of
 from farelake.llm.batches import Batches, map_batches
 from farelake.llm.corpus import texts_of
 from farelake.session import Scratch
@@ -25,10 +25,10 @@ MAX_TERMS = 20_000
 # Any long text holds a stray hard word, so clauses that are aimed at no one count per so many words.
 WORDS_PER_STRAY_MATCH = 1000
 
-_EM_STEPS = 60
+_WORST_WORDS = 2
+_NEAR_TIE = 0.9
 _EVIDENCE_STEP = 0.05
-_CLAUSES = pa.list_(pa.struct({"words": pa.string(), "pattern": pa.string(), "is_aimed": pa.bool_(), "weight": pa.float64()}))
-_SCHEMA = "doc_id long, evidence double, clauses array<struct<words: string, pattern: string, is_aimed: boolean, weight: double>>"
+_CLAUSE = pa.struct({"words": pa.string(), "pattern": pa.string(), "is_aimed": pa.bool_(), "weight": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -44,30 +44,21 @@ class ToxicityModel:
         Null and empty texts have no clauses and score 0, and long texts are read whole. Rows are scored one by one,
         whatever their ids; other columns are ignored, and no rows give no rows.
         """
-        return self._scored(texts_of(docs), _SCHEMA)
+        judged = _with_evidence(texts_of(docs), self.insults)
+        return judged.withColumn("score", 1 - F.pow(0.5, F.col("evidence") / self.midpoint))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below `threshold`, unchanged. It takes one pass and no shuffle."""
-        insults, limit = self.insults, -self.midpoint * math.log2(1 - threshold) if threshold < 1 else math.inf
+        insults, midpoint = self.insults, self.midpoint
 
         def keep_clean(batches: Batches) -> Batches:
             grammar = AbuseGrammar(insults)
             for batch in batches:
-                yield batch.filter([_judge(grammar, text or "")[0] < limit for text in batch["text"].to_pylist()])
+                evidence = np.array([evidence for evidence, _ in _judge(grammar, batch["row"].field("text"))])
+                yield batch.filter(1 - 0.5 ** (evidence / midpoint) < threshold)
 
-        return map_batches(docs, keep_clean, docs.schema)
-
-    def _scored(self, rows: DataFrame, schema: str) -> DataFrame:
-        insults = self.insults
-
-        def judge(batches: Batches) -> Batches:
-            grammar = AbuseGrammar(insults)
-            for batch in filter(len, batches):
-                evidence, clauses = zip(*(_judge(grammar, text) for text in batch["text"].to_pylist()))
-                judged = batch.drop_columns("text").append_column("evidence", pa.array(evidence, pa.float64()))
-                yield judged.append_column("clauses", pa.array(clauses, _CLAUSES))
-
-        return map_batches(rows, judge, schema).withColumn("score", 1 - F.pow(0.5, F.col("evidence") / self.midpoint))
+        packed = docs.select(F.struct("*").alias("row"))
+        return map_batches(packed, keep_clean, packed.schema).select("row.*")
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS) -> ToxicityModel:
@@ -85,63 +76,74 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, ma
         if not toxic or not clean:
             return ToxicityModel()
         suspects = _suspect_terms(examples, toxic / (toxic + clean), max_terms)
-        model = ToxicityModel(_blame(examples.where("label = 1"), suspects))
+        model = ToxicityModel(_to_blame(examples.where("label = 1"), suspects))
         return replace(model, midpoint=_best_midpoint(model, examples))
 
 
-def _judge(grammar: AbuseGrammar, text: str) -> tuple[float, list[tuple]]:
-    tokens = tokens_of(text)
-    clauses = list(grammar.clauses(tokens))
-    dilution = 1 + len(tokens) / WORDS_PER_STRAY_MATCH
-    return sum(clause.weight / (1 if clause.is_aimed else dilution) for clause in clauses), list(map(tuple, clauses))
+def _with_evidence(rows: DataFrame, insults: Mapping[str, float]) -> DataFrame:
+    """The rows with `evidence` and `clauses` in place of their `text`."""
 
+    def judge(batches: Batches) -> Batches:
+        grammar = AbuseGrammar(insults)
+        for batch in filter(len, batches):
+            evidence, clauses = zip(*_judge(grammar, batch["text"]))
+            judged = batch.drop_columns("text").append_column("evidence", pa.array(evidence, pa.float64()))
+            yield judged.append_column("clauses", pa.array(clauses, pa.list_(_CLAUSE)))
 
-def _terms_in(text: str) -> set[str]:
-    return {term for word in set(tokens_of(text)) if word[0].isalpha() for term in terms_of(word)}
+    added = f"evidence double, clauses array<{from_arrow_type(_CLAUSE).simpleString()}>"
+    return map_batches(rows, judge, f"{rows.drop('text').schema.toNullable().toDDL()}, {added}")
 
 
-def _suspect_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, int]:
-    """The words and stems that are mostly found in toxic examples, each with its number of examples."""
+def _judge(grammar: AbuseGrammar, column: pa.Array) -> Iterator[tuple[float, list[tuple]]]:
+    """The evidence and the matching clauses of each text."""
+    texts = [text or "" for text in column.to_pylist()]
+    for text, may_match in zip(texts, grammar.may_match(texts)):
+        tokens = tokens_of(text) if may_match else []
+        clauses = list(grammar.clauses(tokens))
+        dilution = 1 + len(tokens) / WORDS_PER_STRAY_MATCH
+        yield sum(clause.weight / (1 if clause.is_aimed else dilution) for clause in clauses), list(map(tuple, clauses))
 
-    def count_terms(batches: Batches) -> Batches:
+
+def _suspect_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
+    """The words and stems that are mostly found in toxic examples, each with Wilson's lower bound on that share."""
+
+    def count_words(batches: Batches) -> Batches:
         for batch in batches:
-            anywhere, in_toxic = Counter(), Counter()
+            by_label = {True: Counter(), False: Counter()}
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
-                anywhere.update(terms := _terms_in(text))
-                in_toxic.update(terms if label == 1 else ())
-            counts = [list(anywhere), list(anywhere.values()), [in_toxic.get(term, 0) for term in anywhere]]
-            yield pa.record_batch(counts, pa.schema({"term": pa.string(), "examples": pa.int64(), "toxic": pa.int64()}))
+                by_label[label == 1].update(set(tokens_of(text)))
+            for is_toxic, words in filter(lambda pair: pair[1], by_label.items()):
+                yield pa.record_batch({"word": list(words), "examples": list(words.values()), "is_toxic": pa.repeat(is_toxic, len(words))})
 
-    terms = map_batches(examples, count_terms, "term string, examples long, toxic long").groupBy("term")
-    terms = terms.agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-    suspects = terms.where((F.col("toxic") >= 2) & (F.col("toxic") >= F.col("examples") * (1 + toxic_share) / 2))
-    return dict(suspects.orderBy(F.desc("toxic"), "term").limit(max_terms).select("term", "examples").collect())
+    words = map_batches(examples, count_words, "word string, examples long, is_toxic boolean").groupBy("word")
+    words = words.agg(F.expr("sum(if(is_toxic, examples, 0)) AS toxic"), F.expr("sum(if(is_toxic, 0, examples)) AS clean"))
+    stems = (F.when(F.length("word") >= size, F.concat(F.substring("word", 1, size), F.lit(STEM_MARK))) for size in STEM_LENGTHS)
+    terms = words.where(F.col("word").rlike(r"^\p{L}")).withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    suspects = terms.where((F.col("toxic") >= 2) & (F.expr("toxic / (toxic + clean)") >= (1 + toxic_share) / 2))
+    weight = F.expr("(toxic + 2 - 2 * sqrt(toxic * clean / (toxic + clean) + 1)) / (toxic + clean + 4) AS weight")
+    return dict(suspects.select("term", weight).orderBy(F.desc("weight"), "term").limit(max_terms).collect())
 
 
-def _blame(toxic_examples: DataFrame, suspects: dict[str, int]) -> dict[str, float]:
-    """The suspects that are needed to explain the toxic examples, each with the share of its examples that are toxic.
+def _to_blame(toxic_examples: DataFrame, suspects: dict[str, float]) -> dict[str, float]:
+    """The suspects that cover one of the two worst words of several toxic examples.
 
-    Each term makes a text toxic with some probability of its own, which expectation-maximisation finds. A term that
-    only keeps company with real insults loses its blame to them, and one example's worth is taken from every term so
-    that none lives on a coincidence.
+    This clears a word that only keeps company with real insults, as in the copies of one abusive text.
     """
-    numbers = {term: number for number, term in enumerate(suspects)}
+    beginnings = {term[: STEM_LENGTHS[0]] for term in suspects}
+
+    def worst_terms(text: str) -> list[str]:
+        words = {word for word in tokens_of(text) if word[: STEM_LENGTHS[0]] in beginnings}
+        ranked = sorted((max((suspects.get(term, 0), term) for term in terms_of(word)) for word in words), reverse=True)
+        return list({term for weight, term in ranked if weight > _NEAR_TIE * ranked[:_WORST_WORDS][-1][0]})
 
-    def find(batches: Batches) -> Batches:
+    def accuse(batches: Batches) -> Batches:
         for batch in batches:
-            found = [sorted(numbers[term] for term in _terms_in(text) if term in numbers) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"terms": pa.array(found, pa.list_(pa.int32()))})
+            terms = [term for text in batch["text"].to_pylist() for term in worst_terms(text)]
+            yield pa.record_batch({"term": pa.array(terms, pa.string())})
 
-    found = map_batches(toxic_examples.select("text"), find, "terms array<int>").toArrow()["terms"].combine_chunks()
-    example, term = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    examples = np.array(list(suspects.values()), float)
-    toxic = np.bincount(term, minlength=len(suspects))
-    chance = toxic / (examples + 1)
-    for _ in range(_EM_STEPS):
-        explained = 1 - 0.99 * np.exp(np.bincount(example, np.log1p(-chance[term]), len(found)))
-        blame = np.bincount(term, chance[term] / explained[example], len(suspects))
-        chance = np.maximum(blame - 1, 0) / (examples + 1)
-    return {name: float(toxic[number] / (examples[number] + 1)) for name, number in numbers.items() if chance[number] > 0.01}
+    accused = map_batches(toxic_examples.select("text"), accuse, "term string").groupBy("term").count()
+    return {term: suspects[term] for term, _ in sorted(accused.where("count >= 2").collect())}
 
 
 def _best_midpoint(model: ToxicityModel, examples: DataFrame) -> float:
@@ -150,10 +152,10 @@ def _best_midpoint(model: ToxicityModel, examples: DataFrame) -> float:
     It stays below twice the default, so that an open insult or threat counts even if no example holds one.
     """
     steps = round(2 * model.midpoint / _EVIDENCE_STEP)
-    scored = model._scored(examples.select("label", "text"), _SCHEMA.replace("doc_id long", "label int"))
+    step = F.least(F.floor(F.col("evidence") / _EVIDENCE_STEP), F.lit(steps))
     counts = np.zeros((2, steps + 1))
-    for label, step, examples in scored.groupBy("label", F.least(F.floor(F.col("evidence") / _EVIDENCE_STEP), F.lit(steps))).count().collect():
-        counts[int(label == 1), step] += examples
+    for label, place, count in _with_evidence(examples, model.insults).groupBy("label", step).count().collect():
+        counts[int(label == 1), place] += count
     clean_below, toxic_below = np.cumsum(counts, axis=1)[:, :-1]
     errors = toxic_below - clean_below
     best = np.flatnonzero(errors == errors.min())
