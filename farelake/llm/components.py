@@ -1,19 +1,20 @@
 """Connected components by distributed union-find.
 
-Each pass lets every task reduce its links to a forest, and then points every vertex at its grandparent. A task
+Each pass lets every task reduce its links to a forest, and then points every vertex at a higher ancestor. A task
 passes on one link per vertex at most, so no task meets all links of a hub or all members of a component.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import Batches, gathered, map_batches
-from farelake.operators.joins import balanced_join
+from farelake.operators.joins import balanced_join, broadcast_if_small
 from farelake.session import Scratch
 
 LINK_SCHEMA = "vertex long, parent long"
+JUMPS_PER_PASS = 3
 _LINK_BYTES_PER_PIECE = 16 * 2**20
 
 
@@ -52,10 +53,13 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     The result is stored in `scratch`.
     """
     forest = scratch.store(_one_parent_each(links.toDF("vertex", "parent").dropna()))
-    while not _is_flat(forest):
-        above = forest.groupBy("vertex").agg(F.min("parent")).toDF("parent", "grandparent")
-        jumped = balanced_join(forest, above, ["parent"], "left")
-        forest = scratch.store(_one_parent_each(jumped.selectExpr("vertex", "coalesce(grandparent, parent) AS parent")))
+    while any(flaws := _flaws(forest)):
+        above = forest.groupBy("vertex").agg(F.min("parent")) if flaws.has_forks else forest
+        jumped = forest
+        for _ in range(JUMPS_PER_PASS):
+            jumped = jumped.join(broadcast_if_small(above.toDF("parent", "grandparent")), "parent", "left")
+            jumped = jumped.selectExpr("vertex", "coalesce(grandparent, parent) AS parent")
+        forest = scratch.store(_one_parent_each(jumped) if flaws.has_forks else jumped)
     return forest.withColumnRenamed("parent", "component")
 
 
@@ -78,7 +82,8 @@ def _forests(batches: Batches, whole: str | None = None) -> Batches:
         yield sets.forest()
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every vertex has one parent at most, and no parent has any."""
-    roles = forest.selectExpr("stack(2, vertex, 1, 0, parent, 0, 1) AS (vertex, parents, is_parent)")
-    return not roles.groupBy("vertex").agg((F.sum("parents") + F.max("is_parent")).alias("n")).where("n > 1").count()
+def _flaws(forest: DataFrame) -> Row:
+    """Whether any vertex has several parents, and whether any parent has one."""
+    roles = forest.selectExpr("stack(2, vertex, 1, false, parent, 0, true) AS (vertex, parents, is_parent)")
+    vertices = roles.groupBy("vertex").agg(F.sum("parents").alias("parents"), F.max("is_parent").alias("is_parent"))
+    return vertices.selectExpr("any(parents > 1) AS has_forks", "any(is_parent AND parents > 0) AS has_chains").first()

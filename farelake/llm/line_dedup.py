@@ -10,7 +10,6 @@ share a bucket have their text fetched for verification; all others travel as ha
 """
 
 import math
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +29,13 @@ BAND_KEYS_PER_SHARD = 100_000
 _MIN_SHARDS = 256
 _TEXT_BYTES_PER_PACK = 4 * 2**20
 _SPARK_HASH_SEED = 42
-_NOT_BLANK = r"[^ \t\r\f\x0B]"
+_BLANKS = " \t\r\f\v"
 
 
 def deduplicate_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For each row: `doc_id`, the `text` that is left, `n_lines` before, and the numbers of the `removed_lines` from 0.
+    """For each row: `doc_id`, the `text` that is left, and the numbers of the `removed_lines` from 0.
 
     Lines end at a line feed. Of each component of copies, the first line of the document with the smallest id stays;
     a null id counts as the smallest. Blank lines always stay, as do null and empty texts, and a text that loses every
@@ -47,7 +46,6 @@ def deduplicate_lines(
     return rows.select(
         F.col("document.doc_id"),
         _remaining_text().alias("text"),
-        F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
     )
 
@@ -97,7 +95,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     """The `place` of each line that is not blank. `hash` and `check` make up the 128 bits that stand for its text."""
     lines = texts_of(docs).select(document_key().alias("document"), "text")
     lines = lines.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(_NOT_BLANK)).select(
+    return lines.where(F.ltrim("line", F.lit(_BLANKS)) != "").select(
         F.xxhash64("line").alias("hash"),
         F.xxhash64(F.lit("check"), "line").alias("check"),
         F.struct("document", "line_no").alias("place"),
@@ -125,9 +123,8 @@ def _pack_band_keys(batches: Batches, similarity: LineSimilarity, shards: int) -
 
     Buckets that have several lines in this very pack also go, whole, to a shard that depends on those lines.
     """
-    is_not_blank = re.compile(_NOT_BLANK).search
     for piece in gathered(batches, _TEXT_BYTES_PER_PACK):
-        lines = list(filter(is_not_blank, {line for text in piece["text"].to_pylist() for line in text.split("\n")}))
+        lines = list({line for text in piece["text"].to_pylist() for line in text.split("\n") if line.lstrip(_BLANKS)})
         hashes = np.array([xxhash.xxh64_intdigest(line, _SPARK_HASH_SEED) for line in lines], np.uint64).view(np.int64)
         buckets, hashes, starts, is_shared = _by_bucket(similarity.band_keys(lines).ravel(), hashes.repeat(similarity.bands))
         leaders = np.minimum.reduceat(hashes, starts)
@@ -191,15 +188,26 @@ def _tiles_with_leaders(texts: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _tiles_of_divided_buckets(members: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles in which each line outside the largest component of a bucket meets all lines of that bucket."""
+    """Tiles in which each line outside the largest component of a bucket meets all lines of that bucket.
+
+    Buckets of different bands that hold the very same lines are examined once.
+    """
+    tie_breaker = F.xxhash64("component") / 2.0**65
     buckets = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("lines"), F.bit_xor(F.xxhash64("vertex")).alias("roster"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("entries"))
-        .withColumn("probes", F.col("entries") - F.col("largest.count"))
+        .agg(
+            F.max_by("component", F.col("lines") + tie_breaker).alias("largest"),
+            F.sum("lines").alias("entries"),
+            (F.sum("lines") - F.max("lines")).alias("probes"),
+            F.bit_xor("roster").alias("roster"),
+        )
+        .where("probes > 0")
+        .groupBy("roster", "largest", "entries", "probes")
+        .agg(F.min("bucket").alias("bucket"))
     )
-    tiles = tiles_of(F.col("component") != F.col("largest.component"), F.lit(True), block_rows)
-    tiled = members.join(buckets.where("probes > 0"), "bucket").select("vertex", "component", tiles.alias("tiles"))
+    tiles = tiles_of(F.col("component") != F.col("largest"), F.lit(True), block_rows)
+    tiled = members.join(buckets, "bucket").select("vertex", "component", tiles.alias("tiles"))
     with_text = tiled.join(texts.select("vertex", "line"), "vertex")
     return with_text.select(F.explode("tiles").alias("tile"), F.col("component").alias("vertex"), "line")

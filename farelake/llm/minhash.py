@@ -7,16 +7,15 @@ Two lines agree in a bin with a probability equal to their similarity, at a cost
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 
-from farelake.llm.batches import mix, window_hashes
+from farelake.llm.batches import mix, run_starts, window_hashes
 from farelake.llm.tiles import Comparison
 
 _PADDING = "\n"
-_SKETCH_BITS = 1024
-_REMEMBERED_SHINGLES = 500_000
+_SKETCH_WORDS = 16
 _CHARACTERS_PER_STEP = 2**16
 
 
@@ -56,48 +55,42 @@ class LineSimilarity:
     def comparison(self, lines: Sequence[str]) -> Comparison:
         """A test of pairs of these lines against the threshold. It is exact: shingles are compared, not their hashes.
 
-        Most pairs that fail are told from sketches alone. A bit that is set in just one of two sketches stands for a
-        shingle that only one line has, and lines that are similar enough cannot have many of those.
+        Most pairs that fail are told by their sizes and sketches alone. Each shingle flips one bit of its line's
+        sketch, so two sketches differ in no more bits than the lines have unshared shingles.
         """
-        sketches = np.concatenate([self._sketches(lines[some]) for some in _steps(lines)])
-        most_shingles = np.array([max(len(line) - self.shingle_length + 1, 1) for line in lines])
-        spare = (1 - self.threshold) / (1 + self.threshold)
-        remembered = 2 + _REMEMBERED_SHINGLES // int(most_shingles.max())
-        shingles = lru_cache(remembered)(self._shingles)
+        shingles, sizes = _shingle_sets(*self._end_to_end(lines), self.shingle_length)
+        ends = np.cumsum(sizes)
+        sets = [shingles[start:end] for start, end in zip((ends - sizes).tolist(), ends.tolist())]
+        bits = mix(shingles.astype(np.uint64)) % np.uint64(64 * _SKETCH_WORDS)
+        words = np.repeat(np.arange(len(lines)) * _SKETCH_WORDS, sizes) + (bits >> np.uint64(6)).view(np.int64)
+        sketches = np.zeros((len(lines), _SKETCH_WORDS), np.uint64)
+        np.bitwise_xor.at(sketches.ravel(), words, np.uint64(1) << (bits & np.uint64(63)))
 
         def matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            unshared = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1)
-            result = unshared <= np.ceil(spare * (most_shingles[left] + most_shingles[right]))
-            for pair in np.flatnonzero(result):
-                ours, theirs = shingles(lines[left[pair]]), shingles(lines[right[pair]])
-                shared = len(ours & theirs)
-                result[pair] = shared / (len(ours) + len(theirs) - shared) >= self.threshold
-            return result
+            both = sizes[left] + sizes[right]
+            unshared = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1, dtype=np.int64)
+            shared = (both - np.maximum(unshared, abs(sizes[left] - sizes[right]))) // 2
+            if len(close := np.flatnonzero(shared / (both - shared) >= self.threshold)):
+                shared[close] = [_common(sets[one], sets[other]) for one, other in zip(left[close], right[close])]
+            return shared / (both - shared) >= self.threshold
 
         return matches
 
-    def _shingles(self, line: str) -> set[str]:
-        length = self.shingle_length
-        return {line[start : start + length] for start in range(max(len(line) - length + 1, 1))}
-
-    def _shingle_cells(self, lines: Sequence[str], bins: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each shingle its cell in a table of `bins` columns per line, and a 32-bit hash.
-
-        Stretches that reach from one line into the next get a cell in an extra last row.
-        """
+    def _end_to_end(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The code points of all lines, each padded to one shingle at least, and how many each line has."""
         padded = [line.ljust(self.shingle_length, _PADDING) for line in lines]
-        lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-        hashes = window_hashes(_code_points("".join(padded)), self.shingle_length)
-        rows = np.repeat(np.arange(len(lines)) * bins, lengths)
-        rows[np.cumsum(lengths)[:, None] - np.arange(1, self.shingle_length)] = len(lines) * bins
-        columns = (hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)
-        return rows[: len(hashes)] + columns.view(np.int64), hashes.astype(np.uint32)
+        return np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), np.fromiter(map(len, padded), np.int64)
 
     def _signatures(self, lines: Sequence[str]) -> np.ndarray:
         bins, unfilled = self.bands * self.band_rows, np.iinfo(np.uint32).max
-        cells, hashes = self._shingle_cells(lines, bins)
+        characters, lengths = self._end_to_end(lines)
+        hashes = window_hashes(characters.astype(np.uint64), self.shingle_length)
+        # Stretches that reach from one line into the next fall into an extra last row of bins.
+        rows = np.repeat(np.arange(len(lines)) * bins, lengths)
+        rows[np.cumsum(lengths)[:, None] - np.arange(1, self.shingle_length)] = len(lines) * bins
+        cells = rows[: len(hashes)] + ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).view(np.int64)
         smallest = np.full((len(lines) + 1) * bins, unfilled, np.uint32)
-        np.minimum.at(smallest, cells, hashes >> np.uint32(1))
+        np.minimum.at(smallest, cells, hashes.astype(np.uint32) >> np.uint32(1))
 
         signatures = smallest[:-bins].copy()
         empty = np.flatnonzero(signatures == unfilled)
@@ -110,11 +103,6 @@ class LineSimilarity:
             empty, column = empty[unlucky], column[unlucky]
         return signatures
 
-    def _sketches(self, lines: Sequence[str]) -> np.ndarray:
-        bits = np.zeros((len(lines) + 1) * _SKETCH_BITS, bool)
-        bits[self._shingle_cells(lines, _SKETCH_BITS)[0]] = True
-        return np.packbits(bits[:-_SKETCH_BITS]).view(np.uint64).reshape(len(lines), -1)
-
     @cached_property
     def _lenders(self) -> np.ndarray:
         """Row k tells each bin how far away the k-th bin is that it asks. Each asks every bin once."""
@@ -123,8 +111,32 @@ class LineSimilarity:
         return orders - np.arange(bins)
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+def _shingle_sets(characters: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each line in turn, as numbers that are equal only for equal shingles, and how many."""
+    occurs = np.zeros(characters.max() + 1, np.int64)
+    occurs[characters] = 1
+    digits, digit_bits = (np.cumsum(occurs) - 1)[characters], int(occurs.sum()).bit_length()
+    codes, code_bits = np.zeros(len(characters) - width + 1, np.int64), 0
+    for offset in range(width):
+        if len(lengths).bit_length() + code_bits + digit_bits > 63:
+            codes, code_bits = np.unique(codes, return_inverse=True)[1], len(codes).bit_length()
+        codes <<= digit_bits
+        codes |= digits[offset : offset + len(codes)]
+        code_bits += digit_bits
+
+    line_nos = np.repeat(np.arange(len(lengths)), lengths)
+    line_nos[np.cumsum(lengths)[:, None] - np.arange(1, width)] = len(lengths)
+    codes |= line_nos[: len(codes)] << code_bits
+    codes.sort()
+    codes = codes[run_starts(codes)]
+    bounds = np.searchsorted(codes, np.arange(len(lengths) + 1) << code_bits)
+    return codes[: bounds[-1]] & (2**code_bits - 1), np.diff(bounds)
+
+
+def _common(ours: np.ndarray, theirs: np.ndarray) -> int:
+    both = np.concatenate([ours, theirs])
+    both.sort()
+    return np.count_nonzero(both[1:] == both[:-1])
 
 
 def _steps(lines: Sequence[str]) -> list[slice]:
