@@ -146,7 +146,7 @@ def threat(tags: Iterable[Tag]) -> Transducer:
 
 
 class AbuseGrammar:
-    """The composed transducers with a lexicon. `insults` adds words or stems, with weights up to 1, to the English ones."""
+    """The composed transducers with a lexicon, to which `insults` adds words or stems with weights up to 1."""
 
     def __init__(self, insults: Mapping[str, float]):
         self._grammar = reported_speech()
@@ -161,7 +161,8 @@ class AbuseGrammar:
         """For each text, False if it has no insult or violent verb at all. This is much faster than splitting it."""
         terms, folded = self._terms, pa.array(map(_folded, texts), pa.large_string())
         groups = (terms[start : start + _TERMS_PER_SEARCH] for start in range(0, len(terms), _TERMS_PER_SEARCH))
-        return np.any([pc.match_substring_regex(folded, "|".join(map(_search_pattern, group))) for group in groups], axis=0)
+        patterns = ("|".join(map(_search_pattern, group)) for group in groups)
+        return np.any([pc.match_substring_regex(folded, pattern) for pattern in patterns], axis=0)
 
     def clauses(self, tokens: Sequence[str]) -> Iterator[Clause]:
         """The matching clauses of a text's tokens. A quotation may span clauses, but not lines."""
@@ -181,7 +182,8 @@ class AbuseGrammar:
         role = "quote" if word in _QUOTES else self._roles.get(word, "word")
         if word[: STEM_LENGTHS[0]] not in self._beginnings:
             return ((role, 1.0),)
-        weight = max({"insult": 1.0, "jibe": JIBE_WEIGHT}.get(role, 0.0), *(self._insults.get(t, 0.0) for t in terms_of(word)))
+        learnt = (self._insults.get(term, 0.0) for term in terms_of(word))
+        weight = max({"insult": 1.0, "jibe": JIBE_WEIGHT}.get(role, 0.0), *learnt)
         plain = ("word" if role in ("insult", "jibe") else role, 1.0)
         return (plain, ("insult", weight)) if weight else (plain,)
 

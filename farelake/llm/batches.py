@@ -33,7 +33,7 @@ def text_pieces(batches: Batches, column: str = "text", size: int = TEXT_BYTES_P
 
 
 def gathered(batches: Batches, size: int, whole: str | None = None) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about `size` bytes. Adjacent rows with one value in the column `whole` stay together."""
+    """The same rows in pieces of about `size` bytes. Adjacent rows that agree in the column `whole` stay together."""
     waiting, waiting_bytes = [], 0
     for batch in filter(len, batches):
         if waiting_bytes >= size:

@@ -198,4 +198,5 @@ def _decoded(batches: Batches, vocabulary: Vocabulary, readable: bool) -> Batche
     decoder = Decoder(vocabulary, readable)
     for batch in batches:
         id_lists = (ids.values.fill_null(-1).to_numpy() if ids.is_valid else _NO_IDS for ids in batch["token_ids"])
-        yield batch.append_column("decoded_text", pa.array(["".join(decoder.decode(ids)) for ids in id_lists], pa.string()))
+        texts = ["".join(decoder.decode(ids)) for ids in id_lists]
+        yield batch.append_column("decoded_text", pa.array(texts, pa.string()))

@@ -26,7 +26,7 @@ MAX_FILTER_BITS = 2**29
 _FILTER_BITS_PER_GRAM = 4096
 
 # Kana and Han characters are written without spaces, so each counts as a word.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 _MATCH_FIELDS = pa.struct({
@@ -62,7 +62,7 @@ class LeakRule:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """For each row of `docs`: `doc_id`, `contaminated`, the `item_id` and `similarity` of its best match, and `matches`.
+    """For each row of `docs`: `doc_id`, `contaminated`, the best match's `item_id` and `similarity`, and all `matches`.
 
     `benchmark` has an integer `item_id` and a `text`. Each match gives an item with its best `score` and `similarity`,
     and the characters `start` to `end` that align. The most similar comes first, and of equals the smallest item id.
@@ -98,7 +98,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         seeded = seeded.agg(F.collect_set("places").alias("places")).where(F.size("places") >= F.col("seeds_needed"))
         pairs = scratch.store(seeded.select("document", "item", F.sort_array(F.flatten("places")).alias("places")))
         candidates = balanced_join(pairs, items.drop("grams"), ["item"]).groupBy("document")
-        candidates = scratch.store(candidates.agg(F.collect_list(F.struct("item_id", "words", "places")).alias("items")))
+        candidates = scratch.store(candidates.agg(F.expr("collect_list(struct(item_id, words, places)) AS items")))
 
         passages = with_findings(texts_of(docs), candidates, "inner").select("document", "row.text", "items")
         schema = f"document {keyed.dtypes[0][1]}, matches {_MATCHES}"
@@ -121,14 +121,18 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
         for batch in batches:
             words = [_word_hashes(text) for text in batch["text"].to_pylist()]
             grams = [np.unique(window_hashes(hashes, seed_words)) for hashes in words]
-            words, grams = (pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64())) for rows in (words, grams))
+            words, grams = _as_signed_lists(words), _as_signed_lists(grams)
             yield batch.drop_columns("text").append_column("words", words).append_column("grams", grams)
 
-    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    rows = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").dropna(subset="text").distinct()
     rows = rows.withColumn("item", F.monotonically_increasing_id())
     return map_batches(rows, split, "item_id long, item long, words array<long>, grams array<long>")
 
 
+def _as_signed_lists(rows: list[np.ndarray]) -> pa.Array:
+    return pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64()))
+
+
 def _bit_table(item_grams: DataFrame) -> np.ndarray:
     """Bytes in which the bit of every n-gram of the benchmark is set. Tasks fill in blocks of 4 kB each."""
     block_bits = 2**15

@@ -37,6 +37,7 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NUMBER_START, _NUMBER_END = r"(?=\d)(?<!\d\.)", r"(?!\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]"
+_HEXTET = f"(?::{_HEX}{{1,4}})"
 _NAME_WORD = r"\p{Lu}(?:\p{Ll}|'\p{Lu})\p{L}{0,40}(?:-\p{Lu}\p{L}{1,40})?"
 
 # Where several forms fit, the first one counts.
@@ -52,7 +53,7 @@ FORMS = (
     Form("card", "", _NUMBER_START + r"(?:(?:\d{4}[ -]?){3}\d{4}|3\d{3}[ -]?\d{6}[ -]?\d{4,5})" + _NUMBER_END),
     Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", "", _NUMBER_START + rf"(?:{_OCTET}\.){{3}}{_OCTET}" + _NUMBER_END),
-    Form("ipv6", "", rf"[23fF]{_HEX}{{3}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"),
+    Form("ipv6", "", rf"[23fF]{_HEX}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"),
     Form("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + _NUMBER_END),
     Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}" + _NUMBER_END),
 )

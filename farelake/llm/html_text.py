@@ -10,7 +10,7 @@ BLOCK_ELEMENTS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr li main nav ol option p pre section summary table td th tr ul".split()
 )
 # The elements that link to something, with the attribute that holds the address.
-LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src", "script": "src", "form": "action"}
+LINK_ATTRIBUTES = dict(a="href", area="href", link="href", img="src", iframe="src", script="src", form="action")
 
 # Every part ends at the end of the page if nothing closes it, so a match never has to be given up and tried again.
 _INSIDE_TAG = r"""(?:=\s*"[^"]*"?|=\s*'[^']*'?|[^>=]+|=)*"""
@@ -24,7 +24,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))
 
 
 class Page(NamedTuple):
-    """The text has the title as its first line, then a line per block. A link has a `path`, a `url` and maybe a `text`."""
+    """The text is the title and then a line per block. A link has a `path`, a `url` and perhaps a `text`."""
 
     text: str
     title: str | None

@@ -126,7 +126,8 @@ def _pack_band_keys(batches: Batches, similarity: LineSimilarity, shards: int) -
     for piece in gathered(batches, _TEXT_BYTES_PER_PACK):
         lines = list({line for text in piece["text"].to_pylist() for line in text.split("\n") if line.lstrip(_BLANKS)})
         hashes = np.array([xxhash.xxh64_intdigest(line, _SPARK_HASH_SEED) for line in lines], np.uint64).view(np.int64)
-        buckets, hashes, starts, is_shared = _by_bucket(similarity.band_keys(lines).ravel(), hashes.repeat(similarity.bands))
+        band_keys = similarity.band_keys(lines).ravel()
+        buckets, hashes, starts, is_shared = _by_bucket(band_keys, hashes.repeat(similarity.bands))
         leaders = np.minimum.reduceat(hashes, starts)
         salts = np.repeat(np.add.reduceat(hashes, starts), np.diff(starts, append=len(hashes)))
 
@@ -142,7 +143,8 @@ def _pack_band_keys(batches: Batches, similarity: LineSimilarity, shards: int) -
 
 def _shared_band_keys(batches: Batches) -> Batches:
     for piece in gathered(batches, 16 * BAND_KEYS_PER_SHARD, whole="shard"):
-        buckets, hashes, starts, is_shared = _by_bucket(*(piece[name].flatten().to_numpy() for name in ("buckets", "hashes")))
+        buckets, hashes = (piece[name].flatten().to_numpy() for name in ("buckets", "hashes"))
+        buckets, hashes, starts, is_shared = _by_bucket(buckets, hashes)
         leaders = np.repeat(np.minimum.reduceat(hashes, starts), np.diff(starts, append=len(hashes)))
         yield pa.record_batch({"bucket": buckets[is_shared], "hash": hashes[is_shared], "leader": leaders[is_shared]})
 
@@ -180,7 +182,7 @@ def _fetch_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _tiles_with_leaders(texts: DataFrame, block_rows: int) -> DataFrame:
     """Tiles of a leader and a block of the lines that follow it."""
-    followers = texts.where("leader != hash").groupBy(F.col("leader").alias("bucket")).agg(F.count("*").alias("entries"))
+    followers = texts.where("leader != hash").groupBy("leader").count().toDF("bucket", "entries")
     roles = texts.select("*", F.explode(F.array_distinct(F.array("hash", "leader"))).alias("bucket"))
     sized = roles.join(followers, "bucket").withColumn("probes", F.lit(1))
     tiles = tiles_of(F.col("bucket") == F.col("hash"), F.col("bucket") != F.col("hash"), block_rows)

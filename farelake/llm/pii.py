@@ -37,10 +37,12 @@ def pseudonymise(docs: DataFrame, key: str | bytes) -> DataFrame:
         assigned = _assign(mentions.select(*_ENTITY).distinct(), key.encode() if isinstance(key, str) else key, scratch)
         spelt = surrogates.spelt_like(F.col("kind"), F.col("body"), F.col("surrogate")).alias("surrogate")
         replaced = balanced_join(mentions, assigned, _ENTITY).groupBy("document")
-        found = materialize(replaced.agg(F.sort_array(F.collect_set(F.struct("place", "kind", "lead", spelt))).alias("found")))
+        in_order = F.sort_array(F.collect_set(F.struct("place", "kind", "lead", spelt)))
+        found = materialize(replaced.agg(in_order.alias("found")))
 
     text, replacements = F.col("row.text"), F.coalesce("found", F.array().cast(found.schema["found"].dataType))
-    pieces = F.zip_with(F.split(text, mention_pattern(text)), "found", lambda gap, new: F.concat_ws("", gap, new["lead"], new["surrogate"]))
+    gaps = F.split(text, mention_pattern(text))
+    pieces = F.zip_with(gaps, "found", lambda gap, new: F.concat_ws("", gap, new["lead"], new["surrogate"]))
     return with_findings(docs, found).select(
         "document.doc_id",
         F.when(F.col("found").isNull(), text).otherwise(F.array_join(pieces, "")).alias("text"),

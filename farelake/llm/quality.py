@@ -161,7 +161,8 @@ def _loss_sums(features: np.ndarray, weights: np.ndarray, label: int) -> np.ndar
     margins = label * (features @ weights)
     wrong = (1 - np.tanh(margins / 2)) / 2
     hessian = (features.T * (wrong * (1 - wrong))) @ features
-    return np.concatenate([[len(features), np.logaddexp(0, -margins).sum()], -label * wrong @ features, hessian.ravel()])
+    loss, gradient = np.logaddexp(0, -margins).sum(), -label * wrong @ features
+    return np.concatenate([[len(features), loss], gradient, hessian.ravel()])
 
 
 def _risks(rows: DataFrame, weights: np.ndarray, prior: float, penalty: float) -> tuple[_Quadratic, _Quadratic]:
@@ -172,7 +173,8 @@ def _risks(rows: DataFrame, weights: np.ndarray, prior: float, penalty: float) -
         for batch in batches:
             everything = batch["features"].flatten().to_numpy().reshape(-1, _SIZE).astype(np.float64)
             positives = everything[batch["trusted"].to_numpy(zero_copy_only=False)]
-            sums += [_loss_sums(part, weights, label) for part, label in ((positives, 1), (positives, -1), (everything, -1))]
+            parts = (positives, 1), (positives, -1), (everything, -1)
+            sums += [_loss_sums(part, weights, label) for part, label in parts]
         yield pa.record_batch({"place": np.arange(sums.size), "part": sums.ravel()})
 
     totals = map_batches(rows, add_up, "place long, part double").groupBy("place").sum("part").collect()
@@ -213,7 +215,7 @@ def _best_bin_prior(rows: DataFrame, weights: np.ndarray) -> float:
     """The share of good documents.
 
     Above any score, the share of all documents is at least the prior times the share of the trusted ones, and just
-    that where no bad document reaches. The score with the lowest upper confidence bound on the ratio gives the estimate.
+    that where no bad document reaches. The estimate is their ratio at the score where its upper bound is lowest.
     """
     bins = rows.groupBy(F.floor(_probability(weights) * SCORE_BINS)).agg(F.count("*"), F.count_if("trusted")).collect()
     everything, trusted = np.cumsum(np.array(sorted(bins, reverse=True))[:, 1:], axis=0).T

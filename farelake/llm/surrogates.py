@@ -93,7 +93,10 @@ def propose(key: bytes, kind: Column, value: Column, attempt: Column, seed: Colu
 
 def _given_name_map(key: bytes) -> Column:
     """Each name maps to the next of its script and gender, in an order that the key decides."""
-    cycles = [sorted(names.split(), key=lambda name: hmac.digest(key, name.encode(), "sha256")) for names in GIVEN_NAMES.values()]
+    cycles = [
+        sorted(names.split(), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+        for names in GIVEN_NAMES.values()
+    ]
     pairs = (f"{name}:{following}" for cycle in cycles for name, following in zip(cycle, cycle[1:] + cycle[:1]))
     return F.str_to_map(F.lit(",".join(pairs)))
 

@@ -48,14 +48,15 @@ class ArrayMerger:
             stays = wanted != self._no_merge
             places = _without_overlaps(np.flatnonzero((ranks == wanted) & stays))
 
-            symbols[places], is_last[places], stays[places + 1] = self._merged[ranks[places]], is_last[places + 1], False
+            symbols[places] = self._merged[ranks[places]]
+            is_last[places], stays[places + 1] = is_last[places + 1], False
             is_new = np.zeros(len(symbols), bool)
             is_new[places] = True
             survivors[open_sequences] -= np.add.reduceat(is_new, starts, dtype=np.int64)
             open_sequences = open_sequences[lowest != self._no_merge]
 
             left_over = np.flatnonzero(stays)
-            symbols, is_last, ranks, is_new = symbols[left_over], is_last[left_over], ranks[left_over], is_new[left_over]
+            symbols, is_last, ranks, is_new = (values[left_over] for values in (symbols, is_last, ranks, is_new))
             is_new[:-1] |= is_new[1:]
             changed = np.flatnonzero(is_new)
             ranks[changed] = self._ranks_at(changed, symbols, is_last)
@@ -117,7 +118,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Batches) -> Batches:
         counter = TokenCounter(Vocabulary(definition.value))
         for piece in text_pieces(batches):
-            n_bytes, n_tokens = pc.binary_length(piece["text"]).cast(pa.int64()), counter.count(piece["text"].to_pylist())
+            n_bytes = pc.binary_length(piece["text"]).cast(pa.int64())
+            n_tokens = counter.count(piece["text"].to_pylist())
             yield pa.record_batch({"doc_id": piece["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 
     return map_batches(texts_of(docs), run, "doc_id long, n_bytes long, n_tokens long")

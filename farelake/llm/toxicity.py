@@ -61,7 +61,9 @@ class ToxicityModel:
         return map_batches(packed, keep_clean, packed.schema).select("row.*")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS) -> ToxicityModel:
+def fit(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+) -> ToxicityModel:
     """Learn from the documents that `labels` marks by `doc_id` with a `label` of 1 for toxic or 0 for clean.
 
     At most `max_examples` labelled documents are used, chosen by a hash of the id, and at most `max_terms` insults
@@ -113,12 +115,16 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> d
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
                 by_label[label == 1].update(set(tokens_of(text)))
             for is_toxic, words in filter(lambda pair: pair[1], by_label.items()):
-                yield pa.record_batch({"word": list(words), "examples": list(words.values()), "is_toxic": pa.repeat(is_toxic, len(words))})
+                counts = pa.record_batch({"word": list(words), "examples": list(words.values())})
+                yield counts.append_column("is_toxic", pa.repeat(is_toxic, len(words)))
 
     words = map_batches(examples, count_words, "word string, examples long, is_toxic boolean").groupBy("word")
-    words = words.agg(F.expr("sum(if(is_toxic, examples, 0)) AS toxic"), F.expr("sum(if(is_toxic, 0, examples)) AS clean"))
-    stems = (F.when(F.length("word") >= size, F.concat(F.substring("word", 1, size), F.lit(STEM_MARK))) for size in STEM_LENGTHS)
-    terms = words.where(F.col("word").rlike(r"^\p{L}")).withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    words = words.agg(
+        F.expr("sum(if(is_toxic, examples, 0)) AS toxic"), F.expr("sum(if(is_toxic, 0, examples)) AS clean")
+    )
+    stems = (F.expr(f"if(length(word) >= {size}, left(word, {size}) || '{STEM_MARK}', NULL)") for size in STEM_LENGTHS)
+    term = F.explode(F.array_compact(F.array("word", *stems)))
+    terms = words.where(F.col("word").rlike(r"^\p{L}")).withColumn("term", term)
     terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     suspects = terms.where((F.col("toxic") >= 2) & (F.expr("toxic / (toxic + clean)") >= (1 + toxic_share) / 2))
     weight = F.expr("(toxic + 2 - 2 * sqrt(toxic * clean / (toxic + clean) + 1)) / (toxic + clean + 4) AS weight")

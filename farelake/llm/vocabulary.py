@@ -81,7 +81,8 @@ class Vocabulary:
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         pattern = _word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers"))
         steps = _steps(settings["normalizer"], "normalizers")
-        self._normalisers = [_normaliser(step) for step in steps if step != _FOLD_SPACE or pattern == BYTE_LEVEL_PATTERN]
+        steps = [step for step in steps if step != _FOLD_SPACE or pattern == BYTE_LEVEL_PATTERN]
+        self._normalisers = list(map(_normaliser, steps))
         self._word = _for_settled_characters(pattern)
         self._front_settings = settings | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = None

@@ -25,7 +25,7 @@ from farelake.sources.folders import list_files, open_file
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 
-_ARCHIVED = pa.schema({"file_name": pa.string(), "record_no": pa.int64(), "record": pa.binary(), "problem": pa.string()})
+_ARCHIVED = pa.schema(dict(file_name=pa.string(), record_no=pa.int64(), record=pa.binary(), problem=pa.string()))
 _DERIVED = pa.schema({
     "warc_type": pa.string(),
     "record_id": pa.string(),
@@ -73,7 +73,8 @@ def derive_records(records: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
             derived = [_derivatives(record) for record in batch["record"].to_pylist()]
             sources = pa.array([place for place, rows in enumerate(derived) for _ in rows], pa.int64())
             rows = pa.RecordBatch.from_pylist([row for rows in derived for row in rows], _DERIVED)
-            yield pa.record_batch([*(batch[name].take(sources) for name in carry), *rows.columns], [*carry, *_DERIVED.names])
+            carried = [batch[name].take(sources) for name in carry]
+            yield pa.record_batch([*carried, *rows.columns], [*carry, *_DERIVED.names])
 
     schema = records.select(*carry).schema
     for field in from_arrow_schema(_DERIVED):
@@ -167,7 +168,9 @@ def _page_of(response: Message) -> Page | None:
     return parse_page(text) if media_type or text.lstrip().startswith("<") else None
 
 
-def _envelope(source: Message, response: Message, page: Page | None, block_digest: str | None, payload_digest: str) -> dict:
+def _envelope(
+    source: Message, response: Message, page: Page | None, block_digest: str | None, payload_digest: str
+) -> dict:
     about_response = {
         "Response-Message": dict(zip(("Version", "Status", "Reason"), response.first_line.split(None, 2))),
         "Headers": response.as_json(),

@@ -63,7 +63,8 @@ def parse_record(data: bytes) -> Message:
 
 def build_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     """A whole record with its length. Fields without a value are left out, and line breaks in a value are escaped."""
-    lines = [f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields if value is not None]
+    lines = (f"{name}: {value}" for name, value in fields if value is not None)
+    lines = [line.replace("\r", "%0D").replace("\n", "%0A") for line in lines]
     return "\r\n".join([VERSION, *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + RECORD_END
 
 

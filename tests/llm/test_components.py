@@ -37,7 +37,9 @@ def test_local_union_find_points_each_value_at_the_smallest_of_its_set(links):
     sets = UnionFind(values)
     sets.unite(np.arange(0, len(values), 2), np.arange(1, len(values), 2))
     expected = smallest_reachable(values.tolist(), links)
-    assert dict(zip(*sets.forest().to_pydict().values())) == {key: root for key, root in expected.items() if key != root}
+    assert dict(zip(*sets.forest().to_pydict().values())) == {
+        key: root for key, root in expected.items() if key != root
+    }
 
 
 def test_chains_and_hubs_that_span_many_tasks_are_joined(spark):

@@ -46,11 +46,17 @@ def test_copies_and_edited_copies_are_found_and_chance_overlaps_are_not(spark):
         8: " ".join(reversed(words)),
         9: "東京は日本の首都です",
     }
-    texts = {number: f"İ {prose(number, 40)} {passage} {prose(number + 20, 40)}" for number, passage in passages.items()}
-    items = benchmark(spark, [(1, ITEM), (1, ITEM), (2, OTHER_ITEM), (3, None), (4, ""), (5, "and also"), (None, passages[9])])
+    texts = {
+        number: f"İ {prose(number, 40)} {passage} {prose(number + 20, 40)}" for number, passage in passages.items()
+    }
+    items = benchmark(
+        spark, [(1, ITEM), (1, ITEM), (2, OTHER_ITEM), (3, None), (4, ""), (5, "and also"), (None, passages[9])]
+    )
     found = {row["doc_id"]: row for row in records(find_contamination(corpus(spark, texts.items()), items))}
 
-    matched = {number: [match["item_id"] for match in row["matches"]] for number, row in found.items() if row["contaminated"]}
+    matched = {
+        number: [match["item_id"] for match in row["matches"]] for number, row in found.items() if row["contaminated"]
+    }
     assert matched == {1: [1], 2: [1], 3: [1], 4: [1], 5: [2], 6: [2, 1], 9: [None]}
     assert [found[number]["similarity"] for number in (1, 2, 3, 4, 5, 7)] == [1, 1, 39 / 60, 49 / 60, 15 / 60, None]
     for number in (1, 2, 4):

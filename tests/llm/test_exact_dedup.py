@@ -27,13 +27,17 @@ def test_the_query_matches_its_sql(spark, data_folder):
 def test_groups_that_splitters_cut_are_joined_again(spark, keep, best):
     texts = {number: "the same long beginning " * 3 + str(number % 3 and number % 40) for number in range(600)}
     groups = {text: [number for number in texts if texts[number] == text] for text in texts.values()}
-    expected = [(number, best(groups[text]), len(groups[text]), number == best(groups[text])) for number, text in texts.items()]
+    expected = [
+        (number, best(groups[text]), len(groups[text]), number == best(groups[text])) for number, text in texts.items()
+    ]
     assert bag(exact_duplicates(corpus(spark, texts.items()), keep=keep, partitions=17), *VERDICT) == Counter(expected)
 
 
 def test_odd_rows(spark):
     long = "é" * 2_000_000
-    rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "a"), (None, "b"), (4, long + "x"), (5, long + "y"), (6, "A")]
+    rows = [
+        (1, None), (2, ""), (3, "a"), (3, "a"), (None, "a"), (None, "b"), (4, long + "x"), (5, long + "y"), (6, "A")
+    ]
     result = exact_duplicates(corpus(spark, rows), partitions=4).toArrow().to_pylist()
     assert bag(result, *VERDICT) == Counter([
         (1, 1, 2, True), (2, 1, 2, False), (3, 3, 3, True), (3, 3, 3, False), (None, 3, 3, False),
@@ -43,7 +47,9 @@ def test_odd_rows(spark):
 
 
 def test_a_normalisation_decides_what_is_equal(spark):
-    result = exact_duplicates(corpus(spark, [(1, "Cab  Rank\n"), (2, " cab rank"), (3, "cabrank")]), fold_case_and_space)
+    result = exact_duplicates(
+        corpus(spark, [(1, "Cab  Rank\n"), (2, " cab rank"), (3, "cabrank")]), fold_case_and_space
+    )
     assert bag(result, "doc_id", "keep_id") == Counter([(1, 1), (2, 1), (3, 3)])
 
 

@@ -46,7 +46,9 @@ def test_the_first_line_of_each_component_stays(spark):
     docs = {number: draw.choices(pool, k=draw.randint(1, 9)) for number in range(130)}
 
     sets = {line: shingles(line) for lines in docs.values() for line in lines if line.strip()}
-    component = smallest_reachable(sets, (pair for pair in combinations(sets, 2) if jaccard(*map(sets.get, pair)) >= 0.8))
+    component = smallest_reachable(
+        sets, (pair for pair in combinations(sets, 2) if jaccard(*map(sets.get, pair)) >= 0.8)
+    )
     assert 80 < len(set(component.values())) < len(sets) - 80
     keepers, expected = {}, []
     for number, lines in docs.items():
@@ -57,14 +59,18 @@ def test_the_first_line_of_each_component_stays(spark):
         text = "\n".join(line for line_no, line in enumerate(lines) if line_no not in removed)
         expected.append({"doc_id": number, "text": text, "removed_lines": removed})
 
-    result = deduplicate_lines(corpus(spark, ((number, "\n".join(lines)) for number, lines in docs.items())), block_rows=4)
+    result = deduplicate_lines(
+        corpus(spark, ((number, "\n".join(lines)) for number, lines in docs.items())), block_rows=4
+    )
     assert records(result.orderBy("doc_id")) == expected
 
 
 def test_odd_rows_keep_their_columns(spark):
     long = prose(1, 60_000)
     same = [(1, None), (2, ""), (3, "\n \n\n"), (4, long), (None, "first of all"), *enumerate(AWKWARD_TEXTS, 10)]
-    docs = corpus(spark, [*same, (5, edited(long, 7)), (6, "twice\ntwice\nfirst of all"), (6, "twice\ntwice\nfirst of all")])
+    docs = corpus(
+        spark, [*same, (5, edited(long, 7)), (6, "twice\ntwice\nfirst of all"), (6, "twice\ntwice\nfirst of all")]
+    )
     result = drop_duplicate_lines(docs)
     assert result.dtypes == docs.dtypes
     assert bag(result, "doc_id", "text") == Counter([*same, (5, ""), (6, "twice"), (6, "twice")])

@@ -45,7 +45,9 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, folder):
     assert removed == [Counter([2]), Counter(), Counter([4, 7, 9]), Counter([5])]
     assert bag(docs.where("doc_id = 3"), "text", "n_chars") == Counter([(prose(3, 80), len(prose(3, 80)))])
     encoded = records(encode(spark, docs, folder))
-    assert {row["doc_id"]: row["n_tokens"] > 0 for row in encoded} == {1: True, 3: True, 6: False, 8: True, 9: True, None: True}
+    assert {row["doc_id"]: row["n_tokens"] > 0 for row in encoded} == {
+        1: True, 3: True, 6: False, 8: True, 9: True, None: True
+    }
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, folder):

@@ -20,7 +20,9 @@ def test_the_prior_is_found_and_the_weights_minimise_the_non_negative_risk(spark
     draw = np.random.default_rng(5)
     is_good = np.arange(3000) < 1800
     features = np.zeros((3000, len(quality.FEATURES)), np.float32)
-    features[:, 0], features[:, 1], features[:, 2] = 1, draw.normal(np.where(is_good, 1, -1), 0.4), draw.normal(size=3000)
+    features[:, 0], features[:, 1], features[:, 2] = 1, draw.normal(
+        np.where(is_good, 1, -1), 0.4
+    ), draw.normal(size=3000)
     is_trusted = is_good & (draw.random(3000) < 0.3)
     rows = table(spark, "doc_id long, features array<float>", list(enumerate(features.tolist())))
     model = quality.fit(rows, table(spark, "doc_id long", [(int(number),) for number in np.flatnonzero(is_trusted)]))
@@ -48,5 +50,7 @@ def test_odd_rows(spark):
 
 def test_without_trusted_documents_nothing_is_decided(spark):
     nothing = table(spark, "doc_id long", [])
-    assert bag(quality.score_quality(corpus(spark, [(1, "some words"), (2, None)]), nothing)) == {(1, 0.5): 1, (2, 0.0): 1}
+    assert bag(quality.score_quality(corpus(spark, [(1, "some words"), (2, None)]), nothing)) == {
+        (1, 0.5): 1, (2, 0.0): 1
+    }
     assert quality.score_quality(corpus(spark, []), nothing).count() == 0

@@ -34,7 +34,9 @@ def test_no_link_is_missed_in_crowded_buckets(spark, max_distance, segments):
     flips = (draw.sample(range(draw.choice([24, 64])), draw.randint(0, 2 * max_distance)) for _ in range(700))
     values = {draw.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips}
     signed = [value - 2**64 * (value >> 63) for value in values]
-    close = [(one, other) for one, other in combinations(signed, 2) if ((one ^ other) % 2**64).bit_count() <= max_distance]
+    close = [
+        (one, other) for one, other in combinations(signed, 2) if ((one ^ other) % 2**64).bit_count() <= max_distance
+    ]
     with Scratch(spark) as scratch:
         rows = table(spark, "vertex long", [(value,) for value in signed])
         found = dict(connected_components(hamming_links(rows, scratch, max_distance, segments, 8), scratch).collect())
@@ -44,14 +46,18 @@ def test_no_link_is_missed_in_crowded_buckets(spark, max_distance, segments):
 def test_groups_equal_those_of_all_pairs_with_odd_rows_among_them(spark):
     texts = dict(enumerate([None, *AWKWARD_TEXTS, *(edited(prose(seed % 3, 400), seed) for seed in range(40))]))
     bits = {number: plain_fingerprint(text) for number, text in texts.items()}
-    first = smallest_reachable(bits, (pair for pair in combinations(bits, 2) if (bits[pair[0]] ^ bits[pair[1]]).bit_count() <= 3))
+    first = smallest_reachable(
+        bits, (pair for pair in combinations(bits, 2) if (bits[pair[0]] ^ bits[pair[1]]).bit_count() <= 3)
+    )
     expected = [(number, f"{bits[number]:016x}", first[number]) for number in [*texts, 20]] + [(None, "0" * 16, 0)]
     assert len(set(first.values())) < len(set(bits.values()))
     assert bag(near_duplicates(corpus(spark, [*texts.items(), (20, texts[20]), (None, "")]))) == Counter(expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    docs = corpus(spark, [(1, "a b c"), (1, "a b c"), (2, "A  b c"), (1, "other words here"), (4, None), (5, ""), (None, "z")])
+    docs = corpus(
+        spark, [(1, "a b c"), (1, "a b c"), (2, "A  b c"), (1, "other words here"), (4, None), (5, ""), (None, "z")]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([(1, "a b c"), (1, "other words here"), (4, None), (None, "z")])

@@ -28,7 +28,9 @@ LONG_TEXTS = [prose(1, 30_000), prose(2, 3000).replace(" ", ""), "ab" * 5000, "
 @cache
 def tools(name: str):
     vocabulary = Vocabulary(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    return Tokenizer.from_file(tokenizer_file(name)), bpe.Encoder(vocabulary), bpe.Decoder(vocabulary), TokenCounter(vocabulary)
+    return Tokenizer.from_file(
+        tokenizer_file(name)
+    ), bpe.Encoder(vocabulary), bpe.Decoder(vocabulary), TokenCounter(vocabulary)
 
 
 def library_ids(name: str, text: str | None) -> list[int]:
@@ -123,8 +125,12 @@ def test_the_queries_match_the_library(spark, data_folder):
 
 
 def test_odd_rows_make_an_exact_round_trip_and_are_counted(spark):
-    rows, path = [*enumerate([None, *AWKWARD_TEXTS, *LONG_TEXTS]), (None, "twice"), (None, "twice")], tokenizer_file(BYTES)
-    assert bag(bpe.decode(bpe.encode(corpus(spark, rows), path), path)) == Counter((key, text or "") for key, text in rows)
+    rows, path = [
+        *enumerate([None, *AWKWARD_TEXTS, *LONG_TEXTS]), (None, "twice"), (None, "twice")
+    ], tokenizer_file(BYTES)
+    assert bag(bpe.decode(bpe.encode(corpus(spark, rows), path), path)) == Counter(
+        (key, text or "") for key, text in rows
+    )
     expected = Counter((key, len((text or "").encode()), len(library_ids(BYTES, text))) for key, text in rows)
     assert bag(count_tokens(corpus(spark, rows), path)) == expected
     gaps = table(spark, "doc_id long, token_ids array<int>", [(1, None), (2, [None, 64])])

@@ -46,22 +46,30 @@ def test_composition_finds_the_heaviest_path_through_both_transducers():
         if not symbols:
             yield "", 1.0
         for arc in (arc for arc in arcs if arc.source == state and arc.reads == symbols[:1]):
-            yield from ((arc.writes + rest, arc.weight * weight) for rest, weight in runs(arcs, symbols[1:], arc.target))
+            yield from (
+                (arc.writes + rest, arc.weight * weight) for rest, weight in runs(arcs, symbols[1:], arc.target)
+            )
 
     for symbols in map("".join, product("ab", repeat=3)):
         first, second = random_arcs(), random_arcs()
-        expected = max((one * other for middle, one in runs(first, symbols) for _, other in runs(second, middle)), default=0)
+        expected = max(
+            (one * other for middle, one in runs(first, symbols) for _, other in runs(second, middle)), default=0
+        )
         path = Transducer(0, first).compose(Transducer(0, second)).best_path([[(symbol, 1.0)] for symbol in symbols])
         assert (path.weight if path else 0) == pytest.approx(expected)
 
 
 def test_aim_raises_the_weight_of_a_clause_and_scopes_lower_it():
     grammar = AbuseGrammar({})
-    texts = ["you are an idiot", "he is an idiot", "what an idiot", "they said you are an idiot", "you are not an idiot"]
+    texts = [
+        "you are an idiot", "he is an idiot", "what an idiot", "they said you are an idiot", "you are not an idiot"
+    ]
     weights = [clause.weight for text in texts for clause in grammar.clauses(tokens_of(text))]
     assert weights == sorted(set(weights), reverse=True) and len(weights) == len(texts)
     clauses = grammar.clauses(tokens_of("Nice day. You stupid idiot! We will shoot you; bye"))
-    assert [clause[:3] for clause in clauses] == [("you stupid idiot", "insult", True), ("we will shoot you", "threat", True)]
+    assert [clause[:3] for clause in clauses] == [
+        ("you stupid idiot", "insult", True), ("we will shoot you", "threat", True)
+    ]
 
 
 def test_the_untrained_model_tells_abuse_from_its_look_alikes(spark):
@@ -76,7 +84,9 @@ def test_the_untrained_model_tells_abuse_from_its_look_alikes(spark):
 def test_labels_teach_a_stem_but_not_the_words_around_it(spark):
     toxic = [(number, f"{prose(number, 30)} grobnak{number % 7}. The grobnaki sign") for number in range(20)]
     clean = [(number, f"{prose(number, 30)} the {'sign' * (number < 25)}") for number in range(20, 100)]
-    labels = table(spark, "doc_id long, label int", [(number, int(number < 20)) for number in range(100)] + [(None, 1), (7, None)])
+    labels = table(
+        spark, "doc_id long, label int", [(number, int(number < 20)) for number in range(100)] + [(None, 1), (7, None)]
+    )
     model = toxicity.fit(corpus(spark, [*toxic, *clean, (100, None)]), labels)
     assert model.insults and all(term.startswith("grob") for term in model.insults)
     unseen = corpus(spark, [(1, "You are a grobnakesse"), (2, "You are not a grobnakesse"), (3, "You are a sign")])

@@ -28,7 +28,8 @@ def sha1(data: bytes) -> str:
 def response(number: int, body: bytes, headers: str = "Content-Type: text/html", warc_type: str = "response") -> bytes:
     block = f"HTTP/1.1 200 OK\r\n{headers}\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n\r\n".encode() + body
     head = (
-        f"WARC/1.0\r\nWARC-Type: {warc_type}\r\nWARC-Record-ID: <urn:test:{number}>\r\nWARC-Date: 2024-06-01T00:00:00Z\r\n"
+        f"WARC/1.0\r\nWARC-Type: {warc_type}\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
+        "WARC-Date: 2024-06-01T00:00:00Z\r\n"
         f"WARC-Target-URI: http://example.org/{number}\r\nWARC-Block-Digest: {sha1(block)}\r\n"
         f"WARC-Payload-Digest: {sha1(body)}\r\nContent-Length: {len(block)}\r\n\r\n"
     )
@@ -85,7 +86,9 @@ def test_framing_compression_and_character_sets_are_undone(spark):
         response(2, "<meta charset=cp850>Grüße".encode("cp850"), "Content-Type: text/html; charset=unheard-of"),
         response(3, "<p>Grüße".encode("utf-16"), "Server: untyped"),
     )
-    assert [parse_record(row["record"]).body.decode() for row in rows if row["warc_type"] == "conversion"] == ["Grüße"] * 4
+    assert [
+        parse_record(row["record"]).body.decode() for row in rows if row["warc_type"] == "conversion"
+    ] == ["Grüße"] * 4
 
 
 def test_odd_records(spark):
@@ -116,9 +119,13 @@ def test_archives_make_an_exact_round_trip_and_damage_stops_no_other_file(spark,
     (crawl / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, sources[:3])))
     (crawl / "b 1%.warc").write_bytes(b"".join(sources[3:]) + sources[0][:-20])
     archived = read_archives(spark, str(crawl))
-    assert bag(archived, "record", "problem") == Counter([*((source, None) for source in sources), (None, "the record is cut off")])
+    assert bag(archived, "record", "problem") == Counter(
+        [*((source, None) for source in sources), (None, "the record is cut off")]
+    )
 
     derivatives = derive_records(archived)
     write_archives(derivatives, str(tmp_path / "derived"))
-    assert bag(read_archives(spark, str(tmp_path / "derived")), "record") == bag(derivatives.dropna(subset="record"), "record")
+    assert bag(read_archives(spark, str(tmp_path / "derived")), "record") == bag(
+        derivatives.dropna(subset="record"), "record"
+    )
     assert len(list((tmp_path / "derived").glob("warc_type=*"))) == 2
