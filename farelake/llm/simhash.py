@@ -85,11 +85,12 @@ def hamming_links(
     if not 2 <= segments <= BITS or not 0 <= max_distance <= BITS:
         raise ValueError(f"There must be 2 to {BITS} segments, and a distance of 0 to {BITS} bits")
     entries = _probes(fingerprints, segments, radius=0)
-    table = entries.groupBy("bucket").agg(F.count("*").alias("entries"))
-    matches = scratch.store(_probes(fingerprints, segments, max_distance // segments).join(table, "bucket"))
+    table = scratch.store(entries.groupBy("bucket").agg(F.count("*").alias("entries")))
+    matches = scratch.store(balanced_join(_probes(fingerprints, segments, max_distance // segments), table, ["bucket"]))
 
     # Every entry probes its own bucket, so one with a single probe has nothing to compare.
-    sized = matches.join(matches.groupBy("bucket").agg(F.count("*").alias("probes")).where("probes > 1"), "bucket")
+    shared = scratch.store(matches.groupBy("bucket").agg(F.count("*").alias("probes")).where("probes > 1"))
+    sized = balanced_join(matches, shared, ["bucket"])
     tiles = F.explode(tiles_of(F.lit(True), F.col("is_entry"), block_rows)).alias("tile")
 
     def within_distance(rows: pa.RecordBatch) -> Comparison:
@@ -115,9 +116,9 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int,
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.store(rows.groupBy("vertex").agg(F.min(rank).alias("rank")))
         links = hamming_links(distinct.select("vertex"), scratch, max_distance, segments)
-        labelled = with_component(distinct, connected_components(links, scratch))
-        firsts = labelled.groupBy("component").agg(F.min("rank")["document"].alias("first"))
-        first_by_vertex = materialize(labelled.join(firsts, "component").select("vertex", "first"))
+        labelled = scratch.store(with_component(distinct, connected_components(links, scratch)))
+        firsts = scratch.store(labelled.groupBy("component").agg(F.min("rank")["document"].alias("first")))
+        first_by_vertex = materialize(balanced_join(labelled, firsts, ["component"]).select("vertex", "first"))
     return balanced_join(rows, first_by_vertex, ["vertex"])
 
 
