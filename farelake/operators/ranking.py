@@ -1,4 +1,4 @@
-"""Numbered rankings. Callers break ties in `order`, so that ranks are repeatable."""
+"""Ordered reports and numbered rankings. Callers break ties in `order`, so that ranks are repeatable."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def in_order(report: DataFrame, *columns: str) -> DataFrame:
+    """A report in the order in which people read it, nulls last. It becomes one file, so aggregate first."""
+    return report.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, columns))
+
+
 def ranked(rows: DataFrame, rank: str, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1. A group is sorted in one task, so aggregate first."""
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*per).orderBy(*order)))

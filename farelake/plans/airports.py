@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from farelake.functions.calendar import cut_bins
-from farelake.functions.labels import compose_label
+from farelake.functions.labels import compose_label, split_label
 from farelake.functions.money import in_cents
 from farelake.functions.predicates import ends_in, is_complete, is_plausible
 from farelake.operators.grids import repeat_for, with_every_group
 from farelake.operators.histograms import describe, exact_percentiles, histograms
 from farelake.operators.joins import broadcast_if_small
-from farelake.operators.ranking import top_k
+from farelake.operators.ranking import in_order, top_k
 from farelake.plans.layers import GOLD_COLUMNS, to_silver
 from farelake.rules import AIRPORT_IDS, PLAUSIBLE, TOP_PICKUPS, TripLimits
 
 DESCRIBED_MEASURES = ("distance_km", "price_per_km")
 DESCRIBED_PERCENTS = (25, 50, 75, 99)
 
+_PLACE = ("airport_id", "pickup_rank")
+
 
 def airport_rides(trips: DataFrame, airports: Sequence[int] = AIRPORT_IDS, limits: TripLimits = PLAUSIBLE) -> DataFrame:
     """The plausible silver or gold trips to the airports, with their ends named `pickup_id` and `dropoff_id`."""
@@ -57,12 +59,12 @@ def filter_funnel(raw: DataFrame, airports: Sequence[int] = AIRPORT_IDS, limits:
         passed &= rule
         counts.append(F.count_if(passed).alias(name))
     funnel = to_silver(bound, keep=["complete"]).groupBy(F.col("dropoff_location_id").alias("airport_id")).agg(*counts)
-    return with_every_group(funnel, airport_id=airports).fillna(0)
+    return in_order(with_every_group(funnel, airport_id=airports).fillna(0), "airport_id")
 
 
 def trip_statistics(trips: DataFrame, percents: Sequence[int] = DESCRIBED_PERCENTS) -> DataFrame:
     """Count, mean, spread, extremes and exact percentiles of the trips' distance and price per km."""
-    return describe(trips, DESCRIBED_MEASURES, percents)
+    return in_order(describe(trips, DESCRIBED_MEASURES, percents), "metric")
 
 
 def pickup_counts(trips: DataFrame) -> DataFrame:
@@ -80,10 +82,17 @@ def observed_pickup_zones(trips: DataFrame) -> DataFrame:
     return pairs.select(compose_label("pickup_id", "pickup_zone").alias("pickup_id_zone"), "*")
 
 
+def zones_of_labels(labels: DataFrame, column: str = "zone_label") -> DataFrame:
+    """Each distinct combined label with the `locationid` and `zone` that it alone tells."""
+    zone_id, name = split_label(column)
+    zones = labels.select(column).distinct().select(column, zone_id.alias("locationid"), name.alias("zone"))
+    return in_order(zones, "locationid", "zone")
+
+
 def top_pickup_ids(counts: DataFrame, k: int = TOP_PICKUPS) -> DataFrame:
     """Each airport's `k` busiest pickup ids, from `pickup_counts`."""
     top = top_k(counts, k, "pickup_rank", [F.desc("pickup_amount"), "pickup_id"], per=["airport_id"])
-    return top.select("airport_id", "pickup_rank", "pickup_id", "pickup_amount")
+    return in_order(top.select(*_PLACE, "pickup_id", "pickup_amount"), *_PLACE)
 
 
 def top_pickups(counts: DataFrame, shapes: DataFrame, k: int = TOP_PICKUPS) -> DataFrame:
@@ -91,7 +100,7 @@ def top_pickups(counts: DataFrame, shapes: DataFrame, k: int = TOP_PICKUPS) -> D
     names = broadcast_if_small(shapes.selectExpr("locationid AS pickup_id", "zone AS pickup_zone").distinct())
     order = [F.desc("pickup_amount"), "pickup_id", F.asc_nulls_last("pickup_zone")]
     top = top_k(counts.join(names, "pickup_id", "left"), k, "pickup_rank", order, per=["airport_id"])
-    return top.select("airport_id", "pickup_rank", "pickup_id", "pickup_zone", "pickup_amount")
+    return in_order(top.select(*_PLACE, "pickup_id", "pickup_zone", "pickup_amount"), *_PLACE)
 
 
 def zone_coverage(counts: DataFrame, shapes: DataFrame, airports: Sequence[int] = AIRPORT_IDS) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import month_of
@@ -12,10 +12,11 @@ from farelake.functions.money import rounded_money_sum
 from farelake.functions.predicates import has_values, is_complete, is_distance_outlier, is_price_outlier, nan_as_null
 from farelake.operators.histograms import exact_percentiles, histogram
 from farelake.operators.joins import balanced_join
-from farelake.operators.ranking import top_k
+from farelake.operators.ranking import in_order, top_k
 from farelake.rules import MAX_PRICE_PER_KM, PLAUSIBLE
 from farelake.schemas import DROPOFF, PICKUP, REQUIRED_COLUMNS, TRIP, TRIP_COLUMNS, TRIP_KEY
 from farelake.session import materialize
+from farelake.sources.months import MONTH, possible_matches
 
 # The charges that make up a bill. Only the e-hail fee may be absent.
 CHARGES = (
@@ -80,13 +81,15 @@ def zone_id_audit(bronze: DataFrame, lookup: DataFrame, shapes: DataFrame) -> Da
         .union(shapes.selectExpr("locationid", "'shape_rows'"))
     )
     counts = _count_mentions(mentions, "lookup_rows", "shape_rows", "pickups", "dropoffs")
-    return counts.withColumn("is_sound", (F.col("lookup_rows") == 1) & (F.col("shape_rows") == 1))
+    return in_order(counts.withColumn("is_sound", F.expr("lookup_rows = 1 AND shape_rows = 1")), "locationid")
 
 
 def lookup_changes(bronze: DataFrame, current: DataFrame, release: DataFrame) -> DataFrame:
     """The zone ids whose gold rows a new release of the zone list would change, with the trips affected.
 
-    `change` is 'added', 'withdrawn', 'renamed', or 'recounted' if only the number of the id's rows differs.
+    `change` is 'added', 'withdrawn', 'renamed', or 'recounted' if the same names come more or less often.
+    `removed_zones` and `added_zones` list the names that only one side has, as JSON arrays. `rows_before` and
+    `rows_after` count the id's rows, by which gold multiplies its trips.
     """
     entries = (
         current.selectExpr("locationid", "zone", "true AS is_current")
@@ -101,36 +104,43 @@ def lookup_changes(bronze: DataFrame, current: DataFrame, release: DataFrame) ->
         .when(F.bool_or(before * after == 0), "renamed")
         .when(F.bool_or(before != after), "recounted")
     )
+
+    def names_without(rows: Column) -> Column:
+        return F.to_json(F.sort_array(F.flatten(F.collect_list(F.when(rows == 0, F.array("zone"))))))
+
     changed = entries.groupBy("locationid").agg(
         change.alias("change"),
-        F.min(F.when(before > 0, F.col("zone"))).alias("old_zone"),
-        F.min(F.when(after > 0, F.col("zone"))).alias("new_zone"),
+        names_without(after).alias("removed_zones"),
+        names_without(before).alias("added_zones"),
+        F.sum(before).alias("rows_before"),
+        F.sum(after).alias("rows_after"),
     )
     trips = _count_mentions(_trip_ends(bronze), "pickups", "dropoffs")
-    return changed.where(F.col("change").isNotNull()).join(trips, "locationid", "left").fillna(0)
+    return in_order(changed.where("change IS NOT NULL").join(trips, "locationid", "left").fillna(0), "locationid")
 
 
 def refund_audit(bronze: DataFrame) -> DataFrame:
     """Per month, the refunds that cancel a recorded trip and those that match none.
 
     A refund is a row with a negative fare. It cancels one trip with its key and the opposite fare. Reports
-    count both as trips; `net_trips` counts neither, nor any other refund.
+    count both as trips; `net_trips` counts neither, nor any other refund. Only the rows that may have
+    a refund's key are shuffled; all others are just counted.
     """
-    fare = F.col("fare_amount")
-    pairs = bronze.groupBy(*TRIP_KEY, F.abs(fare).alias("amount")).agg(
-        F.count_if(fare >= 0).alias("charges"), F.count_if(fare < 0).alias("refunds")
-    )
-    return (
-        pairs.withColumn("matched", F.least("charges", "refunds"))
-        .groupBy(month_of(PICKUP).alias("pickup_month"))
+    fare, trips = F.col("fare_amount"), bronze.withColumn(MONTH, month_of(PICKUP))
+    charged, refunded = F.count_if(fare >= 0), F.count_if(fare < 0)
+    refunds = (
+        possible_matches(trips, trips.where(fare < 0), TRIP_KEY)
+        .groupBy(MONTH, *TRIP_KEY, F.abs(fare).alias("amount"))
+        .agg(refunded.alias("refunds"), F.least(charged, refunded).alias("matched"))
+        .groupBy(MONTH)
         .agg(
-            F.expr("sum(charges + refunds)").alias("row_count"),
             F.expr("sum(matched)").alias("matched_refunds"),
             F.expr("sum(refunds - matched)").alias("unmatched_refunds"),
             rounded_money_sum("if(refunds > matched, (refunds - matched) * amount, 0)").alias("unmatched_amount"),
-            F.expr("sum(charges - matched)").alias("net_trips"),
         )
     )
+    months = trips.groupBy(MONTH).agg(F.count("*").alias("row_count")).join(refunds, MONTH, "left").fillna(0)
+    return in_order(months.selectExpr("*", "row_count - 2 * matched_refunds - unmatched_refunds AS net_trips"), MONTH)
 
 
 def reconcile_totals(bronze: DataFrame) -> DataFrame:
@@ -161,6 +171,7 @@ def charge_mismatch_by_vendor(bronze: DataFrame) -> DataFrame:
             F.count_if(difference != 0).alias("mismatch_count"),
             F.coalesce(rounded_money_sum("difference"), F.lit(0.0)).alias("net_difference"),
         )
+        .transform(in_order, "vendorid", "pickup_month")
     )
 
 

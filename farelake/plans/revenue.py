@@ -10,7 +10,7 @@ from farelake.functions.calendar import month_of
 from farelake.functions.money import money_sum, rounded_money_sum
 from farelake.functions.predicates import has_distance
 from farelake.operators.joins import broadcast_if_small
-from farelake.operators.ranking import ranked, top_k
+from farelake.operators.ranking import in_order, ranked, top_k
 from farelake.rules import TOP_ZONES
 
 
@@ -32,16 +32,27 @@ def hours_by_revenue(summary: DataFrame) -> DataFrame:
     return ranked(hours, "revenue_rank", _by_revenue_then("hour_of_day"))
 
 
+def hour_zone_totals(gold: DataFrame) -> DataFrame:
+    """Totals per hour and pickup id. They can stand in for the trips in the four reports below, and share one scan."""
+    price = F.when(has_distance(), F.try_divide("fare_amount", "trip_distance"))
+    return gold.groupBy("hour_of_day", "pickup_location_id").agg(
+        F.count("*").alias("trip_count"),
+        money_sum("fare_amount").alias("fare_amount"),
+        F.sum(price).alias("mile_price_sum"),
+        F.count(price).alias("priced_trips"),
+    )
+
+
 def busiest_hours(gold: DataFrame) -> DataFrame:
     """Rank the hours of the day by their number of trips."""
-    counts = gold.groupBy("hour_of_day").agg(F.count("*").alias("trip_count"))
+    counts = _as_totals(gold).groupBy("hour_of_day").agg(F.sum("trip_count").alias("trip_count"))
     return ranked(counts, "busy_rank", [F.desc("trip_count"), "hour_of_day"])
 
 
 def price_per_mile_by_hour(gold: DataFrame) -> DataFrame:
     """The mean of the trips' fares per mile in each hour: a mean of ratios, not a ratio of sums."""
-    mean_price = F.avg(F.try_divide("fare_amount", "trip_distance"))
-    return gold.where(has_distance()).groupBy("hour_of_day").agg(mean_price.alias("avg_price_per_mile"))
+    mean_price = F.try_divide(F.sum("mile_price_sum"), F.sum("priced_trips")).alias("avg_price_per_mile")
+    return in_order(_as_totals(gold).where("priced_trips > 0").groupBy("hour_of_day").agg(mean_price), "hour_of_day")
 
 
 def top_pickup_ids_by_revenue(trips: DataFrame, k: int = TOP_ZONES) -> DataFrame:
@@ -77,6 +88,7 @@ def monthly_top_zones(silver: DataFrame, k: int = TOP_ZONES) -> DataFrame:
         .withColumn("previous_rank", F.when(was_ranked, F.lag("revenue_rank").over(history)))
         .where(F.col("revenue_rank") <= k)
         .select("pickup_month", "revenue_rank", "pickup_location_id", "total_revenue", "previous_rank")
+        .transform(in_order, "pickup_month", "revenue_rank")
     )
 
 
@@ -110,6 +122,7 @@ def daily_revenue_trend(silver: DataFrame) -> DataFrame:
             rounded_money_sum("if(age = 7, revenue, NULL)").alias("revenue_week_before"),
         )
         .where(F.col("trip_count").isNotNull())
+        .transform(in_order, "pickup_date")
     )
 
 
@@ -120,6 +133,7 @@ def overnight_trips(silver: DataFrame) -> DataFrame:
         .where(F.col("pickup_date") != F.col("dropoff_date"))
         .groupBy("pickup_date", "dropoff_date")
         .agg(F.count("*").alias("trip_count"), _rounded_revenue())
+        .transform(in_order, "pickup_date", "dropoff_date")
     )
 
 
@@ -139,9 +153,14 @@ def borough_flows(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         routes.groupBy("pickup_borough", "dropoff_borough")
         .agg(F.sum("trips").alias("trip_count"), rounded_money_sum("revenue").alias("total_revenue"))
         .withColumn("share_pct", 100 * F.col("trip_count") / from_borough)
+        .transform(in_order, "pickup_borough", "dropoff_borough")
     )
 
 
+def _as_totals(gold: DataFrame) -> DataFrame:
+    return gold if "priced_trips" in gold.columns else hour_zone_totals(gold)
+
+
 def _fare_totals(trips: Column, revenue: Column) -> list[Column]:
     return [trips.alias("trip_count"), (revenue / trips).alias("avg_fare"), revenue.alias("total_revenue")]
 

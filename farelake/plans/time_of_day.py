@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions.calendar import cut_bins, hour_from_text, weekday_of
 from farelake.functions.predicates import nan_as_null
 from farelake.operators.grids import with_every_group
-from farelake.operators.ranking import ranked
+from farelake.operators.ranking import in_order, ranked
 from farelake.rules import SLOT_STARTS, WEEKDAYS
 
 AVERAGED_MEASURES = {
@@ -33,7 +33,7 @@ def slot_shares(trips: DataFrame) -> DataFrame:
 
 def slot_averages(trips: DataFrame) -> DataFrame:
     """Mean price per km, duration, speed, distance and bill in every slot, from a single pass."""
-    return _per_slot(trips, *_averages())
+    return in_order(_per_slot(trips, *_averages()), "slot_start")
 
 
 def daypart_averages(trips: DataFrame, edges: Sequence[int] = DAYPART_EDGES) -> DataFrame:
@@ -42,14 +42,17 @@ def daypart_averages(trips: DataFrame, edges: Sequence[int] = DAYPART_EDGES) ->
     Slots of three hours straddle the rush hours. Trips outside the edges form a null part.
     """
     daypart = cut_bins(hour_from_text("pickup_time"), edges)
-    return trips.groupBy(daypart.alias("daypart")).agg(F.count("*").alias("trip_count"), *_averages())
+    first_hour = F.min(hour_from_text("pickup_time")).alias("first_hour")
+    parts = trips.groupBy(daypart.alias("daypart")).agg(F.count("*").alias("trip_count"), *_averages(), first_hour)
+    return in_order(parts, "first_hour").drop("first_hour")
 
 
 def weekday_slot_profile(silver: DataFrame) -> DataFrame:
     """The number and the means of the trips in every slot of every day of the week."""
     per_slot = silver.groupBy(weekday_of("pickup_datetime").alias("weekday"), "pickup_time_bin")
     profile = per_slot.agg(F.count("*").alias("trip_count"), *_averages())
-    return with_every_group(profile, weekday=WEEKDAYS, pickup_time_bin=SLOT_STARTS).fillna({"trip_count": 0})
+    whole_week = with_every_group(profile, weekday=WEEKDAYS, pickup_time_bin=SLOT_STARTS).fillna({"trip_count": 0})
+    return in_order(whole_week, "weekday", "pickup_time_bin")
 
 
 def _averages() -> list[Column]:

@@ -1,18 +1,21 @@
 """What the timestamp merge does to each upload, worked out from the uploads alone.
 
 Bronze keeps, for each merge key, the rows of the first source that had a complete row with that key.
-So the fate of every row follows from one aggregation, and no upload has to be replayed.
+So the fate of every row follows from one aggregation, and no upload has to be replayed. The first load
+is inserted whole, so of it only the rows that may share a key with an upload take part in a shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import month_of
 from farelake.functions.predicates import is_complete
 from farelake.operators.joins import balanced_join, flag_matches, unmatched_rows
+from farelake.operators.ranking import in_order
 from farelake.plans.layers import to_bronze
 from farelake.schemas import MERGE_KEY, PICKUP, TRIP_COLUMNS, TRIP_KEY, WHOLE_ROW
-from farelake.session import materialize
+from farelake.session import Scratch, materialize
+from farelake.sources.months import MONTH, possible_matches
 
 # The first load's place in the order of arrival: before any 32-bit upload number.
 _FIRST_ARRIVAL = -(2**32)
@@ -49,6 +52,7 @@ def merge_audit(received: DataFrame) -> DataFrame:
         .withColumn("bronze_rows", F.sum("inserted").over(Window.orderBy(F.asc_nulls_first("upload_no"))))
         .where(F.col("upload_no").isNotNull())
         .select("upload_no", "received", "incomplete", "inserted", "resent", "conflicting", "bronze_rows")
+        .transform(in_order, "upload_no")
     )
 
 
@@ -65,8 +69,9 @@ def lost_trips(received: DataFrame) -> DataFrame:
 
 def repeated_merge_keys(received: DataFrame) -> DataFrame:
     """The merge keys that several complete rows share, with their numbers of rows, versions and sources."""
+    complete = _complete_rows(received)
     return (
-        _rows_sharing_a_key(received)
+        balanced_join(complete, materialize(_shared_keys(complete, F.count("*") > 1)), MERGE_KEY)
         .groupBy(*MERGE_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -81,10 +86,12 @@ def month_build_up(received: DataFrame) -> DataFrame:
 
     `known_pct` is the share of the month's final rows that bronze held after that source.
     """
-    per_source = _complete_rows(received).groupBy(*MERGE_KEY, "arrival").count()
-    inserted = per_source.groupBy(*MERGE_KEY).agg(
+    per_source = _uploads_and_rivals(received).groupBy(*MERGE_KEY, "arrival").count()
+    earliest = per_source.groupBy(*MERGE_KEY).agg(
         F.min("arrival").alias("arrival"), F.min_by("count", "arrival").alias("count")
     )
+    first_load = _complete_rows(received).where("upload_no IS NULL").select(*MERGE_KEY, "arrival", F.lit(1))
+    inserted = earliest.where(F.col("arrival") != _FIRST_ARRIVAL).union(first_load)
     month = Window.partitionBy("pickup_month")
     known = F.sum("inserted").over(month.orderBy("arrival")) / F.sum("inserted").over(month)
     return (
@@ -92,6 +99,7 @@ def month_build_up(received: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("inserted"))
         .select("pickup_month", F.col("arrival").try_cast("int").alias("upload_no"), "inserted", "arrival")
         .withColumn("known_pct", 100 * known)
+        .transform(in_order, "pickup_month", "arrival")
         .drop("arrival")
     )
 
@@ -101,19 +109,23 @@ def _complete_rows(received: DataFrame) -> DataFrame:
     return to_bronze(received).withColumn("arrival", F.coalesce("upload_no", F.lit(_FIRST_ARRIVAL)))
 
 
-def _rows_sharing_a_key(received: DataFrame) -> DataFrame:
-    """The few complete rows whose merge key occurs more than once, each with that key's `first_arrival`."""
-    complete = _complete_rows(received)
-    shared = (
-        complete.groupBy(*MERGE_KEY)
-        .agg(F.min("arrival").alias("first_arrival"), F.count("*").alias("rows"))
-        .where(F.col("rows") > 1)
-        .drop("rows")
-    )
-    return balanced_join(complete, materialize(shared), MERGE_KEY)
+def _uploads_and_rivals(received: DataFrame) -> DataFrame:
+    """The complete rows of the uploads, and those of the first load that may have one of their keys."""
+    complete = _complete_rows(received).withColumn(MONTH, month_of(PICKUP))
+    uploads = complete.where("upload_no IS NOT NULL")
+    return uploads.union(possible_matches(complete.where("upload_no IS NULL"), uploads, MERGE_KEY)).drop(MONTH)
+
+
+def _shared_keys(complete: DataFrame, is_shared: Column) -> DataFrame:
+    """The merge keys whose rows meet an aggregate condition, each with its `first_arrival`."""
+    keys = complete.groupBy(*MERGE_KEY).agg(F.min("arrival").alias("first_arrival"), is_shared.alias("is_shared"))
+    return keys.where("is_shared").drop("is_shared")
 
 
 def _ignored_and_stored(received: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The uploaded rows whose key was already known, and the bronze rows to compare them with."""
-    rows = materialize(_rows_sharing_a_key(received))
+    contenders = _uploads_and_rivals(received)
+    with Scratch(received.sparkSession) as scratch:
+        contested = scratch.store(_shared_keys(contenders, F.max("arrival") > F.min("arrival")))
+        rows = materialize(balanced_join(contenders, contested, MERGE_KEY))
     return rows.where("arrival > first_arrival"), rows.where("arrival = first_arrival")

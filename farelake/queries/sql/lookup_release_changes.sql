@@ -1,20 +1,23 @@
 WITH trips AS ($bronze_trips),
-earlier AS (
-    SELECT locationid, min(zone) AS old_zone, list_sort(list([zone])) AS old_names FROM zone_lookup GROUP BY ALL
-), later AS (
-    SELECT locationid, min(zone) AS new_zone, list_sort(list([zone])) AS new_names FROM ($land_lookup_csv) GROUP BY ALL
-), changed AS (
-    SELECT locationid,
-           CASE WHEN old_names IS NULL THEN 'added'
-                WHEN new_names IS NULL THEN 'withdrawn'
-                WHEN list_sort(list_distinct(old_names)) IS DISTINCT FROM list_sort(list_distinct(new_names))
-                    THEN 'renamed'
-                ELSE 'recounted' END AS change,
-           old_zone, new_zone
-    FROM earlier FULL JOIN later USING (locationid)
-    WHERE old_names IS DISTINCT FROM new_names
+earlier AS (SELECT locationid, zone FROM zone_lookup),
+later AS (SELECT locationid, zone FROM ($land_lookup_csv)),
+changed AS (SELECT DISTINCT locationid AS id FROM ((FROM earlier EXCEPT ALL FROM later) UNION (FROM later EXCEPT ALL FROM earlier))),
+removed AS (SELECT locationid AS id, list(zone ORDER BY zone NULLS FIRST) AS names FROM (FROM earlier EXCEPT FROM later) GROUP BY 1),
+added AS (SELECT locationid AS id, list(zone ORDER BY zone NULLS FIRST) AS names FROM (FROM later EXCEPT FROM earlier) GROUP BY 1),
+counted AS (
+    SELECT id,
+           (SELECT count(*) FROM earlier WHERE locationid = id) AS rows_before,
+           (SELECT count(*) FROM later WHERE locationid = id) AS rows_after
+    FROM changed
 )
-SELECT *,
-       (SELECT count(*) FROM trips WHERE pulocationid = locationid) AS pickups,
-       (SELECT count(*) FROM trips WHERE dolocationid = locationid) AS dropoffs
-FROM changed
+SELECT id AS locationid,
+       CASE WHEN rows_before = 0 THEN 'added'
+            WHEN rows_after = 0 THEN 'withdrawn'
+            WHEN coalesce(removed.names, added.names) IS NOT NULL THEN 'renamed'
+            ELSE 'recounted' END AS change,
+       to_json(coalesce(removed.names, []))::VARCHAR AS removed_zones,
+       to_json(coalesce(added.names, []))::VARCHAR AS added_zones,
+       rows_before, rows_after,
+       (SELECT count(*) FROM trips WHERE pulocationid = id) AS pickups,
+       (SELECT count(*) FROM trips WHERE dolocationid = id) AS dropoffs
+FROM counted LEFT JOIN removed USING (id) LEFT JOIN added USING (id)

@@ -12,6 +12,7 @@ from farelake.operators.joins import MAX_PROBES, estimated_bytes, is_small, sift
 MONTH = "pickup_month"
 
 MAX_UNGATHERED_BYTES = 512 * 2**20
+ROWS_PER_COMPACT_FILE = 1_000_000
 
 
 def month_sizes(rows: DataFrame) -> dict[str, int]:
@@ -26,14 +27,12 @@ def sift_months(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) ->
     """
     sizes = month_sizes(arriving)
     touched = in_months(stored, sizes)
-    if is_small(touched):
-        return touched, touched.where("false")
-    if sum(sizes.values()) > MAX_PROBES:
-        sizes = month_sizes(arriving.select(MONTH, F.xxhash64(*keys)).distinct())
-    ascending = sorted(sizes, key=sizes.get)
-    sparse = [month for month, total in zip(ascending, accumulate(map(sizes.get, ascending))) if total <= MAX_PROBES]
-    candidates, rest = sift(in_months(stored, sparse), in_months(arriving, sparse), keys)
-    return candidates.union(in_months(stored, sizes.keys() - sparse)), rest
+    return (touched, touched.where("false")) if is_small(touched) else _sifted(stored, arriving, keys, sizes)
+
+
+def possible_matches(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with `arriving`, found without a shuffle. The key must fix the month."""
+    return _sifted(stored, arriving, keys, month_sizes(arriving))[0]
 
 
 def months_that_differ(rows: DataFrame, copy: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -58,3 +57,24 @@ def gathered_by_month(rows: DataFrame) -> DataFrame:
     splits every big month over as many tasks as it needs.
     """
     return rows.hint("rebalance", MONTH) if estimated_bytes(rows) > MAX_UNGATHERED_BYTES else rows
+
+
+def in_few_files(stored: DataFrame) -> DataFrame:
+    """Prepare stored rows for a write by month that leaves one file per month, or per ROWS_PER_COMPACT_FILE of it."""
+    sizes = month_sizes(stored)
+    counts = [max(rows // ROWS_PER_COMPACT_FILE, 1) for rows in sizes.values()]
+    files = F.map_from_arrays(F.lit(list(sizes)), F.lit(counts))
+    # A row's place in its file tells exact copies apart, and is the same on a retry.
+    file_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), files[F.col(MONTH).cast("string")])
+    return stored.withColumn("_file_no", file_no).repartition(MONTH, "_file_no").drop("_file_no")
+
+
+def _sifted(
+    stored: DataFrame, arriving: DataFrame, keys: Sequence[str], sizes: dict[str, int]
+) -> tuple[DataFrame, DataFrame]:
+    if sum(sizes.values()) > MAX_PROBES:
+        sizes = month_sizes(arriving.select(MONTH, F.xxhash64(*keys)).distinct())
+    ascending = sorted(sizes, key=sizes.get)
+    sparse = [month for month, total in zip(ascending, accumulate(map(sizes.get, ascending))) if total <= MAX_PROBES]
+    candidates, rest = sift(in_months(stored, sparse), in_months(arriving, sparse), keys)
+    return candidates.union(in_months(stored, sizes.keys() - sparse)), rest

@@ -89,3 +89,18 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that computing the rows ends up with."""
     rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows computing these rows writes to shuffles."""
+    rows.toArrow()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return total

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from farelake import session
+from farelake.plans import uploads
+from farelake.plans.quality import refund_audit
 from farelake.queries import airports, estimates, maps, quality, revenue
-from farelake.schemas import REQUIRED_COLUMNS
-from tests.support.rows import final_plan, session_settings
+from farelake.schemas import REQUIRED_COLUMNS, UPLOAD
+from tests.support.rows import final_plan, frame, session_settings, shuffled_rows, trip
 
 # The JVM leaves a method with more bytecode than this to its interpreter.
 JIT_LIMIT_BYTES = 8000
@@ -66,3 +69,13 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, folder, query):
     stages = query(spark, folder)._jdf.queryExecution().debug().codegenToSeq()
     sizes = [stages.apply(place)._3().maxMethodCodeSize() for place in range(stages.size())]
     assert sizes and max(sizes) < JIT_LIMIT_BYTES
+
+
+@pytest.mark.parametrize("audit", [uploads.merge_audit, uploads.lost_trips, uploads.month_build_up, refund_audit])
+def test_unrelated_old_trips_stay_out_of_an_audits_shuffles(spark, monkeypatch, audit):
+    old = [trip(f"2023-0{month}-01 08:00:00", seconds) for month in (4, 5) for seconds in range(2000)]
+    later = [trip(upload_no=1, fare_amount=-40.0), trip(upload_no=2), trip(seconds=9000, upload_no=2)]
+    received = uploads.history(session.materialize(frame(spark, old).coalesce(1)), frame(spark, later, UPLOAD))
+    steps, store = [], session._stored
+    monkeypatch.setattr(session, "_stored", lambda rows, *rest: steps.append(shuffled_rows(rows)) or store(rows, *rest))
+    assert 0 < shuffled_rows(audit(received)) + sum(steps) < 100
