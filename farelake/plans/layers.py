@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StructField
 
 from farelake.functions import measures
 from farelake.functions.predicates import is_complete
@@ -55,18 +56,14 @@ _ZONE_JOINS = {end: f"{end}_location_id = {end}.locationid" for end in ("pickup"
 def conform_trips(raw: DataFrame) -> DataFrame:
     """Give an input table's trip columns their declared names and types. Other columns follow unchanged.
 
-    Raises ValueError if a column that silver needs is missing.
+    Raises ValueError if a column that silver needs is missing. A value that its declared type cannot hold, such as
+    1.5 passengers, fails the job that computes the rows. In a column of whole numbers, NaN is a missing value.
     """
     found = {field.name.lower(): field.dataType for field in raw.schema}
     missing = [name for name in TRIP_COLUMNS if name not in found and name not in OPTIONAL_COLUMNS]
     if missing:
         raise ValueError(f"The input lacks trip columns: {', '.join(missing)}")
-    columns = []
-    for field in TRIP:
-        value, kind = field.name if field.name in found else "NULL", field.dataType.simpleString()
-        if kind == "bigint" and field.name in found and found[field.name].simpleString() in ("float", "double"):
-            value = f"nanvl({value}, NULL)"
-        columns.append(f"CAST({value} AS {kind}) AS {field.name}")
+    columns = [f"{_without_loss(field, found.get(field.name))} AS {field.name}" for field in TRIP]
     extras = [name.replace("`", "``") for name in raw.columns if name.lower() not in TRIP_COLUMNS]
     return raw.selectExpr(*columns, *(f"`{name}`" for name in extras))
 
@@ -104,16 +101,28 @@ def publish_views(lake: Lakehouse) -> None:
 
     The silver view reads bronze, and the gold view reads the silver view and the zone list.
     """
-
-    def publish(view: str, columns: Mapping[str, str], source: str) -> None:
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(_select_list(columns))} FROM {source}")
-
-    if not lake.bronze_trips.exists():
-        return
-    publish(lake.silver_view, SILVER_COLUMNS, f"(SELECT {', '.join(TRIP_COLUMNS)} FROM {lake.bronze_trips.name})")
-    if lake.bronze_lookup.exists():
-        joins = [f"LEFT JOIN {lake.bronze_lookup.name} AS {end} ON {matches}" for end, matches in _ZONE_JOINS.items()]
-        publish(lake.gold_view, GOLD_COLUMNS, " ".join([lake.silver_view, *joins]))
+    views = {}
+    if lake.bronze_trips.exists():
+        bronze = f"(SELECT {', '.join(TRIP_COLUMNS)} FROM ${{lake}}_bronze.trips)"
+        views["${lake}_silver.trips_view"] = f"SELECT {', '.join(_select_list(SILVER_COLUMNS))} FROM {bronze}"
+    if views and lake.bronze_lookup.exists():
+        joins = [f"LEFT JOIN ${{lake}}_bronze.zone_lookup AS {end} ON {same}" for end, same in _ZONE_JOINS.items()]
+        silver = " ".join(["${lake}_silver.trips_view", *joins])
+        views["${lake}_gold.trips_view"] = f"SELECT {', '.join(_select_list(GOLD_COLUMNS))} FROM {silver}"
+    lake.define_views(views)
+
+
+def _without_loss(declared: StructField, found: DataType | None) -> str:
+    name, kind = declared.name, declared.dataType.simpleString()
+    if found in (None, declared.dataType):
+        return name if found else f"CAST(NULL AS {kind})"
+    value = f"nanvl({name}, NULL)" if kind == "bigint" and found.simpleString() in ("float", "double") else name
+    converted = f"try_cast({value} AS {kind})"
+    is_whole = f"{converted} IS NOT NULL"
+    if isinstance(found, NumericType):
+        is_whole = f"try_cast({converted} AS {found.simpleString()}) = {value}"
+    refusal = f"raise_error(concat('{name} cannot hold ', string({value})))"
+    return f"if({value} IS NULL OR {is_whole}, {converted}, {refusal})"
 
 
 def _select_list(columns: Mapping[str, str]) -> list[str]:

@@ -16,14 +16,11 @@ from farelake.functions.checksums import checksum
 from farelake.operators.joins import unmatched_rows
 from farelake.plans import layers, quality, revenue
 from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY, UPLOAD
-from farelake.session import materialize, run_together
+from farelake.session import Scratch, run_together
 from farelake.sources.lakehouse import DEFAULT_NAME, Lakehouse
 from farelake.sources.months import MONTH, gathered_by_month, in_months, months_that_differ
 from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Source, Table, read_source
 
-_LAST_LOAD_NOTE = "LAST_LOAD"
-_ZONE_NAMES_NOTE = "ZONE_NAMES"
-
 
 def raw_to_gold(
     spark: SparkSession,
@@ -40,7 +37,7 @@ def raw_to_gold(
     for upload in later_uploads:
         incremental_load(lake, upload)
     if not later_uploads:
-        lake.stage_trips.overwrite(_bronze_rows(lake, first_upload).where("false"))
+        lake.stage_trips.overwrite(bronze_rows(lake, first_upload).where("false"))
     return lake
 
 
@@ -49,14 +46,14 @@ def load_lookup(lake: Lakehouse, source: Source) -> None:
     lookup = read_source(lake.spark, source)
     if not {"locationid", "zone"} <= {column.lower() for column in lookup.columns}:
         raise ValueError("A zone list needs the columns locationid and zone")
-    lookup = materialize(lookup)
-    names = _zone_names_checksum(lookup)
-    if names != lake.bronze_lookup.folder.read_note(_ZONE_NAMES_NOTE):
-        lake.gold_trips.invalidate()
-        lake.gold_months.invalidate()
-    copies = (lake.bronze_lookup, lake.silver_lookup, lake.gold_lookup)
-    run_together(lake.spark, *(partial(table.overwrite, lookup) for table in copies))
-    lake.bronze_lookup.folder.write_note(_ZONE_NAMES_NOTE, names)
+    with Scratch(lake.spark) as scratch:
+        lookup = scratch.store(lookup)
+        names = _zone_names_checksum(lookup)
+        if names != lake.bronze_lookup.fact("zone_names"):
+            lake.gold_trips.invalidate()
+            lake.gold_months.invalidate()
+        copies = (lake.bronze_lookup, lake.silver_lookup, lake.gold_lookup)
+        run_together(lake.spark, *(partial(table.overwrite, lookup, zone_names=names) for table in copies))
 
 
 def refresh_lookup(lake: Lakehouse, source: Source) -> None:
@@ -84,8 +81,7 @@ def incremental_load(lake: Lakehouse, source: Source, keys: Sequence[str] = MERG
 
 def replace_bronze(lake: Lakehouse, source: Source) -> None:
     """Make the complete rows of an input the whole of bronze. The tables behind it then need a rebuild."""
-    rows = _bronze_rows(lake, source)
-    lake.bronze_trips.folder.ensure_not_read_by(rows)
+    rows = bronze_rows(lake, source)
     lake.silver_trips.invalidate()
     lake.bronze_trips.overwrite(gathered_by_month(rows))
 
@@ -97,7 +93,7 @@ def merge_upload(lake: Lakehouse, source: Source, keys: Sequence[str] = MERGE_KE
     `TRIP_KEY` also keeps different trips with equal timestamps. Null equals null.
     """
     _require_pickup_in(keys)
-    lake.stage_trips.overwrite(_bronze_rows(lake, source))
+    lake.stage_trips.overwrite(bronze_rows(lake, source))
     has_nulls = not set(keys) <= set(REQUIRED_COLUMNS)
     # A repair of silver may have used up numbers that bronze has not reached.
     load_no = max(lake.bronze_trips.last_load(), lake.silver_trips.last_load(), 0) + 1
@@ -112,16 +108,21 @@ def update_silver(lake: Lakehouse) -> None:
     """
     if lake.silver_trips.needs_rebuild():
         _invalidate_gold_layer(lake)
+    elif months := lake.silver_trips.fact("stale_months"):
+        invalidate_months(lake.gold_trips, months)
+        lake.gold_hourly_revenue.invalidate()
+        lake.gold_months.invalidate()
     _follow(lake.silver_trips, lake.bronze_trips, lambda bronze: layers.to_silver(bronze, keep=[MONTH]))
 
 
-def reconcile_silver(lake: Lakehouse) -> DataFrame:
+def reconcile_silver(lake: Lakehouse, keys: Sequence[str] = MERGE_KEY) -> DataFrame:
     """Merge the whole of bronze into silver by key, and return the rows that silver gained.
 
     Unlike `update_silver` this does not trust the load numbers, so it also restores trips that silver
     lost. Gold may still hold those, so its next update is a rebuild. Only the months whose checksums
-    disagree are joined, on the timestamps plus vendor and zones, which suits either merge key of bronze.
+    disagree are joined. `keys` should be the key that bronze was merged on.
     """
+    _require_pickup_in(keys)
     silver = lake.silver_trips
     if silver.needs_rebuild():
         update_silver(lake)
@@ -129,7 +130,7 @@ def reconcile_silver(lake: Lakehouse) -> DataFrame:
     before = silver.last_load()
     load_no = max(before + 1, lake.bronze_trips.last_load())
     wanted = layers.to_silver(lake.bronze_trips.read(), keep=[MONTH])
-    keys = layers.silver_names(TRIP_KEY)
+    keys = layers.silver_names(keys)
     if behind := months_that_differ(wanted, silver.read(), keys):
         missing = unmatched_rows(in_months(wanted, behind), in_months(silver.read(), behind), keys, nulls_match=True)
         _invalidate_gold_layer(lake)
@@ -139,6 +140,8 @@ def reconcile_silver(lake: Lakehouse) -> DataFrame:
 
 def update_gold_layer(lake: Lakehouse) -> None:
     """Bring the hourly summary and gold level with silver, and the monthly copy of gold if one is kept."""
+    for shared_input in (lake.silver_trips, lake.bronze_lookup):
+        shared_input.attach()
     steps = [lambda: update_hourly_summary(lake), lambda: update_gold_trips(lake)]
     if lake.gold_months.exists():
         steps.append(lambda: refresh_gold_months(lake))
@@ -147,7 +150,7 @@ def update_gold_layer(lake: Lakehouse) -> None:
 
 def update_gold_trips(lake: Lakehouse) -> None:
     """Add silver's new trips to gold, or rebuild gold if the zone list or bronze was replaced."""
-    lookup = read_source(lake.spark, lake.bronze_lookup.name)
+    lookup = lake.bronze_lookup.read()
     _follow(lake.gold_trips, lake.silver_trips, lambda silver: layers.to_gold(silver, lookup, keep=[MONTH]))
 
 
@@ -159,16 +162,10 @@ def update_hourly_summary(lake: Lakehouse) -> None:
     summary, silver = lake.gold_hourly_revenue, lake.silver_trips
     newest = silver.last_load()
     if summary.needs_rebuild():
-        totals = revenue.hourly_summary(silver.read())
-    else:
-        # At most 24 rows, held here because a table cannot be read while it is overwritten.
-        previous = summary.read().toArrow()
-        covered = max(previous[LOAD].to_pylist(), default=NO_LOAD)
-        if covered == newest:
-            return
+        summary.overwrite(revenue.hourly_summary(silver.read()), last_load=newest)
+    elif (covered := summary.fact("last_load", NO_LOAD)) < newest:
         gained = revenue.hourly_summary(silver.loads_after(covered))
-        totals = revenue.add_hourly_summaries(lake.spark.createDataFrame(previous).drop(LOAD), gained)
-    summary.overwrite(totals.withColumn(LOAD, F.lit(newest)))
+        summary.overwrite(revenue.add_hourly_summaries(summary.read(), gained), last_load=newest)
 
 
 def refresh_gold_months(lake: Lakehouse) -> None:
@@ -178,16 +175,15 @@ def refresh_gold_months(lake: Lakehouse) -> None:
     that fetch whole months. Its rows name the silver load that brought them.
     """
     table, silver = lake.gold_months, lake.silver_trips
-    rebuild = table.needs_rebuild() or not table.folder.has_note(_LAST_LOAD_NOTE)
-    covered = NO_LOAD if rebuild else int(table.folder.read_note(_LAST_LOAD_NOTE))
+    rebuild = table.needs_rebuild()
+    covered = NO_LOAD if rebuild else table.fact("last_load", NO_LOAD)
     gained = [(load_no, month) for load_no, month in silver.partitions() if load_no > covered]
     touched = in_months(silver.read(), {month for _, month in gained})
-    rows = layers.to_gold(touched, read_source(lake.spark, lake.bronze_lookup.name), keep=[LOAD, MONTH])
+    rows = layers.to_gold(touched, lake.bronze_lookup.read(), keep=[LOAD, MONTH])
     if rebuild:
-        table.overwrite(rows)
+        table.overwrite(rows, last_load=silver.last_load())
     elif gained:
-        table.replace_months(rows)
-    table.folder.write_note(_LAST_LOAD_NOTE, str(max((load_no for load_no, _ in gained), default=covered)))
+        table.replace_months(rows, last_load=silver.last_load())
 
 
 def upsert_trips(lake: Lakehouse, source: Source, keys: Sequence[str] = TRIP_KEY) -> MonthlyTable:
@@ -198,7 +194,7 @@ def upsert_trips(lake: Lakehouse, source: Source, keys: Sequence[str] = TRIP_KEY
     """
     _require_pickup_in(keys)
     table = lake.table("bronze", "corrected_trips", MonthlyTable)
-    table.upsert(_bronze_rows(lake, source).to(UPLOAD).withColumn(MONTH, month_of(PICKUP)), keys)
+    table.upsert(bronze_rows(lake, source).to(UPLOAD).withColumn(MONTH, month_of(PICKUP)), keys)
     return table
 
 
@@ -209,12 +205,26 @@ def quarantine_incomplete(lake: Lakehouse, source: Source) -> Table:
     return table
 
 
+def invalidate_months(table: GrowingTable, months: Collection[str]) -> None:
+    """Record that old rows of these months are about to change in the table that this one is derived from."""
+    table.note_facts(stale_months=sorted({*table.fact("stale_months", ()), *months}))
+
+
+def bronze_rows(lake: Lakehouse, source: Source) -> DataFrame:
+    """The complete rows of an input as bronze would store them, with their month."""
+    return layers.to_bronze(layers.conform_trips(read_source(lake.spark, source))).withColumn(MONTH, month_of(PICKUP))
+
+
 def _follow(table: GrowingTable, source: GrowingTable, derive: Callable[[DataFrame], DataFrame]) -> None:
     """Bring a table level with the one it is derived from."""
     newest = source.last_load()
     if table.needs_rebuild():
-        table.overwrite(derive(source.read()), max(newest, 0))
-    elif (covered := table.last_load()) < newest:
+        return table.overwrite(derive(source.read()), max(newest, 0))
+    covered = table.last_load()
+    if months := table.fact("stale_months"):
+        rows = derive(in_months(source.read(), months).where(F.col(LOAD) <= covered)).withColumn(LOAD, F.lit(covered))
+        table.replace_partitions([pair for pair in table.partitions() if pair[1] in months], rows, stale_months=[])
+    if covered < newest:
         table.append(derive(source.loads_after(covered)), newest)
 
 
@@ -228,10 +238,6 @@ def _invalidate_gold_layer(lake: Lakehouse) -> None:
         table.invalidate()
 
 
-def _bronze_rows(lake: Lakehouse, source: Source) -> DataFrame:
-    return layers.to_bronze(layers.conform_trips(read_source(lake.spark, source))).withColumn(MONTH, month_of(PICKUP))
-
-
 def _require(*tables: Table) -> None:
     for table in tables:
         if not table.exists():

@@ -13,7 +13,7 @@ from farelake.functions.predicates import is_plausible
 from farelake.operators.joins import estimated_bytes
 from farelake.plans import airports, geometry, layers, uploads
 from farelake.session import shared_folder, unique_name
-from farelake.sources.folders import data_lines, read_data_lines, read_files
+from farelake.sources.folders import data_lines, list_files, read_data_lines, read_files
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.storage import Folder
 
@@ -26,6 +26,7 @@ SCHEMAS = {
     "zone_lookup_lines": schemas.LINE,
     "zone_shapes": schemas.ZONE_SHAPE,
     "zone_vertices": schemas.ZONE_VERTEX,
+    "zone_border_vertices": schemas.ZONE_VERTEX,
     "zone_shape_files": schemas.FILE,
 }
 
@@ -53,6 +54,11 @@ class Inputs:
         folder = Folder(self.spark, f"{self.folder}/{name}")
         return read_files(self.spark, folder.uri) if folder.exists() else _spread(self.read(name), "file_name")
 
+    def parquet_files(self, name: str) -> DataFrame:
+        """The Parquet files of a download: by address if they lie in a folder, else whole from the packed table."""
+        folder = Folder(self.spark, f"{self.folder}/{name}")
+        return list_files(self.spark, folder.uri) if folder.exists() else self.files(name)
+
     def lines(self, name: str) -> DataFrame:
         """The data lines of a CSV download, from its folder or its packed table."""
         folder = Folder(self.spark, f"{self.folder}/{name}")

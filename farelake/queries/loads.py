@@ -1,12 +1,18 @@
 """Loading the layers: in full, upload by upload, and with other merge rules."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.calendar import month_of
 from farelake.functions.money import rounded_money_sum
-from farelake.plans import analysis, landing, layers, loads
+from farelake.operators.ranking import in_order
+from farelake.plans import analysis, landing, layers, loads, upkeep
 from farelake.queries.inputs import Inputs, new_lakehouse, new_location
+from farelake.rules import AIRPORT_IDS, PLAUSIBLE
 from farelake.schemas import TRIP_COLUMNS, TRIP_KEY
+from farelake.session import materialize, unique_name
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import MONTH
 from farelake.sources.tables import LOAD
@@ -44,11 +50,7 @@ def first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stored gold after every later upload has added the trips whose timestamps were new."""
-    inputs = Inputs(spark, folder)
-    lake = after_first_load(inputs)
-    for upload in inputs.upload_names.values():
-        loads.incremental_load(lake, upload)
-    return lake.gold_trips.rows()
+    return _after_all_uploads(Inputs(spark, folder)).gold_trips.rows()
 
 
 def raw_to_gold_workflow(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +67,71 @@ def trip_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.inventory(reports).selectExpr("table_name AS report", "row_count")
 
 
+def per_airport_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airport's stored slot shares beside its slot averages, after the analysis has been aimed at each alone."""
+    inputs = Inputs(spark, folder)
+    lake = after_first_load(inputs)
+    stored = analysis.run_airport_analyses(lake, inputs.shapes, inputs.outlines, AIRPORT_IDS, PLAUSIBLE)
+
+    def of_all_airports(report: str) -> DataFrame:
+        rows = (
+            tables[report].read().selectExpr(f"{airport}L AS airport_id", "*") for airport, tables in stored.items()
+        )
+        return reduce(DataFrame.union, rows)
+
+    slot = ["airport_id", "slot_start", "slot_label"]
+    both = of_all_airports("airport_slot_shares").join(of_all_airports("airport_slot_averages"), slot)
+    return in_order(both, "airport_id", "share_rank")
+
+
+def reopen_lakehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and fares per month of the trip tables and views, opened from their location alone and then merged into.
+
+    The uploads go into bronze only, so the views are ahead of the silver and gold tables.
+    """
+    inputs = Inputs(spark, folder)
+    lake = Lakehouse(spark, after_first_load(inputs).folder.uri, unique_name("reopened"))
+    for upload in inputs.upload_names.values():
+        loads.merge_upload(lake, upload)
+    objects = {
+        "bronze_table": (lake.bronze_trips.name, MONTH),
+        "silver_table": (lake.silver_trips.name, MONTH),
+        "gold_table": (lake.gold_trips.name, MONTH),
+        "silver_view": (lake.silver_view, "pickup_datetime"),
+        "gold_view": (lake.gold_view, "pickup_date"),
+    }
+    fares = (
+        spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name})
+        .select(F.lit(label).alias("object_name"), month_of(day).alias(MONTH), "fare_amount")
+        for label, (name, day) in objects.items()
+    )
+    per_month = reduce(DataFrame.union, fares).groupBy("object_name", MONTH)
+    totals = per_month.agg(F.count("*").alias("row_count"), rounded_money_sum("fare_amount").alias("fare_total"))
+    return in_order(totals, "object_name", MONTH)
+
+
+def withdraw_upload(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored gold after all uploads were loaded and the earliest was taken back, which lets in what it had blocked."""
+    inputs = Inputs(spark, folder)
+    lake = _after_all_uploads(inputs)
+    if inputs.upload_names:
+        upkeep.withdraw_upload(lake, min(inputs.upload_names), inputs.name_of("trip_uploads"))
+    return lake.gold_trips.rows()
+
+
+def compact_trip_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, fares and files per month of the trip tables, after all uploads, a compaction and the last upload again."""
+    inputs = Inputs(spark, folder)
+    lake = _after_all_uploads(inputs)
+    before = materialize(upkeep.month_inventory(lake).selectExpr("table_name", MONTH, "files AS files_before"))
+    upkeep.compact_trips(lake)
+    if inputs.upload_names:
+        loads.incremental_load(lake, inputs.upload_names[max(inputs.upload_names)])
+    months = upkeep.month_inventory(lake).join(before, ["table_name", MONTH])
+    totals = months.selectExpr("table_name", MONTH, "row_count", "fare_total", "files_before", "files AS files_after")
+    return in_order(totals, "table_name", MONTH)
+
+
 def merge_bronze_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Stored bronze after every upload has been staged and merged on its timestamps."""
     inputs = Inputs(spark, folder)
@@ -134,14 +201,14 @@ def hourly_revenue_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     states = lake.table("gold", "hourly_revenue_states")
 
     def state_after(upload_no: int | None) -> DataFrame:
-        return lake.gold_hourly_revenue.read().select(F.lit(upload_no).cast("int").alias("upload_no"), "*").drop(LOAD)
+        return lake.gold_hourly_revenue.read().select(F.lit(upload_no).cast("int").alias("upload_no"), "*")
 
     states.overwrite(state_after(None))
     for upload_no, upload in inputs.upload_names.items():
         loads.merge_upload(lake, upload)
         loads.update_silver(lake)
         loads.update_hourly_summary(lake)
-        state_after(upload_no).write.insertInto(states.name)
+        states.overwrite(states.read().union(state_after(upload_no)))
     return states.read().where(F.col("upload_no").isNotNull())
 
 
@@ -159,7 +226,7 @@ def files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     inputs, lake = Inputs(spark, folder), new_lakehouse(spark)
     loads.load_lookup(lake, landing.land_lookup_csv(lake, inputs.lines("zone_lookup_lines")).landed.name)
     loads.first_load(lake, landing.land_trip_csv(lake, inputs.lines("trip_csv_lines")).landed.name)
-    loads.incremental_load(lake, landing.land_trip_files(lake, inputs.files("trip_files")).landed.name)
+    loads.incremental_load(lake, landing.land_trip_files(lake, inputs.parquet_files("trip_files")).landed.name)
     return lake.gold_trips.rows()
 
 
@@ -171,6 +238,13 @@ def after_first_load(inputs: Inputs) -> Lakehouse:
     return lake
 
 
+def _after_all_uploads(inputs: Inputs) -> Lakehouse:
+    lake = after_first_load(inputs)
+    for upload in inputs.upload_names.values():
+        loads.incremental_load(lake, upload)
+    return lake
+
+
 def _with_bronze(inputs: Inputs) -> Lakehouse:
     lake = new_lakehouse(inputs.spark)
     loads.replace_bronze(lake, inputs.name_of("trips_raw"))

@@ -93,13 +93,13 @@ class Scratch:
     """A new folder under the shared one for the intermediate results of a `with` block, which removes it again."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, f"{shared_folder(spark)}/{unique_name('scratch')}")
+        self._folder = Folder(spark, shared_folder(spark)).new_child("scratch_")
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._folder.remove()
+        self._folder.release()
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like `materialize`, but the copy can only be read until the block ends."""

@@ -1,9 +1,13 @@
-"""Landing folders, subfolders included, as DataFrames of whole files or of lines: what the decoders take."""
+"""Landing folders, subfolders included, as DataFrames of addresses, whole files or lines: what the decoders take."""
 
 import re
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,45 +18,35 @@ ship_with_tasks(__name__)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file that has any bytes: `file_name`, and a `uri` for `open_file`. Tasks get equal shares of bytes."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(path_within(Folder(spark, folder)).alias("file_name"), F.col("_metadata.file_path").alias("uri"))
+    """One row per file of any size: `file_name`, and a `uri` for `open_file`. Tasks get equal shares of the bytes."""
+    return _per_file(spark, folder, F.col("_metadata.file_path").alias("uri"), if_empty=F.col("uri"))
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    """Open a file of any size for reading in a task. Its store must be one that PyArrow can reach from there."""
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    """Open a file for reading in a task. Raises RuntimeError if PyArrow cannot reach its store at all."""
+    try:
+        filesystem, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
+    except (OSError, pa.ArrowException) as error:
+        raise RuntimeError(f"PyArrow cannot reach the store of {uri}") from error
     return filesystem.open_input_file(path)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: `file_name` and `file_bytes`. Spark's limit for a file is 2 GB."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    root = Folder(spark, folder)
-    filled = files.select(path_within(root).alias("file_name"), F.col("content").alias("file_bytes"))
-    # Spark lists a file without bytes but gives no row for it, and a failed download should be noticed.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(path_within(root, "uri")).subtract(filled.select("file_name"))
-    return filled.union(empty.withColumn("file_bytes", F.lit(b"")))
+    """One row per file: `file_name` and `file_bytes`. It suits formats that, like shapefiles, end at 2 GB."""
+    return _per_file(spark, folder, F.col("content").alias("file_bytes"), if_empty=F.lit(b""))
 
 
 def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of CSV files, without each file's header and blank lines: `file_name`, `line_text`.
+    """One row per line of CSV files, but for each file's first line and the empty ones: `file_name`, `line_text`.
 
-    Large files are split over tasks. The CSV source is used only because it knows which split holds
-    the header; without quotes and with a separator that is no text, it leaves each line whole.
+    Large files are split over tasks. Spark's CSV source would also skip lines of blanks, and would take the line after
+    an empty first one for the header.
     """
-    lines = spark.read.csv(
-        folder,
-        schema="line string, line_with_separator string",
-        columnNameOfCorruptRecord="line_with_separator",
-        header=True,
-        sep="\x1f",
-        quote="",
-        recursiveFileLookup=True,
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"), F.expr("_metadata.file_block_start = 0 AS is_first_split"), "value"
     )
-    file_name = path_within(Folder(spark, folder)).alias("file_name")
-    return lines.select(file_name, F.coalesce("line_with_separator", "line").alias("line_text"))
+    data = lines.mapInArrow(_without_first_lines, "uri string, value string").where(F.col("value") != "")
+    return data.select(path_within(Folder(spark, folder), "uri").alias("file_name"), F.col("value").alias("line_text"))
 
 
 def data_lines(numbered_lines: DataFrame) -> DataFrame:
@@ -65,3 +59,23 @@ def path_within(folder: Folder, uri: str = "_metadata.file_path") -> Column:
     depth = len(re.findall("[^/]+", folder.uri))
     relative = F.regexp_replace(uri, f"^(?:[^/]+/+){{0,{depth}}}", "")
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+
+
+def _per_file(spark: SparkSession, folder: str, value: Column, if_empty: Column) -> DataFrame:
+    files, root = spark.read.load(folder, "binaryFile", recursiveFileLookup=True), Folder(spark, folder)
+    filled = files.select(path_within(root).alias("file_name"), value)
+    # Spark lists a file without bytes but gives no row for it, and a failed download should be noticed.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = listed.withColumn("file_name", path_within(root, "uri"))
+    empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
+    return filled.union(empty.select("file_name", if_empty))
+
+
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads its splits one after another, so a file's first line is the row at which its first split begins."""
+    previous = pa.array([""])
+    for batch in batches:
+        splits = pa.concat_arrays([previous, pc.if_else(batch["is_first_split"], batch["uri"], "").cast(pa.string())])
+        begins = np.asarray(pc.not_equal(splits[1:], splits[:-1])) & np.asarray(batch["is_first_split"])
+        previous = splits[-1:]
+        yield batch.drop_columns("is_first_split").filter(~begins)

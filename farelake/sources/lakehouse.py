@@ -1,14 +1,16 @@
 """The tables and views of one installation: a folder, with one catalog database per layer."""
 
+import json
 import re
 from collections.abc import Mapping, Sequence
+from string import Template
 from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.sources.storage import Folder
-from farelake.sources.tables import GrowingTable, MonthlyTable, Table, attach, overwriting
+from farelake.sources.tables import GrowingTable, MonthlyTable, Table, unused_folders, write_new
 
 LAYERS = ("raw", "bronze", "silver", "gold", "reports")
 DEFAULT_NAME = "cabs"
@@ -17,6 +19,7 @@ DEFAULT_NAME = "cabs"
 OUTCOME = "outcome"
 
 _OWNER_NOTE = "FARELAKE"
+_VIEWS_NOTE = "VIEWS"
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 Kind = TypeVar("Kind", bound=Table)
@@ -25,8 +28,8 @@ Kind = TypeVar("Kind", bound=Table)
 class Lakehouse:
     """Names and places every table: `<name>_silver.trips` is kept in `<location>/silver/trips`.
 
-    Opening a location that earlier runs have filled lists its tables in this session's catalog, so
-    the jobs need no lasting metastore. Any other location must be empty, so that replacing a table
+    Opening a location that earlier runs have filled lists its tables and views in this session's catalog,
+    so the jobs need no lasting metastore. Any other location must be empty, so that replacing a table
     can never touch files that are not the library's own.
     """
 
@@ -41,7 +44,9 @@ class Lakehouse:
         if is_new:
             self.folder.write_note(_OWNER_NOTE, "The tables in this folder are written and replaced by farelake.")
         else:
-            self._attach_tables()
+            for table in self._stored_tables():
+                table.attach()
+            self._list_views(json.loads(self.folder.read_note(_VIEWS_NOTE) or "{}"))
 
         self.bronze_lookup = self.table("bronze", "zone_lookup")
         self.silver_lookup = self.table("silver", "zone_lookup")
@@ -52,6 +57,8 @@ class Lakehouse:
         self.gold_trips = self.table("gold", "trips", GrowingTable)
         self.gold_hourly_revenue = self.table("gold", "hourly_revenue")
         self.gold_months = self.table("gold", "trips_by_month", MonthlyTable)
+        self.zone_outlines = self.table("gold", "zone_outlines")
+        self.zone_points = self.table("gold", "zone_points")
         self.silver_view = f"{name}_silver.trips_view"
         self.gold_view = f"{name}_gold.trips_view"
 
@@ -69,14 +76,29 @@ class Lakehouse:
         They are folders of one partitioned write, so the input is read and parsed only once.
         """
         folder = self.folder / f"raw/{_plain(name)}"
-        folder.ensure_not_read_by(rows)
-        overwriting(rows, OUTCOME).save(folder.uri)
-        tables = {}
-        for outcome, columns in outcomes.items():
-            tables[outcome] = Table(self.spark, f"{self.name}_raw.{name}_{outcome}", folder / f"{OUTCOME}={outcome}")
-            tables[outcome].adopt(rows.selectExpr(*columns).schema)
+        written = write_new(rows, folder, [OUTCOME])
+        tables = {outcome: self.table("raw", f"{name}_{outcome}") for outcome in outcomes}
+        for outcome, table in tables.items():
+            (files := written / f"{OUTCOME}={outcome}").create()
+            table.adopt(rows.selectExpr(*outcomes[outcome]).schema, files)
+        for unused in unused_folders(folder, [written, *self.table("raw", name).folders()]):
+            unused.release()
         return tables
 
+    def define_views(self, queries: Mapping[str, str]) -> None:
+        """Store these views, in order, as all that it has. In their names and SQL, `${lake}` stands for its name."""
+        self._list_views(queries)
+        self.folder.write_note(_VIEWS_NOTE, json.dumps(queries))
+
+    def leftovers(self) -> list[str]:
+        """The folders of rows that no table uses any more. While no job runs, they can safely be deleted.
+
+        A job deletes the folders that it replaces only if it wrote them itself, so those of earlier runs end up here.
+        """
+        tables = self._stored_tables()
+        used = [folder for table in tables for folder in table.folders()]
+        return [folder.uri for table in tables for folder in unused_folders(table.folder, used)]
+
     def _create_databases(self) -> None:
         if self.spark.catalog.databaseExists(f"{self.name}_bronze"):
             listed = dict(self.spark.sql(f"DESCRIBE DATABASE {self.name}_bronze").collect())["Location"]
@@ -85,13 +107,13 @@ class Lakehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {(self.folder / layer).sql}")
 
-    def _attach_tables(self) -> None:
-        for layer in LAYERS:
-            for name in filter(_PLAIN_NAME.fullmatch, (self.folder / layer).entries()):
-                table = self.table(layer, name)
-                attach(self.spark, table.name, table.folder)
-                for outcome in table.folder.entries(f"{OUTCOME}=") if layer == "raw" else ():
-                    attach(self.spark, f"{table.name}_{outcome}", table.folder / f"{OUTCOME}={outcome}")
+    def _stored_tables(self) -> list[Table]:
+        names = ((layer, name) for layer in LAYERS for name in (self.folder / layer).entries())
+        return [self.table(layer, name) for layer, name in names if _PLAIN_NAME.fullmatch(name)]
+
+    def _list_views(self, queries: Mapping[str, str]) -> None:
+        for view, query in queries.items():
+            self.spark.sql(Template(f"CREATE OR REPLACE VIEW {view} AS {query}").safe_substitute(lake=self.name))
 
 
 def _plain(name: str) -> str:

@@ -1,10 +1,13 @@
 """Folders on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 from copy import copy
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# The folders that this process has made. Nothing outside them is ever deleted.
+_made_here: set[str] = set()
 
 
 class Folder:
@@ -17,9 +20,12 @@ class Folder:
         self.uri: str = self._filesystem.makeQualified(self._as_path(location)).toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        child = copy(self)
-        child.uri = f"{self.uri.rstrip('/')}/{name}"
-        return child
+        return self._at(f"{self.uri.rstrip('/')}/{name}")
+
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return self._at(self.uri.rpartition("/")[0])
 
     @property
     def sql(self) -> str:
@@ -34,9 +40,22 @@ class Folder:
         """Make the folder unless it exists."""
         self._filesystem.mkdirs(self._as_path(self.uri))
 
-    def remove(self) -> None:
-        """Delete the folder with all that it holds. Only for a folder that the caller made in this run."""
-        self._filesystem.delete(self._as_path(self.uri), True)
+    def new_child(self, prefix: str) -> "Folder":
+        """A subfolder, not yet there, under a name that nothing else uses. This process may `release` it."""
+        child = self / f"{prefix}{uuid.uuid4().hex[:16]}"
+        _made_here.add(child.uri)
+        return child
+
+    def release(self) -> None:
+        """Delete the folder if it is, or lies in, a `new_child` of this process. Any other is left alone."""
+        steps = self.uri.split("/")
+        if ".." not in steps and any("/".join(steps[: depth + 1]) in _made_here for depth in range(len(steps))):
+            self._filesystem.delete(self._as_path(self.uri), True)
+            _made_here.discard(self.uri)
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._filesystem.getContentSummary(self._as_path(self.uri)).getLength()
 
     def entries(self, prefix: str = "") -> list[str]:
         """The names in the folder that start with `prefix`, without it; none if the folder is missing."""
@@ -44,10 +63,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in listed)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def ensure_not_read_by(self, rows: DataFrame) -> None:
-        """Raise ValueError if replacing this folder with the rows would destroy them before they are read."""
-        if any(unquote(file).replace(":///", ":/", 1).startswith(f"{self.uri}/") for file in rows.inputFiles()):
-            raise ValueError(f"{self.uri} cannot be replaced with rows that are read from it")
+    def move_file(self, name: str, target: "Folder", new_name: str) -> None:
+        """Move one of its files into another folder. Raises OSError rather than replace a file there."""
+        target.create()
+        source, destination = self._as_path((self / name).uri), self._as_path((target / new_name).uri)
+        if self._filesystem.exists(destination) or not self._filesystem.rename(source, destination):
+            raise OSError(f"{destination.toString()} exists or cannot be written")
 
     def write_note(self, name: str, text: str) -> None:
         """Leave a note, or replace its text."""
@@ -55,7 +76,7 @@ class Folder:
             file.write(text.encode())
 
     def has_note(self, name: str) -> bool:
-        """Whether a note with some text is there. An empty one was withdrawn, or never written to its end."""
+        """Whether a note with some text is there. An empty one was never written to its end."""
         path = self._note_path(name)
         return self._filesystem.exists(path) and self._filesystem.getFileStatus(path).getLen() > 0
 
@@ -66,5 +87,10 @@ class Folder:
         with closing(self._filesystem.open(self._note_path(name))) as file:
             return bytes(file.readAllBytes()).decode()
 
+    def _at(self, uri: str) -> "Folder":
+        other = copy(self)
+        other.uri = uri
+        return other
+
     def _note_path(self, name: str):
         return self._as_path((self / f"_{name}").uri)

@@ -1,21 +1,25 @@
-"""Parquet tables in the session catalog, with writes that are safe to repeat after a failure.
+"""Parquet tables in the session catalog, whose old rows stay readable until the new ones are written.
 
-Plain Parquet has no transactions, so a table expects one writer at a time. Every finished write
-leaves a note with the table's columns beside the files, from which a new catalog can list it again.
+Every write goes to a new folder. Only then is the table switched to it: first in a note beside the files, which names
+the columns and the current folders, and then in the catalog. A job that fails earlier has changed nothing, and a
+catalog that is behind, or new, is brought level from the note. A table expects one writer at a time.
 """
 
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from contextlib import suppress
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators.joins import estimated_bytes, unmatched_rows
 from farelake.session import MAX_ROWS_PER_FILE
-from farelake.sources.months import MONTH, gathered_by_month, sift_months
+from farelake.sources.months import MONTH, gathered_by_month, in_few_files, sift_months
 from farelake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -29,10 +33,20 @@ Source = str | DataFrame
 MIN_ROWS_PER_FILE = 50_000
 STORED_BYTES_PER_ROW = 20
 
-# Names of the notes: a write ran to its end, the table's source was replaced, an upsert awaits publishing.
-_FINISHED = "FINISHED"
-_STALE = "STALE"
-_PENDING = "PENDING"
+# A month is crowded once it is spread over more loads than this.
+MAX_LOADS_PER_MONTH = 16
+
+WRITE_PREFIX = "write_"
+
+
+class _State(NamedTuple):
+    """What a table's note says. `folders` has a path below the layer for each partition, such as 'a=1/b=2' or ''."""
+
+    version: int
+    schema: dict
+    partition_columns: list[str]
+    folders: dict[str, str]
+    facts: dict[str, Any]
 
 
 class Table:
@@ -46,106 +60,162 @@ class Table:
         self.folder = folder
 
     def exists(self) -> bool:
-        """Whether a write has finished creating the table, and the catalog lists it."""
-        return self.folder.has_note(_FINISHED) and self.spark.catalog.tableExists(self.name)
+        """Whether a write has finished creating the table."""
+        return self._state() is not None
+
+    def attach(self) -> None:
+        """Make the catalog list the table as its note describes it, if it exists."""
+        if (state := self._state()) and not self._is_listed(state):
+            self._list(None, state)
 
     def read(self) -> DataFrame:
         """All stored rows."""
+        self.attach()
         return self.spark.table(self.name)
 
     def rows(self) -> DataFrame:
         """All stored rows, without the columns that only say where they are kept."""
         return self.read().drop(*self.partition_columns)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Create the table or replace its columns and rows. If this fails, the table is absent."""
-        self._save(rows)
-        self._note_finished(self.folder, rows.schema)
+    def overwrite(self, rows: DataFrame, **facts: Any) -> None:
+        """Create the table or replace its columns, rows and facts. If this fails, the table is as it was."""
+        log.info("Replacing %s", self.name)
+        self._switch(rows.schema, self._write(rows, self.partition_columns), facts)
+
+    def adopt(self, schema: StructType, files: Folder) -> None:
+        """Replace the table with the files that another write has left in its layer."""
+        self._switch(schema, {"": self._below_layer(files)}, {})
 
-    def adopt(self, schema: StructType) -> None:
-        """Make a table of the files that another write has put into its folder."""
-        self._note_finished(self.folder, schema)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.register(schema)
+    def fact(self, name: str, default: Any = None) -> Any:
+        """A small value that was stored together with the rows."""
+        return state.facts.get(name, default) if (state := self._state()) else default
 
-    def register(self, schema: StructType) -> None:
-        """List the table in the catalog, leaving its files as they are."""
-        layout = f"PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else ""
-        columns = schema.toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {self.folder.sql}")
+    def note_facts(self, **facts: Any) -> None:
+        """Store small values with the table, if it exists. They last until it is overwritten."""
+        if state := self._state():
+            self._switch(StructType.fromJson(state.schema), state.folders, state.facts | facts)
 
     def invalidate(self) -> None:
         """Record that the rows this table was derived from are about to be replaced."""
-        if self.exists():
-            self.folder.write_note(_STALE, "rebuild")
+        self.note_facts(is_stale=True)
 
     def needs_rebuild(self) -> bool:
         """Whether the table is absent, or was invalidated since it was last overwritten."""
-        return not self.exists() or self.folder.has_note(_STALE)
-
-    def _save(self, rows: DataFrame) -> None:
-        log.info("Replacing %s", self.name)
-        overwriting(rows, *self.partition_columns).saveAsTable(self.name, path=self.folder.uri)
-        # A stream writes through a session of its own, whose changes this one does not notice.
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.name)
+        return not (state := self._state()) or state.facts.get("is_stale", False)
+
+    def folders(self) -> list[Folder]:
+        """The folders that hold its rows now."""
+        return [self.folder.parent / path for path in state.folders.values()] if (state := self._state()) else []
+
+    def _state(self) -> _State | None:
+        """Two notes are written in turn, so that one is whole even if a job died while writing the other."""
+        states = []
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                states.append(_State(**json.loads(self.folder.read_note(f"STATE_{turn}"))))
+        return max(states, key=lambda state: state.version, default=None)
+
+    def _write(self, rows: DataFrame, columns: Sequence[str], file_rows: int | None = None) -> dict[str, str]:
+        """Write rows beside the table, and return the path of each partition."""
+        written, partitions = write_new(rows, self.folder, columns, file_rows), [""]
+        for column in columns:
+            prefixes = {f"{outer}{column}=": (written / outer).entries(f"{column}=") for outer in partitions}
+            partitions = [f"{prefix}{value}/" for prefix, values in prefixes.items() for value in values]
+        if not partitions:
+            written.release()
+        return {partition.rstrip("/"): self._below_layer(written / partition) for partition in partitions}
+
+    def _change(self, added: dict[str, str], dropped: Collection[str] = (), **facts: Any) -> None:
+        """Switch some partitions, and leave the others as they are."""
+        state = self._state()
+        kept = {partition: path for partition, path in state.folders.items() if partition not in dropped}
+        self._switch(StructType.fromJson(state.schema), kept | added, state.facts | facts)
+
+    def _switch(self, schema: StructType, folders: dict[str, str], facts: dict[str, Any]) -> None:
+        old = self._state()
+        version = old.version + 1 if old else 0
+        new = _State(version, schema.toNullable().jsonValue(), [*self.partition_columns], folders, facts)
+        self.folder.write_note(f"STATE_{new.version % 2}", json.dumps(new._asdict()))
+        self._list(old if old and self._is_listed(old) else None, new)
+        if old and not old.folders.items() <= folders.items():
+            for unused in unused_folders(self.folder, self.folders()):
+                unused.release()
+
+    def _is_listed(self, state: _State) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(self.name) and catalog.getTable(self.name).description == f"version {state.version}"
+
+    def _list(self, listed: _State | None, state: _State) -> None:
+        """Take the catalog from the state that it lists to another. The table is external, so no file is touched."""
+        layer, alter = self.folder.parent, f"ALTER TABLE {self.name}"
+        location = self.folder if state.partition_columns else layer / state.folders[""]
+        statements, before = [], {}
+        if listed and (listed.schema, listed.partition_columns) == (state.schema, state.partition_columns):
+            before = listed.folders
+            statements += [] if state.partition_columns else [f"{alter} SET LOCATION {location.sql}"]
+        else:
+            columns = StructType.fromJson(state.schema).toDDL()
+            layout = f"PARTITIONED BY ({', '.join(state.partition_columns)})" if state.partition_columns else ""
+            statements += [f"DROP TABLE IF EXISTS {self.name}"]
+            statements += [f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {location.sql}"]
+        if gone := [_as_sql(partition) for partition, _ in before.items() - state.folders.items() if partition]:
+            statements += [f"{alter} DROP IF EXISTS {', '.join(gone)}"]
+        added = [(partition, layer / path) for partition, path in state.folders.items() - before.items() if partition]
+        if added:
+            statements += [f"{alter} ADD {' '.join(f'{_as_sql(name)} LOCATION {files.sql}' for name, files in added)}"]
+        for statement in [*statements, f"{alter} SET TBLPROPERTIES ('comment' = 'version {state.version}')"]:
+            self.spark.sql(statement)
+        self.spark.catalog.refreshTable(self.name)
 
-    def _note_finished(self, folder: Folder, schema: StructType) -> None:
-        folder.write_note(_FINISHED, json.dumps({"schema": schema.jsonValue(), "partitions": self.partition_columns}))
+    def _below_layer(self, files: Folder) -> str:
+        return files.uri.removeprefix(f"{self.folder.parent.uri}/").rstrip("/")
 
 
 class GrowingTable(Table):
-    """A table that gains rows in numbered loads, each stored by month in a folder of its own.
+    """A table that gains rows in numbered loads, with a folder for each load and month.
 
-    A load joins the table only once all its files are written, so it is there whole or not at all.
-    A table derived from this one reuses the numbers: the loads that it lacks are then known without
-    reading any old rows.
+    A table derived from this one reuses the numbers: the loads that it lacks are then known without reading any rows.
     """
 
     partition_columns = (LOAD, MONTH)
 
     def partitions(self) -> list[tuple[int, str]]:
-        """Every pair of load number and month that holds rows.
-
-        A load that was written in full but has not reached this catalog is listed there first.
-        """
-        if not self.exists():
-            return []
-        listed = self._listed_partitions()
-        unlisted = self._finished_loads(after=max(listed)[0] if listed else NO_LOAD)
-        for load_no in unlisted:
-            self._list_load(load_no)
-        return self._listed_partitions() if unlisted else listed
+        """Every pair of load number and month that holds rows."""
+        names = state.folders if (state := self._state()) else ()
+        return sorted((int(load_no), month) for load_no, month in (re.findall("=([^/]*)", name) for name in names))
 
     def last_load(self) -> int:
-        """The number of the newest load that holds rows, or NO_LOAD."""
-        return max((load_no for load_no, _ in self.partitions()), default=NO_LOAD)
+        """The number of the newest load that brought rows, or NO_LOAD."""
+        return self.fact("last_load", NO_LOAD)
 
     def loads_after(self, load_no: int) -> DataFrame:
         """The rows of all later loads."""
         return self.read().where(f"{LOAD} > {load_no}")
 
+    def read_partitions(self, partitions: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows of these pairs of load number and month. No other file is listed."""
+        names = [f"{load_no} {month}" for load_no, month in partitions]
+        return self.read().where(F.concat_ws(" ", LOAD, MONTH).isin(names))
+
     def overwrite(self, rows: DataFrame, load_no: int = 0) -> None:
         """Replace everything with a single load."""
-        rows = rows.withColumn(LOAD, F.lit(load_no))
-        self._save(rows)
-        self._note_finished(self._load_folder(load_no), rows.schema)
-        self._note_finished(self.folder, rows.schema)
+        log.info("Replacing %s", self.name)
+        folders = self._write_load(rows.drop(LOAD), load_no)
+        self._switch(rows.withColumn(LOAD, F.lit(load_no)).schema, folders, {"last_load": load_no} if folders else {})
 
     def append(self, rows: DataFrame, load_no: int) -> None:
         """Add a load. Its new columns join the table, and those it lacks are null.
 
         A column that comes with another type than before is kept beside the old one, as `<name>_<type>`.
         """
-        if not self.exists():
+        if not (state := self._state()):
             return self.overwrite(rows, load_no)
         log.info("Adding load %d to %s", load_no, self.name)
-        stored = self.read().schema
+        stored = StructType.fromJson(state.schema)
         rows = rows.withColumnsRenamed(_names_for_retyped(rows.schema, stored))
-        rows = rows.to(StructType([*stored, *_other_fields(rows.schema, stored)])).drop(LOAD)
-        overwriting(rows, MONTH).save(self._load_folder(load_no).uri)
-        self._note_finished(self._load_folder(load_no), rows.schema)
-        self._list_load(load_no)
+        schema = StructType([*stored, *_other_fields(rows.schema, stored)])
+        folders = self._write_load(rows.to(schema).drop(LOAD), load_no)
+        self._switch(schema, state.folders | folders, state.facts | ({"last_load": load_no} if folders else {}))
 
     def insert_new(
         self, rows: DataFrame, load_no: int, keys: Sequence[str], nulls_match: bool = False, distinct: bool = False
@@ -159,29 +229,32 @@ class GrowingTable(Table):
             rows = unmatched_rows(rows, candidates, keys, nulls_match)
         self.append(gathered_by_month(rows.distinct() if distinct else rows), load_no)
 
-    def register(self, schema: StructType) -> None:
-        """List the table in the catalog with all its finished loads."""
-        super().register(schema)
-        self.partitions()
-
-    def _load_folder(self, load_no: int) -> Folder:
-        return self.folder / f"{LOAD}={load_no}"
+    def replace_partitions(self, partitions: Iterable[tuple[int, str]], rows: DataFrame, **facts: Any) -> None:
+        """Put rows, which name their load and month, in the place of these partitions."""
+        self._change(self._write(rows, self.partition_columns), {_partition(*pair) for pair in partitions}, **facts)
 
-    def _listed_partitions(self) -> list[tuple[int, str]]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        specs = [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
-        return [(int(spec[LOAD]), spec[MONTH]) for spec in specs]
+    def compact(self, up_to: int | None = None, crowded_only: bool = False) -> None:
+        """Rewrite each scattered month as few files, under the number of its newest load. No row changes.
 
-    def _finished_loads(self, after: int) -> list[int]:
-        written = sorted(map(int, self.folder.entries(f"{LOAD}=")))
-        return [load_no for load_no in written if load_no > after and self._load_folder(load_no).has_note(_FINISHED)]
-
-    def _list_load(self, load_no: int) -> None:
-        folder = self._load_folder(load_no)
-        added = _other_fields(_read_finished(folder)[0], self.read().schema)
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        _list_months(self, folder, f"{LOAD} = {load_no}, ")
+        Loads after `up_to` are left alone, since a derived table still has to tell them apart. With `crowded_only`,
+        just the smaller, newer loads of crowded months are merged, so that a row is rewritten only a few times ever.
+        """
+        folders, loads = dict(zip(self._state().folders, self.folders())) if self.exists() else {}, defaultdict(dict)
+        for load_no, month in self.partitions():
+            if up_to is None or load_no <= up_to:
+                loads[month][load_no] = folders[_partition(load_no, month)]
+        choose = _newest_if_crowded if crowded_only else _all_if_scattered
+        merged = {month: chosen for month in loads if (chosen := choose(loads[month]))}
+        if merged:
+            log.info("Compacting %d months of %s", len(merged), self.name)
+            partitions = [(load_no, month) for month, chosen in merged.items() for load_no in chosen]
+            newest = F.map_from_arrays(F.lit(list(merged)), F.lit([max(chosen) for chosen in merged.values()]))
+            rows = in_few_files(self.read_partitions(partitions)).withColumn(LOAD, newest[F.col(MONTH).cast("string")])
+            written = self._write(rows, self.partition_columns, MAX_ROWS_PER_FILE)
+            self._change(written, {_partition(*pair) for pair in partitions})
+
+    def _write_load(self, rows: DataFrame, load_no: int) -> dict[str, str]:
+        return {f"{LOAD}={load_no}/{month}": path for month, path in self._write(rows, [MONTH]).items()}
 
 
 class MonthlyTable(Table):
@@ -189,40 +262,21 @@ class MonthlyTable(Table):
 
     partition_columns = (MONTH,)
 
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that `rows` has. The files of all other months stay as they are."""
+    def replace_months(self, rows: DataFrame, **facts: Any) -> None:
+        """Replace the months that `rows` has, all at once. The files of all other months stay as they are."""
         log.info("Replacing months of %s", self.name)
-        overwriting(rows, MONTH).option("partitionOverwriteMode", "dynamic").save(self.folder.uri)
-        _list_months(self, self.folder)
+        self._change(self._write(rows, self.partition_columns), **facts)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share a key with `changes`, and add the other changes.
 
-        Null equals null, the key must determine the month, and the columns must be the table's. Spark
-        removes an old month before it moves the new one in, so the new months are first saved in full
-        beside the table: if the job dies between the two, the next call finishes from that copy.
+        Null equals null, the key must determine the month, and the columns must be the table's.
         """
         if not self.exists():
             return self.overwrite(gathered_by_month(changes))
-        self._publish_pending()
         candidates, rest = sift_months(self.read(), changes, keys)
         merged = unmatched_rows(candidates, changes, keys, nulls_match=True).unionByName(changes)
-        overwriting(gathered_by_month(merged).union(rest)).save(self._pending_uri())
-        self.folder.write_note(_PENDING, "saved")
-        self._publish_pending()
-
-    def register(self, schema: StructType) -> None:
-        """List the table in the catalog with all its months."""
-        super().register(schema)
-        _list_months(self, self.folder)
-
-    def _pending_uri(self) -> str:
-        return f"{self.folder.uri}/_upsert/rows"
-
-    def _publish_pending(self) -> None:
-        if self.folder.has_note(_PENDING):
-            self.replace_months(self.spark.read.schema(self.read().schema).parquet(self._pending_uri()))
-            self.folder.write_note(_PENDING, "")
+        self.replace_months(gathered_by_month(merged).union(rest))
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
@@ -233,28 +287,57 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     return spark.table(source)
 
 
-def overwriting(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
-    """A Parquet writer that replaces its whole target, whatever the session's overwrite mode."""
-    writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_columns)
-    file_rows = _even_file_rows(rows) if partition_columns else MAX_ROWS_PER_FILE
+def write_new(
+    rows: DataFrame, parent: Folder, partition_columns: Sequence[str], file_rows: int | None = None
+) -> Folder:
+    """Write Parquet files into a new subfolder and return it. A write that fails leaves nothing."""
+    folder, writer = parent.new_child(WRITE_PREFIX), rows.write.partitionBy(*partition_columns)
+    file_rows = file_rows or (_even_file_rows(rows) if partition_columns else MAX_ROWS_PER_FILE)
     # Timestamps hardly repeat, so building a dictionary of them is wasted work.
     for timestamp in (name for name, kind in rows.dtypes if kind == "timestamp_ntz"):
         writer = writer.option(f"parquet.enable.dictionary#{timestamp}", False)
-    return writer.options(compression="zstd", partitionOverwriteMode="static", maxRecordsPerFile=file_rows)
+    try:
+        writer.option("maxRecordsPerFile", file_rows).parquet(folder.uri, compression="zstd")
+    except Exception:
+        folder.release()
+        raise
+    return folder
 
 
-def attach(spark: SparkSession, name: str, folder: Folder) -> None:
-    """List in the catalog the table that a finished write left in a folder, if any and if it is not listed."""
-    if folder.has_note(_FINISHED) and not spark.catalog.tableExists(name):
-        schema, partition_columns = _read_finished(folder)
-        kinds = {kind.partition_columns: kind for kind in (Table, GrowingTable, MonthlyTable)}
-        kinds[partition_columns](spark, name, folder).register(schema)
+def unused_folders(parent: Folder, used: Iterable[Folder]) -> list[Folder]:
+    """The folders that `write_new` left in `parent`, or the parts of them, that hold none of the used ones."""
+    uris = {folder.uri for folder in used}
+    above_used = {uri[: slash.start()] for uri in uris for slash in re.finditer("/", uri)}
+    waiting, unused = [parent / f"{WRITE_PREFIX}{name}" for name in parent.entries(WRITE_PREFIX)], []
+    for folder in waiting:
+        if folder.uri in above_used:
+            waiting += [folder / name for name in folder.entries() if "=" in name]
+        elif folder.uri not in uris:
+            unused.append(folder)
+    return unused
 
 
-def _list_months(table: Table, folder: Folder, spec_prefix: str = "") -> None:
-    specs = [f"PARTITION ({spec_prefix}{MONTH} = '{month}')" for month in folder.entries(f"{MONTH}=")]
-    if specs:
-        table.spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS {' '.join(specs)}")
+def _all_if_scattered(loads: dict[int, Folder]) -> list[int]:
+    return list(loads) if sum(len(folder.entries("part-")) for folder in loads.values()) > 1 else []
+
+
+def _newest_if_crowded(loads: dict[int, Folder]) -> list[int]:
+    """All but the oldest loads that each outweigh everything after them, of which half the limit may stay."""
+    if len(loads) <= MAX_LOADS_PER_MONTH:
+        return []
+    sizes, staying = [folder.size() for folder in loads.values()], 0
+    while staying < MAX_LOADS_PER_MONTH // 2 and sizes[staying] > sum(sizes[staying + 1 :]):
+        staying += 1
+    return list(loads)[staying:]
+
+
+def _partition(load_no: int, month: str) -> str:
+    return f"{LOAD}={load_no}/{MONTH}={month}"
+
+
+def _as_sql(partition: str) -> str:
+    values = (f"{column} = '{value}'" for column, value in (part.split("=") for part in partition.split("/")))
+    return f"PARTITION ({', '.join(values)})"
 
 
 def _even_file_rows(rows: DataFrame) -> int:
@@ -262,11 +345,6 @@ def _even_file_rows(rows: DataFrame) -> int:
     return min(max(estimated_bytes(rows) // STORED_BYTES_PER_ROW // 100, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
 
 
-def _read_finished(folder: Folder) -> tuple[StructType, tuple[str, ...]]:
-    note = json.loads(folder.read_note(_FINISHED))
-    return StructType.fromJson(note["schema"]), tuple(note["partitions"])
-
-
 def _other_fields(schema: StructType, known: StructType) -> StructType:
     names = {name.lower() for name in known.names}
     return StructType([field for field in schema.toNullable() if field.name.lower() not in names])

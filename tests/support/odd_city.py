@@ -63,6 +63,18 @@ ZONE_MAP = [
     (201, "", [[square(960000, 200000, 800)]]),
 ]
 
+# Outlines of some of those shapes, by their place in ZONE_MAP, drawn up to their common borders.
+BORDERS = {
+    0: [square(0, 0, 100), square(20, 20, 10, hole=True)],
+    1: [square(100, 25, 50)],
+    2: [square(100, 50, 50)],
+    3: [square(20, 20, 10)],
+    5: [[(150, 0), (150, 30), (150, 30), (240, 0), (150, 0)]],
+    7: [[(180, 20), (210, 40), (210, 10), (180, 20)]],
+    8: [square(-50, 100, 50)],
+    99: [square(-100, 0, 100)],
+}
+
 
 def write_tables(folder: Path, empty: tuple[str, ...] = ()) -> Path:
     """Write all input tables into a folder, those named in `empty` without rows."""
@@ -107,6 +119,12 @@ def _tables() -> dict[str, list[dict]]:
             for ring_no, ring in enumerate(rings)
             for seq, (x, y) in enumerate(ring)
         ],
+        "zone_border_vertices": [
+            {"shape_id": shape_id, "polygon_no": 0, "ring_no": ring_no, "seq": seq, "x": x + 1e6, "y": y + 2e5}
+            for shape_id, rings in BORDERS.items()
+            for ring_no, ring in enumerate(rings)
+            for seq, (x, y) in enumerate(ring)
+        ],
         "zone_shape_files": file_rows(bundle("map", [[square(-74, 40.7, 0.01)], []])),
     }
 

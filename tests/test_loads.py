@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.plans import analysis, loads
-from farelake.schemas import TRIP_KEY
+from farelake.plans import analysis, loads, upkeep
+from farelake.queries.loads import compact_trip_tables
+from farelake.schemas import MERGE_KEY, TRIP_KEY, UPLOAD
 from farelake.session import unique_name
+from farelake.sources import months, storage, tables
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import months_that_differ
 from farelake.sources.storage import Folder
-from farelake.sources.tables import MonthlyTable
+from tests.support.duck import expected_frame
 from tests.support.rows import NAN, bag, frame, records, session_settings, trip, zone_list
 
 APRIL, MAY, JUNE = "2023-04-03 07:00:00", "2023-05-01 08:00:00", "2023-06-09 09:00:00"
@@ -32,13 +34,17 @@ def data_files(table, pattern="**"):
     return {path: path.stat().st_mtime_ns for path in local(table.folder).glob(f"{pattern}/*.parquet")}
 
 
+def trip_tables(lake):
+    return lake.bronze_trips, lake.silver_trips, lake.gold_trips
+
+
 def reopen(lake):
     """The same location as a new process would see it: through a catalog that knows nothing of it."""
     return Lakehouse(lake.spark, lake.folder.uri, unique_name("reopened"))
 
 
 def assert_fares_in_all_layers(lake, fares):
-    for table in (lake.bronze_trips, lake.silver_trips, lake.gold_trips):
+    for table in trip_tables(lake):
         assert bag(table.read(), "fare_amount") == Counter(fares), table.name
     summary = records(lake.gold_hourly_revenue.read())
     assert sum(row["trip_count"] for row in summary) == len(fares)
@@ -51,7 +57,7 @@ def stopping_at(monkeypatch, table, when):
     write_note = Folder.write_note
 
     def write_note_or_stop(folder, name, text):
-        hit = name == "FINISHED" and local(folder).is_relative_to(local(table.folder))
+        hit = name.startswith("STATE") and local(folder).is_relative_to(local(table.folder))
         if not hit or when == "after":
             write_note(folder, name, text)
         if hit:
@@ -97,13 +103,13 @@ def test_the_wide_key_carries_simultaneous_trips_to_gold_once(spark, loaded):
 
 
 def test_an_upload_neither_rewrites_history_nor_reads_other_months(spark, loaded):
-    tables = (loaded.bronze_trips, loaded.silver_trips, loaded.gold_trips)
-    for table in tables:
+    layers = trip_tables(loaded)
+    for table in layers:
         for path in data_files(table, "*/pickup_month=2023-04-01"):
             path.write_bytes(b"unreadable on purpose")
-    before = [data_files(table) for table in tables]
+    before = [data_files(table) for table in layers]
     loads.incremental_load(loaded, frame(spark, [trip(MAY, 60)]))
-    assert all(files.items() < data_files(table).items() for files, table in zip(before, tables))
+    assert all(files.items() < data_files(table).items() for files, table in zip(before, layers))
 
 
 @pytest.mark.parametrize("when, new_process", [("before", True), ("after", False)])
@@ -146,10 +152,42 @@ def test_bad_input_fails_before_any_write(spark, loaded):
     assert sorted(local(loaded.folder).rglob("*")) == before
 
 
-def test_a_table_is_never_replaced_with_its_own_files(spark, loaded):
-    with pytest.raises(ValueError, match="read from it"):
-        loads.first_load(loaded, spark.read.parquet(loaded.bronze_trips.folder.uri))
-    assert_fares_in_all_layers(loaded, [1, 2])
+def test_a_table_can_be_replaced_with_its_own_rows(loaded):
+    loads.first_load(loaded, loaded.bronze_trips.rows().where("fare_amount > 1"))
+    assert_fares_in_all_layers(loaded, [2])
+    assert loaded.leftovers() == []
+
+
+def test_a_value_that_would_be_altered_fails_the_load_and_leaves_every_table(spark, loaded):
+    before = data_files(loaded)
+    altered = {"tip_amount": "n/a", "pulocationid": 131.9, "passenger_count": 1.5, "extra": 2**53 + 1}
+    for column, value in altered.items():
+        with pytest.raises(Exception, match=f"{column} cannot hold"):
+            loads.first_load(loaded, frame(spark, [trip(JUNE)]).withColumn(column, F.lit(value)))
+    assert data_files(loaded) == before
+    for lake in (loaded, reopen(loaded)):
+        assert_fares_in_all_layers(lake, [1, 2])
+
+
+def test_a_note_that_was_cut_off_leaves_the_table_as_it_was(spark, lake):
+    lake.gold_lookup.overwrite(zone_list(spark))
+    lake.gold_lookup.folder.write_note("STATE_1", '{"version": 1, "sch')
+    assert reopen(lake).gold_lookup.read().count() == 2
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_deleted(spark, lake, monkeypatch):
+    lake.gold_lookup.overwrite(zone_list(spark))
+    (earlier,) = lake.gold_lookup.folders()
+    monkeypatch.setattr(storage, "_made_here", set())
+    lake.gold_lookup.overwrite(zone_list(spark, (7, "Quay")))
+    assert lake.leftovers() == [earlier.uri] and earlier.entries("part-")
+    assert bag(lake.gold_lookup.read(), "zone") == {"Quay": 1}
+
+
+def test_a_reopened_lakehouse_has_both_views(spark, loaded):
+    lake = reopen(loaded)
+    loads.merge_upload(lake, frame(spark, [trip(JUNE)]))
+    assert [spark.table(view).count() for view in (lake.silver_view, lake.gold_view)] == [3, 3]
 
 
 def test_an_extra_column_that_changes_type_loses_nothing(spark, loaded):
@@ -217,12 +255,13 @@ def test_a_mistyped_or_damaged_zone_list_can_be_replaced(spark, loaded):
     assert bag(loaded.gold_trips.read(), "pickup_location") == {"1": 2}
 
 
-def test_reconciling_leaves_a_sound_lake_alone_and_keeps_simultaneous_trips(spark, loaded):
+@pytest.mark.parametrize("keys, gained", [(MERGE_KEY, [8]), (TRIP_KEY, [4, 8])])
+def test_reconciling_leaves_a_sound_lake_alone_and_merges_on_the_given_key(spark, loaded, keys, gained):
     assert loads.reconcile_silver(loaded).isEmpty()
     assert not loaded.gold_trips.needs_rebuild()
     upload = frame(spark, [trip(MAY, vendorid=None, fare_amount=4.0), trip(JUNE, fare_amount=8.0)])
     loads.merge_upload(loaded, upload, TRIP_KEY)
-    assert bag(loads.reconcile_silver(loaded), "fare_amount") == {4.0: 1, 8.0: 1}
+    assert bag(loads.reconcile_silver(loaded, keys), "fare_amount") == Counter(gained)
 
 
 def test_months_with_equal_counts_can_still_differ(spark):
@@ -235,7 +274,7 @@ def test_months_with_equal_counts_can_still_differ(spark):
 
 
 def test_reconciling_restores_what_silver_lost(spark, loaded):
-    spark.sql(f"ALTER TABLE {loaded.silver_trips.name} DROP PARTITION (load_no = 0, pickup_month = '2023-04-01')")
+    loaded.silver_trips.replace_partitions([(0, "2023-04-01")], loaded.silver_trips.read().limit(0))
     assert bag(loads.reconcile_silver(loaded), "fare_amount") == {1.0: 1}
     assert loads.reconcile_silver(loaded).isEmpty()
     loads.incremental_load(loaded, frame(spark, [trip(JUNE, fare_amount=4.0)]))
@@ -244,7 +283,7 @@ def test_reconciling_restores_what_silver_lost(spark, loaded):
 
 def test_monthly_gold_rewrites_only_months_that_gained_trips(spark, loaded):
     loads.refresh_gold_months(loaded)
-    april, may = (data_files(loaded.gold_months, f"pickup_month=2023-0{month}-01") for month in (4, 5))
+    april, may = (data_files(loaded.gold_months, f"*/pickup_month=2023-0{month}-01") for month in (4, 5))
     loads.incremental_load(loaded, frame(spark, [trip(APRIL), trip(MAY, 60), trip(JUNE)]))
     assert april and april.items() <= data_files(loaded.gold_months).items()
     assert may and not may.keys() & data_files(loaded.gold_months).keys()
@@ -254,20 +293,70 @@ def test_monthly_gold_rewrites_only_months_that_gained_trips(spark, loaded):
     assert bag(loaded.gold_months.read(), "pickup_location") == {"New Harbour": 4}
 
 
-def test_an_upsert_survives_losing_a_month_halfway(spark, lake, monkeypatch):
+def test_an_upsert_writes_a_month_once_and_switches_to_it_whole(spark, lake, monkeypatch):
     stored = [trip(APRIL, fare_amount=1.0), trip(MAY, fare_amount=2.0), trip(MAY, 60, fare_amount=4.0)]
     changes = frame(spark, [trip(MAY, fare_amount=8.0), trip(APRIL, fare_amount=None)])
-    loads.upsert_trips(lake, frame(spark, stored))
-
-    def lose_the_month_and_stop(table, _rows):
-        for path in data_files(table, "pickup_month=2023-05-01"):
-            path.write_bytes(b"")
-        raise Stop
-
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(MonthlyTable, "replace_months", lose_the_month_and_stop)
+    table = loads.upsert_trips(lake, frame(spark, stored))
+    with stopping_at(monkeypatch, table, "before"):
         loads.upsert_trips(lake, changes)
+    assert bag(table.read(), "fare_amount") == Counter([1, 2, 4])
+
+    written, write_new = [], tables.write_new
+    monkeypatch.setattr(tables, "write_new", lambda rows, *rest: written.append(rows.count()) or write_new(rows, *rest))
     assert bag(loads.upsert_trips(reopen(lake), changes).read(), "fare_amount") == Counter([1, 4, 8])
+    assert written == [2]
+
+
+def test_compaction_changes_no_row_even_if_it_fails_or_silver_is_behind(spark, loaded, monkeypatch):
+    loads.incremental_load(loaded, frame(spark, [trip(MAY, 60, fare_amount=4.0)] * 2))
+    loads.merge_upload(loaded, frame(spark, [trip(MAY, 120, fare_amount=8.0)]))
+    before = [bag(table.rows()) for table in trip_tables(loaded)]
+    with stopping_at(monkeypatch, loaded.silver_trips, "before"):
+        upkeep.compact_trips(loaded)
+    assert [bag(table.rows()) for table in trip_tables(loaded)] == before
+    assert loaded.bronze_trips.partitions() == [(0, "2023-04-01"), (1, "2023-05-01"), (2, "2023-05-01")]
+
+    loads.incremental_load(loaded, frame(spark, [trip(MAY, 60)]))
+    upkeep.compact_trips(loaded)
+    assert_fares_in_all_layers(reopen(loaded), [1, 2, 4, 4, 8])
+    assert [len(data_files(table)) for table in trip_tables(loaded)] == [2, 2, 2]
+
+
+def test_a_large_month_of_copies_is_compacted_by_several_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(months, "ROWS_PER_COMPACT_FILE", 100)
+    loads.replace_bronze(lake, frame(spark, [trip()] * 500).repartition(12))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        upkeep.compact_trips(lake)
+    assert 1 < len(data_files(lake.bronze_trips)) <= 5 and lake.bronze_trips.read().count() == 500
+
+
+def test_compacted_tables_have_one_file_per_month_and_all_their_rows(spark, odd_folder):
+    result = compact_trip_tables(spark, str(odd_folder)).toPandas()
+    bronze, gold = (len(expected_frame(name, odd_folder)) for name in ("merge_bronze_trips", "incremental_load"))
+    assert result.groupby("table_name").row_count.sum().tolist() == [bronze, gold, bronze]
+    assert set(result.files_after) == {1} and result.files_before.max() > 1
+
+
+def test_a_withdrawn_upload_gives_way_to_the_earliest_one_that_it_blocked(spark, loaded, monkeypatch):
+    sent = {
+        1: [trip(APRIL, fare_amount=90.0), trip(JUNE, fare_amount=91.0), trip(MAY, 60, fare_amount=92.0)],
+        2: [trip(JUNE, fare_amount=4.0), trip(JUNE, fare_amount=4.0)],
+        3: [trip(JUNE, fare_amount=16.0), trip(MAY, 120, fare_amount=32.0)],
+    }
+    uploads = frame(spark, [row | {"upload_no": number} for number, rows in sent.items() for row in rows], UPLOAD)
+    for number in sent:
+        loads.incremental_load(loaded, uploads.where(f"upload_no = {number}"))
+    upkeep.compact_trips(loaded)
+    april = data_files(loaded, "*/trips/*/pickup_month=2023-04-01")
+
+    with stopping_at(monkeypatch, loaded.bronze_trips, "after"):
+        upkeep.withdraw_upload(loaded, 1, uploads)
+    upkeep.withdraw_upload(reopen(loaded), 1, uploads)
+    assert_fares_in_all_layers(loaded, [1, 2, 4, 4, 32])
+    for number in (3, 2):
+        upkeep.withdraw_upload(loaded, number, uploads)
+    assert_fares_in_all_layers(loaded, [1, 2])
+    assert len(april) == 3 and april.items() <= data_files(loaded).items()
 
 
 def test_control_totals_list_a_stage_that_was_never_filled(loaded):

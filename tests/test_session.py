@@ -8,8 +8,16 @@ import pytest
 from pyspark import cloudpickle
 
 from farelake.operators import natural_breaks
-from farelake.session import CLUSTER_SHUFFLE_PARTITIONS, materialize, run_together, shared_folder, size_shuffles
+from farelake.session import (
+    CLUSTER_SHUFFLE_PARTITIONS,
+    Scratch,
+    materialize,
+    run_together,
+    shared_folder,
+    size_shuffles,
+)
 from farelake.sources import parquet_files, shapefiles
+from farelake.sources.storage import Folder
 
 
 def cluster_session(settings):
@@ -38,6 +46,16 @@ def test_materialized_rows_come_from_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
 
 
+def test_scratch_steps_are_removed_even_if_the_block_fails(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.entries()
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        assert scratch.store(spark.range(5)).count() == 5 and shared.entries() != before
+        raise ZeroDivisionError
+    shared.release()
+    assert shared.exists() and shared.entries() == before
+
+
 def test_a_failing_step_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
