@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schemas import UPLOAD
-from farelake.session import materialize
+from farelake.session import Scratch
 from farelake.sources.folders import path_within
 from farelake.sources.storage import Folder
 
@@ -12,26 +12,27 @@ from farelake.sources.storage import Folder
 def read_inbox(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The arriving trips as a stream, under the declared schema. A file with other types stops the stream.
 
-    `delivery` names the file or folder in the inbox that a row came in; `upload_no` is null in files without it.
-    Without a byte limit, a batch is everything that has arrived since the last one. Producers should
-    move a finished upload into the inbox as one folder, so that no batch sees half of it.
+    `upload_no` is null in files without it. Without a byte limit, a batch is everything that has arrived since the
+    last one, and `delivery` names the file or folder in the inbox that a row came in. Producers should move a
+    finished upload into the inbox as one folder, so that no batch sees half of it. A byte limit can divide a
+    delivery, so that column is then absent, and a job that needs whole uploads refuses the stream.
     """
     folder = Folder(spark, inbox)
     folder.create()
     # By default Spark would skip a file that is dated a week before the newest one.
     reader = spark.readStream.schema(UPLOAD).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
     return reader.parquet(inbox).withColumn("delivery", F.substring_index(path_within(folder), "/", 1))
 
 
-def uploads_in(batch: DataFrame) -> list[DataFrame]:
+def uploads_in(batch: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """The uploads of a batch, by `upload_no`. Where that is null, each delivery is one; these follow by name."""
     batch = batch.withColumn("delivery", F.when(F.col("upload_no").isNull(), F.col("delivery")))
     found = batch.select("upload_no", "delivery").distinct().collect()
     if len(found) > 1:
         # No filter reaches the files behind a batch, so each upload would read all the others again.
-        batch = materialize(batch, partition_by=["upload_no", "delivery"])
+        batch = scratch.store(batch, partition_by=["upload_no", "delivery"])
     return [
         batch.where(F.col("upload_no").eqNullSafe(number) & F.col("delivery").eqNullSafe(name)).drop("delivery")
         for number, name in sorted(found, key=lambda upload: (upload.delivery or "", upload.upload_no))

@@ -3,6 +3,7 @@
 None uses a watermark: trips arrive months late, and one wrong clock would shut out all others. State
 is kept only per hour, zone or window; what grows with the trips lives in tables. Every write can be
 repeated without effect, so a job resumes from its checkpoint without losing or doubling rows.
+Months that many small batches have crowded are compacted on the way.
 """
 
 from collections.abc import Callable
@@ -15,10 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from farelake.functions.calendar import month_of, slot_window_start
 from farelake.functions.money import rounded_money_sum
 from farelake.functions.predicates import ends_in, is_distance_outlier, is_price_outlier
-from farelake.plans import airports, loads, revenue
+from farelake.plans import airports, loads, revenue, upkeep
 from farelake.plans.layers import to_bronze, to_gold, to_silver
 from farelake.rules import AIRPORT_IDS
 from farelake.schemas import PICKUP, TRIP_COLUMNS, WHOLE_ROW
+from farelake.session import Scratch
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import MONTH, gathered_by_month
 from farelake.sources.tables import GrowingTable, MonthlyTable, Source, Table, read_source
@@ -55,11 +57,18 @@ class Job(NamedTuple):
 
 
 def raw_to_gold(lake: Lakehouse, arrivals: DataFrame) -> Job:
-    """Put every arriving upload through the incremental load, one by one however many share a batch."""
+    """Put every arriving upload through the incremental load, one by one however many share a batch.
+
+    Raises ValueError for a stream with a byte limit: the rest of a divided upload would find its own keys known.
+    """
+    if "delivery" not in arrivals.columns:
+        raise ValueError("This job merges whole uploads, so its batches cannot have a byte limit")
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        for upload in uploads_in(batch):
-            loads.incremental_load(lake, upload)
+        with Scratch(lake.spark) as scratch:
+            for upload in uploads_in(batch, scratch):
+                loads.incremental_load(lake, upload)
+                upkeep.compact_trips(lake, crowded_only=True)
 
     return _job(lake, lake.gold_trips, arrivals, "append", load)
 
@@ -73,6 +82,7 @@ def distinct_trips(lake: Lakehouse, arrivals: DataFrame) -> Job:
 
     def insert(batch: DataFrame, _batch_id: int) -> None:
         table.insert_new(batch, table.last_load() + 1, WHOLE_ROW, nulls_match=True, distinct=True)
+        table.compact(crowded_only=True)
 
     trips = to_bronze(arrivals).select(*TRIP_COLUMNS, month_of(PICKUP).alias(MONTH))
     return _job(lake, table, trips, "append", insert)
@@ -153,6 +163,7 @@ def _appending(
     def append(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_load():
             table.append(gathered_by_month(finish(batch)), batch_id)
+        table.compact(crowded_only=True)
 
     return _job(lake, table, rows, "append", append)
 

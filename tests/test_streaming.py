@@ -11,8 +11,10 @@ from farelake.plans import loads
 from farelake.queries.expected import expected_sql
 from farelake.queries.inputs import Inputs
 from farelake.queries.loads import after_first_load
-from farelake.session import unique_name
+from farelake.session import shared_folder, unique_name
+from farelake.sources import tables
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.storage import Folder
 from farelake.streaming import jobs
 from farelake.streaming.inbox import deliver, read_inbox
 from tests.support.duck import assert_same_table, run_sql
@@ -95,3 +97,23 @@ def test_each_file_or_folder_without_upload_numbers_is_an_upload(spark, lake, tm
         pq.write_table(arrow_table([trip(fare_amount=fare)]), inbox / name)
     jobs.raw_to_gold(lake, read_inbox(spark, str(inbox))).catch_up()
     assert bag(lake.gold_trips.read(), "fare_amount") == {1.0: 1, 2.0: 1}
+
+
+def test_no_batch_limit_can_divide_an_upload_whose_files_share_a_new_key(spark, lake, tmp_path):
+    with pytest.raises(ValueError, match="byte limit"):
+        jobs.raw_to_gold(lake, read_inbox(spark, str(tmp_path / "inbox"), max_bytes_per_batch=1))
+
+
+def test_many_small_uploads_leave_few_partitions_and_no_scratch(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS_PER_MONTH", 2)
+    loads.raw_to_gold(spark, zone_list(spark), frame(spark, [trip()]), [], lake.folder.uri, lake.name)
+    shared, inbox = Folder(spark, shared_folder(spark)), tmp_path / "inbox"
+    before, trips = shared.entries(), [trip(seconds=seconds) for seconds in range(6)]
+    inbox.mkdir()
+    for number, row in enumerate(trips):
+        pq.write_table(arrow_table([row]), inbox / f"{number}.parquet")
+    jobs.raw_to_gold(lake, read_inbox(spark, str(inbox))).catch_up()
+    loads.incremental_load(lake, frame(spark, trips))
+    for table in (lake.bronze_trips, lake.silver_trips, lake.gold_trips):
+        assert len(table.partitions()) <= 2 and table.read().count() == 7
+    assert shared.entries() == before and lake.leftovers() == []
