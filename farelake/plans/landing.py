@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.schemas import TRIP, TRIP_COLUMNS, ZONE_LOOKUP
+from farelake.session import Scratch
 from farelake.sources.csv_lines import parse_lines
 from farelake.sources.lakehouse import OUTCOME, Lakehouse
 from farelake.sources.parquet_files import decode_parquet_files
@@ -35,10 +36,11 @@ class LandedShapes(NamedTuple):
 
 
 def land_trip_files(lake: Lakehouse, files: DataFrame, name: str = "trip_files") -> Landed:
-    """Land Parquet trip files. Columns beyond the trip columns are kept in `extra_columns`."""
-    rows = decode_parquet_files(files, TRIP).withColumn(OUTCOME, _outcome("landed"))
+    """Land Parquet trip files, listed or whole. Columns beyond the trip columns are kept in `extra_columns`."""
     outcomes = {"landed": ["file_name", *TRIP_COLUMNS, "extra_columns"], "rejected": ["file_name", "reason"]}
-    return Landed(**lake.land(name, rows, outcomes))
+    with Scratch(lake.spark) as scratch:
+        rows = decode_parquet_files(files, TRIP, scratch).withColumn(OUTCOME, _outcome("landed"))
+        return Landed(**lake.land(name, rows, outcomes))
 
 
 def land_trip_csv(lake: Lakehouse, lines: DataFrame, name: str = "trip_csv") -> Landed:

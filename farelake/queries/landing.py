@@ -10,7 +10,7 @@ from farelake.sources.shapefiles import RECORD_KEY
 
 def land_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """The trips of all sound Parquet files, with uniform names and types although the files drift."""
-    files = Inputs(spark, folder).files("trip_files")
+    files = Inputs(spark, folder).parquet_files("trip_files")
     return landing.land_trip_files(new_lakehouse(spark), files).landed.read().drop("extra_columns")
 
 

@@ -1,69 +1,198 @@
-"""Reading Parquet files whose schemas drift.
+"""Reading Parquet files whose schemas drift, each whole or not at all.
 
-Spark's reader applies one physical schema to a whole folder and cannot say which file it gave up
-on. Here each file is converted on its own, in the task that holds it, and is taken whole or not at all.
+Spark's reader applies one physical schema to a whole folder and cannot say which file it gave up on. So tasks first
+check the files of a folder, and then Spark scans the sound ones, a group with the same stored columns at a time.
+Files that are packed into a table, or hold types that Spark cannot scan, are converted by the tasks themselves.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
+from functools import reduce
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import MapType, StringType, StructType
 
+from farelake.operators.joins import broadcast_if_small
 from farelake.schemas import struct_of
-from farelake.session import ship_with_tasks
+from farelake.session import Scratch, ship_with_tasks
+from farelake.sources.folders import open_file
 
 ship_with_tasks(__name__)
 
-# A longer file is checked in one pass and decoded again for output, instead of being held in memory.
+# A longer packed file is checked in one pass and decoded again for output, instead of being held in memory.
 MAX_BUFFERED_ROWS = 1_000_000
 
+# The row groups of a longer file in a folder are checked by several tasks.
+ROWS_PER_CHECK = 5_000_000
 
-def decode_parquet_files(files: DataFrame, schema: StructType) -> DataFrame:
-    """Turn `file_name` and `file_bytes` into one typed row per stored row, or one `reason` per bad file.
+_DAMAGE = (pa.ArrowException, OSError, ValueError)
+
+# The Arrow types that Spark's scan reads just as Arrow does, with Spark's names for them.
+_NUMBERS = {"int8": "byte", "int16": "short", "int32": "int", "int64": "long", "float": "float", "double": "double"}
+_SCANNED_TYPES = _NUMBERS | {"bool": "boolean", "string": "string", "large_string": "string"}
+_SCANNED_TYPES |= {"timestamp[ms]": "timestamp_ntz", "timestamp[us]": "timestamp_ntz"}
+_PARTS = pa.schema({
+    "file_name": pa.string(),
+    "uri": pa.string(),
+    "row_groups": pa.list_(pa.int32()),
+    "row_count": pa.int64(),
+    "stored_columns": pa.string(),
+    "reason": pa.string(),
+})
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def decode_parquet_files(files: DataFrame, schema: StructType, scratch: Scratch) -> DataFrame:
+    """Turn `file_name` and `uri` or `file_bytes` into one typed row per stored row, or one `reason` per bad file.
 
     Columns are matched to `schema` by name, ignoring case and order. Other columns are kept as text in
     the map `extra_columns`. A file is bad if it is unreadable, lacks a column, or holds a value that
-    its declared type cannot.
+    its declared type cannot. The result can be read as long as `scratch` lasts.
     """
     notes = struct_of(extra_columns=MapType(StringType(), StringType()), reason=StringType())
     output = StructType([*struct_of(file_name=StringType()), *schema, *notes])
     declared, layout = to_arrow_schema(schema), to_arrow_schema(output)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_packed(batches: Batches) -> Batches:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
                 yield from _whole_file(name, content.as_buffer(), declared, layout)
 
-    return files.select("file_name", "file_bytes").mapInArrow(decode, output)
+    def decode_parts(batches: Batches) -> Batches:
+        for part in _rows(batches):
+            yield from _converted_part(part, declared, layout)
+
+    if "file_bytes" in files.columns:
+        return files.select("file_name", "file_bytes").mapInArrow(decode_packed, output)
+    parts = _checked_parts(files, declared, layout, scratch)
+    rejected = parts.dropna(subset="reason").groupBy("file_name").agg(F.min("reason").alias("reason"))
+    sound = scratch.store(parts.join(rejected, "file_name", "left_anti"))
+    groups = dict(sound.groupBy("stored_columns").agg(F.collect_set("uri")).collect())
+    pieces = [_scanned(sound, uris, columns, schema) for columns, uris in groups.items() if columns]
+    if None in groups:
+        pieces.append(_dealt_out(sound.where("stored_columns IS NULL")).mapInArrow(decode_parts, output))
+    return reduce(DataFrame.union, (piece.to(output) for piece in (rejected, *pieces)))
+
+
+def _checked_parts(files: DataFrame, declared: pa.Schema, layout: pa.Schema, scratch: Scratch) -> DataFrame:
+    """Each file cut into parts of whole row groups, with the `reason` of every part that does not convert."""
+
+    def check(part: dict) -> list[dict]:
+        for _ in () if part["reason"] else _converted_part(part, declared, layout):
+            pass
+        return [part]
+
+    parts = scratch.store(_attempt_each(files.select("file_name", "uri"), lambda file: _parts_of(file, declared)))
+    return scratch.store(_attempt_each(_dealt_out(parts), check))
+
+
+def _attempt_each(rows: DataFrame, step: Callable[[dict], list[dict]]) -> DataFrame:
+    def attempt(batches: Batches) -> Batches:
+        for row in _rows(batches):
+            try:
+                parts = step(row)
+            except MemoryError:
+                raise
+            except _DAMAGE as error:
+                parts = [row | {"reason": str(error)}]
+            yield pa.RecordBatch.from_pylist(parts, _PARTS)
+
+    return rows.mapInArrow(attempt, from_arrow_schema(_PARTS))
+
+
+def _parts_of(file: dict, declared: pa.Schema) -> list[dict]:
+    with open_file(file["uri"]) as source:
+        stored = _parquet_file(source)
+        parts = [{"row_groups": [], "row_count": 0}]
+        for group in range(stored.num_row_groups):
+            if parts[-1]["row_count"] >= ROWS_PER_CHECK:
+                parts.append({"row_groups": [], "row_count": 0})
+            parts[-1]["row_groups"].append(group)
+            parts[-1]["row_count"] += stored.metadata.row_group(group).num_rows
+        return [file | part | {"stored_columns": _columns_to_scan(stored, declared)} for part in parts]
+
+
+def _columns_to_scan(file: pq.ParquetFile, declared: pa.Schema) -> str | None:
+    """The file's columns in Spark's DDL; None if Spark might read or convert one of them differently than the check."""
+    stored = [field for field in file.schema_arrow if not pa.types.is_null(field.type)]
+    wanted = {field.name: str(field.type) for field in declared}
+    for field in stored:
+        kinds = {str(field.type), wanted.get(field.name.lower(), str(field.type))}
+        is_same_type = len({*map(_SCANNED_TYPES.get, kinds)}) == 1
+        if str(field.type) not in _SCANNED_TYPES or not (is_same_type or kinds <= _NUMBERS.keys()):
+            return None
+    has_old_timestamps = any(column.physical_type == "INT96" for column in file.schema)
+    if has_old_timestamps or len({field.name.lower() for field in stored}) < len(stored):
+        return None
+    return ", ".join(sorted(f"`{field.name.replace('`', '``')}` {_SCANNED_TYPES[str(field.type)]}" for field in stored))
+
+
+def _scanned(parts: DataFrame, uris: Sequence[str], stored_columns: str, schema: StructType) -> DataFrame:
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    rows = parts.sparkSession.read.schema(stored_columns).option("recursiveFileLookup", True).parquet(*paths)
+    stored = {name.lower(): rows[place] for place, name in enumerate(rows.columns)}
+    values = [stored.pop(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
+    if stored:
+        texts = F.array(*(column.cast("string") for column in stored.values()))
+        values.append(F.map_from_arrays(F.lit(list(stored)), texts).alias("extra_columns"))
+
+    def file_key(uri: str) -> Column:
+        return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("file_key")
+
+    names = broadcast_if_small(parts.select(file_key("uri"), "file_name").distinct())
+    return rows.select(file_key("_metadata.file_path"), *values).join(names, "file_key", "left")
+
+
+def _dealt_out(parts: DataFrame) -> DataFrame:
+    """Spread parts over tasks by the rows behind them, of which their own few bytes tell Spark nothing."""
+    count, rows = parts.agg(F.count("*"), F.sum("row_count")).fillna(0).first()
+    tasks = max(parts.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_CHECK, count // 1000)
+    return parts.repartition(max(min(tasks, count), 1), "uri", "row_groups")
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _parquet_file(source: pa.NativeFile) -> pq.ParquetFile:
+    return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+
+
+def _converted_part(part: dict, declared: pa.Schema, layout: pa.Schema) -> Batches:
+    with open_file(part["uri"]) as source:
+        yield from _converted_batches(part["file_name"], _parquet_file(source), declared, layout, part["row_groups"])
 
 
-def _whole_file(name: str, content: pa.Buffer, declared: pa.Schema, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _whole_file(name: str, content: pa.Buffer, declared: pa.Schema, layout: pa.Schema) -> Batches:
     try:
-        file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
+        file = _parquet_file(pa.BufferReader(content))
         fits = file.metadata.num_rows <= MAX_BUFFERED_ROWS
         buffered = [batch for batch in _converted_batches(name, file, declared, layout) if fits]
     except MemoryError:
         raise
-    except (pa.ArrowException, OSError, ValueError) as error:
+    except _DAMAGE as error:
         return iter([pa.RecordBatch.from_pylist([{"file_name": name, "reason": str(error)}], layout)])
     return iter(buffered) if fits else _converted_batches(name, file, declared, layout)
 
 
 def _converted_batches(
-    name: str, file: pq.ParquetFile, declared: pa.Schema, layout: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+    name: str, file: pq.ParquetFile, declared: pa.Schema, layout: pa.Schema, row_groups: list[int] | None = None
+) -> Batches:
     stored = [column.lower() for column in file.schema_arrow.names]
     unclear = [column for column in declared.names if stored.count(column.lower()) != 1]
     if unclear:
         raise ValueError(f"missing or repeated columns: {', '.join(unclear)}")
     places = [stored.index(column.lower()) for column in declared.names]
     extra_places = [place for place in range(len(stored)) if place not in places]
-    for batch in file.iter_batches(use_threads=False):
+    for batch in file.iter_batches(row_groups=row_groups, use_threads=False):
         values = [_without_loss(batch.column(place), field) for place, field in zip(places, declared)]
         extras = _as_text_map(batch.select(extra_places), layout.field("extra_columns").type)
         yield pa.record_batch([pa.repeat(name, len(batch)), *values, extras, pa.nulls(len(batch), pa.string())], layout)

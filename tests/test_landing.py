@@ -1,6 +1,7 @@
 """Landing: good input comes back exactly, and bad input is set aside. The damaged inputs are made up."""
 
 import io
+import os
 from decimal import Decimal
 
 import pyarrow as pa
@@ -12,12 +13,13 @@ from farelake.queries import landing as landing_queries
 from farelake.queries.expected import expected_sql
 from farelake.queries.loads import files_to_gold
 from farelake.schemas import FILE, TRIP, TRIP_COLUMNS
+from farelake.session import Scratch
 from farelake.sources import parquet_files
 from farelake.sources.csv_lines import parse_lines
-from farelake.sources.folders import read_data_lines, read_files
+from farelake.sources.folders import data_lines, list_files, read_data_lines, read_files
 from tests.support.duck import assert_same_table, run_sql
 from tests.support.files import bundle, dbf_bytes, file_rows, parquet_bytes, shp_bytes, square
-from tests.support.rows import NAN, arrow_table, bag, frame, records, session_settings, table, trip
+from tests.support.rows import NAN, arrow_table, bag, final_plan, frame, records, session_settings, table, trip
 
 
 def csv_line(**changes):
@@ -103,6 +105,15 @@ def test_every_line_of_a_csv_folder_is_skipped_landed_or_quarantined(spark, lake
     }
 
 
+def test_folder_and_packed_lines_agree_on_an_empty_first_line_and_on_blanks(spark, tmp_path):
+    files = {"a.csv": ["", "1,a,b,c", "  ", "", "\t"], "b.csv": ["header", "header"], "c.csv": [" "], "d.csv": []}
+    folder = folder_of(tmp_path, {name: "\n".join(lines).encode() for name, lines in files.items()})
+    numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    packed = data_lines(table(spark, "file_name string, line_no long, line_text string", numbered)).drop("line_no")
+    expected = {("a.csv", "1,a,b,c"): 1, ("a.csv", "  "): 1, ("a.csv", "\t"): 1, ("b.csv", "header"): 1}
+    assert bag(read_data_lines(spark, folder)) == bag(packed) == expected
+
+
 def test_landing_again_replaces_both_tables(spark, lake):
     landing.land_lookup_csv(lake, table(spark, "line_text string", [("1,a,b,c",), ("-2,a,b,c",), (",a,b,c",)]))
     assert spark.table(f"{lake.name}_raw.zone_csv_rejected").count() == 2
@@ -110,13 +121,16 @@ def test_landing_again_replaces_both_tables(spark, lake):
     assert (bag(landed.read()), bag(rejected.read())) == ({(3, "N/A", " b ", None): 1}, {})
 
 
-@pytest.mark.parametrize("buffered_rows", [1000, 1])
-def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path, monkeypatch, buffered_rows):
-    monkeypatch.setattr(parquet_files, "MAX_BUFFERED_ROWS", buffered_rows)
+@pytest.mark.parametrize("is_packed", [True, False])
+@pytest.mark.parametrize("rows_at_once", [1000, 1])
+def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path, monkeypatch, rows_at_once, is_packed):
+    monkeypatch.setattr(parquet_files, "MAX_BUFFERED_ROWS", rows_at_once)
+    monkeypatch.setattr(parquet_files, "ROWS_PER_CHECK", rows_at_once)
     trips = arrow_table([trip(extra=0.35)] * 2 + [trip(None, fare_amount=NAN, passenger_count=None, extra=0.35)])
     accepted = {
         "plain": trips,
         "june 100%/plain": trips,
+        "day=1/copy [2]+{é}": trips.append_column("Note", [["a", "b", None]]),
         "reordered": trips.select(TRIP_COLUMNS[::-1]).rename_columns([name.upper() for name in TRIP_COLUMNS[::-1]]),
         "narrow": with_column(trips, "vendorid", trips["vendorid"].cast(pa.int32())),
         "doubles": with_column(trips, "passenger_count", trips["passenger_count"].cast(pa.float64())),
@@ -139,17 +153,32 @@ def test_drifting_parquet_files_land_whole_or_not_at_all(spark, lake, tmp_path,
     files |= {"empty": parquet_bytes(trips[:0]), "cut_off": whole[:-20], "no bytes": b""}
     files["torn"] = whole[:4] + b"\xff" * 200 + whole[204:]
 
-    landed, rejected = landing.land_trip_files(lake, read_files(spark, folder_of(tmp_path, files)))
+    download = frame(spark, file_rows(files), FILE) if is_packed else list_files(spark, folder_of(tmp_path, files))
+    landed, rejected = landing.land_trip_files(lake, download)
 
     expected = pa.concat_tables(trips.add_column(0, "file_name", pa.array([name] * 3)) for name in accepted)
     assert_same_table(landed.read().drop("extra_columns").toArrow(), expected)
     extras = [row.extra_columns for row in landed.read().where("extra_columns IS NOT NULL").collect()]
-    assert extras == [{"fee": "1.5", "tags": "[1]"}, {"fee": None, "tags": "[]"}, {"fee": "2", "tags": None}]
+    fees = [{"fee": "1.5", "tags": "[1]"}, {"fee": "2", "tags": None}, {"fee": None, "tags": "[]"}]
+    assert sorted(extras, key=lambda row: str(sorted(row.items()))) == [
+        *fees, {"note": "a"}, {"note": "b"}, {"note": None}
+    ]
     reasons = dict(rejected.read().collect())
     assert set(reasons) == {*refused, "cut_off", "torn", "no bytes"}
     assert "tip_amount" in reasons["lacking"] and "passenger_count" in reasons["fraction"]
 
 
+def test_sound_files_go_through_the_splittable_scan_and_a_huge_bad_one_stops_nothing(spark, tmp_path):
+    trips = parquet_bytes(arrow_table([trip(seconds=seconds) for seconds in range(2000)]), row_group_size=100)
+    folder = folder_of(tmp_path, {"sound": trips, "huge": b"PAR1"})
+    os.truncate(f"{folder}/huge", 3 * 2**30)
+    with Scratch(spark) as scratch, session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16384"}):
+        rows = parquet_files.decode_parquet_files(list_files(spark, folder), TRIP, scratch)
+        assert bag(rows.selectExpr("file_name", "reason IS NULL")) == {("sound", True): 2000, ("huge", False): 1}
+        assert len(bag(rows.where("reason IS NULL").selectExpr("spark_partition_id()"))) > 2
+        assert "MapInArrow" not in final_plan(rows)
+
+
 def read_trip_files_locally(folder):
     sound = []
     for file in pq.read_table(folder / "trip_files.parquet").to_pylist():
