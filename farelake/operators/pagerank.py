@@ -1,17 +1,12 @@
-"""Weighted PageRank by power iteration, with a warm start."""
+"""Weighted PageRank by power iteration."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import balanced_join
-from farelake.session import materialize, ship_with_tasks
+from farelake.operators.joins import balanced_join, broadcast_if_small
+from farelake.session import Scratch, materialize
 
-ship_with_tasks(__name__)
-
-# The first guess comes from this many of the heaviest edges. It only decides how soon the passes end.
-WARM_START_EDGES = 200_000
+PASSES_PER_CHECKPOINT = 10
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -19,53 +14,40 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
 
     A node without outgoing edges passes its score to all nodes equally. Such nodes and the random
     jump both spread evenly, so they only scale the result: it is enough to iterate
-    `level = 1 + damping * received` and divide by the total at the end.
+    `level = jump + damping * received` for any constant jump, and divide by the total at the end.
 
-    Each pass is a join and an aggregation over all edges, and the passes stop once the scores move
-    by less than `tolerance` in total. A city's graph settles in a single pass after the warm start.
+    Each pass is a join and an aggregation over all edges. At each checkpoint the jump is set to what keeps the total
+    steady, so that only the levels' proportions have to settle. The passes stop once the latest one has moved the
+    scores by less than `tolerance` in total.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance must be positive")
-    edges = materialize(edges.select("source", "target", "weight"))
-    levels = materialize(_first_levels(edges, damping, tolerance))
-    while True:
-        levels = materialize(_advance(edges, levels.drop("change"), damping))
-        change, total = levels.agg(F.sum("change"), F.sum("level")).fillna(0).first()
-        if change <= tolerance * total:
-            return levels.select("node", (F.col("level") / total).alias("score"))
-
-
-def _advance(edges: DataFrame, levels: DataFrame, damping: float) -> DataFrame:
-    sent = balanced_join(edges, levels.withColumnRenamed("node", "source"), ["source"]).select(
-        F.col("target").alias("node"), (F.col("level") * F.col("weight") / F.col("outflow")).alias("received")
-    )
-    level = 1 + damping * F.coalesce(F.sum("received"), F.lit(0.0))
-    return (
-        levels.unionByName(sent, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("outflow").alias("outflow"), level.alias("level"), F.abs(level - F.max("level")).alias("change"))
-    )
-
-
-def _first_levels(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Every node with its total outgoing weight and a first guess of its level."""
-
-    def guess(heaviest: pa.Table) -> pa.Table:
-        ends = np.stack([heaviest["source"].to_numpy(), heaviest["target"].to_numpy()])
-        nodes, places = np.unique(ends, return_inverse=True)
-        source, target = places.reshape(2, -1)
-        weight = heaviest["weight"].to_numpy()
-        share = weight / np.bincount(source, weight)[source]
-        previous, level = np.zeros(len(nodes)), np.ones(len(nodes))
-        while np.abs(level - previous).sum() > tolerance * level.sum():
-            previous, level = level, 1 + damping * np.bincount(target, share * level[source], len(nodes))
-        return pa.table({"node": pa.array(nodes, heaviest["source"].type), "level": level})
-
-    schema = f"node {edges.schema['source'].dataType.simpleString()}, level double"
-    guesses = edges.orderBy(F.desc("weight")).limit(WARM_START_EDGES).groupBy().applyInArrow(guess, schema)
-    return (
-        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, outflow)")
-        .unionByName(guesses, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("outflow").alias("outflow"), F.coalesce(F.max("level"), F.lit(1.0)).alias("level"))
+    with Scratch(edges.sparkSession) as scratch:
+        shares = broadcast_if_small(scratch.store(_shares(edges, scratch)))
+        levels, jump = shares.where("share = 0").selectExpr("source AS node", "1D AS level"), 1 - damping
+        while True:
+            for _ in range(PASSES_PER_CHECKPOINT):
+                levels = _advance(shares, levels, jump, damping)
+            levels = scratch.store(levels)
+            sums = levels.selectExpr("count(*)", "sum(level)", "sum(before)", "sum(abs(level - before))").fillna(0)
+            nodes, total, total_before, change = sums.first()
+            if change <= tolerance * total:
+                return materialize(levels.select("node", (F.col("level") / total).alias("score")))
+            jump = (jump + (total_before - total) / nodes) * total / total_before
+
+
+def _shares(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each edge's `share` of its source's weight, and a loop with no share for every node, so that no pass loses it."""
+    edges = scratch.store(edges.select("source", "target", "weight"))
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
+    nodes = scratch.store(ends.groupBy("source").agg(F.sum("weight").alias("outflow")))
+    shared = balanced_join(edges, nodes, ["source"]).selectExpr("source", "target", "weight / outflow AS share")
+    return shared.union(nodes.selectExpr("source", "source", "0D"))
+
+
+def _advance(shares: DataFrame, levels: DataFrame, jump: float, damping: float) -> DataFrame:
+    sent = shares.join(levels.selectExpr("node AS source", "level"), "source")
+    return sent.groupBy(F.col("target").alias("node")).agg(
+        (jump + damping * F.expr("sum(level * share)")).alias("level"),
+        F.expr("max(if(source = target, level, NULL))").alias("before"),
     )

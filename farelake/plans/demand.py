@@ -1,6 +1,5 @@
 """Where and when cabs are wanted: where they gather, kinds of zones, and a forecast."""
 
-import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +10,9 @@ from farelake.functions.calendar import weekday_of
 from farelake.operators.clustering import settled_clusters
 from farelake.operators.grids import repeat_for
 from farelake.operators.pagerank import pagerank
+from farelake.plans.layers import silver_names
 from farelake.rules import SLOT_STARTS, WEEKDAYS
+from farelake.schemas import TRIP_KEY
 from farelake.session import materialize
 from farelake.sources.months import MONTH, in_months
 
@@ -21,10 +22,6 @@ _SLOT = "pickup_time_bin"
 # A zone's own daily rhythm outweighs the city's once it has more than this many trips in a slot.
 RHYTHM_PRIOR_TRIPS = 5
 
-# A count is a one-off burst if it is several times what the busiest twentieth of the days reach.
-BUSY_DAY_SHARE = 0.05
-BURST_FACTOR = 3
-
 
 def zone_flow_rank(silver: DataFrame, damping: float = 0.85) -> DataFrame:
     """The share of cabs in each zone if every cab took its next fare where the last one ended."""
@@ -54,23 +51,21 @@ def zone_forecast(silver: DataFrame, first_day: date, last_day: date, horizon_da
 
     Only trips from `first_day` to `last_day` are learnt from. The forecast is the city's mean for that
     weekday and slot times the zone's share of the slot, drawn towards its overall share where the
-    zone has few trips. One-off bursts are not expected to recur.
+    zone has few trips. A record that was sent many times is still one passenger, so the model learns from an
+    estimate of the number of different trips.
     """
     training_days = _days(first_day, (last_day - first_day).days + 1)
     horizon = _days(last_day + timedelta(1), horizon_days)
     if not training_days or not horizon:
         raise ValueError("Training and forecast each need at least one day")
-    daily = materialize(_daily_pickups(silver, training_days + horizon))
-    is_training = F.col("pickup_date") <= last_day
     weekday = weekday_of("pickup_date").alias("weekday")
-
-    usual = _without_bursts(daily.where(is_training), len(training_days))
-    seen = usual.groupBy(_ZONE, weekday, _SLOT).agg(F.sum("count").alias("count"))
+    different_trips = F.approx_count_distinct(F.xxhash64(*silver_names(TRIP_KEY), "fare_amount")).alias("count")
+    seen = materialize(_pickups(silver, training_days).groupBy(_ZONE, weekday, _SLOT).agg(different_trips))
     days_per_weekday = F.lit([sum(day.isoweekday() == number for day in training_days) for number in WEEKDAYS])
     city = seen.groupBy("weekday", _SLOT).agg(
         (F.sum("count") / F.element_at(days_per_weekday, F.col("weekday"))).alias("city_trips")
     )
-    actual = daily.where(~is_training).withColumnRenamed("count", "actual_trips")
+    actual = _pickups(silver, horizon).groupBy(_ZONE, "pickup_date", _SLOT).agg(F.count("*").alias("actual_trips"))
     return (
         repeat_for(_zone_shares(seen), "pickup_date", horizon, DateType())
         .select("*", weekday)
@@ -81,15 +76,6 @@ def zone_forecast(silver: DataFrame, first_day: date, last_day: date, horizon_da
     )
 
 
-def _without_bursts(daily: DataFrame, days: int) -> DataFrame:
-    """Level the daily counts of a zone and slot that dwarf even its busy days, such as those of a stuck meter."""
-    busiest_first = Window.partitionBy(_ZONE, _SLOT).orderBy(F.desc("count"))
-    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy_rank = min(max(math.ceil(BUSY_DAY_SHARE * days), 2), days)
-    busy_day = F.coalesce(F.nth_value("count", busy_rank).over(all_days), F.lit(0))
-    return daily.withColumn("count", F.least("count", BURST_FACTOR * (busy_day + 1)))
-
-
 def _zone_shares(seen: DataFrame) -> DataFrame:
     """Each zone's expected share of the city's trips in every slot."""
     per_slot = [F.sum(F.when(F.col(_SLOT) == slot, F.col("count")).otherwise(0)) for slot in SLOT_STARTS]
@@ -109,10 +95,9 @@ def _days(first: date, count: int) -> list[date]:
     return [first + timedelta(offset) for offset in range(count)]
 
 
-def _daily_pickups(silver: DataFrame, days: list[date]) -> DataFrame:
-    """The count per zone, slot and each of the consecutive days. Of stored silver, only their months are read."""
+def _pickups(silver: DataFrame, days: list[date]) -> DataFrame:
+    """The trips with a pickup zone on these consecutive days. Of stored silver, only their months are read."""
     if MONTH in silver.columns:
         silver = in_months(silver, {day.replace(day=1).isoformat() for day in days})
     day = F.to_date("pickup_datetime")
-    pickups = silver.where(F.col(_ZONE).isNotNull() & day.between(days[0], days[-1]))
-    return pickups.groupBy(_ZONE, day.alias("pickup_date"), _SLOT).count()
+    return silver.where(F.col(_ZONE).isNotNull() & day.between(days[0], days[-1])).withColumn("pickup_date", day)

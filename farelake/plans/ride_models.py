@@ -79,7 +79,8 @@ def fare_model(training: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def train_duration_model(model: DurationModel, rides: DataFrame) -> None:
-    """Fit the duration model to usable rides and store it."""
+    """Fit the duration model to usable rides and store it. A record that was sent many times counts once."""
+    rides = rides.select("pickup_datetime", *_ROUTE, "distance_km", "duration_min").distinct()
     measured = _with_features(rides).where(F.col("log_km").isNotNull())
     routes = measured.groupBy(*_ROUTE).agg(F.avg("log_km").alias("route_log_km"))
     hours = _fit_hours(measured.withColumn("log_minutes", F.log("duration_min")))

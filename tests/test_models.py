@@ -39,8 +39,7 @@ def test_flow_rank_is_the_fixed_point(spark, folder):
     assert dict(models.zone_flow_rank(spark, str(folder)).collect()) == pytest.approx(expected, rel=1e-9)
 
 
-def test_edges_beyond_the_warm_start_count_in_full(spark, monkeypatch):
-    monkeypatch.setattr(pagerank, "WARM_START_EDGES", 2)
+def test_a_node_without_outgoing_edges_spreads_its_score_evenly(spark):
     sources, targets = "aaaabbcd", "bbbcacee"
     edges = table(spark, "source string, target string", list(zip(sources, targets)))
     weighted = edges.groupBy("source", "target").count().withColumnRenamed("count", "weight")
@@ -153,9 +152,10 @@ def test_the_forecast_ignores_trips_outside_training(spark):
     assert bag(rows.where("actual_trips + forecast_trips > 0")) == {(74, date(2023, 5, 15), 0, 1, 1.0): 1}
 
 
-@pytest.mark.parametrize("days, at_most", [(14, 4), (28, 3)])
-def test_the_forecast_does_not_repeat_a_burst_of_copies(spark, days, at_most):
-    daily = [trip(f"2023-05-{day:02} 08:00:00") for day in range(1, 29)]
-    silver = to_silver(frame(spark, daily + [daily[9]] * 1000))
-    forecast = bag(demand.zone_forecast(silver, date(2023, 5, 1), date(2023, 5, days)), "forecast_trips")
-    assert 1 < max(forecast) < at_most
+def test_the_forecast_counts_every_trip_of_a_busy_day_but_no_copy(spark):
+    busy_monday = [trip("2023-05-01 08:00:00", seconds) for seconds in range(500)]
+    silver = to_silver(frame(spark, busy_monday + [trip("2023-05-02 08:00:00")] * 1000))
+    forecast = demand.zone_forecast(silver, date(2023, 5, 1), date(2023, 5, 7), horizon_days=7).where(
+        "forecast_trips > 0"
+    )
+    assert sorted(bag(forecast, "forecast_trips")) == pytest.approx([1, 500], rel=0.1)
