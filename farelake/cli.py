@@ -7,18 +7,21 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import analysis, geometry, landing, layers, loads
+from farelake.plans import analysis, geometry, landing, loads, upkeep
+from farelake.rules import AIRPORT_IDS, PLAUSIBLE, TripLimits
 from farelake.schemas import MERGE_KEY, TRIP_KEY
 from farelake.session import build_session
-from farelake.sources.folders import read_data_lines, read_files
+from farelake.sources import geojson
+from farelake.sources.folders import list_files, read_data_lines, read_files
 from farelake.sources.lakehouse import DEFAULT_NAME, LAYERS, Lakehouse
+from farelake.sources.storage import Folder
 from farelake.sources.tables import Source, read_source
 from farelake.streaming import jobs
 from farelake.streaming.inbox import read_inbox
 
 # For each kind of download: how its folder is read, and the job that lands it.
 LANDINGS = {
-    "trip-files": (read_files, landing.land_trip_files),
+    "trip-files": (list_files, landing.land_trip_files),
     "trip-csv": (read_data_lines, landing.land_trip_csv),
     "zone-csv": (read_data_lines, landing.land_lookup_csv),
     "zone-map": (read_files, landing.land_shapefiles),
@@ -68,7 +71,7 @@ def _first_load(lake: Lakehouse, options: argparse.Namespace) -> None:
 
 def _incremental_load(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Carry the new trips of an upload to gold. After a failure, run it again."""
-    loads.incremental_load(lake, _source(lake, options.trips), TRIP_KEY if options.wide_key else MERGE_KEY)
+    loads.incremental_load(lake, _source(lake, options.trips), options.keys)
 
 
 def _raw_to_gold(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
@@ -84,8 +87,38 @@ def _analyse(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
         shapes, outlines = map(geometry.with_shape_id, (shapes, geometry.reproject_bundles(shapes, vertices)))
     else:
         outlines = geometry.reproject(vertices)
-    reports = analysis.run_analysis(lake, shapes, outlines)
-    return analysis.inventory({table.name: table for table in reports.values()}).drop("fare_total")
+    aim = options.airports, TripLimits(options.min_minutes, options.min_fare, options.max_km)
+    if options.each:
+        analyses = analysis.run_airport_analyses(lake, shapes, outlines, *aim).values()
+    else:
+        analyses = [analysis.run_analysis(lake, shapes, outlines, *aim)]
+    reports = {table.name: table for tables in analyses for table in tables.values()}
+    return analysis.inventory(reports).drop("fare_total")
+
+
+def _export_maps(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    """Write the pickup map of each analysed airport as a GeoJSON file."""
+    layer = _rows(lake, options.layer)
+    airport_ids = sorted(airport_id for (airport_id,) in layer.select("airport_id").distinct().collect())
+    folder = Folder(lake.spark, options.folder)
+    files = geojson.write_maps(layer, lake.zone_outlines.read(), "airport_id", airport_ids, folder)
+    return lake.spark.createDataFrame([(file,) for file in files], "file string")
+
+
+def _withdraw(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Take an upload back out of all layers, and let in the later rows that it had blocked."""
+    upkeep.withdraw_upload(lake, options.upload_no, _source(lake, options.uploads), options.keys)
+
+
+def _compact(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Gather the small files of each month of bronze, silver and gold."""
+    upkeep.compact_trips(lake)
+
+
+def _leftovers(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Print the folders of replaced rows that earlier runs wrote, which can be deleted while no job runs."""
+    for folder in lake.leftovers():
+        print(folder)
 
 
 def _stream(lake: Lakehouse, options: argparse.Namespace) -> None:
@@ -109,13 +142,11 @@ def _query(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
 
 def _show(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Print the first rows of a stored table or view."""
-    layers.publish_views(lake)
     return _rows(lake, options.table)
 
 
 def _sql(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Run a SQL statement on the stored tables and views, which go by their full names there."""
-    layers.publish_views(lake)
     return lake.spark.sql(options.statement)
 
 
@@ -158,7 +189,18 @@ def _parser() -> argparse.ArgumentParser:
 
     incremental = command("incremental-load", _incremental_load)
     incremental.add_argument("trips", help=INPUT)
-    incremental.add_argument("--wide-key", action="store_true", help="also tell trips apart by vendor and zones")
+
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("upload_no", type=int)
+    withdraw.add_argument("uploads", help=f"the later uploads with their upload_no: {INPUT}")
+
+    for merging in (incremental, withdraw):
+        meaning = "also tell trips apart by vendor and zones"
+        merging.add_argument("--wide-key", dest="keys", action="store_const", const=TRIP_KEY, help=meaning)
+        merging.set_defaults(keys=MERGE_KEY)
+
+    command("compact", _compact)
+    command("leftovers", _leftovers)
 
     workflow = command("raw-to-gold", _raw_to_gold)
     workflow.add_argument("lookup", help=INPUT)
@@ -167,12 +209,21 @@ def _parser() -> argparse.ArgumentParser:
     analyse = command("analyse", _analyse)
     analyse.add_argument("shapes", help=INPUT)
     analyse.add_argument("vertices", help=INPUT)
+    analyse.add_argument("--airports", type=int, nargs="+", default=AIRPORT_IDS, help="zone ids (default: %(default)s)")
+    analyse.add_argument("--each", action="store_true", help="write six reports per airport instead of the pooled ones")
+    for limit, value in PLAUSIBLE._asdict().items():
+        meaning = "limit of a plausible trip (default: %(default)s)"
+        analyse.add_argument(f"--{limit.replace('_', '-')}", type=float, default=value, help=meaning)
+
+    export = command("export-maps", _export_maps)
+    export.add_argument("folder")
+    export.add_argument("--layer", default="reports.airport_pickup_layer", help="(default: %(default)s)")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
-    stream.add_argument("--batch-bytes", type=int, help="limit a batch; this can divide an upload of several files")
+    stream.add_argument("--batch-bytes", type=int, help="limit a batch; not for raw-to-gold, which needs whole uploads")
     stream.add_argument("--shapes", default="raw.zone_map_shapes", help="for airport-trips (default: %(default)s)")
 
     query = command("query", _query)

@@ -140,6 +140,11 @@ def to_web_mercator(x: Column, y: Column, system: Column) -> tuple[Column, Colum
     return MERCATOR_RADIUS * longitude, MERCATOR_RADIUS * on_sphere
 
 
+def to_degrees(x: Column, y: Column) -> tuple[Column, Column]:
+    """Longitude and latitude of a Web Mercator point, to nine decimals."""
+    return F.round(F.degrees(x / MERCATOR_RADIUS), 9), F.round(F.degrees(F.atan(F.sinh(y / MERCATOR_RADIUS))), 9)
+
+
 def map_stretch(y: Column) -> Column:
     """How many Web Mercator metres stand for one metre on the ground at this `y`."""
     return F.cosh(y / MERCATOR_RADIUS)

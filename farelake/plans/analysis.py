@@ -1,6 +1,6 @@
 """The whole analysis as one job: every report and map table, from the stored layers."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,55 +8,71 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import rounded_money_sum
 from farelake.operators.grids import with_every_group
+from farelake.operators.ranking import in_order
 from farelake.plans import airports, geometry, maps, quality, revenue, time_of_day
-from farelake.session import run_together
+from farelake.rules import AIRPORT_IDS, PLAUSIBLE, TripLimits
+from farelake.session import Scratch, run_together
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.tables import Table
 
 
-def run_analysis(lake: Lakehouse, shapes: DataFrame, outlines: DataFrame) -> dict[str, Table]:
-    """Replace the tables of the reports layer and return them by name.
+def run_analysis(
+    lake: Lakehouse,
+    shapes: DataFrame,
+    outlines: DataFrame,
+    airport_ids: Sequence[int] = AIRPORT_IDS,
+    limits: TripLimits = PLAUSIBLE,
+) -> dict[str, Table]:
+    """Replace the tables of the reports layer and return them by name. The airport reports pool the given airports.
 
     The outlines and centres of the zones are stored in gold as well: joined on `shape_id` to a map
-    layer, they are all that a drawing tool needs. Reports that build on another table read its stored
-    rows, so the airport trips are selected only once.
+    layer, they are all that a drawing tool needs. Gold is read twice, for the airport trips and for
+    totals per hour and zone, and all other reports on it build on those.
     """
-    reports = {}
-    zone_outlines, zone_points = lake.table("gold", "zone_outlines"), lake.table("gold", "zone_points")
-
-    def writes(**results: DataFrame) -> list[Callable[[], None]]:
-        reports.update({name: lake.table("reports", name) for name in results})
-        return [partial(reports[name].overwrite, rows) for name, rows in results.items()]
-
-    def store_zone_map() -> None:
-        zone_outlines.overwrite(outlines)
-        zone_points.overwrite(geometry.zone_points(shapes, zone_outlines.read()))
-
     silver, gold, lookup = lake.silver_trips.rows(), lake.gold_trips.rows(), lake.gold_lookup.read()
-    from_layers = writes(
-        airport_trips=airports.airport_trips(gold, shapes),
-        hourly_revenue=revenue.hours_by_revenue(lake.gold_hourly_revenue.read()),
-        busiest_hours=revenue.busiest_hours(gold),
-        price_per_mile_by_hour=revenue.price_per_mile_by_hour(gold),
-        top_zones_by_revenue=revenue.top_zones_by_revenue(gold, lookup),
-        top_zones_by_revenue_silver=revenue.top_zones_by_revenue(silver, lookup),
-        top_pickup_ids_by_revenue=revenue.top_pickup_ids_by_revenue(gold),
-        distance_outliers=quality.distance_outliers(silver),
+    reports, totals = _Reports(lake), lake.table("gold", "hour_zone_totals")
+    from_layers = {
+        "airport_trips": airports.airport_trips(gold, shapes, airport_ids, limits),
+        "hourly_revenue": revenue.hours_by_revenue(lake.gold_hourly_revenue.read()),
+        "top_zones_by_revenue_silver": revenue.top_zones_by_revenue(silver, lookup),
+        "distance_outliers": quality.distance_outliers(silver, limits.max_km),
+    }
+    run_together(
+        lake.spark,
+        partial(_store_zone_map, lake, shapes, outlines),
+        partial(totals.overwrite, revenue.hour_zone_totals(gold)),
+        partial(reports.store, from_layers),
     )
-    run_together(lake.spark, store_zone_map, *from_layers)
-
-    trips, points = reports["airport_trips"].read(), zone_points.read()
-    counts = airports.pickup_counts(trips)
-    from_reports = writes(
-        airport_pickup_layer=maps.airport_layer(counts, points),
-        airport_trip_statistics=airports.trip_statistics(trips),
-        airport_slot_shares=time_of_day.slot_shares(trips),
-        airport_slot_averages=time_of_day.slot_averages(trips),
-        top_pickups_per_airport=airports.top_pickups(counts, points),
-        zone_overview_layer=maps.overview_layer(points, reports["top_zones_by_revenue"].read()),
-    )
-    run_together(lake.spark, *from_reports)
-    return reports
+
+    points, top_zones = lake.zone_points.read(), revenue.top_zones_by_revenue(totals.read(), lookup)
+    from_totals = {
+        "busiest_hours": revenue.busiest_hours(totals.read()),
+        "price_per_mile_by_hour": revenue.price_per_mile_by_hour(totals.read()),
+        "top_zones_by_revenue": top_zones,
+        "top_pickup_ids_by_revenue": revenue.top_pickup_ids_by_revenue(totals.read()),
+        "zone_overview_layer": maps.overview_layer(points, top_zones, airport_ids),
+    }
+    run_together(lake.spark, partial(reports.store, from_totals), partial(reports.describe_airport_trips, airport_ids))
+    return reports.tables
+
+
+def run_airport_analyses(
+    lake: Lakehouse, shapes: DataFrame, outlines: DataFrame, airport_ids: Sequence[int], limits: TripLimits = PLAUSIBLE
+) -> dict[int, dict[str, Table]]:
+    """Replace each airport's own six reports, `reports.<report>_<airport id>`, and return them by airport and name."""
+    reports = {airport_id: _Reports(lake, f"_{airport_id}") for airport_id in airport_ids}
+    if not reports:
+        raise ValueError("Name at least one airport")
+    _store_zone_map(lake, shapes, outlines)
+    with Scratch(lake.spark) as scratch:
+        trips = scratch.store(airports.airport_trips(lake.gold_trips.rows(), shapes, airport_ids, limits))
+
+        def analyse(airport_id: int) -> None:
+            reports[airport_id].store({"airport_trips": trips.where(F.col("dropoff_id") == airport_id)})
+            reports[airport_id].describe_airport_trips([airport_id])
+
+        run_together(lake.spark, *(partial(analyse, airport_id) for airport_id in reports))
+    return {airport_id: own.tables for airport_id, own in reports.items()}
 
 
 def store_daily_zone_revenue(lake: Lakehouse, silver: DataFrame) -> Table:
@@ -78,7 +94,7 @@ def inventory(tables: Mapping[str, Table]) -> DataFrame:
         .groupBy("table_name")
         .agg(F.count("*").alias("row_count"), rounded_money_sum("fare").alias("fare_total"))
     )
-    return with_every_group(totals, table_name=list(tables)).fillna({"row_count": 0})
+    return in_order(with_every_group(totals, table_name=list(tables)).fillna({"row_count": 0}), "table_name")
 
 
 def layer_inventory(lake: Lakehouse) -> DataFrame:
@@ -86,3 +102,34 @@ def layer_inventory(lake: Lakehouse) -> DataFrame:
     names = ("bronze_lookup", "silver_lookup", "gold_lookup", "stage_trips")
     names += ("bronze_trips", "silver_trips", "gold_trips", "gold_hourly_revenue")
     return inventory({name: getattr(lake, name) for name in names})
+
+
+class _Reports:
+    """The stored reports of one analysis, whose table names end in a common suffix."""
+
+    def __init__(self, lake: Lakehouse, suffix: str = ""):
+        self._lake, self._suffix = lake, suffix
+        self.tables: dict[str, Table] = {}
+
+    def store(self, results: Mapping[str, DataFrame]) -> None:
+        self.tables.update({name: self._lake.table("reports", name + self._suffix) for name in results})
+        run_together(self._lake.spark, *(partial(self.tables[name].overwrite, rows) for name, rows in results.items()))
+
+    def describe_airport_trips(self, airport_ids: Sequence[int]) -> None:
+        """Store the five reports that build on the stored airport trips and zone map."""
+        trips, points = self.tables["airport_trips"].read(), self._lake.zone_points.read()
+        with Scratch(self._lake.spark) as scratch:
+            counts = scratch.store(airports.pickup_counts(trips))
+            results = {
+                "airport_pickup_layer": maps.airport_layer(counts, points, sorted(set(airport_ids))),
+                "airport_trip_statistics": airports.trip_statistics(trips),
+                "airport_slot_shares": time_of_day.slot_shares(trips),
+                "airport_slot_averages": time_of_day.slot_averages(trips),
+                "top_pickups_per_airport": airports.top_pickups(counts, points),
+            }
+            self.store(results)
+
+
+def _store_zone_map(lake: Lakehouse, shapes: DataFrame, outlines: DataFrame) -> None:
+    lake.zone_outlines.overwrite(outlines)
+    lake.zone_points.overwrite(geometry.zone_points(shapes, lake.zone_outlines.read()))

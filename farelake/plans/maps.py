@@ -13,6 +13,7 @@ from farelake.functions.calendar import month_of
 from farelake.functions.projection import ground_km
 from farelake.operators.grids import repeat_for
 from farelake.operators.natural_breaks import natural_breaks, with_natural_class
+from farelake.operators.ranking import in_order
 from farelake.plans.airports import top_pickups, zone_coverage
 from farelake.rules import AIRPORT_IDS, AIRPORT_NAMES, LISTED_ZONE_IDS, MAP_CLASSES
 from farelake.session import materialize
@@ -56,14 +57,16 @@ def overview_layer(points: DataFrame, top_zones: DataFrame, airports: Sequence[i
 def airport_classes(coverage: DataFrame, classes: int = MAP_CLASSES) -> DataFrame:
     """The legend of each airport's map: the natural breaks of the counts in `airports.zone_coverage`."""
     breaks = natural_breaks(coverage, "pickup_amount", classes, per=["airport_id"])
-    return breaks.withColumnRenamed("row_count", "zone_count")
+    return in_order(breaks.withColumnRenamed("row_count", "zone_count"), "airport_id", "class_no")
 
 
 def airport_layer(
     counts: DataFrame, points: DataFrame, airports: Sequence[int] = AIRPORT_IDS, classes: int = MAP_CLASSES
 ) -> DataFrame:
-    """All airport maps in one table: per airport and zone its count, colour class, centre and markers."""
-    counts = materialize(counts)
+    """All airport maps in one table: per airport and zone its count, colour class, centre and markers.
+
+    `counts` is read several times, so pass stored rows.
+    """
     coverage = zone_coverage(counts, points, airports)
     busiest = top_pickups(counts, points).select("airport_id", "pickup_id", F.lit(True).alias("is_top_pickup"))
     is_airport = F.col("pickup_id") == F.col("airport_id")

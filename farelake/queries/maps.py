@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import airports, geometry, maps, revenue
-from farelake.queries.inputs import Inputs
+from farelake.plans import airports, borders, geometry, maps, revenue
+from farelake.queries.inputs import Inputs, new_location
+from farelake.rules import AIRPORT_IDS
+from farelake.session import materialize
+from farelake.sources import geojson
+from farelake.sources.storage import Folder
 
 
 def reproject_zone_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +46,15 @@ def airport_natural_breaks(spark: SparkSession, folder: str) -> DataFrame:
 def airport_pickup_layer(spark: SparkSession, folder: str) -> DataFrame:
     """The three airport maps as one table: count, colour class, centre and markers of every zone."""
     inputs = Inputs(spark, folder)
-    return maps.airport_layer(inputs.pickup_counts, inputs.points)
+    return maps.airport_layer(materialize(inputs.pickup_counts), inputs.points)
+
+
+def export_airport_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every position of every feature, read back from the three GeoJSON files that the airport maps are written to."""
+    layer, outlines = airport_pickup_layer(spark, folder), Inputs(spark, folder).outlines
+    files = geojson.write_maps(layer, outlines, "airport_id", AIRPORT_IDS, Folder(spark, new_location(spark)[0]))
+    properties = layer.select("airport_id", "pickup_id", "shape_id", "zone", "pickup_amount", "class_no")
+    return geojson.read_positions(spark, files, properties.schema)
 
 
 def monthly_zone_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +78,14 @@ def zone_pickup_density(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups per square kilometre of every zone with their colour class, for a map that ignores zone size."""
     inputs = Inputs(spark, folder)
     return maps.pickup_density(inputs.silver, geometry.zone_areas(inputs.shapes, inputs.outlines))
+
+
+def zone_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of zones that share a stretch of border, with its length in metres."""
+    inputs = Inputs(spark, folder)
+    return borders.zone_neighbours(inputs.shapes, inputs.read("zone_border_vertices"))
+
+
+def trip_reach_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pickup zone, how many trips stay inside it, cross one border, or end several zones away."""
+    return borders.trip_reach(Inputs(spark, folder).bronze, zone_neighbours(spark, folder))

@@ -1,5 +1,7 @@
 """The command line, from downloaded files to reports."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,6 +49,17 @@ def test_downloads_become_reports_one_command_at_a_time(spark, tmp_path, capsys)
     assert len(drawn) == 2 and drawn == {shape_id for shape_id, *_ in run("show", "reports.zone_overview_layer")}
     assert run("show", "raw.trip_csv_rejected") == [["june.csv", "not a trip", "not 20 fields"]]
     assert (len(run("show", "gold.trips_view")), len(run("show", "gold.live_airport_trips"))) == (3, 1)
+
+    run("compact")
+    aimed = ("analyse", "raw.zone_map_shapes", "raw.zone_map_vertices", "--each", "--airports", 132, "--min-fare", 41)
+    assert len(run(*aimed)) == 6 and run("show", "reports.airport_trips_132") == []
+    assert len(run("export-maps", tmp_path / "maps")) == 3
+    features = json.loads((tmp_path / "maps" / "airport_id_132.geojson").read_text())["features"]
+    assert [(zone["properties"]["is_airport"], zone["geometry"]["type"]) for zone in features] == [
+        (False, "MultiPolygon"),
+        (True, "MultiPolygon"),
+    ]
+    assert features[0]["geometry"]["coordinates"][0][0][:2] == [[-74, 40.7], [-73.99, 40.7]]
     assert ["gold_trips", "1", "40.0"] in run("raw-to-gold", "raw.zone_csv_landed", tmp_path / "inbox")
 
 

@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
-from farelake.plans import airports, quality, revenue, time_of_day
+from farelake.plans import airports, borders, maps, quality, revenue, time_of_day, uploads
 from farelake.plans.layers import to_gold, to_silver
+from farelake.queries.inputs import Inputs
 from farelake.rules import TripLimits
+from farelake.schemas import UPLOAD
 from tests.support.rows import bag, frame, table, trip, zone_list
 
 SHAPE_COLUMNS = "shape_id bigint, locationid bigint, zone string, borough string"
@@ -62,3 +64,72 @@ def test_a_fare_exactly_on_its_routes_limit_is_no_outlier(spark, top_fare, is_li
 def test_a_refund_cancels_one_trip_at_most(spark):
     trips = [trip(), trip(fare_amount=-40.0), trip(fare_amount=-40.0), trip(seconds=60), trip(fare_amount=-7.5)]
     assert list(bag(quality.refund_audit(frame(spark, trips)))) == [(date(2023, 5, 1), 5, 1, 2, 47.5, 1)]
+
+
+def test_a_release_shows_the_names_and_row_counts_that_change(spark):
+    current = zone_list(spark, (1, "A"), (1, "B"), (2, "D"), (3, "F"), (4, "G"), (5, None), (74, "Same"))
+    release = zone_list(
+        spark, (1, "A"), (1, "C"), (2, "E"), (2, "E"), (3, "F"), (3, "F"), (5, "H"), (74, "Same"), (132, "I")
+    )
+    assert list(bag(quality.lookup_changes(frame(spark, [trip(pulocationid=1)]), current, release))) == [
+        (1, "renamed", '["B"]', '["C"]', 2, 2, 1, 0),
+        (2, "renamed", '["D"]', '["E"]', 1, 2, 0, 0),
+        (3, "recounted", "[]", "[]", 1, 2, 0, 0),
+        (4, "withdrawn", '["G"]', "[]", 1, 0, 0, 0),
+        (5, "renamed", "[null]", '["H"]', 1, 1, 0, 0),
+        (132, "added", "[]", '["I"]', 0, 1, 0, 1),
+    ]
+
+
+def test_a_month_fills_up_with_the_rows_whose_key_is_new(spark):
+    sent = [(1, 1800), (1, 60), (1, 60), (2, 60), (2, 9)]
+    later = [trip(seconds=seconds, upload_no=number) for number, seconds in sent]
+    received = uploads.history(frame(spark, [trip(), trip(seconds=9, fare_amount=None)]), frame(spark, later, UPLOAD))
+    assert list(bag(uploads.month_build_up(received).drop("pickup_month"))) == [(None, 1, 25), (1, 2, 75), (2, 1, 100)]
+
+
+def test_a_small_zone_can_be_denser_than_a_busier_one(spark):
+    trips = silver(spark, [trip(pulocationid=zone) for zone in (74, 74, 74, 75, 41)])
+    areas = table(spark, "locationid long, area_km2 double", [(74, 6.0), (75, 0.25), (41, None), (7, 1.0)])
+    density = bag(maps.pickup_density(trips, areas, classes=2), "locationid", "trip_count", "trips_per_km2", "class_no")
+    assert set(density) == {(74, 3, 0.5, 0), (75, 1, 4, 1), (41, 1, None, None), (7, 0, 0, 0)}
+
+
+def test_dayparts_are_cut_at_the_full_hour_and_come_in_the_order_of_the_day(spark):
+    minutes = {"10:00:00": 5, "09:59:59": 20, "07:00:00": 40, "06:59:59": 7}
+    trips = silver(spark, [trip(f"2023-05-01 {clock}", 60 * length) for clock, length in minutes.items()])
+    parts = bag(time_of_day.daypart_averages(trips), "daypart", "trip_count", "avg_duration_min")
+    assert list(parts) == [("[0, 7)", 1, 7), ("[7, 10)", 2, 30), ("[10, 15)", 1, 5)]
+
+
+def test_small_reports_are_returned_and_stored_in_order(spark, lake, odd_folder):
+    inputs = Inputs(spark, str(odd_folder))
+    reports = {
+        ("hour_of_day",): revenue.price_per_mile_by_hour(inputs.gold),
+        ("busy_rank",): revenue.busiest_hours(inputs.gold),
+        ("share_rank",): time_of_day.slot_shares(inputs.airport_trips),
+        ("airport_id", "pickup_rank"): airports.top_pickups(inputs.pickup_counts, inputs.shapes),
+    }
+    for order, report in reports.items():
+        lake.table("reports", "ordered").overwrite(report)
+        returned = list(bag(report, *order))
+        assert returned == sorted(returned) == list(bag(lake.table("reports", "ordered").read(), *order))
+
+
+def test_a_label_is_split_at_its_first_underscore(spark):
+    labels = table(spark, "zone_label string", [("74_Harbour_Park ",), ("74_Harbour_Park ",), ("7",), ("8_",)])
+    assert list(bag(airports.zones_of_labels(labels))) == [
+        ("7", 7, None), ("8_", 8, ""), ("74_Harbour_Park ", 74, "Harbour_Park ")
+    ]
+
+
+def test_borders_count_stretches_once_and_points_never(spark, odd_folder):
+    inputs = Inputs(spark, str(odd_folder))
+    neighbours = borders.zone_neighbours(inputs.shapes, inputs.read("zone_border_vertices"), metres_per_unit=1)
+    lengths = {(1, 74): 40, (1, 132): 75, (41, 75): 1000**0.5, (75, 132): 5}
+    both_ways = lengths | {pair[::-1]: length for pair, length in lengths.items()}
+    assert {(zone, other): length for zone, other, length in neighbours.collect()} == pytest.approx(both_ways)
+    trips = frame(spark, [trip(dolocationid=zone) for zone in (74, 1, 41, 201, None)])
+    assert list(bag(borders.trip_reach(trips, neighbours), "zones_away", "share_pct")) == [
+        (0, 20), (1, 20), (4, 20), (None, 40)
+    ]
