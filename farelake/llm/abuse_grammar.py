@@ -40,9 +40,12 @@ JIBE_WEIGHT = 0.5
 # For how many words each marker holds, and the factors by which the parts of a match change its weight.
 REPORT_SCOPE, NEGATION_SCOPE, TARGET_SCOPE = 8, 4, 4
 REPORTED, NEGATED = 0.15, 0.05
-UNAIMED_INSULT, INSULT_OF_OTHER, INSULT_OF_READER = 1.0, 3.0, 5.0
+UNAIMED_INSULT, INSULT_OF_OTHER, INSULT_OF_READER, SECOND_INSULT = 1.0, 3.0, 5.0, 2.1
 THREAT_TO_OTHER, THREAT_TO_READER, WITH_INTENT = 1.0, 3.0, 3.0
 
+# Where no mark ends it sooner, a clause reaches so many words to either side of its first insult or violent verb.
+CLAUSE_REACH = 30
+
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
 
@@ -125,14 +128,17 @@ def insult(tags: Iterable[Tag]) -> Transducer:
 
 
 def threat(tags: Iterable[Tag]) -> Transducer:
-    """Accepts a clause with one match: an insult from before, or [intent, a few words,] a violent verb and a person."""
-    matches = [("insult", False), ("insult", True), ("threat", False), ("threat", True)]
+    """Accepts a clause with one or two insults from before, or [intent, a few words,] a violent verb and a person."""
+    matches = [(pattern, is_aimed) for pattern in ("insult", "insults", "threat") for is_aimed in (False, True)]
     arcs = []
     for tag in tags:
-        arcs += [Arc(state, tag, tag, state) for state in ("open", *matches)]
+        arcs += [Arc(state, tag, tag, state) for state in ("open", *matches) if tag.role != "match"]
         arcs += [Arc(("intent", left), tag, tag, ("intent", left - 1)) for left in (1, 2, 3)]
         if tag.role == "match":
             arcs.append(Arc("open", tag, tag, ("insult", bool(tag.aimed_at))))
+        elif tag.role == "insult":
+            second = SECOND_INSULT * _softening(tag)
+            arcs += [Arc(("insult", is_aimed), tag, tag, ("insults", is_aimed), second) for is_aimed in (False, True)]
         elif tag.role == "intent":
             arcs.append(Arc("open", tag, tag, ("intent", 3), WITH_INTENT))
         elif tag.role == "threat":
@@ -170,9 +176,10 @@ class AbuseGrammar:
         for place in [place for place, word in enumerate(tokens) if word[: STEM_LENGTHS[0]] in self._beginnings]:
             if place < end or not any(role in ("insult", "threat") for role, _ in self._readings(tokens[place])):
                 continue
-            start = next((at + 1 for at in range(place - 1, end - 1, -1) if tokens[at] in _CLAUSE_ENDS), end)
+            low, high = max(end, place - CLAUSE_REACH), min(len(tokens), place + CLAUSE_REACH)
+            start = next((at + 1 for at in reversed(range(low, place)) if tokens[at] in _CLAUSE_ENDS), low)
             is_quoted = _still_quoted(is_quoted, tokens[end:start])
-            end = next((at for at in range(place + 1, len(tokens)) if tokens[at] in _CLAUSE_ENDS), len(tokens))
+            end = next((at for at in range(place + 1, high) if tokens[at] in _CLAUSE_ENDS), high)
             words = tokens[start:end]
             if path := self._grammar.best_path(map(self._readings, ['"'] * is_quoted + words)):
                 yield Clause(" ".join(words), *path.state[1], path.weight)

@@ -20,6 +20,8 @@ TOXIC = [
     "You’re such a pathetic loser!",
     "I will hurt you.",
     "He is a complete moron.",
+    "Idiots and morons, all around.",
+    f"{prose(4, 60)} idiot " * 200,
     "I do not like rain, but you are an idiot.",
     'She said "good morning". You idiot.',
     f"{prose(1, 50_000)}. I'm going to kill you. {prose(2, 50_000)}",
@@ -68,7 +70,7 @@ def test_aim_raises_the_weight_of_a_clause_and_scopes_lower_it():
     assert weights == sorted(set(weights), reverse=True) and len(weights) == len(texts)
     clauses = grammar.clauses(tokens_of("Nice day. You stupid idiot! We will shoot you; bye"))
     assert [clause[:3] for clause in clauses] == [
-        ("you stupid idiot", "insult", True), ("we will shoot you", "threat", True)
+        ("you stupid idiot", "insults", True), ("we will shoot you", "threat", True)
     ]
 
 
