@@ -7,7 +7,6 @@ Two lines agree in a bin with a probability equal to their similarity, at a cost
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -43,9 +42,9 @@ class LineSimilarity:
 
     def band_keys(self, lines: Sequence[str]) -> np.ndarray:
         """A row per line with a signed 64-bit key for each band. Keys of different bands differ."""
-        keys = np.empty((len(lines), self.bands), np.uint64)
+        keys, lenders = np.empty((len(lines), self.bands), np.uint64), _lenders(self.bands * self.band_rows)
         for some in _steps(lines):
-            values = self._signatures(lines[some]).reshape(-1, self.band_rows, self.bands)
+            values = self._signatures(lines[some], lenders).reshape(-1, self.band_rows, self.bands)
             key = np.arange(self.bands, dtype=np.uint64)
             for row in range(self.band_rows):
                 key = key * np.uint64(0x9E3779B97F4A7C15) + values[:, row]
@@ -81,7 +80,7 @@ class LineSimilarity:
         padded = [line.ljust(self.shingle_length, _PADDING) for line in lines]
         return np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), np.fromiter(map(len, padded), np.int64)
 
-    def _signatures(self, lines: Sequence[str]) -> np.ndarray:
+    def _signatures(self, lines: Sequence[str], lenders: np.ndarray) -> np.ndarray:
         bins, unfilled = self.bands * self.band_rows, np.iinfo(np.uint32).max
         characters, lengths = self._end_to_end(lines)
         hashes = window_hashes(characters.astype(np.uint64), self.shingle_length)
@@ -95,20 +94,19 @@ class LineSimilarity:
         signatures = smallest[:-bins].copy()
         empty = np.flatnonzero(signatures == unfilled)
         column = empty % bins
-        for lenders in self._lenders:
+        for distances in lenders:
             if not len(empty):
                 break
-            signatures[empty] = borrowed = smallest[empty + lenders[column]]
+            signatures[empty] = borrowed = smallest[empty + distances[column]]
             unlucky = np.flatnonzero(borrowed == unfilled)
             empty, column = empty[unlucky], column[unlucky]
         return signatures
 
-    @cached_property
-    def _lenders(self) -> np.ndarray:
-        """Row k tells each bin how far away the k-th bin is that it asks. Each asks every bin once."""
-        bins = self.bands * self.band_rows
-        orders = np.argsort(mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins), axis=0)
-        return orders - np.arange(bins)
+
+def _lenders(bins: int) -> np.ndarray:
+    """Row k tells each bin how far away the k-th bin is that it asks. Each asks every bin once."""
+    orders = np.argsort(mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins), axis=0)
+    return orders - np.arange(bins)
 
 
 def _shingle_sets(characters: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

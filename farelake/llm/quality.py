@@ -5,8 +5,8 @@ It minimises the non-negative unbiased risk (Kiryo et al., 2017) of a linear sco
     prior * E_pos[loss(g)] + max(0, E_all[loss(-g)] - prior * E_pos[loss(-g)])
 
 The prior, the share of good documents in the corpus, is the best-bin estimate (Garg et al., 2021) from a first model
-that tells trusted documents from the rest. Every expectation is a sum over all documents that Spark computes; the
-driver sees only gradients and curvatures, and takes Newton steps.
+that tells trusted documents from the rest. Every expectation is a sum over all documents that Spark computes, and
+only their gradients and curvatures are collected for each Newton step.
 """
 
 import math

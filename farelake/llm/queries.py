@@ -48,7 +48,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, learnt from those labelled good outside the held-out fold. Bad labels are not used."""
     trusted = training_labels(read_table(spark, folder, "labels"), "quality").where("label = 1")
-    return _with_verdict(quality.score_quality(read_table(spark, folder, "documents"), trusted), QUALITY_THRESHOLD)
+    return _with_prediction(quality.score_quality(read_table(spark, folder, "documents"), trusted), QUALITY_THRESHOLD)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, with insults learnt from the labels outside the held-out fold."""
     docs = read_table(spark, folder, "documents")
     model = toxicity.fit(docs, training_labels(read_table(spark, folder, "labels"), "toxic"))
-    return _with_verdict(model.score(docs), TOXICITY_THRESHOLD)
+    return _with_prediction(model.score(docs), TOXICITY_THRESHOLD)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +92,6 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(docs, benchmark)
 
 
-def _with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
+def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -12,7 +12,7 @@ from tests.llm.support import corpus
 from tests.support.duck import assert_same_table
 from tests.support.rows import bag
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+OUTCOME = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def test_the_query_matches_its_sql(spark, data_folder):
@@ -30,7 +30,7 @@ def test_groups_that_splitters_cut_are_joined_again(spark, keep, best):
     expected = [
         (number, best(groups[text]), len(groups[text]), number == best(groups[text])) for number, text in texts.items()
     ]
-    assert bag(exact_duplicates(corpus(spark, texts.items()), keep=keep, partitions=17), *VERDICT) == Counter(expected)
+    assert bag(exact_duplicates(corpus(spark, texts.items()), keep=keep, partitions=17), *OUTCOME) == Counter(expected)
 
 
 def test_odd_rows(spark):
@@ -39,7 +39,7 @@ def test_odd_rows(spark):
         (1, None), (2, ""), (3, "a"), (3, "a"), (None, "a"), (None, "b"), (4, long + "x"), (5, long + "y"), (6, "A")
     ]
     result = exact_duplicates(corpus(spark, rows), partitions=4).toArrow().to_pylist()
-    assert bag(result, *VERDICT) == Counter([
+    assert bag(result, *OUTCOME) == Counter([
         (1, 1, 2, True), (2, 1, 2, False), (3, 3, 3, True), (3, 3, 3, False), (None, 3, 3, False),
         (None, None, 1, True), (4, 4, 1, True), (5, 5, 1, True), (6, 6, 1, True),
     ])
