@@ -15,7 +15,7 @@ from farelake.sources import geojson
 from farelake.sources.folders import list_files, read_data_lines, read_files
 from farelake.sources.lakehouse import DEFAULT_NAME, LAYERS, Lakehouse
 from farelake.sources.storage import Folder
-from farelake.sources.tables import Source, read_source
+from farelake.sources.tables import Source
 from farelake.streaming import jobs
 from farelake.streaming.inbox import read_inbox
 
@@ -158,7 +158,7 @@ def _source(lake: Lakehouse, argument: str) -> Source:
 
 
 def _rows(lake: Lakehouse, argument: str) -> DataFrame:
-    return read_source(lake.spark, _source(lake, argument))
+    return lake.read(_source(lake, argument))
 
 
 def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -19,7 +19,7 @@ from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY, UPLO
 from farelake.session import Scratch, run_together
 from farelake.sources.lakehouse import DEFAULT_NAME, Lakehouse
 from farelake.sources.months import MONTH, gathered_by_month, in_months, months_that_differ
-from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Source, Table, read_source
+from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Source, Table
 
 
 def raw_to_gold(
@@ -43,7 +43,7 @@ def raw_to_gold(
 
 def load_lookup(lake: Lakehouse, source: Source) -> None:
     """Publish a zone list unchanged in all three layers. If ids or names differ, the next load rebuilds gold."""
-    lookup = read_source(lake.spark, source)
+    lookup = lake.read(source)
     if not {"locationid", "zone"} <= {column.lower() for column in lookup.columns}:
         raise ValueError("A zone list needs the columns locationid and zone")
     with Scratch(lake.spark) as scratch:
@@ -201,7 +201,7 @@ def upsert_trips(lake: Lakehouse, source: Source, keys: Sequence[str] = TRIP_KEY
 def quarantine_incomplete(lake: Lakehouse, source: Source) -> Table:
     """Replace the quarantine table with the rows of an input that the loads drop, and return that table."""
     table = lake.table("bronze", "incomplete_trips")
-    table.overwrite(quality.incomplete_trips(layers.conform_trips(read_source(lake.spark, source))))
+    table.overwrite(quality.incomplete_trips(layers.conform_trips(lake.read(source))))
     return table
 
 
@@ -212,7 +212,7 @@ def invalidate_months(table: GrowingTable, months: Collection[str]) -> None:
 
 def bronze_rows(lake: Lakehouse, source: Source) -> DataFrame:
     """The complete rows of an input as bronze would store them, with their month."""
-    return layers.to_bronze(layers.conform_trips(read_source(lake.spark, source))).withColumn(MONTH, month_of(PICKUP))
+    return layers.to_bronze(layers.conform_trips(lake.read(source))).withColumn(MONTH, month_of(PICKUP))
 
 
 def _follow(table: GrowingTable, source: GrowingTable, derive: Callable[[DataFrame], DataFrame]) -> None:

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.sources.storage import Folder
-from farelake.sources.tables import GrowingTable, MonthlyTable, Table, unused_folders, write_new
+from farelake.sources.tables import GrowingTable, MonthlyTable, Source, Table, unused_folders, write_new
 
 LAYERS = ("raw", "bronze", "silver", "gold", "reports")
 DEFAULT_NAME = "cabs"
@@ -66,6 +66,15 @@ class Lakehouse:
         """A table of a layer, which need not exist yet."""
         return kind(self.spark, f"{self.name}_{layer}.{name}", self.folder / f"{_plain(layer)}/{_plain(name)}")
 
+    def read(self, source: Source) -> DataFrame:
+        """The rows of an input. A name is looked up afresh, since another process may have replaced its files."""
+        if isinstance(source, DataFrame):
+            return source
+        if own := re.fullmatch(rf"{self.name}_({'|'.join(LAYERS)})\.({_PLAIN_NAME.pattern})", source):
+            self.table(*own.groups()).attach()
+        self.spark.catalog.refreshTable(source)
+        return self.spark.table(source)
+
     def checkpoint(self, table: Table) -> str:
         """Where the stream that writes a table keeps its offsets and state. They must last as long as the table."""
         return (self.folder / "checkpoints" / table.name.removeprefix(f"{self.name}_")).uri

@@ -279,14 +279,6 @@ class MonthlyTable(Table):
         self.replace_months(gathered_by_month(merged).union(rest))
 
 
-def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows of an input. A name is looked up afresh, since another process may have replaced its files."""
-    if isinstance(source, DataFrame):
-        return source
-    spark.catalog.refreshTable(source)
-    return spark.table(source)
-
-
 def write_new(
     rows: DataFrame, parent: Folder, partition_columns: Sequence[str], file_rows: int | None = None
 ) -> Folder:

@@ -23,7 +23,7 @@ from farelake.schemas import PICKUP, TRIP_COLUMNS, WHOLE_ROW
 from farelake.session import Scratch
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import MONTH, gathered_by_month
-from farelake.sources.tables import GrowingTable, MonthlyTable, Source, Table, read_source
+from farelake.sources.tables import GrowingTable, MonthlyTable, Source, Table
 from farelake.streaming.inbox import uploads_in
 
 ALERT_COLUMNS = (
@@ -92,8 +92,8 @@ def airport_trips(lake: Lakehouse, arrivals: DataFrame, lookup: Source, shapes:
     """Append the arriving airport rides to the analysis table. Zone tables given by name are reread per batch."""
 
     def with_zones(rides: DataFrame) -> DataFrame:
-        gold = to_gold(rides, read_source(lake.spark, lookup))
-        return airports.airport_trips(gold, read_source(lake.spark, shapes)).withColumn(MONTH, month_of("pickup_date"))
+        gold = to_gold(rides, lake.read(lookup))
+        return airports.airport_trips(gold, lake.read(shapes)).withColumn(MONTH, month_of("pickup_date"))
 
     return _appending(lake, "live_airport_trips", _silver(arrivals).where(ends_in(AIRPORT_IDS)), with_zones)
 

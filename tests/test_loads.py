@@ -199,6 +199,7 @@ def test_an_extra_column_that_changes_type_loses_nothing(spark, loaded):
 
 def test_a_zone_list_that_another_process_published_is_picked_up(spark, loaded):
     loads.load_lookup(reopen(loaded), zone_list(spark, (74, "New Harbour")))
+    assert bag(loaded.read(loaded.gold_lookup.name), "zone") == {"New Harbour": 1}
     loads.incremental_load(loaded, frame(spark, [trip(JUNE)]))
     assert bag(loaded.gold_trips.read(), "pickup_location") == {"New Harbour": 3}
 
