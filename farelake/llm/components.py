@@ -54,7 +54,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     forest = scratch.store(_one_parent_each(links.toDF("vertex", "parent").dropna()))
     while any(flaws := _flaws(forest)):
-        above = forest.groupBy("vertex").agg(F.min("parent")) if flaws.has_forks else forest
+        above = scratch.store(forest.groupBy("vertex").min("parent")) if flaws.has_forks else forest
         jumped = forest
         for _ in range(JUMPS_PER_PASS):
             jumped = jumped.join(broadcast_if_small(above.toDF("parent", "grandparent")), "parent", "left")

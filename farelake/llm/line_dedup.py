@@ -78,14 +78,14 @@ def _removals(docs: DataFrame, similarity: LineSimilarity, block_rows: int) -> D
         def verified(tiled: DataFrame) -> DataFrame:
             return link_within_tiles(tiled, lambda rows: similarity.comparison(rows["line"].to_pylist()))
 
-        by_leader = connected_components(verified(_tiles_with_leaders(texts, block_rows)), scratch)
+        by_leader = connected_components(verified(_tiles_with_leaders(texts, block_rows, scratch)), scratch)
         labelled = scratch.store(members.join(with_component(texts.select("hash", "vertex"), by_leader), "hash"))
-        further_links = verified(_tiles_of_divided_buckets(labelled, texts, block_rows))
+        further_links = verified(_tiles_of_divided_buckets(labelled, texts, block_rows, scratch))
         components = connected_components(by_leader.union(further_links), scratch)
 
-        grouped = with_component(lines, components)
-        keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
-        keeper_by_line = scratch.store(grouped.join(keepers, "component").select("hash", "check", "keeper"))
+        grouped = scratch.store(with_component(lines, components))
+        keepers = scratch.store(grouped.groupBy("component").agg(F.min("first").alias("keeper")))
+        keeper_by_line = scratch.store(balanced_join(grouped, keepers, ["component"]).select("hash", "check", "keeper"))
         removed = balanced_join(occurrences, keeper_by_line, ["hash", "check"]).where("place != keeper")
         line_numbers = F.sort_array(F.collect_set("place.line_no")).alias("removed_lines")
         return materialize(removed.groupBy(F.col("place.document").alias("document")).agg(line_numbers))
@@ -180,16 +180,16 @@ def _fetch_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return found.drop("line_no")
 
 
-def _tiles_with_leaders(texts: DataFrame, block_rows: int) -> DataFrame:
+def _tiles_with_leaders(texts: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
     """Tiles of a leader and a block of the lines that follow it."""
     followers = texts.where("leader != hash").groupBy("leader").count().toDF("bucket", "entries")
     roles = texts.select("*", F.explode(F.array_distinct(F.array("hash", "leader"))).alias("bucket"))
-    sized = roles.join(followers, "bucket").withColumn("probes", F.lit(1))
+    sized = balanced_join(roles, scratch.store(followers), ["bucket"]).withColumn("probes", F.lit(1))
     tiles = tiles_of(F.col("bucket") == F.col("hash"), F.col("bucket") != F.col("hash"), block_rows)
     return sized.select(F.explode(tiles).alias("tile"), "vertex", "line")
 
 
-def _tiles_of_divided_buckets(members: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
+def _tiles_of_divided_buckets(members: DataFrame, texts: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
     """Tiles in which each line outside the largest component of a bucket meets all lines of that bucket.
 
     Buckets of different bands that hold the very same lines are examined once.
@@ -210,6 +210,7 @@ def _tiles_of_divided_buckets(members: DataFrame, texts: DataFrame, block_rows:
         .agg(F.min("bucket").alias("bucket"))
     )
     tiles = tiles_of(F.col("component") != F.col("largest"), F.lit(True), block_rows)
-    tiled = members.join(buckets, "bucket").select("vertex", "component", tiles.alias("tiles"))
+    tiled = balanced_join(members, scratch.store(buckets.drop("roster")), ["bucket"])
+    tiled = tiled.select("vertex", "component", tiles.alias("tiles"))
     with_text = tiled.join(texts.select("vertex", "line"), "vertex")
     return with_text.select(F.explode("tiles").alias("tile"), F.col("component").alias("vertex"), "line")
