@@ -70,8 +70,13 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _one_parent_each(links: DataFrame) -> DataFrame:
-    """Unite the parents of each vertex. That can give those parents new ones in several tasks at once."""
-    by_vertex = map_batches(links, _forests, LINK_SCHEMA).repartition("vertex").sortWithinPartitions("vertex")
+    """Unite the parents of each vertex. That can give those parents new ones in several tasks at once.
+
+    Parts of two different forests need not connect what either does, so a task that is run again after a loss must
+    pass on the very same one. It does, because it sees its links in a total order.
+    """
+    forests = map_batches(links.sortWithinPartitions("parent", "vertex"), _forests, LINK_SCHEMA)
+    by_vertex = forests.repartition("vertex").sortWithinPartitions("vertex")
     return map_batches(by_vertex, lambda batches: _forests(batches, whole="vertex"), LINK_SCHEMA)
 
 

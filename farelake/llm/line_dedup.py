@@ -6,7 +6,8 @@
 4. Union-find joins the verified links, and the first line of each component stays.
 
 The result is that of verifying every pair in every bucket, though those pairs are never listed. Only lines that
-share a bucket have their text fetched for verification; all others travel as hashes.
+share a bucket have their text fetched for verification; all others travel as hashes. The documents are read three
+times, so they should be stored rows.
 """
 
 import math

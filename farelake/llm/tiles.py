@@ -56,4 +56,6 @@ def link_within_tiles(rows: DataFrame, comparison_for: Callable[[pa.RecordBatch]
                 sets.unite(matched, matched + gap)
             yield sets.forest()
 
-    return map_batches(rows.repartition("tile").sortWithinPartitions("tile"), link, LINK_SCHEMA)
+    # In a total order, a task that is run again gives the same links.
+    ordered = rows.repartition("tile").sortWithinPartitions("tile", *rows.drop("tile").columns)
+    return map_batches(ordered, link, LINK_SCHEMA)
