@@ -52,7 +52,7 @@ class LeakRule:
     common_share: float = 0.001
     common_floor: int = 100
     min_similarity: float = 0.5
-    long_copy_words: int = 13
+    long_copy_words: int = 8
     short_item_words: int = 6
 
     def needed_score(self, item_words: int) -> float:
