@@ -33,7 +33,7 @@ def folder(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, folder):
+def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, folder, without_broadcasts):
     docs = corpus(spark, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long"))
     *filters, (_, encode) = corpus_pipeline.STAGES
     removed = []

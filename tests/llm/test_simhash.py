@@ -43,7 +43,7 @@ def test_no_link_is_missed_in_crowded_buckets(spark, max_distance, segments):
     assert {value: found.get(value, value) for value in signed} == smallest_reachable(signed, close)
 
 
-def test_groups_equal_those_of_all_pairs_with_odd_rows_among_them(spark):
+def test_groups_equal_those_of_all_pairs_with_odd_rows_among_them(spark, without_broadcasts):
     texts = dict(enumerate([None, *AWKWARD_TEXTS, *(edited(prose(seed % 3, 400), seed) for seed in range(40))]))
     bits = {number: plain_fingerprint(text) for number, text in texts.items()}
     first = smallest_reachable(
