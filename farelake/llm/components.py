@@ -50,7 +50,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """`vertex` and `component`, the smallest vertex reachable from it, for every vertex that is not itself that one.
 
     `links` has two long columns, in either order. Repeated links, loops and links with a null end change nothing.
-    The result is stored in `scratch`.
+    They are shuffled by the first column, so tasks that find many for one vertex should pass them through
+    `spanning_forests`. The result is stored in `scratch`.
     """
     forest = scratch.store(_one_parent_each(links.toDF("vertex", "parent").dropna()))
     while any(flaws := _flaws(forest)):
@@ -59,7 +60,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         for _ in range(JUMPS_PER_PASS):
             jumped = jumped.join(broadcast_if_small(above.toDF("parent", "grandparent")), "parent", "left")
             jumped = jumped.selectExpr("vertex", "coalesce(grandparent, parent) AS parent")
-        forest = scratch.store(_one_parent_each(jumped) if flaws.has_forks else jumped)
+        if flaws.has_forks:
+            ordered = jumped.sortWithinPartitions("parent", "vertex")
+            jumped = _one_parent_each(map_batches(ordered, spanning_forests, LINK_SCHEMA))
+        forest = scratch.store(jumped)
     return forest.withColumnRenamed("parent", "component")
 
 
@@ -69,24 +73,24 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "vertex"))
 
 
-def _one_parent_each(links: DataFrame) -> DataFrame:
-    """Unite the parents of each vertex. That can give those parents new ones in several tasks at once.
+def spanning_forests(batches: Batches, whole: str | None = None) -> Batches:
+    """Reduce a task's links to one per vertex, about a million at a time.
 
     Parts of two different forests need not connect what either does, so a task that is run again after a loss must
-    pass on the very same one. It does, because it sees its links in a total order.
+    pass the very same one to a shuffle. It does if it sees its links in the same order.
     """
-    forests = map_batches(links.sortWithinPartitions("parent", "vertex"), _forests, LINK_SCHEMA)
-    by_vertex = forests.repartition("vertex").sortWithinPartitions("vertex")
-    return map_batches(by_vertex, lambda batches: _forests(batches, whole="vertex"), LINK_SCHEMA)
-
-
-def _forests(batches: Batches, whole: str | None = None) -> Batches:
     for links in gathered(batches, _LINK_BYTES_PER_PIECE, whole):
         sets = UnionFind(np.concatenate([links["vertex"].to_numpy(), links["parent"].to_numpy()]))
         sets.unite(np.arange(len(links)), np.arange(len(links), 2 * len(links)))
         yield sets.forest()
 
 
+def _one_parent_each(links: DataFrame) -> DataFrame:
+    """Unite the parents of each vertex. That can give those parents new ones in several tasks at once."""
+    by_vertex = links.repartition("vertex").sortWithinPartitions("vertex")
+    return map_batches(by_vertex, lambda batches: spanning_forests(batches, whole="vertex"), LINK_SCHEMA)
+
+
 def _flaws(forest: DataFrame) -> Row:
     """Whether any vertex has several parents, and whether any parent has one."""
     roles = forest.selectExpr("stack(2, vertex, 1, false, parent, 0, true) AS (vertex, parents, is_parent)")

@@ -26,8 +26,9 @@ from farelake.llm.tiles import BLOCK_ROWS, link_within_tiles, tiles_of
 from farelake.operators.joins import balanced_join
 from farelake.session import Scratch, materialize
 
-BAND_KEYS_PER_SHARD = 100_000
-_MIN_SHARDS = 256
+BAND_KEYS_PER_SHARD = 1_000_000
+_MIN_SHARDS = 512
+_KEY_BYTES_PER_PIECE = 2**20
 _TEXT_BYTES_PER_PACK = 4 * 2**20
 _SPARK_HASH_SEED = 42
 _BLANKS = " \t\r\f\v"
@@ -143,7 +144,7 @@ def _pack_band_keys(batches: Batches, similarity: LineSimilarity, shards: int) -
 
 
 def _shared_band_keys(batches: Batches) -> Batches:
-    for piece in gathered(batches, 16 * BAND_KEYS_PER_SHARD, whole="shard"):
+    for piece in gathered(batches, _KEY_BYTES_PER_PIECE, whole="shard"):
         buckets, hashes = (piece[name].flatten().to_numpy() for name in ("buckets", "hashes"))
         buckets, hashes, starts, is_shared = _by_bucket(buckets, hashes)
         leaders = np.repeat(np.minimum.reduceat(hashes, starts), np.diff(starts, append=len(hashes)))
@@ -183,10 +184,10 @@ def _fetch_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _tiles_with_leaders(texts: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
     """Tiles of a leader and a block of the lines that follow it."""
-    followers = texts.where("leader != hash").groupBy("leader").count().toDF("bucket", "entries")
+    followers = texts.where("leader != hash").groupBy("leader").count().toDF("bucket", "other_rows")
     roles = texts.select("*", F.explode(F.array_distinct(F.array("hash", "leader"))).alias("bucket"))
-    sized = balanced_join(roles, scratch.store(followers), ["bucket"]).withColumn("probes", F.lit(1))
-    tiles = tiles_of(F.col("bucket") == F.col("hash"), F.col("bucket") != F.col("hash"), block_rows)
+    sized = balanced_join(roles, scratch.store(followers), ["bucket"]).withColumn("core_rows", F.lit(1))
+    tiles = tiles_of(F.col("bucket") == F.col("hash"), math.ceil(block_rows / 2))
     return sized.select(F.explode(tiles).alias("tile"), "vertex", "line")
 
 
@@ -202,15 +203,15 @@ def _tiles_of_divided_buckets(members: DataFrame, texts: DataFrame, block_rows:
         .groupBy("bucket")
         .agg(
             F.max_by("component", F.col("lines") + tie_breaker).alias("largest"),
-            F.sum("lines").alias("entries"),
-            (F.sum("lines") - F.max("lines")).alias("probes"),
+            (F.sum("lines") - F.max("lines")).alias("core_rows"),
+            F.max("lines").alias("other_rows"),
             F.bit_xor("roster").alias("roster"),
         )
-        .where("probes > 0")
-        .groupBy("roster", "largest", "entries", "probes")
+        .where("core_rows > 0")
+        .groupBy("roster", "largest", "core_rows", "other_rows")
         .agg(F.min("bucket").alias("bucket"))
     )
-    tiles = tiles_of(F.col("component") != F.col("largest"), F.lit(True), block_rows)
+    tiles = tiles_of(F.col("component") != F.col("largest"), block_rows)
     tiled = balanced_join(members, scratch.store(buckets.drop("roster")), ["bucket"])
     tiled = tiled.select("vertex", "component", tiles.alias("tiles"))
     with_text = tiled.join(texts.select("vertex", "line"), "vertex")

@@ -85,13 +85,14 @@ def hamming_links(
     if not 2 <= segments <= BITS or not 0 <= max_distance <= BITS:
         raise ValueError(f"There must be 2 to {BITS} segments, and a distance of 0 to {BITS} bits")
     entries = _probes(fingerprints, segments, radius=0)
-    table = scratch.store(entries.groupBy("bucket").agg(F.count("*").alias("entries")))
+    table = scratch.store(entries.groupBy("bucket").agg(F.count("*").alias("core_rows")))
     matches = scratch.store(balanced_join(_probes(fingerprints, segments, max_distance // segments), table, ["bucket"]))
 
     # Every entry probes its own bucket, so one with a single probe has nothing to compare.
-    shared = scratch.store(matches.groupBy("bucket").agg(F.count("*").alias("probes")).where("probes > 1"))
+    shared = matches.groupBy("bucket", "core_rows").agg(F.count_if(~F.col("is_entry")).alias("other_rows"))
+    shared = scratch.store(shared.where("core_rows + other_rows > 1").drop("core_rows"))
     sized = balanced_join(matches, shared, ["bucket"])
-    tiles = F.explode(tiles_of(F.lit(True), F.col("is_entry"), block_rows)).alias("tile")
+    tiles = F.explode(tiles_of(F.col("is_entry"), block_rows)).alias("tile")
 
     def within_distance(rows: pa.RecordBatch) -> Comparison:
         bits = rows["vertex"].to_numpy().view(np.uint64)

@@ -1,7 +1,7 @@
 """Comparing the rows of a bucket without holding the bucket in one task or listing its pairs.
 
-A bucket has entries and probes, and each probe must meet each entry. Both are cut into blocks of bounded size.
-One block of each makes a tile, and a task answers a tile with a spanning forest of the matches in it.
+The core rows of a bucket must meet all its rows, while the others need not meet each other. Both kinds are cut into
+blocks of bounded size. Two blocks make a tile, and a task answers its tiles with a spanning forest of their matches.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import Batches, gathered, map_batches
-from farelake.llm.components import LINK_SCHEMA, UnionFind
+from farelake.llm.components import LINK_SCHEMA, UnionFind, spanning_forests
 
 BLOCK_ROWS = 512
 _TILE_BYTES_PER_PIECE = 2**18
@@ -21,23 +21,19 @@ _TILE_BYTES_PER_PIECE = 2**18
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def tiles_of(is_probe: Column, is_entry: Column, block_rows: int = BLOCK_ROWS) -> Column:
-    """The tiles that a row belongs to, from its `vertex`, its `bucket`, and that bucket's `probes` and `entries`."""
-    probe_blocks, entry_blocks = (F.ceil(F.col(count) / block_rows) for count in ("probes", "entries"))
-    probe_block, entry_block = (F.pmod(F.xxhash64("vertex"), blocks) for blocks in (probe_blocks, entry_blocks))
-
-    def across(blocks: Column, applies: Column, tile: Callable[[Column], Column]) -> Column:
-        tiles = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), tile)
-        return F.when(applies, tiles).otherwise(F.array().cast("array<long>"))
-
-    return F.array_union(
-        across(entry_blocks, is_probe, lambda block: F.xxhash64("bucket", probe_block, block)),
-        across(probe_blocks, is_entry, lambda block: F.xxhash64("bucket", block, entry_block)),
-    )
+def tiles_of(is_core: Column, block_rows: int = BLOCK_ROWS) -> Column:
+    """The tiles of a row, from its `vertex`, its `bucket`, and that bucket's `core_rows` and `other_rows`."""
+    core_blocks, other_blocks = (F.ceil(F.col(rows) / block_rows) for rows in ("core_rows", "other_rows"))
+    draw, blocks = F.xxhash64("vertex"), core_blocks + other_blocks
+    own = F.when(is_core, F.pmod(draw, core_blocks)).otherwise(core_blocks + F.pmod(draw, other_blocks))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(is_core, blocks).otherwise(core_blocks) - 1)
+    # The rows of a block meet each other in every tile of that block, so only a sole block needs one to itself.
+    partners = F.when(blocks > 1, F.array_remove(partners, own)).otherwise(partners)
+    return F.transform(partners, lambda partner: F.xxhash64("bucket", F.least(own, partner), F.greatest(own, partner)))
 
 
 def link_within_tiles(rows: DataFrame, comparison_for: Callable[[pa.RecordBatch], Comparison]) -> DataFrame:
-    """Links that connect the `vertex` of any two rows which share a `tile` and match.
+    """A forest per task that connects the `vertex` of any two rows which share a `tile` and match.
 
     Rows whose vertices are equal or already connected are not compared, so a tile of n copies costs n comparisons.
     """
@@ -58,4 +54,4 @@ def link_within_tiles(rows: DataFrame, comparison_for: Callable[[pa.RecordBatch]
 
     # In a total order, a task that is run again gives the same links.
     ordered = rows.repartition("tile").sortWithinPartitions("tile", *rows.drop("tile").columns)
-    return map_batches(ordered, link, LINK_SCHEMA)
+    return map_batches(ordered, lambda batches: spanning_forests(link(batches)), LINK_SCHEMA)

@@ -5,7 +5,8 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tests.llm.support import smallest_reachable
 from tests.support.rows import session_settings, table
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=40), st.integers(1, 7), st.integers(1, 80))
 def test_gathering_keeps_the_rows_in_order_and_the_groups_whole(keys, batch_rows, size):
     batches = pa.table({"key": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)
@@ -31,6 +33,7 @@ def test_pieces_of_text_are_bounded_but_cut_no_text():
     assert pieces == [texts[:3], texts[3:]]
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9)), max_size=25))
 def test_local_union_find_points_each_value_at_the_smallest_of_its_set(links):
     values = np.array(links, np.int64).ravel()
@@ -52,10 +55,13 @@ def test_chains_and_hubs_that_span_many_tasks_are_joined(spark):
     assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-def test_every_probe_meets_every_entry_in_a_small_tile(spark):
-    rows = spark.range(200).selectExpr("id AS vertex", "7L AS bucket", "40 AS probes", "180 AS entries")
-    tiled = rows.select("vertex", F.explode(tiles_of(F.expr("vertex < 40"), F.expr("vertex >= 20"), 10)).alias("tile"))
+@pytest.mark.parametrize("core, rows", [(40, 200), (35, 35), (1, 60), (6, 6), (2, 7)])
+def test_every_core_row_meets_every_row_in_a_small_tile(spark, core, rows):
+    bucket = spark.range(rows).selectExpr(
+        "id AS vertex", "7L AS bucket", f"{core} core_rows", f"{rows - core} other_rows"
+    )
+    tiled = bucket.select("vertex", F.explode(tiles_of(F.col("vertex") < core, 10)).alias("tile"))
     tiles = [sorted(members) for _, members in tiled.groupBy("tile").agg(F.collect_list("vertex")).collect()]
     met = {pair for members in tiles for pair in combinations(members, 2)}
-    assert all((probe, entry) in met for probe in range(40) for entry in range(max(probe + 1, 20), 200))
+    assert all((one, other) in met for one in range(core) for other in range(one + 1, rows))
     assert max(map(len, tiles)) < 40
