@@ -12,9 +12,10 @@ from farelake.llm.entities import GIVEN_NAMES
 # After so many collisions a surrogate grows by a character per attempt, because short formats can run out of values.
 ATTEMPTS_IN_FORMAT = 8
 
-# What a character in lower case may turn into: the first class that it belongs to decides.
+# What a character in lower case may turn into: the first class that it belongs to decides. Letters of any other
+# script become Latin, since they must not stay.
 ALPHABETS = {
-    r"\d": "0123456789",
+    r"\p{N}": "0123456789",
     "[aeiouà-æè-ïò-öø-ü]": "aeiou",
     r"\p{IsLatin}": "bcdfghjklmnprstvwz",
     "[аеёиоуыэюя]": "аеиоуя",
@@ -28,6 +29,9 @@ ALPHABETS = {
     r"\p{IsHiragana}": "あかさたなはまやらわきしちにひみ",
     r"\p{IsKatakana}": "アカサタナハマヤラワキシチニヒミ",
     r"\p{IsHangul}": "김이박최정강조윤장임한오서신권황",
+    r"\p{IsArmenian}": "աբգդեզթիլկմնոպստ",
+    r"\p{IsThai}": "กขคงจชดตทนบปมยรส",
+    r"\p{L}": "abdeiklmnorstu",
 }
 # Endings by which a family name shows the gender of its bearer.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ος ου ης ας ski ska ová dóttir"
