@@ -40,8 +40,10 @@ class LeakRule:
     """When a document counts as holding an item.
 
     A seed has `seed_words` words, without regard to case or punctuation. It is rare if it stands in no more than
-    `common_share` of the documents or `common_floor` of them. However widely an item has leaked, its n-grams that are
-    not much more common than the rest of it are seeds too. Two seeds, or the only one of an item, start an alignment.
+    `common_share` of the documents or `common_floor` of them. Documents with the same smallest n-gram hash count as
+    one, as all exact copies and most near ones do, so copying a page does not make its n-grams common. However widely
+    an item has leaked, its n-grams that are not much more common than the rest of it are seeds too. Two seeds, or the
+    only one of an item, start an alignment.
 
     The alignment gains 2 per equal word and loses 1 per word that is changed, added or left out. It is a leak if it
     reaches `min_similarity` of the item's perfect score, or the score of `long_copy_words` words copied in a row.
@@ -146,7 +148,10 @@ def _bit_table(item_grams: DataFrame) -> np.ndarray:
 
 
 def _hits(keyed: DataFrame, bit_table: np.ndarray, seed_words: int) -> DataFrame:
-    """For each `document` and each of its n-grams that passes the table, the `places` of the n-gram's first word."""
+    """For each `document` and each of its n-grams that passes the table, the `places` of the n-gram's first word.
+
+    `family` is the smallest of all the document's n-gram hashes: a MinHash, which it shares with its copies.
+    """
     shared_table = keyed.sparkSession.sparkContext.broadcast(bit_table)
 
     def scan(batches: Batches) -> Batches:
@@ -154,6 +159,7 @@ def _hits(keyed: DataFrame, bit_table: np.ndarray, seed_words: int) -> DataFrame
         for piece in text_pieces(batches):
             by_text = [window_hashes(_word_hashes(text), seed_words) for text in piece["text"].to_pylist()]
             grams, firsts = np.concatenate(by_text).view(np.int64), np.cumsum([0, *map(len, by_text)])
+            families = np.array([hashes.min(initial=2**64 - 1) for hashes in by_text], np.uint64).view(np.int64)
             bits = grams & (8 * len(table) - 1)
             passed = np.flatnonzero(table[bits >> 3] >> (bits & 7) & 1)
             passed = passed[np.argsort(grams[passed], kind="stable")]
@@ -161,16 +167,17 @@ def _hits(keyed: DataFrame, bit_table: np.ndarray, seed_words: int) -> DataFrame
             starts = np.union1d(run_starts(grams[passed]), run_starts(rows))
             yield pa.record_batch({
                 "document": piece["document"].take(rows[starts]),
+                "family": families[rows[starts]],
                 "gram": grams[passed[starts]],
                 "places": as_lists(passed - firsts[rows], starts),
             })
 
-    return map_batches(keyed, scan, f"document {keyed.dtypes[0][1]}, gram long, places array<long>")
+    return map_batches(keyed, scan, f"document {keyed.dtypes[0][1]}, family long, gram long, places array<long>")
 
 
 def _rare(item_grams: DataFrame, hits: DataFrame, most_documents: float) -> DataFrame:
     """The seeds of each item, with the number of them that a document needs."""
-    frequencies = hits.groupBy("gram").agg(F.count("*").alias("documents"))
+    frequencies = hits.groupBy("gram").agg(F.count_distinct("family").alias("documents"))
     grams, per_item = item_grams.join(frequencies, "gram", "left").fillna({"documents": 0}), Window.partitionBy("item")
     grams = grams.withColumn("limit", F.greatest(F.lit(most_documents), 2 * F.median("documents").over(per_item)))
     seeds = grams.where(F.col("documents") <= F.col("limit"))

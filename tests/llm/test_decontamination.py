@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,6 +73,14 @@ def test_a_common_phrase_seeds_nothing_but_a_widely_leaked_item_is_found(spark):
     assert bag(drop_contaminated(docs, items, LeakRule(common_floor=3)), "doc_id") == Counter(range(1, 40, 2))
 
 
+@pytest.mark.parametrize("edits_per_copy", [0, 2])
+def test_an_edited_leak_is_found_in_every_one_of_many_copies(spark, edits_per_copy):
+    text = f"{prose(1, 600)} {edited(ITEM, *range(3, 30, 4))}"
+    copies = [(number, edited(text, *range(number, number + edits_per_copy))) for number in range(400)]
+    docs = corpus(spark, [*copies, (400, prose(1, 600))])
+    assert bag(drop_contaminated(docs, benchmark(spark, [(1, ITEM)])), "doc_id") == {400: 1}
+
+
 def test_odd_rows_keep_their_columns(spark):
     clean = [(1, None), (2, "twice"), (2, "twice"), (None, "no id"), *enumerate(AWKWARD_TEXTS, 10)]
     docs = corpus(spark, [*clean, (2, ITEM), (3, ITEM), (3, ITEM), (None, ITEM)])
