@@ -58,7 +58,8 @@ def derive_records(records: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     Both refer to the response by its id, address and date, and the metadata names the conversion as concurrent. The
     metadata holds every WARC and HTTP header of the source, its digests, and the title, meta tags and links of a page.
     `source_is_intact` tells whether the source's block digest is right. Identifiers derive from the source's, so a
-    repeated response gives equal records; one without an id is known by its digest.
+    repeated response gives equal records; one without an id is known by its digest. The conversion of a response that
+    the crawler marked as truncated has the same mark.
 
     Other kinds of records give no row. A null or unreadable record gives one row with only a `problem`, and a body
     that cannot be unpacked gives its metadata with one. An empty page gives an empty conversion, long pages are
@@ -135,7 +136,7 @@ def _derivatives(data: bytes | None) -> list[dict]:
         "problem": problem,
     }
 
-    def derived(warc_type: str, content_type: str, block: bytes, concurrent_to: str | None = None) -> dict:
+    def derived(warc_type: str, content_type: str, block: bytes, *further_headers: tuple[str, str | None]) -> dict:
         record_id, block_digest = warc_format.record_id(f"{warc_type} {shared['refers_to']}"), digest(block)
         headers = [
             ("WARC-Type", warc_type),
@@ -143,17 +144,19 @@ def _derivatives(data: bytes | None) -> list[dict]:
             ("WARC-Target-URI", shared["target_uri"]),
             ("WARC-Date", fields.get("warc-date")),
             ("WARC-Refers-To", shared["refers_to"]),
-            ("WARC-Concurrent-To", concurrent_to),
+            *further_headers,
             ("WARC-Block-Digest", block_digest),
             ("Content-Type", content_type),
         ]
         record = warc_format.build_record(headers, block)
         return shared | {"warc_type": warc_type, "record_id": record_id, "block_digest": block_digest, "record": record}
 
-    conversions = [derived("conversion", "text/plain; charset=utf-8", page.text.encode())] if page else []
+    truncated = ("WARC-Truncated", fields.get("warc-truncated"))
+    conversions = [derived("conversion", "text/plain; charset=utf-8", page.text.encode(), truncated)] if page else []
+    concurrent = [("WARC-Concurrent-To", row["record_id"]) for row in conversions]
     envelope = _envelope(source, response, page, fields.get("warc-block-digest"), shared["source_payload_digest"])
     block = json.dumps({"Envelope": envelope}, ensure_ascii=False, separators=(",", ":")).encode()
-    return [derived("metadata", "application/json", block, *(row["record_id"] for row in conversions)), *conversions]
+    return [derived("metadata", "application/json", block, *concurrent), *conversions]
 
 
 def _page_of(response: Message) -> Page | None:

@@ -6,8 +6,11 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
+
 VERSION = "WARC/1.1"
 RECORD_END = b"\r\n\r\n"
 
@@ -18,6 +21,10 @@ _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w:.-]+)""", re.IGNORECASE)
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
+# The content codings of HTTP that Arrow unpacks, with its names for them.
+_CODECS = {"gzip": "gzip", "x-gzip": "gzip", "br": "brotli", "zstd": "zstd"}
+# Browsers read pages with these labels as Windows-1252, and authors rely on its quotes, dashes and euro sign.
+_WINDOWS_1252_LABELS = ("ascii", "us-ascii", "iso-8859-1", "iso8859-1", "latin1")
 _BYTE_ORDER_MARKS = {b"\xef\xbb\xbf": "utf-8-sig", b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16"}
 
 
@@ -110,26 +117,18 @@ def entity(response: Message) -> bytes:
     headers, body = response.by_name(), response.body
     if "chunked" in headers.get("transfer-encoding", "").lower():
         body = _without_chunks(body)
-    coding = headers.get("content-encoding", "").lower()
-    if not body or coding in ("", "identity"):
-        return body
-    if coding in ("gzip", "x-gzip", "deflate"):
-        for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-            unpacker = zlib.decompressobj(framing)
-            try:
-                unpacked = unpacker.decompress(body, MAX_UNPACKED_BYTES)
-            except zlib.error:
-                continue
-            if unpacker.eof:
-                return unpacked
-    raise ValueError(f"the body cannot be unpacked from {coding}")
+    for coding in reversed(headers.get("content-encoding", "").lower().replace(",", " ").split()):
+        if body and coding != "identity":
+            body = _unpacked(body, coding)
+    return body
 
 
 def decode_text(body: bytes, content_type: str) -> str:
     """The text in the encoding that a byte order mark, the content type or the top of the page names; else UTF-8."""
     marked = [encoding for mark, encoding in _BYTE_ORDER_MARKS.items() if body.startswith(mark)]
     named = (found[1].decode() for place in (content_type.encode(), body[:1024]) if (found := _CHARSET.search(place)))
-    for encoding in marked or named:
+    for label in marked or named:
+        encoding = "cp1252" if label.lower() in _WINDOWS_1252_LABELS else label
         try:
             return body.decode(encoding, "replace").encode(errors="replace").decode()
         except (LookupError, UnicodeError):
@@ -144,6 +143,26 @@ def _block_length(record: Message) -> int:
     return int(length)
 
 
+def _unpacked(body: bytes, coding: str) -> bytes:
+    """Undo one content coding. Servers label the three framings of deflate loosely, so each is tried."""
+    if coding in _CODECS:
+        with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(body), _CODECS[coding]) as stream:
+            unpacked = bytearray()
+            while more := stream.read(2**16):
+                unpacked += more
+                if len(unpacked) > MAX_UNPACKED_BYTES:
+                    raise ValueError(f"the body unpacks to more than {MAX_UNPACKED_BYTES} bytes")
+            return bytes(unpacked)
+    if coding in ("gzip", "x-gzip", "deflate"):
+        for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+            with suppress(zlib.error):
+                unpacker = zlib.decompressobj(framing)
+                inflated = unpacker.decompress(body, MAX_UNPACKED_BYTES)
+                if unpacker.eof:
+                    return inflated
+    raise ValueError(f"the body cannot be unpacked from {coding}")
+
+
 def _without_chunks(body: bytes) -> bytes:
     """Some crawlers remove the framing and keep the header, so a body that is not framed stays as it is."""
     chunks, position = [], 0

@@ -4,14 +4,17 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.llm import warc_format
 from farelake.llm.html_text import parse_page
 from farelake.llm.warc import derive_records, read_archives, write_archives
-from farelake.llm.warc_format import parse_record
+from farelake.llm.warc_format import Message, decode_text, entity, parse_record
 from tests.support.rows import bag, records, table
 
 PAGE = """<!DOCTYPE html><html><head><meta name=author content='A &amp; B'><title>Caf&eacute; list</title>
@@ -91,6 +94,42 @@ def test_framing_compression_and_character_sets_are_undone(spark):
     ] == ["Grüße"] * 4
 
 
+PACKED_PAGES = [
+    ("br", pa.compress(PAGE.encode(), "brotli", asbytes=True)),
+    ("zstd", pa.compress(PAGE.encode(), "zstd", asbytes=True)),
+    ("deflate", zlib.compress(PAGE.encode())),
+    ("deflate", zlib.compress(PAGE.encode())[2:-4]),
+    ("gzip", gzip.compress(PAGE.encode())),
+    ("GZIP, identity, br", pa.compress(gzip.compress(PAGE.encode()), "brotli", asbytes=True)),
+]
+
+
+@pytest.mark.parametrize("coding, body", PACKED_PAGES, ids=[coding for coding, _ in PACKED_PAGES])
+def test_a_packed_body_is_unpacked_whole_or_refused(coding, body, monkeypatch):
+    packed = Message("HTTP/1.1 200 OK", [("Content-Encoding", coding)], body)
+    assert entity(packed) == PAGE.encode()
+    with pytest.raises(ValueError, match="unpack"):
+        entity(packed._replace(body=body[:-20]))
+    monkeypatch.setattr(warc_format, "MAX_UNPACKED_BYTES", 100)
+    with pytest.raises(ValueError, match="unpack"):
+        entity(packed)
+
+
+def test_every_member_of_a_gzipped_body_is_read():
+    body = gzip.compress(b"first ") + gzip.compress(b"second")
+    assert entity(Message("HTTP/1.1 200 OK", [("Content-Encoding", "gzip")], body)) == b"first second"
+
+
+def test_a_page_labelled_latin_1_is_read_as_browsers_do():
+    assert decode_text("“5 €”".encode("cp1252"), "text/html; charset=ISO-8859-1") == "“5 €”"
+
+
+def test_the_text_of_a_truncated_response_is_marked(spark):
+    source = response(1, b"<p>the first half").replace(b"WARC-Date", b"WARC-Truncated: length\r\nWARC-Date")
+    marks = [parse_record(row["record"]).by_name().get("warc-truncated") for row in derived(spark, source)]
+    assert marks == ["length", None]
+
+
 def test_odd_records(spark):
     sources = [
         None,
