@@ -23,6 +23,8 @@ GIVEN_NAMES = {
 }
 # Forms of address, after which capitalised words are a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Madame Monsieur Mme Señor Señora Sr Sra"
+# The words that end the name of a street, after a house number.
+STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Terrace Crescent"
 
 
 class Form(NamedTuple):
@@ -39,6 +41,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]"
 _HEXTET = f"(?::{_HEX}{{1,4}})"
 _NAME_WORD = r"\p{Lu}(?:\p{Ll}|'\p{Lu})\p{L}{0,40}(?:-\p{Lu}\p{L}{1,40})?"
+_STREET_TYPE = "|".join(STREET_TYPES.split())
 
 # Where several forms fit, the first one counts.
 FORMS = (
@@ -49,6 +52,8 @@ FORMS = (
         r"""(?:(?<=["'=])|(?=[^\s"']{0,64}\d))[\w+/!@#$%^&*.~-]{5,}[A-Za-z0-9]""",
     ),
     Form("secret", "A[KS]IA|gh[pousr]_|sk-|xox[abps]-", r"[A-Za-z0-9][\w-]{14,}[A-Za-z0-9]"),
+    Form("secret", "eyJ", r"[\w-]{8,512}+\.[\w-]{8,}+\.[\w-]{7,}[A-Za-z0-9]"),
+    Form("secret", "Bearer (?!eyJ)", r"(?=[\w+/.~-]{0,64}\d)[\w+/.~-]{15,}[A-Za-z0-9]"),
     Form("iban", "", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?"),
     Form("card", "", _NUMBER_START + r"(?:(?:\d{4}[ -]?){3}\d{4}|3\d{3}[ -]?\d{6}[ -]?\d{4,5})" + _NUMBER_END),
     Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
@@ -56,6 +61,7 @@ FORMS = (
     Form("ipv6", "", rf"[23fF]{_HEX}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"),
     Form("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + _NUMBER_END),
     Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}" + _NUMBER_END),
+    Form("street_address", "", rf"[1-9]\d{{0,4}}[A-Za-z]? (?:{_NAME_WORD} ){{1,3}}(?:{_STREET_TYPE})"),
 )
 
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]

@@ -22,10 +22,10 @@ _ENTITY, _PROPOSAL = ["kind", "value"], ["kind", "surrogate"]
 def pseudonymise(docs: DataFrame, key: str | bytes) -> DataFrame:
     """For each row: `doc_id`, the `text` with surrogates, and its `replacements` in order, as `kind` and `surrogate`.
 
-    It replaces names, e-mail and IP addresses, phone, card, bank account and national id numbers, and secrets. Check
-    digits stay valid. A given name becomes another real one of its gender and script; no other surrogate is a real
-    entity of the corpus. Whoever knows `key` can test guesses at the originals, and query plans reveal it, so protect
-    Spark's logs like the key. The table of originals is removed before this function returns.
+    It replaces names, street, e-mail and IP addresses, phone, card, bank account and national id numbers, and secrets.
+    Check digits stay valid. A given name becomes another real one of its gender and script; no other surrogate is a
+    real entity of the corpus. Whoever knows `key` can test guesses at the originals, and query plans reveal it, so
+    protect Spark's logs like the key. The table of originals is removed before this function returns.
 
     Null, empty and clean texts stay as they are, and long ones are searched whole. Repeated rows get equal results,
     ids may be null, other columns are ignored, and no rows give no rows.

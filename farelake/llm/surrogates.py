@@ -69,18 +69,22 @@ def propose(key: bytes, kind: Column, value: Column, attempt: Column, seed: Colu
     Given names are permuted within their script and gender, so they need just one attempt and never collide.
     """
     extra = F.greatest(attempt - ATTEMPTS_IN_FORMAT, F.lit(0))
-    grown = F.when(kind == "email", F.concat(F.repeat(F.lit("n"), extra), value)).otherwise(
-        F.concat(value, F.repeat(F.right(value, F.lit(1)), extra))
+    grown = (
+        F.when(kind == "email", F.concat(F.repeat(F.lit("n"), extra), value))
+        .when(kind == "street_address", F.concat(F.repeat(F.lit("1"), extra), value))
+        .otherwise(F.concat(value, F.repeat(F.right(value, F.lit(1)), extra)))
     )
     is_hex = kind.isin("secret", "ipv6") & value.rlike(r"\A[0-9a-fA-F:]+\z")
     ending = F.regexp_extract(value, rf"(?<=..)(?:{'|'.join(GENDERED_ENDINGS.split())})\z", 0)
 
     def finish(drawn: Column) -> Column:
         first_digit = F.when(value.startswith("0"), "0").otherwise(_pick(F.lit("23456789"), seed, F.lit(-1)))
+        street_type = F.substring_index(value, " ", -1)
         return (
             F.when(kind == "email", _ending_in(drawn, F.substring_index(value, ".", -1)))
             .when(kind == "family_name", _ending_in(drawn, ending))
             .when(kind == "phone", F.overlay(drawn, first_digit, 1))
+            .when(kind == "street_address", _ending_in(F.overlay(drawn, first_digit, 1), street_type))
             .when(kind == "national_id", F.overlay(drawn, _pick(F.lit("12345"), seed, F.lit(-1)), 1))
             .when(kind == "ipv6", F.overlay(drawn, F.substring(value, 1, 4), 1))
             .when(kind == "card", _with_luhn_digit(F.overlay(drawn, F.substring(value, 1, 2), 1)))
