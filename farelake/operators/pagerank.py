@@ -1,6 +1,10 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration, sped up by reduced rank extrapolation (Sidi, 2008)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import balanced_join, broadcast_if_small
@@ -8,6 +12,9 @@ from farelake.session import Scratch, materialize
 
 PASSES_PER_CHECKPOINT = 10
 
+# Successive steps are nearly parallel, so their least-squares problem needs this to stay solvable.
+_RIDGE = 1e-13
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The `score` of each `node` of a graph given as `source`, `target` and positive `weight`.
@@ -16,24 +23,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     jump both spread evenly, so they only scale the result: it is enough to iterate
     `level = jump + damping * received` for any constant jump, and divide by the total at the end.
 
-    Each pass is a join and an aggregation over all edges. At each checkpoint the jump is set to what keeps the total
-    steady, so that only the levels' proportions have to settle. The passes stop once the latest one has moved the
-    scores by less than `tolerance` in total.
+    Each pass is a join and an aggregation over all edges. At each checkpoint the levels of its passes are blended so
+    that their errors cancel, which saves most passes. They stop once one moves the scores by less than `tolerance`
+    in total.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance must be positive")
     with Scratch(edges.sparkSession) as scratch:
         shares = broadcast_if_small(scratch.store(_shares(edges, scratch)))
-        levels, jump = shares.where("share = 0").selectExpr("source AS node", "1D AS level"), 1 - damping
+        levels = shares.where("share = 0").selectExpr("source AS node", "1D AS level_0")
         while True:
             for _ in range(PASSES_PER_CHECKPOINT):
-                levels = _advance(shares, levels, jump, damping)
+                levels = _advance(shares, levels, damping)
             levels = scratch.store(levels)
-            sums = levels.selectExpr("count(*)", "sum(level)", "sum(before)", "sum(abs(level - before))").fillna(0)
-            nodes, total, total_before, change = sums.first()
+            level, total, change = _best_blend(levels)
             if change <= tolerance * total:
-                return materialize(levels.select("node", (F.col("level") / total).alias("score")))
-            jump = (jump + (total_before - total) / nodes) * total / total_before
+                return materialize(levels.select("node", (level / total).alias("score")))
+            levels = levels.select("node", level.alias("level_0"))
 
 
 def _shares(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -45,9 +51,41 @@ def _shares(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return shared.union(nodes.selectExpr("source", "source", "0D"))
 
 
-def _advance(shares: DataFrame, levels: DataFrame, jump: float, damping: float) -> DataFrame:
-    sent = shares.join(levels.selectExpr("node AS source", "level"), "source")
+def _advance(shares: DataFrame, levels: DataFrame, damping: float) -> DataFrame:
+    """To each `node` and its levels so far, add the next one. The earlier ones travel along the node's loop."""
+    _, *earlier = levels.columns
+    sent = shares.join(levels.withColumnRenamed("node", "source"), "source")
     return sent.groupBy(F.col("target").alias("node")).agg(
-        (jump + damping * F.expr("sum(level * share)")).alias("level"),
-        F.expr("max(if(source = target, level, NULL))").alias("before"),
+        *(F.expr(f"max(if(source = target, {level}, NULL)) AS {level}") for level in earlier),
+        (1 - damping + damping * F.expr(f"sum({earlier[-1]} * share)")).alias(f"level_{len(earlier)}"),
     )
+
+
+def _best_blend(levels: DataFrame) -> tuple[Column, float, float]:
+    """The level to go on from, its total, and how far the pass that gives it has moved all nodes together.
+
+    Passes are linear, so a blend of levels has moved by the same blend of their steps. The weights add up to 1 and
+    minimise the squares of that move. If the last level alone has moved less it is taken, which ensures convergence.
+    """
+    _, *names = levels.columns
+    steps = [f"({after} - {before})" for before, after in pairwise(names)]
+    upper, products = np.triu_indices(len(steps)), np.zeros((len(steps), len(steps)))
+    sums = levels.selectExpr(*(f"nvl(sum({steps[one]} * {steps[other]}), 0)" for one, other in zip(*upper)))
+    products[upper] = products.T[upper] = sums.first()
+
+    choices = [np.eye(len(steps))[-1]]
+    if products.diagonal().all():
+        weights = np.linalg.solve(products + _RIDGE * np.diag(products.diagonal()), np.ones(len(steps)))
+        choices.append(weights / weights.sum())
+    blends = [_blend(names[1:], weights) for weights in choices]
+    moves = [F.abs(_blend(steps, weights)) for weights in choices]
+    totals, changes = levels.select(*(F.array(*map(_total, columns)) for columns in (blends, moves))).first()
+    return min(zip(blends, totals, changes), key=lambda choice: choice[2])
+
+
+def _blend(terms: Sequence[str], weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{weight}D * {term}" for term, weight in zip(terms, weights.tolist())))
+
+
+def _total(values: Column) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0.0))

@@ -47,6 +47,17 @@ def test_a_node_without_outgoing_edges_spreads_its_score_evenly(spark):
     assert scores == pytest.approx(solve_pagerank(list(sources), list(targets), 0.5), abs=1e-5)
 
 
+@pytest.mark.parametrize("sources, targets", [("a", "a"), ("abc", "bca"), ("abcdefghijklmn", "bcdefghijklmnc")])
+def test_ranks_settle_on_cycles_whether_the_first_guess_is_right_or_far_off(spark, sources, targets):
+    edges = table(spark, "source string, target string, weight long", [(*edge, 1) for edge in zip(sources, targets)])
+    scores = dict(pagerank.pagerank(edges, damping=0.6, tolerance=1e-6).collect())
+    assert scores == pytest.approx(solve_pagerank(list(sources), list(targets), 0.6), abs=2e-6)
+
+
+def test_a_graph_without_edges_has_no_ranks(spark):
+    assert pagerank.pagerank(table(spark, "source long, target long, weight long", [])).count() == 0
+
+
 def test_fare_model_equals_least_squares(spark, folder):
     training, test = (expected_frame(name, folder).query(USABLE) for name in ("silver_trips", "measured_uploads"))
 
