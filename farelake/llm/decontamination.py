@@ -1,6 +1,6 @@
 """Finding the test items of a benchmark in training documents, even where they were edited.
 
-Word n-grams that are rare in the corpus join documents to items. Around those seeds, Smith-Waterman alignment
+Shared word n-grams, however common, join documents to items. Around those seeds, Smith-Waterman alignment
 measures how much of the item the passage repeats. The corpus's n-grams are never shuffled: a bit table of fixed
 greatest size lets through little more than those that the benchmark has.
 """
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.alignment import MATCH, align
@@ -39,11 +39,9 @@ _MATCHES = "array<struct<item_id: long, score: int, similarity: double, start: l
 class LeakRule:
     """When a document counts as holding an item.
 
-    A seed has `seed_words` words, without regard to case or punctuation. It is rare if it stands in no more than
-    `common_share` of the documents or `common_floor` of them. Documents with the same smallest n-gram hash count as
-    one, as all exact copies and most near ones do, so copying a page does not make its n-grams common. However widely
-    an item has leaked, its n-grams that are not much more common than the rest of it are seeds too. Two seeds, or the
-    only one of an item, start an alignment.
+    A seed is a run of `seed_words` words that the document shares with the item, without regard to case or
+    punctuation. Two different seeds, or the only one of an item, start an alignment. How many other documents hold a
+    seed plays no part, since the n-grams of a widely spread leak are as common as those of a stock phrase.
 
     The alignment gains 2 per equal word and loses 1 per word that is changed, added or left out. It is a leak if it
     reaches `min_similarity` of the item's perfect score, or the score of `long_copy_words` words copied in a row.
@@ -51,8 +49,6 @@ class LeakRule:
     """
 
     seed_words: int = 3
-    common_share: float = 0.001
-    common_floor: int = 100
     min_similarity: float = 0.5
     long_copy_words: int = 8
     short_item_words: int = 6
@@ -92,9 +88,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     keyed = texts_of(docs).select(document_key().alias("document"), "text")
     with Scratch(docs.sparkSession) as scratch:
         items = scratch.store(_items(benchmark, rule.seed_words))
-        item_grams = items.select("item", F.explode("grams").alias("gram"))
-        hits = scratch.store(_hits(keyed, _bit_table(item_grams), rule.seed_words))
-        seeds = scratch.store(_rare(item_grams, hits, max(rule.common_share * docs.count(), rule.common_floor)))
+        seeds_needed = F.least(F.size("grams"), F.lit(2)).alias("seeds_needed")
+        seeds = scratch.store(items.select("item", seeds_needed, F.explode("grams").alias("gram")))
+        hits = scratch.store(_hits(keyed, _bit_table(seeds), rule.seed_words))
 
         seeded = balanced_join(hits, seeds, ["gram"]).groupBy("document", "item", "seeds_needed")
         seeded = seeded.agg(F.collect_set("places").alias("places")).where(F.size("places") >= F.col("seeds_needed"))
@@ -148,10 +144,7 @@ def _bit_table(item_grams: DataFrame) -> np.ndarray:
 
 
 def _hits(keyed: DataFrame, bit_table: np.ndarray, seed_words: int) -> DataFrame:
-    """For each `document` and each of its n-grams that passes the table, the `places` of the n-gram's first word.
-
-    `family` is the smallest of all the document's n-gram hashes: a MinHash, which it shares with its copies.
-    """
+    """For each `document` and each of its n-grams that passes the table, the `places` of the n-gram's first word."""
     shared_table = keyed.sparkSession.sparkContext.broadcast(bit_table)
 
     def scan(batches: Batches) -> Batches:
@@ -159,7 +152,6 @@ def _hits(keyed: DataFrame, bit_table: np.ndarray, seed_words: int) -> DataFrame
         for piece in text_pieces(batches):
             by_text = [window_hashes(_word_hashes(text), seed_words) for text in piece["text"].to_pylist()]
             grams, firsts = np.concatenate(by_text).view(np.int64), np.cumsum([0, *map(len, by_text)])
-            families = np.array([hashes.min(initial=2**64 - 1) for hashes in by_text], np.uint64).view(np.int64)
             bits = grams & (8 * len(table) - 1)
             passed = np.flatnonzero(table[bits >> 3] >> (bits & 7) & 1)
             passed = passed[np.argsort(grams[passed], kind="stable")]
@@ -167,22 +159,11 @@ def _hits(keyed: DataFrame, bit_table: np.ndarray, seed_words: int) -> DataFrame
             starts = np.union1d(run_starts(grams[passed]), run_starts(rows))
             yield pa.record_batch({
                 "document": piece["document"].take(rows[starts]),
-                "family": families[rows[starts]],
                 "gram": grams[passed[starts]],
                 "places": as_lists(passed - firsts[rows], starts),
             })
 
-    return map_batches(keyed, scan, f"document {keyed.dtypes[0][1]}, family long, gram long, places array<long>")
-
-
-def _rare(item_grams: DataFrame, hits: DataFrame, most_documents: float) -> DataFrame:
-    """The seeds of each item, with the number of them that a document needs."""
-    frequencies = hits.groupBy("gram").agg(F.count_distinct("family").alias("documents"))
-    grams, per_item = item_grams.join(frequencies, "gram", "left").fillna({"documents": 0}), Window.partitionBy("item")
-    grams = grams.withColumn("limit", F.greatest(F.lit(most_documents), 2 * F.median("documents").over(per_item)))
-    seeds = grams.where(F.col("documents") <= F.col("limit"))
-    seeds = seeds.withColumn("seeds_needed", F.least(F.count("*").over(per_item), F.lit(2)))
-    return seeds.where("documents > 0").select("gram", "item", "seeds_needed")
+    return map_batches(keyed, scan, f"document {keyed.dtypes[0][1]}, gram long, places array<long>")
 
 
 def _aligned(batches: Batches, rule: LeakRule) -> Batches:

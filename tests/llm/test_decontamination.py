@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farelake.llm.alignment import GAP, MATCH, MISMATCH, align
-from farelake.llm.decontamination import LeakRule, drop_contaminated, find_contamination
+from farelake.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import AWKWARD_TEXTS, corpus, edited, prose
 from tests.support.rows import bag, records, table
 
@@ -66,11 +66,19 @@ def test_copies_and_edited_copies_are_found_and_chance_overlaps_are_not(spark):
         assert texts[number][match["start"] : match["end"]] == passages[number]
 
 
-def test_a_common_phrase_seeds_nothing_but_a_widely_leaked_item_is_found(spark):
+def test_a_short_common_phrase_is_no_leak_but_a_widely_leaked_item_or_passage_is(spark):
     phrase = prose(903, 15)
-    docs = corpus(spark, [(number, f"{prose(number, 20)} {phrase if number % 2 else ITEM}") for number in range(40)])
+    leaks = [(number, f"{prose(number, 20)} {phrase if number % 2 else ITEM}") for number in range(40)]
+    clean = [(number, f"{prose(number, 20)} {' '.join(phrase.split()[:7])}") for number in range(40, 200)]
     items = benchmark(spark, [(1, ITEM), (2, f"{phrase} {OTHER_ITEM}")])
-    assert bag(drop_contaminated(docs, items, LeakRule(common_floor=3)), "doc_id") == Counter(range(1, 40, 2))
+    assert bag(drop_contaminated(corpus(spark, [*leaks, *clean]), items), "doc_id") == Counter(range(40, 200))
+
+
+def test_edited_and_partial_leaks_are_found_in_every_one_of_many_different_documents(spark):
+    leaks = [edited(ITEM, *range(3, 30, 4)), " ".join(OTHER_ITEM.split()[10:35])]
+    docs = corpus(spark, [(number, f"{prose(number, 300)} {leaks[number % 2]}") for number in range(300)])
+    found = find_contamination(docs, benchmark(spark, [(1, ITEM), (2, OTHER_ITEM)]))
+    assert bag(found, "item_id", "similarity") == {(1, 39 / 60): 150, (2, 25 / 60): 150}
 
 
 @pytest.mark.parametrize("edits_per_copy", [0, 2])
