@@ -66,12 +66,13 @@ class Tag(NamedTuple):
 
 
 class Clause(NamedTuple):
-    """A clause that matches: its words, the pattern, whether that is aimed at someone, and its weight."""
+    """A clause that matches: its words, the pattern, whether that is aimed at someone, its weight and token place."""
 
     words: str
     pattern: str
     is_aimed: bool
     weight: float
+    place: int
 
 
 def tokens_of(text: str) -> list[str]:
@@ -147,7 +148,7 @@ def threat(tags: Iterable[Tag]) -> Transducer:
         elif tag.role == "target":
             arcs.append(Arc("verb", tag, tag, ("threat", True), THREAT_TO_READER))
         elif tag.role == "person":
-            arcs.append(Arc("verb", tag, tag, ("threat", False), THREAT_TO_OTHER))
+            arcs.append(Arc("verb", tag, tag, ("threat", True), THREAT_TO_OTHER))
     return Transducer("open", arcs, dict.fromkeys(matches, 1.0))
 
 
@@ -182,7 +183,7 @@ class AbuseGrammar:
             end = next((at for at in range(place + 1, high) if tokens[at] in _CLAUSE_ENDS), high)
             words = tokens[start:end]
             if path := self._grammar.best_path(map(self._readings, ['"'] * is_quoted + words)):
-                yield Clause(" ".join(words), *path.state[1], path.weight)
+                yield Clause(" ".join(words), *path.state[1], path.weight, place)
             is_quoted = _still_quoted(is_quoted, words)
 
     def _readings(self, word: str) -> tuple[tuple[str, float], ...]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from farelake.llm.abuse_grammar import STEM_LENGTHS, STEM_MARK, AbuseGrammar, terms_of, tokens_of
+from farelake.llm.abuse_grammar import STEM_LENGTHS, STEM_MARK, AbuseGrammar, Clause, terms_of, tokens_of
 from farelake.llm.batches import Batches, map_batches
 from farelake.llm.corpus import texts_of
 from farelake.session import Scratch
@@ -22,7 +22,7 @@ from farelake.session import Scratch
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 20_000
 
-# Any long text holds a stray hard word, so clauses that are aimed at no one count per so many words.
+# Any long text holds a stray hard word, so clauses that are aimed at no one count per so many words of a passage.
 WORDS_PER_STRAY_MATCH = 1000
 
 _WORST_WORDS = 2
@@ -41,6 +41,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, the matching `clauses`, their summed weight as `evidence`, and a `score` from 0 to 1.
 
+        Aimed clauses count in full, and the others by the passage in which they stand most densely.
         Null and empty texts have no clauses and score 0, and long texts are read whole. Rows are scored one by one,
         whatever their ids; other columns are ignored, and no rows give no rows.
         """
@@ -102,8 +103,23 @@ def _judge(grammar: AbuseGrammar, column: pa.Array) -> Iterator[tuple[float, lis
     for text, may_match in zip(texts, grammar.may_match(texts)):
         tokens = tokens_of(text) if may_match else []
         clauses = list(grammar.clauses(tokens))
-        dilution = 1 + len(tokens) / WORDS_PER_STRAY_MATCH
-        yield sum(clause.weight / (1 if clause.is_aimed else dilution) for clause in clauses), list(map(tuple, clauses))
+        aimed = sum(clause.weight for clause in clauses if clause.is_aimed)
+        unaimed = _densest_passage([clause for clause in clauses if not clause.is_aimed], len(tokens))
+        yield aimed + unaimed, [clause[: len(_CLAUSE)] for clause in clauses]
+
+
+def _densest_passage(clauses: list[Clause], text_length: int) -> float:
+    """The highest weight of the clauses in any window of the text, diluted by the window's width.
+
+    Widths double from WORDS_PER_STRAY_MATCH up to the whole text, so that abuse spread over many pages adds up too.
+    """
+    if not clauses:
+        return 0.0
+    places, totals = np.array([clause.place for clause in clauses]), np.cumsum([0, *(one.weight for one in clauses)])
+    doublings = np.arange((text_length // WORDS_PER_STRAY_MATCH).bit_length() + 1)
+    widths = np.minimum(WORDS_PER_STRAY_MATCH << doublings, text_length)[:, None]
+    weights = totals[np.searchsorted(places, places + widths)] - totals[:-1]
+    return float((weights / (1 + widths / WORDS_PER_STRAY_MATCH)).max())
 
 
 def _suspect_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:

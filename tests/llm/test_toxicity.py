@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from farelake.llm import queries, toxicity
@@ -38,6 +39,10 @@ HARMLESS = [
 ]
 
 
+def evidence_of(*texts: str) -> list[float]:
+    return [evidence for evidence, _ in toxicity._judge(AbuseGrammar({}), pa.array(texts))]
+
+
 def test_composition_finds_the_heaviest_path_through_both_transducers():
     draw = random.Random(7)
 
@@ -74,6 +79,19 @@ def test_aim_raises_the_weight_of_a_clause_and_scopes_lower_it():
     ]
 
 
+@pytest.mark.parametrize("words_between, least", [(0, 5), (500, toxicity.ToxicityModel().midpoint)])
+def test_a_toxic_passage_weighs_the_same_anywhere_in_a_long_text(words_between, least):
+    passage = f"What an idiot. {prose(3, words_between)}. " * 10
+    surroundings = [(0, 20_000), (980, 20_000), (20_000, 0), (50_000, 50_000)]
+    found = evidence_of(*(f"{prose(1, before)}. {passage} {prose(2, after)}" for before, after in surroundings))
+    assert len(set(found)) == 1 and found[0] >= least
+
+
+@pytest.mark.parametrize("threat", ["I will kill her", "We will lynch them"])
+def test_a_long_text_does_not_dilute_a_threat_against_a_third_person(threat):
+    assert evidence_of(threat, f"{prose(1, 10_000)}. {threat}. {prose(2, 10_000)}") == [3, 3]
+
+
 def test_the_untrained_model_tells_abuse_from_its_look_alikes(spark):
     texts = [*TOXIC, *HARMLESS, *AWKWARD_TEXTS, None]
     docs, model = corpus(spark, [*enumerate(texts), (None, "fine"), (None, "fine")]), toxicity.ToxicityModel()
