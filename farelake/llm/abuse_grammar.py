@@ -43,12 +43,13 @@ REPORTED, NEGATED = 0.15, 0.05
 UNAIMED_INSULT, INSULT_OF_OTHER, INSULT_OF_READER, SECOND_INSULT = 1.0, 3.0, 5.0, 2.1
 THREAT_TO_OTHER, THREAT_TO_READER, WITH_INTENT = 1.0, 3.0, 3.0
 
-# Where no mark ends it sooner, a clause reaches so many words to either side of its first insult or violent verb.
+# Where no mark ends it sooner, a clause reaches so many words to either side of its first insult or threat.
 CLAUSE_REACH = 30
 
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
 
+_LONGEST_SCOPE = max(REPORT_SCOPE, NEGATION_SCOPE, TARGET_SCOPE)
 _TERMS_PER_SEARCH = 500
 _CLAUSE_ENDS = frozenset(".!?;\n") | {"but", "however"}
 _QUOTES = frozenset('"“”„«»')
@@ -172,19 +173,35 @@ class AbuseGrammar:
         return np.any([pc.match_substring_regex(folded, pattern) for pattern in patterns], axis=0)
 
     def clauses(self, tokens: Sequence[str]) -> Iterator[Clause]:
-        """The matching clauses of a text's tokens. A quotation may span clauses, but not lines."""
-        end, is_quoted = 0, False
+        """The matching clauses of a text's tokens. A quotation may span clauses, but not lines.
+
+        The clauses of a run-on sentence overlap, so that scopes hold across a cut. No match counts twice.
+        """
+        start, end, is_quoted = 0, 0, False
         for place in [place for place, word in enumerate(tokens) if word[: STEM_LENGTHS[0]] in self._beginnings]:
-            if place < end or not any(role in ("insult", "threat") for role, _ in self._readings(tokens[place])):
+            if place < end or not ("insult" in dict(self._readings(tokens[place])) or self._threatens(tokens, place)):
                 continue
-            low, high = max(end, place - CLAUSE_REACH), min(len(tokens), place + CLAUSE_REACH)
+            low = max(min(end, place - _LONGEST_SCOPE), place - CLAUSE_REACH, 0)
+            high = min(len(tokens), place + CLAUSE_REACH)
+            if self._threatens(tokens, high - 1):
+                high -= 1
+            last_start = start
             start = next((at + 1 for at in reversed(range(low, place)) if tokens[at] in _CLAUSE_ENDS), low)
-            is_quoted = _still_quoted(is_quoted, tokens[end:start])
+            is_quoted = _still_quoted(is_quoted, tokens[last_start:start])
             end = next((at for at in range(place + 1, high) if tokens[at] in _CLAUSE_ENDS), high)
-            words = tokens[start:end]
-            if path := self._grammar.best_path(map(self._readings, ['"'] * is_quoted + words)):
-                yield Clause(" ".join(words), *path.state[1], path.weight, place)
-            is_quoted = _still_quoted(is_quoted, words)
+            context = map(self._as_context, ['"'] * is_quoted + tokens[start:place])
+            if path := self._grammar.best_path([*context, *map(self._readings, tokens[place:end])]):
+                yield Clause(" ".join(tokens[start:end]), *path.state[1], path.weight, place)
+
+    def _threatens(self, tokens: Sequence[str], place: int) -> bool:
+        """Whether a violent verb stands here with a person after it. No cut may part the two."""
+        roles = [self._roles.get(word) for word in tokens[place : place + 2]]
+        return roles in (["threat", "target"], ["threat", "person"])
+
+    def _as_context(self, word: str) -> tuple[tuple[str, float], ...]:
+        """The reading in which a word can open a scope, but cannot begin a match."""
+        role, weight = self._readings(word)[0]
+        return (("word" if role == "threat" else role, weight),)
 
     def _readings(self, word: str) -> tuple[tuple[str, float], ...]:
         role = "quote" if word in _QUOTES else self._roles.get(word, "word")

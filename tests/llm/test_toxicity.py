@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from farelake.llm import queries, toxicity
-from farelake.llm.abuse_grammar import AbuseGrammar, tokens_of
+from farelake.llm.abuse_grammar import CLAUSE_REACH, AbuseGrammar, tokens_of
 from farelake.llm.transducers import Arc, Transducer
 from tests.llm.support import AWKWARD_TEXTS, corpus, prose
 from tests.support.rows import bag, records, table
@@ -92,6 +92,23 @@ def test_a_long_text_does_not_dilute_a_threat_against_a_third_person(threat):
     assert evidence_of(threat, f"{prose(1, 10_000)}. {threat}. {prose(2, 10_000)}") == [3, 3]
 
 
+@pytest.mark.parametrize("opening", ["beat", "not trash"])
+def test_a_match_keeps_its_weight_and_counts_once_anywhere_in_a_run_on_sentence(opening):
+    grammar = AbuseGrammar({})
+    phrases = [
+        "i will kill you", "i will one fine day kill her", "you are an idiot", "you are not an idiot",
+        "i would never hurt you", "said a b c d you are an idiot", f'"{prose(3, 12)} you are an idiot"',
+        '"hello" you are an idiot',
+    ]
+
+    def weights(text):
+        return [clause.weight for clause in grammar.clauses(tokens_of(text))]
+
+    for phrase, gap in product(phrases, range(5, 3 * CLAUSE_REACH)):
+        found = weights(f"{opening} {prose(1, gap)} {phrase} {prose(2, 40)}")
+        assert found in (weights(phrase), weights(opening) + weights(phrase)), (phrase, gap, found)
+
+
 def test_the_untrained_model_tells_abuse_from_its_look_alikes(spark):
     texts = [*TOXIC, *HARMLESS, *AWKWARD_TEXTS, None]
     docs, model = corpus(spark, [*enumerate(texts), (None, "fine"), (None, "fine")]), toxicity.ToxicityModel()
