@@ -5,6 +5,8 @@ definitions. Arguments are column names or SQL expressions; `F.expr` turns a res
 No measure depends on the session's time zone, and a null, a NaN or a zero divisor gives null.
 """
 
+from collections.abc import Callable
+
 from farelake.rules import METRES_PER_MILE, SLOT_HOURS
 
 # The constant array '00' to '59'.
@@ -26,6 +28,16 @@ def round_half_up(value: str, places: int) -> str:
     return f"nanvl(signum({value}) * ({steps}) / {scale} + 0D, NULL)"
 
 
+def round_built_in(value: str, places: int) -> str:
+    """Spark's own rounding. It is slow, but its text is short enough to be copied into a filter."""
+    return f"nanvl(round({value}, {places}), NULL)"
+
+
+def round_in_bulk(value: str, places: int) -> str:
+    """The same values as `round_built_in`, which is left only those too large for `round_half_up`."""
+    return f"if(abs({value}) < 1E11, {round_half_up(value, places)}, {round_built_in(value, places)})"
+
+
 def clock_time(timestamp: str) -> str:
     """The time of day as HH:mm:ss.
 
@@ -51,14 +63,14 @@ def distance_km(miles: str) -> str:
     return round_half_up(f"({miles}) * {METRES_PER_MILE}D / 1000D", 1)
 
 
-def average_speed_kph(km: str, minutes: str) -> str:
+def average_speed_kph(km: str, minutes: str, rounded: Callable[[str, int], str] = round_built_in) -> str:
     """Kilometres per hour, to one decimal."""
-    return f"nanvl(round(try_divide({km}, {minutes}) * 60D, 1), NULL)"
+    return rounded(f"try_divide({km}, {minutes}) * 60D", 1)
 
 
-def price_per_km(total: str, tip: str, km: str) -> str:
+def price_per_km(total: str, tip: str, km: str, rounded: Callable[[str, int], str] = round_built_in) -> str:
     """The bill without the tip, per kilometre, to the cent."""
-    return f"nanvl(round(try_divide(({total}) - ({tip}), {km}), 2), NULL)"
+    return rounded(f"try_divide(({total}) - ({tip}), {km})", 2)
 
 
 def slot_start(timestamp: str, hours: int = SLOT_HOURS) -> str:

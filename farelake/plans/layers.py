@@ -39,6 +39,10 @@ SILVER_COLUMNS = {
     **_copied("payment_type", "trip_type", "congestion_surcharge"),
     "pickup_time_bin": measures.slot_start(PICKUP),
 }
+_STORED_SILVER_COLUMNS = SILVER_COLUMNS | {
+    "average_speed_kph": measures.average_speed_kph("distance_km", "duration_min", measures.round_in_bulk),
+    "price_per_km": measures.price_per_km("total_amount", "tip_amount", "distance_km", measures.round_in_bulk),
+}
 GOLD_COLUMNS = {
     **_copied("vendorid"),
     "pickup_date": "date(pickup_datetime)",
@@ -78,6 +82,11 @@ def to_silver(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return bronze.selectExpr(*TRIP_COLUMNS, *keep).selectExpr(*_select_list(SILVER_COLUMNS), *keep)
 
 
+def to_stored_silver(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of `to_silver`, in a form that is quicker to write whole but slower to filter by speed or price."""
+    return bronze.selectExpr(*TRIP_COLUMNS, *keep).selectExpr(*_select_list(_STORED_SILVER_COLUMNS), *keep)
+
+
 def silver_names(raw_columns: Sequence[str]) -> list[str]:
     """What silver calls raw columns that it copies."""
     names = {definition: name for name, definition in SILVER_COLUMNS.items()}

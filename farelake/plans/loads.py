@@ -18,7 +18,14 @@ from farelake.plans import layers, quality, revenue
 from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY, UPLOAD
 from farelake.session import Scratch, run_together
 from farelake.sources.lakehouse import DEFAULT_NAME, Lakehouse
-from farelake.sources.months import MONTH, gathered_by_month, in_months, months_that_differ
+from farelake.sources.months import (
+    MONTH,
+    gathered_by_month,
+    gathered_if_mixed,
+    in_few_files_if_large,
+    in_months,
+    months_that_differ,
+)
 from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Source, Table
 
 
@@ -83,7 +90,7 @@ def replace_bronze(lake: Lakehouse, source: Source) -> None:
     """Make the complete rows of an input the whole of bronze. The tables behind it then need a rebuild."""
     rows = bronze_rows(lake, source)
     lake.silver_trips.invalidate()
-    lake.bronze_trips.overwrite(gathered_by_month(rows))
+    lake.bronze_trips.overwrite(gathered_if_mixed(rows))
 
 
 def merge_upload(lake: Lakehouse, source: Source, keys: Sequence[str] = MERGE_KEY) -> None:
@@ -112,7 +119,7 @@ def update_silver(lake: Lakehouse) -> None:
         invalidate_months(lake.gold_trips, months)
         lake.gold_hourly_revenue.invalidate()
         lake.gold_months.invalidate()
-    _follow(lake.silver_trips, lake.bronze_trips, lambda bronze: layers.to_silver(bronze, keep=[MONTH]))
+    _follow(lake.silver_trips, lake.bronze_trips, lambda bronze: layers.to_stored_silver(bronze, keep=[MONTH]))
 
 
 def reconcile_silver(lake: Lakehouse, keys: Sequence[str] = MERGE_KEY) -> DataFrame:
@@ -219,13 +226,13 @@ def _follow(table: GrowingTable, source: GrowingTable, derive: Callable[[DataFra
     """Bring a table level with the one it is derived from."""
     newest = source.last_load()
     if table.needs_rebuild():
-        return table.overwrite(derive(source.read()), max(newest, 0))
+        return table.overwrite(derive(in_few_files_if_large(source.loads_after(NO_LOAD))), max(newest, 0))
     covered = table.last_load()
     if months := table.fact("stale_months"):
         rows = derive(in_months(source.read(), months).where(F.col(LOAD) <= covered)).withColumn(LOAD, F.lit(covered))
         table.replace_partitions([pair for pair in table.partitions() if pair[1] in months], rows, stale_months=[])
     if covered < newest:
-        table.append(derive(source.loads_after(covered)), newest)
+        table.append(derive(in_few_files_if_large(source.loads_after(covered))), newest)
 
 
 def _zone_names_checksum(lookup: DataFrame) -> str:

@@ -66,12 +66,13 @@ def withdraw_upload(lake: Lakehouse, upload_no: int, uploads: Source, keys: Sequ
 
 def month_inventory(lake: Lakehouse) -> DataFrame:
     """The `row_count`, `fare_total` and number of `files` of each month of bronze, silver and gold."""
+    # A file holds a single month, so counting first rows counts files without comparing a path for every row.
     rows = (
-        getattr(lake, name).read().select(F.lit(name).alias("table_name"), MONTH, "fare_amount", "_metadata.file_path")
+        getattr(lake, name).read().select(F.lit(name).alias("table_name"), MONTH, "fare_amount", "_metadata.row_index")
         for name in ("bronze_trips", "silver_trips", "gold_trips")
     )
     return reduce(DataFrame.union, rows).groupBy("table_name", MONTH).agg(
         F.count("*").alias("row_count"),
         rounded_money_sum("fare_amount").alias("fare_total"),
-        F.count_distinct("file_path").alias("files"),
+        F.count_if(F.col("row_index") == 0).alias("files"),
     )

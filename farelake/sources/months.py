@@ -1,6 +1,7 @@
 """Trips are stored by pickup month. These helpers find the months of some rows and lay rows out by them."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ MONTH = "pickup_month"
 MAX_UNGATHERED_BYTES = 512 * 2**20
 ROWS_PER_COMPACT_FILE = 1_000_000
 
+# Up to this many files per task cost less than shuffling every row to avoid them.
+MAX_MONTHS_PER_TASK = 32
+
 
 def month_sizes(rows: DataFrame) -> dict[str, int]:
     """The number of rows per month, by its first day as an ISO date. The calendar bounds the result."""
@@ -59,14 +63,36 @@ def gathered_by_month(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", MONTH) if estimated_bytes(rows) > MAX_UNGATHERED_BYTES else rows
 
 
+def gathered_if_mixed(stored: DataFrame) -> DataFrame:
+    """Like `gathered_by_month`, for rows that are cheap to read twice: tasks with few months each need no shuffle."""
+    if estimated_bytes(stored) <= MAX_UNGATHERED_BYTES:
+        return stored
+    pieces = stored.select(F.spark_partition_id().alias("task"), MONTH).distinct()
+    files, tasks = pieces.agg(F.count("*"), F.count_distinct("task")).first()
+    return gathered_by_month(stored) if files > tasks * MAX_MONTHS_PER_TASK else stored
+
+
 def in_few_files(stored: DataFrame) -> DataFrame:
-    """Prepare stored rows for a write by month that leaves one file per month, or per ROWS_PER_COMPACT_FILE of it."""
+    """Prepare stored rows for a write by month that leaves one file per month, or per ROWS_PER_COMPACT_FILE of it.
+
+    The files of a month are read straight into its tasks. Only months far smaller than a file are shuffled, so that
+    any number of them adds a single step to the plan.
+    """
     sizes = month_sizes(stored)
-    counts = [max(rows // ROWS_PER_COMPACT_FILE, 1) for rows in sizes.values()]
-    files = F.map_from_arrays(F.lit(list(sizes)), F.lit(counts))
-    # A row's place in its file tells exact copies apart, and is the same on a retry.
-    file_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), files[F.col(MONTH).cast("string")])
-    return stored.withColumn("_file_no", file_no).repartition(MONTH, "_file_no").drop("_file_no")
+    large = {month: rows for month, rows in sizes.items() if rows >= ROWS_PER_COMPACT_FILE // 10}
+    parts = [
+        in_months(stored, [month]).coalesce(max(rows // ROWS_PER_COMPACT_FILE, 1)) for month, rows in large.items()
+    ]
+    small = in_months(stored, sizes.keys() - large).repartition(MONTH)
+    # This plain scan also keeps Spark from running a union of single partitions as one task.
+    undated = stored.where(F.col(MONTH).isNull())
+    return reduce(DataFrame.union, [*parts, small, undated])
+
+
+def in_few_files_if_large(stored: DataFrame) -> DataFrame:
+    """Like `in_few_files` if that keeps all cores busy. What is written from the rows then needs no compaction."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if is_small(stored) or stored.count() < cores * ROWS_PER_COMPACT_FILE else in_few_files(stored)
 
 
 def _sifted(

@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
+from itertools import dropwhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ STORED_BYTES_PER_ROW = 20
 # A month is crowded once it is spread over more loads than this.
 MAX_LOADS_PER_MONTH = 16
 
+# Compaction gains nothing on a folder whose files hold this many rows on average.
+ROWS_PER_FULL_FILE = 500_000
+
 WRITE_PREFIX = "write_"
 
 
@@ -184,6 +188,11 @@ class GrowingTable(Table):
         names = state.folders if (state := self._state()) else ()
         return sorted((int(load_no), month) for load_no, month in (re.findall("=([^/]*)", name) for name in names))
 
+    def partition_sizes(self) -> dict[tuple[int, str], int]:
+        """The number of rows for each pair of load number and month. No column is read."""
+        sizes = self.read().groupBy(LOAD, MONTH).count().selectExpr(LOAD, f"string({MONTH})", "count")
+        return {(load_no, month): rows for load_no, month, rows in sizes.collect()}
+
     def last_load(self) -> int:
         """The number of the newest load that brought rows, or NO_LOAD."""
         return self.fact("last_load", NO_LOAD)
@@ -236,6 +245,7 @@ class GrowingTable(Table):
     def compact(self, up_to: int | None = None, crowded_only: bool = False) -> None:
         """Rewrite each scattered month as few files, under the number of its newest load. No row changes.
 
+        The oldest loads of a month stay as they are, as far as their files are already large.
         Loads after `up_to` are left alone, since a derived table still has to tell them apart. With `crowded_only`,
         just the smaller, newer loads of crowded months are merged, so that a row is rewritten only a few times ever.
         """
@@ -243,6 +253,9 @@ class GrowingTable(Table):
         for load_no, month in self.partitions():
             if up_to is None or load_no <= up_to:
                 loads[month][load_no] = folders[_partition(load_no, month)]
+        if loads and not crowded_only:
+            sizes = self.partition_sizes()
+            loads = {month: _after_full_loads(loads[month], month, sizes) for month in loads}
         choose = _newest_if_crowded if crowded_only else _all_if_scattered
         merged = {month: chosen for month in loads if (chosen := choose(loads[month]))}
         if merged:
@@ -309,6 +322,13 @@ def unused_folders(parent: Folder, used: Iterable[Folder]) -> list[Folder]:
     return unused
 
 
+def _after_full_loads(loads: dict[int, Folder], month: str, sizes: dict[tuple[int, str], int]) -> dict[int, Folder]:
+    def is_full(load_no: int) -> bool:
+        return sizes.get((load_no, month), 0) >= len(loads[load_no].entries("part-")) * ROWS_PER_FULL_FILE
+
+    return {load_no: loads[load_no] for load_no in dropwhile(is_full, loads)}
+
+
 def _all_if_scattered(loads: dict[int, Folder]) -> list[int]:
     return list(loads) if sum(len(folder.entries("part-")) for folder in loads.values()) > 1 else []
 

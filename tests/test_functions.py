@@ -15,8 +15,8 @@ from farelake.functions.labels import compose_label, split_label
 from farelake.functions.measures import duration_min, round_half_up
 from farelake.functions.money import money_sum, rounded_money_sum
 from farelake.functions.predicates import is_distance_outlier, is_plausible
-from farelake.plans.layers import to_silver
-from tests.support.rows import NAN, frame, records, table, trip
+from farelake.plans.layers import to_silver, to_stored_silver
+from tests.support.rows import NAN, bag, frame, records, table, trip
 
 
 def silver_row(spark, raw):
@@ -92,6 +92,19 @@ def test_rounding_follows_the_shortest_decimal_form(spark, numbers):
         assert repr(result) == repr(expected)
 
 
+def test_silver_is_stored_with_the_values_that_the_view_shows(spark):
+    amounts = [None, NAN, math.inf, -1e308, 3e15, 1e11, 0.0, -0.001, 1.005, *(cents / 100 for cents in range(-99, 99))]
+    rows = [
+        trip(seconds=seconds, trip_distance=miles, total_amount=total, tip_amount=0.0)
+        for seconds, miles in ((0, 0.0), (480, 1.25), (-1440, 0.62), (60, 1e14), (720, 0.125), (60, None))
+        for total in amounts
+    ]
+    shown, stored = (
+        derive(frame(spark, rows)).selectExpr("to_json(struct(*))") for derive in (to_silver, to_stored_silver)
+    )
+    assert bag(stored) == bag(shown)
+
+
 @pytest.mark.parametrize("start", ["2023-05-01", "0001-01-01", "9999-01-01"])
 def test_minutes_equal_the_built_in_rounding(spark, start):
     ends = spark.range(-4000, 4000).selectExpr(

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.operators import joins
 from farelake.plans import analysis, loads, upkeep
 from farelake.queries.loads import compact_trip_tables
 from farelake.schemas import MERGE_KEY, TRIP_KEY, UPLOAD
@@ -17,7 +18,7 @@ from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import months_that_differ
 from farelake.sources.storage import Folder
 from tests.support.duck import expected_frame
-from tests.support.rows import NAN, bag, frame, records, session_settings, trip, zone_list
+from tests.support.rows import NAN, bag, final_plan, frame, records, session_settings, trip, zone_list
 
 APRIL, MAY, JUNE = "2023-04-03 07:00:00", "2023-05-01 08:00:00", "2023-06-09 09:00:00"
 
@@ -331,6 +332,39 @@ def test_a_large_month_of_copies_is_compacted_by_several_tasks(spark, lake, monk
     assert 1 < len(data_files(lake.bronze_trips)) <= 5 and lake.bronze_trips.read().count() == 500
 
 
+def test_large_months_are_compacted_in_tasks_of_their_own_without_a_shuffle(spark, lake, monkeypatch):
+    monkeypatch.setattr(months, "ROWS_PER_COMPACT_FILE", 100)
+    loads.replace_bronze(lake, frame(spark, [trip(APRIL), trip(MAY), trip(JUNE)] * 60).repartition(4))
+    rows = months.in_few_files(lake.bronze_trips.read())
+    assert "Exchange" not in final_plan(rows)
+    assert rows.rdd.glom().map(len).collect() == [60, 60, 60]
+
+
+def test_a_large_load_reaches_silver_and_gold_in_files_that_compaction_leaves_alone(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(months, "ROWS_PER_COMPACT_FILE", 10)
+    monkeypatch.setattr(tables, "ROWS_PER_FULL_FILE", 5)
+    first = [trip(APRIL, fare_amount=1.0), trip(MAY, fare_amount=2.0)] * 5 * spark.sparkContext.defaultParallelism
+    loads.load_lookup(lake, zone_list(spark))
+    loads.first_load(lake, frame(spark, first).repartition(len(first) // 4))
+    derived = lake.silver_trips, lake.gold_trips
+    before = [data_files(table) for table in derived]
+    for seconds in (60, 120):
+        loads.incremental_load(lake, frame(spark, [trip(MAY, seconds, fare_amount=4.0)]))
+    upkeep.compact_trips(lake)
+    for files, table in zip(before, derived):
+        assert files.items() < data_files(table).items() and len(data_files(table)) == len(files) + 1
+    assert_fares_in_all_layers(lake, [row["fare_amount"] for row in first] + [4, 4])
+
+
+def test_a_large_input_is_shuffled_only_if_its_tasks_mix_many_months(spark, monkeypatch):
+    monkeypatch.setattr(months, "MAX_UNGATHERED_BYTES", -1)
+    for month_no, is_mixed in (("id div 4", False), ("id % 100", True)):
+        month = f"add_months(DATE '2010-01-01', int({month_no})) AS pickup_month"
+        rows = months.gathered_if_mixed(spark.range(0, 400, numPartitions=4).selectExpr(month))
+        assert ("Exchange" in final_plan(rows)) == is_mixed
+
+
 def test_compacted_tables_have_one_file_per_month_and_all_their_rows(spark, odd_folder):
     result = compact_trip_tables(spark, str(odd_folder)).toPandas()
     bronze, gold = (len(expected_frame(name, odd_folder)) for name in ("merge_bronze_trips", "incremental_load"))
