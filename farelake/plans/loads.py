@@ -24,6 +24,7 @@ from farelake.sources.months import (
     gathered_if_mixed,
     in_few_files_if_large,
     in_months,
+    month_sizes,
     months_that_differ,
 )
 from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Source, Table
@@ -116,7 +117,12 @@ def update_silver(lake: Lakehouse) -> None:
     if lake.silver_trips.needs_rebuild():
         _invalidate_gold_layer(lake)
     elif months := lake.silver_trips.fact("stale_months"):
-        invalidate_months(lake.gold_trips, months)
+        kept, kept_from = _sound_partitions(lake.silver_trips, lake.bronze_trips)
+        sizes = month_sizes(lake.silver_trips.read_partitions(kept))
+        # Trips that silver lost, or got back from a repair, are not in the load that bronze has them in.
+        if sizes != month_sizes(lake.bronze_trips.read_partitions(kept_from)):
+            invalidate_months(lake.silver_trips, months)
+        invalidate_months(lake.gold_trips, months, lake.silver_trips.fact("stale_since", 0))
         lake.gold_hourly_revenue.invalidate()
         lake.gold_months.invalidate()
     _follow(lake.silver_trips, lake.bronze_trips, lambda bronze: layers.to_stored_silver(bronze, keep=[MONTH]))
@@ -212,9 +218,11 @@ def quarantine_incomplete(lake: Lakehouse, source: Source) -> Table:
     return table
 
 
-def invalidate_months(table: GrowingTable, months: Collection[str]) -> None:
-    """Record that old rows of these months are about to change in the table that this one is derived from."""
-    table.note_facts(stale_months=sorted({*table.fact("stale_months", ()), *months}))
+def invalidate_months(table: GrowingTable, months: Collection[str], since: int = 0) -> None:
+    """Record that these months are about to change, from load `since` on, in the table that this one follows."""
+    if earlier := table.fact("stale_months", ()):
+        since = min(since, table.fact("stale_since", 0))
+    table.note_facts(stale_months=sorted({*earlier, *months}), stale_since=since)
 
 
 def bronze_rows(lake: Lakehouse, source: Source) -> DataFrame:
@@ -229,12 +237,28 @@ def _follow(table: GrowingTable, source: GrowingTable, derive: Callable[[DataFra
         return table.overwrite(derive(in_few_files_if_large(source.loads_after(NO_LOAD))), max(newest, 0))
     covered = table.last_load()
     if months := table.fact("stale_months"):
-        rows = derive(in_months(source.read(), months).where(F.col(LOAD) <= covered)).withColumn(LOAD, F.lit(covered))
-        table.replace_partitions([pair for pair in table.partitions() if pair[1] in months], rows, stale_months=[])
+        stale, changed = (
+            [pair for pair in side.partitions() if pair[0] <= covered and pair[1] in months and pair not in sound]
+            for side, sound in zip((table, source), _sound_partitions(table, source))
+        )
+        rows = derive(source.read_partitions(changed)).withColumn(LOAD, F.lit(covered))
+        table.replace_partitions(stale, rows, stale_months=[])
     if covered < newest:
         table.append(derive(in_few_files_if_large(source.loads_after(covered))), newest)
 
 
+def _sound_partitions(table: GrowingTable, source: GrowingTable) -> list[set[tuple[int, str]]]:
+    """For a table and for its source, the partitions of the table's stale months that the change has not reached.
+
+    Only consecutive loads of a month are ever merged, and under the newest of their numbers. Up to a number that
+    both tables still list, they therefore hold the same trips, however each has been compacted.
+    """
+    months, since = table.fact("stale_months"), table.fact("stale_since", 0)
+    sides = set(table.partitions()), set(source.partitions())
+    ends = {month: load for load, month in sorted(set.intersection(*sides)) if month in months and load < since}
+    return [{(load, month) for load, month in side if load <= ends.get(month, NO_LOAD)} for side in sides]
+
+
 def _zone_names_checksum(lookup: DataFrame) -> str:
     names = lookup.select("locationid", "zone")
     return f"{names.schema.simpleString()} {names.agg(checksum(names.columns)).first()[0]}"

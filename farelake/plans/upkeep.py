@@ -38,7 +38,8 @@ def withdraw_upload(lake: Lakehouse, upload_no: int, uploads: Source, keys: Sequ
 
     Bronze does not keep the rows that it ignored, so `uploads` must hold the later uploads, each row with its
     `upload_no`. For every key that the withdrawn upload brought, the earliest of them that has the key takes its
-    place. Only the months of those keys are rewritten. `keys` is the key that the uploads were merged on.
+    place. Only the months of those keys are rewritten, and not their earlier loads unless these were compacted
+    together with it. `keys` is the key that the uploads were merged on.
     """
     bronze = lake.bronze_trips
     if "upload_no" not in bronze.read().columns:
@@ -57,7 +58,7 @@ def withdraw_upload(lake: Lakehouse, upload_no: int, uploads: Source, keys: Sequ
             earliest = blocked.groupBy(*keys).agg(F.min("upload_no").alias("upload_no"))
             admitted = balanced_join(blocked, earliest, [*keys, "upload_no"], "left_semi", nulls_match=True)
             staying = bronze.read_partitions(partitions).where(~is_withdrawn)
-            loads.invalidate_months(lake.silver_trips, months)
+            loads.invalidate_months(lake.silver_trips, months, since=min(load_no for load_no, _ in partitions))
             rows = staying.union(gathered_by_month(admitted).to(staying.schema))
             bronze.replace_partitions(partitions, rows)
     loads.update_silver(lake)

@@ -394,6 +394,39 @@ def test_a_withdrawn_upload_gives_way_to_the_earliest_one_that_it_blocked(spark,
     assert len(april) == 3 and april.items() <= data_files(loaded).items()
 
 
+def load_may_uploads(lake, *fares):
+    """Load uploads 1, 2 and so on, each with one new May trip, and return them all."""
+    rows = [trip(MAY, 60 * number, fare_amount=fare, upload_no=number) for number, fare in enumerate(fares, 1)]
+    for row in rows:
+        loads.incremental_load(lake, frame(lake.spark, [row], UPLOAD))
+    return frame(lake.spark, rows, UPLOAD)
+
+
+def test_a_withdrawal_leaves_the_earlier_loads_of_its_months_alone(loaded):
+    before = [data_files(table) for table in trip_tables(loaded)]
+    upkeep.withdraw_upload(loaded, 1, load_may_uploads(loaded, 4.0, 8.0))
+    assert_fares_in_all_layers(loaded, [1, 2, 8])
+    assert all(files.items() < data_files(table).items() for files, table in zip(before, trip_tables(loaded)))
+
+
+@pytest.mark.parametrize("table", ["bronze_trips", "silver_trips", "gold_trips"])
+def test_a_withdrawal_is_right_if_only_one_layer_was_compacted(loaded, table):
+    uploads = load_may_uploads(loaded, 4.0)
+    getattr(loaded, table).compact()
+    upkeep.withdraw_upload(loaded, 1, uploads)
+    assert_fares_in_all_layers(loaded, [1, 2])
+
+
+def test_a_withdrawal_keeps_older_trips_that_a_repair_gave_back_to_silver(spark, lake):
+    loads.load_lookup(lake, zone_list(spark))
+    loads.first_load(lake, frame(spark, [trip(MAY, fare_amount=1.0), trip(MAY, 30, fare_amount=2.0)]))
+    lake.silver_trips.replace_partitions([(0, "2023-05-01")], lake.silver_trips.read().where("fare_amount = 1"))
+    uploads = load_may_uploads(lake, 4.0)
+    loads.reconcile_silver(lake)
+    upkeep.withdraw_upload(lake, 1, uploads)
+    assert_fares_in_all_layers(lake, [1, 2])
+
+
 def test_control_totals_list_a_stage_that_was_never_filled(loaded):
     totals = {name: (rows, fares) for name, rows, fares in analysis.layer_inventory(loaded).collect()}
     assert (totals["stage_trips"], totals["gold_lookup"], totals["gold_trips"]) == ((0, None), (2, None), (2, 3.0))
