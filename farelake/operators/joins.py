@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
+def small_together(sizes: Mapping[str, int]) -> set[str]:
+    """As many parts of a table, given with their bytes, as every executor can be sent a copy of."""
+    ascending = sorted(sizes, key=sizes.get)
+    totals = accumulate(map(sizes.get, ascending))
+    return {part for part, total in zip(ascending, totals) if total <= MAX_BROADCAST_BYTES}
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Ask for a broadcast join if the side is small. Beyond that, Spark's own limit and skew handling apply."""
     return F.broadcast(rows) if is_small(rows) else rows

@@ -13,21 +13,19 @@ from pyspark.sql import functions as F
 
 from farelake.functions.calendar import month_of
 from farelake.functions.checksums import checksum
-from farelake.operators.joins import unmatched_rows
 from farelake.plans import layers, quality, revenue
 from farelake.schemas import MERGE_KEY, PICKUP, REQUIRED_COLUMNS, TRIP_KEY, UPLOAD
 from farelake.session import Scratch, run_together
 from farelake.sources.lakehouse import DEFAULT_NAME, Lakehouse
 from farelake.sources.months import (
     MONTH,
-    gathered_by_month,
     gathered_if_mixed,
     in_few_files_if_large,
     in_months,
     month_sizes,
     months_that_differ,
 )
-from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Source, Table
+from farelake.sources.tables import LOAD, NO_LOAD, GrowingTable, MonthlyTable, Source, Table, partitions_that_differ
 
 
 def raw_to_gold(
@@ -132,8 +130,8 @@ def reconcile_silver(lake: Lakehouse, keys: Sequence[str] = MERGE_KEY) -> DataFr
     """Merge the whole of bronze into silver by key, and return the rows that silver gained.
 
     Unlike `update_silver` this does not trust the load numbers, so it also restores trips that silver
-    lost. Gold may still hold those, so its next update is a rebuild. Only the months whose checksums
-    disagree are joined. `keys` should be the key that bronze was merged on.
+    lost. Gold may still hold those, so its next update is a rebuild. Only the loads of a month whose
+    checksums disagree are joined. `keys` should be the key that bronze was merged on.
     """
     _require_pickup_in(keys)
     silver = lake.silver_trips
@@ -142,12 +140,13 @@ def reconcile_silver(lake: Lakehouse, keys: Sequence[str] = MERGE_KEY) -> DataFr
         return silver.rows()
     before = silver.last_load()
     load_no = max(before + 1, lake.bronze_trips.last_load())
-    wanted = layers.to_silver(lake.bronze_trips.read(), keep=[MONTH])
+    wanted = layers.to_silver(lake.bronze_trips.read(), keep=[LOAD, MONTH])
     keys = layers.silver_names(keys)
     if behind := months_that_differ(wanted, silver.read(), keys):
-        missing = unmatched_rows(in_months(wanted, behind), in_months(silver.read(), behind), keys, nulls_match=True)
+        partitions = partitions_that_differ(in_months(wanted, behind), in_months(silver.read(), behind), keys)
+        rows = layers.to_stored_silver(lake.bronze_trips.read_partitions(partitions), keep=[MONTH])
         _invalidate_gold_layer(lake)
-        silver.append(gathered_by_month(missing), load_no)
+        silver.insert_new(rows, load_no, keys, nulls_match=True)
     return silver.loads_after(before).drop(LOAD, MONTH)
 
 

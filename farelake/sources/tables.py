@@ -18,9 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.joins import estimated_bytes, unmatched_rows
+from farelake.functions.checksums import checksum
+from farelake.operators.joins import estimated_bytes, is_small, small_together, unmatched_rows
 from farelake.session import MAX_ROWS_PER_FILE
-from farelake.sources.months import MONTH, gathered_by_month, in_few_files, sift_months
+from farelake.sources.months import (
+    MAX_MONTHS_PER_TASK,
+    MONTH,
+    gathered_by_month,
+    in_few_files,
+    in_months,
+    month_sizes,
+    sift_months,
+)
 from farelake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -234,6 +243,8 @@ class GrowingTable(Table):
         The key must determine the month, since only the months of `rows` are searched.
         """
         if self.exists():
+            if not distinct and not is_small(rows):
+                return self.append(self._new_rows_of_large(rows, keys, nulls_match), load_no)
             candidates, _ = sift_months(self.read(), rows, keys)
             rows = unmatched_rows(rows, candidates, keys, nulls_match)
         self.append(gathered_by_month(rows.distinct() if distinct else rows), load_no)
@@ -266,6 +277,22 @@ class GrowingTable(Table):
             written = self._write(rows, self.partition_columns, MAX_ROWS_PER_FILE)
             self._change(written, {_partition(*pair) for pair in partitions})
 
+    def _new_rows_of_large(self, rows: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
+        """The rows to insert, ready to be written. Those of months that the table has little of are not shuffled."""
+        stored, sizes = self.read(), dict.fromkeys(month_sizes(rows), 0)
+        for partition, folder in zip(self._state().folders, self.folders()):
+            if (month := partition.rpartition("=")[2]) in sizes:
+                sizes[month] += folder.size()
+        thin = small_together(sizes)
+        fresh = unmatched_rows(in_months(rows, thin), in_months(stored, thin), keys, nulls_match)
+        if len(thin) > MAX_MONTHS_PER_TASK:
+            fresh = gathered_by_month(fresh)
+        if not (filled := sizes.keys() - thin):
+            return fresh
+        late = in_months(rows, filled)
+        candidates, _ = sift_months(stored, late, keys)
+        return fresh.union(unmatched_rows(late, candidates, keys, nulls_match).hint("rebalance", MONTH))
+
     def _write_load(self, rows: DataFrame, load_no: int) -> dict[str, str]:
         return {f"{LOAD}={load_no}/{month}": path for month, path in self._write(rows, [MONTH]).items()}
 
@@ -292,6 +319,12 @@ class MonthlyTable(Table):
         self.replace_months(gathered_by_month(merged).union(rest))
 
 
+def partitions_that_differ(rows: DataFrame, copy: DataFrame, keys: Sequence[str]) -> list[tuple[int, str]]:
+    """The pairs of load number and month of `rows` whose checksum of keys is another in `copy`."""
+    wanted, held = (side.groupBy(LOAD, MONTH).agg(checksum(keys)) for side in (rows, copy))
+    return sorted(map(tuple, wanted.subtract(held).selectExpr(LOAD, f"string({MONTH})").collect()))
+
+
 def write_new(
     rows: DataFrame, parent: Folder, partition_columns: Sequence[str], file_rows: int | None = None
 ) -> Folder:

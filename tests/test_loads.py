@@ -18,7 +18,7 @@ from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.months import months_that_differ
 from farelake.sources.storage import Folder
 from tests.support.duck import expected_frame
-from tests.support.rows import NAN, bag, final_plan, frame, records, session_settings, trip, zone_list
+from tests.support.rows import NAN, bag, final_plan, frame, records, session_settings, shuffled_rows, trip, zone_list
 
 APRIL, MAY, JUNE = "2023-04-03 07:00:00", "2023-05-01 08:00:00", "2023-06-09 09:00:00"
 
@@ -283,6 +283,32 @@ def test_reconciling_restores_what_silver_lost(spark, loaded):
     assert_fares_in_all_layers(loaded, [1, 2, 4])
 
 
+@pytest.fixture
+def shuffled_by_writes(monkeypatch):
+    """How many rows each write to a table shuffles, if no more than a few stored rows can be broadcast."""
+    counts, write_new = [], tables.write_new
+
+    def count_and_write(rows, *rest):
+        counts.append(shuffled_rows(rows))
+        return write_new(rows, *rest)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(tables, "write_new", count_and_write)
+    return counts
+
+
+def test_catching_up_shuffles_neither_old_loads_nor_a_month_that_has_hardly_begun(spark, lake, shuffled_by_writes):
+    may, june = ([trip(start, seconds, fare_amount=1.0) for seconds in range(5000)] for start in (MAY, JUNE))
+    loads.replace_bronze(lake, frame(spark, [*may, june[0]]))
+    loads.update_silver(lake)
+    late = [trip(MAY, 7, fare_amount=90.0), *[trip(MAY, 9000, fare_amount=2.0)] * 2]
+    loads.merge_upload(lake, frame(spark, late + june))
+    assert bag(loads.reconcile_silver(lake), "fare_amount") == {1.0: 4999, 2.0: 2}
+    assert 0 < sum(shuffled_by_writes) < 100
+    assert loads.reconcile_silver(lake).isEmpty()
+    assert lake.silver_trips.read().count() == lake.bronze_trips.read().count() == 10_002
+
+
 def test_monthly_gold_rewrites_only_months_that_gained_trips(spark, loaded):
     loads.refresh_gold_months(loaded)
     april, may = (data_files(loaded.gold_months, f"*/pickup_month=2023-0{month}-01") for month in (4, 5))
